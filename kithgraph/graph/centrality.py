@@ -1,12 +1,13 @@
 """Who stands at the centre of the network: PageRank and core numbers."""
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.functions.values import or_zero
-from kithgraph.operators.lineage import measured, union_all
+from kithgraph.operators.lineage import counted, measured, union_all
 from kithgraph.operators.neighbours import Neighbours
 
 
@@ -15,54 +16,71 @@ def page_rank(
 ) -> DataFrame:
     """``(person, score)`` for the distinct ``ids``, which include both ends of every link.
 
-    The score of ids that link to nobody is shared out evenly, so the scores sum to 1.
+    In each iteration the part ``damping`` of a score flows along the links. The rest, and all that
+    an id without links holds, restarts evenly at every id, so the scores sum to 1.
+
+    Every restart spreads in the same way. So one even *wave* is followed through all iterations,
+    with no total to wait for in between, and the score is the sum of its stages, each weighted by
+    the restart that has come that far.
     """
-    # Scores are kept at a mean of 1 until the end.
-    state = graph.with_degree(ids).selectExpr("person", "degree = 0 AS idle", "1D AS score")
-    totals = {"ids": F.count("*"), "idle": F.avg(F.col("idle").cast("int") * F.col("score"))}
-    state, seen = measured(state, **totals)
-    for step in range(1, iterations + 1):
-        inflow = graph.send(state.where("NOT idle")).selectExpr("person", "score / degree AS share")
-        base = 1 - damping + damping * (seen["idle"] or 0)
-        score = base + damping * or_zero(F.sum("share"))
-        state, seen = measured(
-            union_all([inflow, state.drop("score")])
-            .groupBy("person")
-            .agg(F.max("idle").alias("idle"), score.alias("score")),
-            step,
-            **totals,
-        )
-    return state.select("person", (F.col("score") / max(seen["ids"], 1)).alias("score"))
+    wave, people = counted(ids.select("person", F.lit(1.0).alias("mass")))
+    stages, surviving = [wave.withColumn("age", F.lit(0))], []
+    while len(surviving) < iterations:
+        hops, chained = range(min(graph.steps_per_job, iterations - len(surviving))), []
+        for hop in hops:
+            inflow = graph.relay(wave, people).where("NOT is_own").groupBy("person")
+            wave = inflow.agg(F.sum(damping * F.col("mass") / F.col("degree")).alias("mass"))
+            chained.append(wave.withColumn("hop", F.lit(hop)))
+        totals = {f"hop{hop}": F.expr(f"sum(if(hop = {hop}, mass, 0))") for hop in hops}
+        kept, seen = measured(union_all(chained), **totals)
+        stages.append(kept.withColumn("age", F.col("hop") + (len(surviving) + 1)))
+        surviving += [(seen[name] or 0) / max(people, 1) for name in totals]
+        wave = kept.where(F.col("hop") == hops[-1]).drop("hop")
+
+    restarts_by_age = [1.0]
+    for _ in range(iterations):
+        flowing = sum(restart * part for restart, part in zip(restarts_by_age, surviving))
+        restarts_by_age.insert(0, 1 - flowing)
+    weighted = F.col("mass") * F.get(F.lit(restarts_by_age), F.col("age")) / max(people, 1)
+    return union_all(stages).groupBy("person").agg(F.sum(weighted).alias("score"))
 
 
 def core_numbers(graph: Neighbours, persons: DataFrame) -> DataFrame:
     """Each person's ``core_number``: the greatest k of a group whose members all have k friends.
 
     Starting from the degree, everybody takes the h-index of their friends' values until none falls
-    (Lü et al., 2016). Only people with a friend whose value fell are worked out again.
+    (Lü et al., 2016). A value that falls can drag others down only to its own level. So everybody
+    at or below the lowest level just reached, the *floor*, is settled and leaves the computation.
     """
-    state = graph.degrees.selectExpr("person", "degree AS core", "true AS fell")
-    # The window runs over a person's distinct values, at most sqrt(2m), not over their friends.
-    from_highest = Window.partitionBy("person").orderBy(F.desc("value"))
-    for step in count(1):
-        woken = graph.send(state.where("fell").select("person")).select("person").distinct()
-        values = graph.per_person(state.selectExpr("person AS neighbour", "core AS value"))
-        heard = (
-            graph.chunks.join(graph.per_person(woken), "person", "left_semi")
-            .select("person", F.explode("neighbours").alias("neighbour"))
-            .join(values, "neighbour")
-        )
-        bound = F.max(F.least("value", F.col("at_least")))
+    unsettled, settled, floor = graph.degrees.toDF("person", "core"), [], 0
+    for job in count(1):
+        update = partial(_h_indexes, graph, floor)
         state, seen = measured(
-            graph.by_receiver(union_all([heard.drop("neighbour"), state.drop("fell")]))
-            .groupBy("person", "value")
-            .agg(F.count("value").alias("friends"), F.max("core").alias("core"))
-            .withColumn("at_least", F.when(F.isnotnull("value"), F.sum("friends").over(from_highest)))
-            .groupBy("person")
-            .agg(F.least(bound, F.max("core")).alias("core"), (bound < F.max("core")).alias("fell")),
-            step,
-            fell=F.count_if("fell"),
+            graph.iterate(unsettled, update, graph.steps_per_job),
+            job,
+            floor=F.min(F.when(F.col("fell"), F.col("core"))),
         )
-        if not seen["fell"]:
-            cores = persons.join(graph.per_person(state), "person", "left")
-            return cores.select("person", or_zero("core").alias("core_number"))
+        floor = seen["floor"]
+        if floor is None:
+            cores = graph.per_person(union_all([*settled, state]))
+            return persons.join(cores, "person", "left").select(
+                "person", or_zero("core").alias("core_number")
+            )
+        settled.append(state.where(F.col("core") <= floor))
+        unsettled = state.where(F.col("core") > floor)
+
+
+def _h_indexes(graph: Neighbours, floor: int, messages: DataFrame) -> DataFrame:
+    # The window runs over a person's distinct values, at most sqrt(2m), not over their friends.
+    at_least = F.sum("friends").over(Window.partitionBy("person").orderBy(F.desc("core")))
+    h_index = F.greatest(F.max(F.least("core", "at_least")), F.lit(floor))
+    return (
+        graph.by_receiver(messages.select("person", "core", "is_own"))
+        .groupBy("person", "core")
+        .agg(F.count_if(~F.col("is_own")).alias("friends"), F.max("is_own").alias("is_own"))
+        .withColumn("at_least", at_least)
+        .groupBy("person")
+        .agg(h_index.alias("core"), F.max(F.when(F.col("is_own"), F.col("core"))).alias("before"))
+        .where(F.isnotnull("before"))
+        .selectExpr("person", "core", "core < before AS fell")
+    )

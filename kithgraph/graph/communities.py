@@ -1,72 +1,67 @@
-"""Communities by passing labels between friends: one label each, or several at once."""
+"""Communities by passing labels between friends, and communities that overlap."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.lineage import materialize
 from kithgraph.operators.neighbours import Neighbours
-from kithgraph.operators.ranking import first_per_group, top_per_group
+from kithgraph.operators.ranking import first_per_group
 from kithgraph.operators.skew import lookup
 
-# Sums of weights are compared at this many decimals, so that their order cannot decide a tie.
-WEIGHT_DECIMALS = 9
 
+def propagate_labels(graph: Neighbours, iterations: int, tie_break: Column) -> DataFrame:
+    """``(person, community)`` for everybody with a friend, each starting with their own id.
 
-def label_communities(graph: Neighbours, persons: DataFrame, iterations: int = 10) -> DataFrame:
-    """Each person's ``community`` and ``community_size`` after synchronous label propagation.
-
-    In each iteration everybody takes the most frequent label among themselves and their friends,
-    the smallest among ties.
+    In each iteration all take, at once, the most frequent label among themselves and their friends;
+    among equally frequent ones, that of least ``tie_break``.
     """
-    labels = graph.degrees.selectExpr("person", "person AS community")
-    for step in range(1, iterations + 1):
-        votes = graph.by_receiver(graph.send(labels).drop("degree").unionByName(labels))
+
+    def vote(messages: DataFrame) -> DataFrame:
+        votes = graph.by_receiver(messages.select("person", "community"))
         tally = votes.groupBy("person", "community").count()
-        winners = first_per_group(tally, ["person"], [F.desc("count"), "community"])
-        labels = materialize(winners.drop("count"), step)
-    return persons.join(graph.per_person(_with_sizes(labels)), "person", "left").selectExpr(
-        "person",
-        "coalesce(community, person) AS community",
-        "coalesce(community_size, 1) AS community_size",
-    )
+        return first_per_group(tally, ["person"], [F.desc("count"), tie_break]).drop("count")
 
+    own_ids = graph.degrees.selectExpr("person", "person AS community")
+    return materialize(graph.iterate(own_ids, vote, iterations))
 
-def strongest_labels(votes: DataFrame, keep: int, min_ratio: float = 0.0) -> DataFrame:
-    """From ``(person, label, weight)`` votes, each person's ``keep`` heaviest labels, ranked.
 
-    Labels below ``min_ratio`` of the heaviest are dropped; the weights that remain sum to 1.
-    """
-    tally = votes.groupBy("person", "label").agg(
-        F.round(F.sum("weight"), WEIGHT_DECIMALS).alias("weight")
-    )
-    own = Window.partitionBy("person")
-    return (
-        top_per_group(tally, ["person"], [F.desc("weight"), F.xxhash64("label")], keep)
-        .withColumn("heaviest", F.max("weight").over(own))
-        .where(F.col("weight") >= min_ratio * F.col("heaviest"))
-        .withColumn("weight", F.col("weight") / F.sum("weight").over(own))
-        .drop("heaviest")
+def label_communities(graph: Neighbours, persons: DataFrame, iterations: int = 10) -> DataFrame:
+    """Each person's ``community`` and ``community_size``, with ties going to the smallest label."""
+    labels = _with_sizes(propagate_labels(graph, iterations, F.col("community")))
+    return persons.join(graph.per_person(labels), "person", "left").selectExpr(
+        "person",
+        "coalesce(community, person) AS community",
+        "coalesce(community_size, 1) AS community_size",
     )
 
 
 def overlapping_communities(
-    graph: Neighbours, max_memberships: int = 3, min_ratio: float = 0.5, iterations: int = 8
+    graph: Neighbours, homes: DataFrame, min_friends: int = 2, min_lift: float = 3.0
 ) -> DataFrame:
-    """``(person, community, belonging, community_size)``, with several rows for some persons.
+    """Widen a partition, ``(person, community)``, so that a person can be in several communities.
 
-    Balanced multi-label propagation (Wu et al., 2012): everybody with a friend keeps the labels
-    that weigh at least ``min_ratio`` of their strongest. A vote is damped by the voter's degree, so
-    that one hub cannot pull the whole network into its community. A community is named after the
-    person whose label it grew from, and a person's ``belonging`` values sum to 1.
+    Besides their home, people belong to each community that holds ``min_friends`` of their friends
+    and ``min_lift`` times as many as chance would put there. The second test keeps a hub, who has
+    some friends everywhere, from belonging everywhere. Returns ``(person, community, is_home,
+    friends_inside, belonging, community_size)``, where ``belonging`` is a share of the friends.
     """
-    labels = graph.degrees.selectExpr("person", "person AS label", "1D AS weight")
-    for step in range(1, iterations + 1):
-        heard = graph.send(labels, max_memberships).unionByName(graph.with_degree(labels))
-        votes = heard.selectExpr("person", "label", "weight / sqrt(degree) AS weight")
-        kept = strongest_labels(graph.by_receiver(votes), max_memberships, min_ratio)
-        labels = materialize(kept.drop("rank"), step)
-    memberships = _with_sizes(labels.toDF("person", "community", "belonging"))
-    return memberships.select("person", "community", "belonging", "community_size")
+    homes = materialize(graph.degrees.join(homes, "person").select("person", "community", "degree"))
+    shares = homes.groupBy("community").agg((F.sum("degree") / graph.edge_count).alias("share"))
+    inside = (
+        graph.relay(homes.drop("degree"), graph.person_count)
+        .groupBy("person", "community")
+        .agg(F.max("is_own").alias("is_home"), F.count_if(~F.col("is_own")).alias("friends_inside"))
+    )
+    stands_out = F.col("belonging") >= min_lift * F.col("share")
+    memberships = materialize(
+        graph.with_degree(inside.where(F.col("is_home") | (F.col("friends_inside") >= min_friends)))
+        .withColumn("belonging", F.col("friends_inside") / F.col("degree"))
+        .join(lookup(shares), "community")
+        .where(F.col("is_home") | stands_out)
+    )
+    return _with_sizes(memberships).select(
+        "person", "community", "is_home", "friends_inside", "belonging", "community_size"
+    )
 
 
 def _with_sizes(memberships: DataFrame) -> DataFrame:

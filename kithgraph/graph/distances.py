@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.values import or_zero
@@ -22,14 +22,14 @@ def nearest_source(graph: Neighbours, sources: DataFrame, persons: DataFrame) ->
     A breadth-first search from all sources at once. Friendships are two-way, so a step can only
     fall back on the last two levels, and the earlier ones are not read again.
     """
-    level = sources.selectExpr("person", "0L AS hops", "person AS nearest")
-    level, recent, finished = materialize(level), [], []
+    level, reached = counted(sources.selectExpr("person", "0L AS hops", "person AS nearest"))
+    recent, finished = [], []
     for step in count(1):
         recent = [*recent[-1:], level]
         finished.append(level)
         if step % LEVELS_PER_TABLE == 0:
             finished[-LEVELS_PER_TABLE:] = [store(union_all(finished[-LEVELS_PER_TABLE:]))]
-        offers = graph.send(level).selectExpr("person", "hops + 1 AS hops", "nearest")
+        offers = graph.send(level, reached).selectExpr("person", "hops + 1 AS hops", "nearest")
         level, reached = counted(
             union_all([offers, *(seen.select("person") for seen in recent)])
             .groupBy("person")
@@ -75,7 +75,7 @@ def separation_profile(graph: Neighbours, max_hops: int = 8) -> DataFrame:
     )
 
 
-def _others():
+def _others() -> Column:
     return F.hll_sketch_estimate("ball") - 1
 
 
@@ -91,5 +91,5 @@ def _first_balls(graph: Neighbours) -> DataFrame:
 
 def _grow(graph: Neighbours, balls: DataFrame) -> DataFrame:
     """Widen every ball by one hop. The friends' balls already cover the person's own."""
-    received = graph.send(balls, SKETCH_WIDTH)
+    received = graph.send(balls, graph.person_count * SKETCH_WIDTH)
     return received.groupBy("person").agg(F.hll_union_agg("ball").alias("ball"))

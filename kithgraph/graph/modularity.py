@@ -1,8 +1,8 @@
 """Communities of high modularity: the Louvain method (Blondel et al., 2008), moved in parallel.
 
 All nodes pick their best neighbouring community at once, and a random part of them goes there;
-if all went, neighbours would swap places for ever. When moving stops paying, each community becomes
-one node of a smaller weighted graph, and the moving starts again.
+if all went, neighbours would swap places for ever. When little is left to gain, each community
+becomes one node of a smaller weighted graph, and the moving starts again.
 """
 
 from dataclasses import dataclass
@@ -13,15 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.values import chance, or_zero
+from kithgraph.graph.communities import propagate_labels
 from kithgraph.operators.lineage import counted, materialize, measured, union_all
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.skew import lookup, sized
 
 MOVING_SHARE = 0.7
+# A move that does harm is undone and tried with fewer nodes; this many such moves end a level.
+PATIENCE = 4
 # Gains closer than this are ties: the own community wins them, and chance decides among others.
 TIE = 1e-9
-# How many attempts in a row may fail to pay before a level is given up.
-PATIENCE = 2
+# While communities are small their mass hardly matters, and cheap label propagation does as well.
+WARM_UP_STEPS = 5
+# A label that gathers more than this share of all friendships has overrun; its members start alone.
+MAX_WARM_UP_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -29,29 +34,28 @@ class _Level:
     """A weighted graph whose nodes are the communities of the level before.
 
     ``edges`` is ``(person, neighbour, weight, volume)`` in both directions and with loops, where
-    ``volume`` is the total weight at ``person``; ``nodes`` is ``(person, volume)``.
+    ``volume`` is the total weight at ``person``. ``start`` is ``(person, volume, community)``.
     """
 
     edges: DataFrame
-    nodes: DataFrame
+    start: DataFrame
     node_count: int
     total: float
 
-    def settle(self, min_gain: float) -> tuple[DataFrame, float, float]:
-        """The best ``(person, community)`` found, and the modularity before and after."""
-        trial = self.nodes.withColumn("community", F.col("person"))
-        best, start, reached, failures = None, None, None, 0
+    def settle(self, min_gain: float) -> tuple[DataFrame, bool]:
+        """The best ``(person, community)`` found, and whether it improves on the start."""
+        trial, reached, failures = self.start, -1.0, 0
         for step in count(1):
-            judged, seen = measured(self._judge(trial), step, modularity=F.sum("quality"))
-            modularity = seen["modularity"]
-            if best is None:
-                best, start, reached = judged, modularity, modularity
+            judged, seen = measured(
+                self._judge(trial), step, modularity=F.sum("quality"), prospect=F.sum("prospect")
+            )
+            if seen["modularity"] > reached + TIE:
+                best, reached, improved = judged, seen["modularity"], step > 1
+                is_settled = seen["prospect"] <= min_gain * abs(reached)
             else:
-                failures = 0 if modularity - reached > min_gain * abs(reached) else failures + 1
-                if modularity > reached:
-                    best, reached = judged, modularity
-            if failures == PATIENCE:
-                return best.select("person", "community"), start, reached
+                failures += 1
+            if is_settled or failures == PATIENCE:
+                return best.select("person", "community"), improved
             moves = chance(F.lit(step), "person") < MOVING_SHARE / (1 + failures)
             chosen = F.when(moves, F.col("target")).otherwise(F.col("community"))
             trial = best.select("person", "volume", chosen.alias("community"))
@@ -66,15 +70,15 @@ class _Level:
             .agg(F.sum("weight").alias("weight"))
         )
         nodes, node_count = counted(edges.groupBy("person").agg(F.sum("weight").alias("volume")))
-        return _Level(edges.join(sized(nodes, node_count), "person"), nodes, node_count, self.total)
+        edges = materialize(edges.join(sized(nodes, node_count), "person"))
+        return _Level(edges, nodes.withColumn("community", F.col("person")), node_count, self.total)
 
     def _judge(self, placement: DataFrame) -> DataFrame:
-        """Add each node's part of the modularity (``quality``) and its best ``target``."""
-        masses = placement.groupBy("community").agg(F.sum("volume").alias("mass"))
-        placed = placement.join(sized(masses, self.node_count), "community")
+        """Add each node's best ``target``, and its part of the modularity now and to be gained."""
+        placed = _with_mass(placement, self.node_count)
         theirs = placed.selectExpr("person AS neighbour", "community", "mass")
         heard = self.edges.join(sized(theirs, self.node_count), "neighbour")
-        is_loop = F.col("person") == F.col("neighbour")
+        is_loop, is_own = F.col("person") == F.col("neighbour"), F.col("is_own")
         options = (
             union_all([heard, placed.withColumn("is_own", F.lit(True))])
             .groupBy("person", "community")
@@ -85,38 +89,52 @@ class _Level:
                 *(F.max(name).alias(name) for name in ("volume", "mass", "is_own")),
             )
         )
-        staying = F.expr("weight - part * (mass - volume)") + TIE
+        staying = F.when(is_own, F.expr("weight - part * (mass - volume)") + TIE)
         joining = F.expr("weight - part * mass") + TIE * chance("person", "community")
-        gain = F.when(F.col("is_own"), staying).otherwise(joining)
-        quality = F.expr("weight + loop - part * mass") / self.total
+        gain = F.coalesce(staying, joining)
+        quality = F.when(is_own, F.expr("weight + loop - part * mass") / self.total)
         return options.groupBy("person").agg(
             F.max("volume").alias("volume"),
-            F.max(F.when(F.col("is_own"), F.col("community"))).alias("community"),
+            F.max(F.when(is_own, F.col("community"))).alias("community"),
             F.max_by("community", gain).alias("target"),
-            F.max(F.when(F.col("is_own"), quality)).alias("quality"),
+            F.max(quality).alias("quality"),
+            (2 * (F.max(gain) - F.max(staying)) / self.total).alias("prospect"),
         )
 
 
 def modularity_communities(
-    graph: Neighbours, persons: DataFrame, min_gain: float = 0.03
+    graph: Neighbours, persons: DataFrame, min_gain: float = 0.05
 ) -> DataFrame:
     """Each person's ``community``, named by its smallest id.
 
-    Work ends when it no longer raises the modularity by the fraction ``min_gain``.
+    Work ends when all single moves together promise less than ``min_gain`` of the modularity.
     """
     members = graph.degrees.selectExpr("person", "person AS node")
-    edges = graph.chunks.selectExpr(
-        "person", "explode(neighbours) AS neighbour", "1L AS weight", "degree AS volume"
-    )
-    nodes = graph.degrees.toDF("person", "volume")
-    level = _Level(edges, nodes, graph.person_count, float(graph.edge_count))
+    level = first_level = _first_level(graph)
     while level.node_count:
-        placement, before, after = level.settle(min_gain)
+        placement, improved = level.settle(min_gain)
+        if not improved and level is not first_level:
+            break
         moved = members.join(sized(placement.toDF("node", "community"), level.node_count), "node")
         members = materialize(moved.selectExpr("person", "community AS node"))
-        if after - before <= min_gain * abs(after):
-            break
         level = level.contracted(placement)
     names = lookup(members.groupBy("node").agg(F.min("person").alias("smallest")))
     named = persons.join(graph.per_person(members.join(names, "node")), "person", "left")
     return named.selectExpr("person", "coalesce(smallest, person) AS community")
+
+
+def _with_mass(placement: DataFrame, node_count: int) -> DataFrame:
+    masses = placement.groupBy("community").agg(F.sum("volume").alias("mass"))
+    return placement.join(sized(masses, node_count), "community")
+
+
+def _first_level(graph: Neighbours) -> _Level:
+    edges = graph.chunks.selectExpr(
+        "person", "explode(neighbours) AS neighbour", "1L AS weight", "degree AS volume"
+    )
+    labels = propagate_labels(graph, WARM_UP_STEPS, tie_break=F.xxhash64("person", "community"))
+    has_overrun = F.col("mass") > MAX_WARM_UP_SHARE * graph.edge_count
+    community = F.when(has_overrun, F.xxhash64("person")).otherwise(F.col("community"))
+    warmed = _with_mass(graph.with_degree(labels, name="volume"), graph.person_count)
+    start = materialize(warmed.select("person", "volume", community.alias("community")))
+    return _Level(edges, start, graph.person_count, float(graph.edge_count))

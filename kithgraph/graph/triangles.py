@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from kithgraph.functions.values import chance, or_zero
 from kithgraph.operators.adjacency import ENDS
 from kithgraph.operators.lineage import materialize, measured, union_all
-from kithgraph.operators.neighbours import IDS_PER_ROW, Neighbours
+from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.ranking import require_positive
-from kithgraph.operators.skew import sized, spread
+from kithgraph.operators.skew import IDS_PER_ROW, sized, spread
 
 
 def triangles(graph: Neighbours) -> DataFrame:

@@ -1,20 +1,22 @@
 """What the graph tells about an account: whether it is fake, and where its owner lives."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.functions.values import DAY, HOUR, cleaned, period
-from kithgraph.graph.communities import strongest_labels
 from kithgraph.learning.classifier import is_held_out, score, train
 from kithgraph.operators.adjacency import LINK, direct_edges, link_counts, ties
 from kithgraph.operators.events import adds
 from kithgraph.operators.lineage import materialize, union_all
 from kithgraph.operators.neighbours import Neighbours
+from kithgraph.operators.ranking import top_per_group
 from kithgraph.operators.skew import lookup, text_width
 
 CITIES_KEPT = 3
 # An inferred city is passed on with this weight, a stated one with 1.
 HEARSAY_WEIGHT = 0.5
+# Sums of weights are compared at this many decimals, so that their order cannot decide a tie.
+WEIGHT_DECIMALS = 9
 
 
 def detect_fake_accounts(
@@ -72,10 +74,10 @@ def infer_city(adjacency: DataFrame, members: DataFrame, iterations: int = 3) ->
     graph = Neighbours(tied.join(settled, "friend", "left_anti"))
     beliefs = stated.selectExpr("person", "label", "1D AS weight")
     first_hand = materialize(_votes(graph, beliefs))
-    guesses = strongest_labels(first_hand, CITIES_KEPT)
+    guesses = _likeliest(first_hand)
     for step in range(1, iterations):
         hearsay = materialize(guesses, step).withColumn("weight", HEARSAY_WEIGHT * F.col("weight"))
-        guesses = strongest_labels(first_hand.unionByName(_votes(graph, hearsay)), CITIES_KEPT)
+        guesses = _likeliest(first_hand.unionByName(_votes(graph, hearsay)))
     cities = stated.groupBy("label").agg(F.min("known_city").alias("city"), F.count("*").alias("size"))
     most_common = cities.orderBy(F.desc("size"), "city").limit(1).select("city").scalar()
     return (
@@ -85,6 +87,15 @@ def infer_city(adjacency: DataFrame, members: DataFrame, iterations: int = 3) ->
     )
 
 
+def _likeliest(votes: DataFrame) -> DataFrame:
+    """Each person's heaviest few labels, ranked, with weights that sum to 1."""
+    tally = votes.groupBy("person", "label").agg(F.sum("weight").alias("weight"))
+    order = [F.round("weight", WEIGHT_DECIMALS).desc(), "label"]
+    kept = top_per_group(tally, ["person"], order, CITIES_KEPT)
+    total = F.sum("weight").over(Window.partitionBy("person"))
+    return kept.withColumn("weight", F.col("weight") / total)
+
+
 def _votes(graph: Neighbours, beliefs: DataFrame) -> DataFrame:
     """Somebody who is tied to many says less about where each of them lives."""
     return graph.step(beliefs).selectExpr("person", "label", "weight / ln(degree + 8) AS weight")

@@ -21,8 +21,13 @@ from kithgraph.operators.ranking import best_per_person, require_positive, top_p
 from kithgraph.operators.skew import split_hot, spread
 from kithgraph.settings import GATHER_SIZE
 
-# Runs up to this long are measured by looking back; longer ones by searching for their start.
+# A short run is measured by looking back, a medium one by a search of the votes just before its
+# end. Only the few that are longer still search the whole array.
 SHORT_RUN = 4
+MEDIUM_RUN = 128
+# Each gathered candidate is compared with all of its person's exclusions, so one of those weighs
+# as much as this many votes.
+EXCLUSION_LOAD = 25
 # The k-th smallest candidate is sought among this many times k sorted votes.
 CUTOFF_SEARCH = 8
 
@@ -88,7 +93,8 @@ def _route(
 
 
 def _count(evidence: Evidence, stripes: DataFrame, k: int | None = None) -> list[DataFrame]:
-    load = F.size("entries") * F.greatest("weight", F.lit(1.0))
+    weight = F.col("weight").cast("double")
+    load = F.size("entries") * F.when(weight == 0, EXCLUSION_LOAD).otherwise(weight)
     ordinary, hot = _route(stripes, evidence.excluded, load)
     routes = [_gathered(ordinary, k)]
     if hot is not None:
@@ -129,8 +135,13 @@ def _gathered(stripes: DataFrame, k: int | None) -> DataFrame:
         smallest = F.array_except(F.slice("votes", 1, CUTOFF_SEARCH * k), "skipped")
         gathered = gathered.withColumn("cutoff", F.get(smallest, k))
         wanted &= F.isnull("cutoff") | (candidate <= F.col("cutoff")) | same_at(-1)
+    just_before = F.slice("votes", F.col("at") + (2 - MEDIUM_RUN), MEDIUM_RUN)
     run_length = F.coalesce(
         *(F.when(~same_at(-length), length) for length in range(1, SHORT_RUN + 1)),
+        F.when(
+            F.get("votes", F.col("at") - MEDIUM_RUN) != candidate,
+            MEDIUM_RUN + 1 - F.array_position(just_before, candidate),
+        ),
         F.col("at") + 2 - F.array_position("votes", candidate),
     )
     return (

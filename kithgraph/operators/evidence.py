@@ -71,13 +71,11 @@ class Hubs:
             .select("person", "entries", _votes())
         )
 
-    def anchor_votes(self, stripes: DataFrame, where: Column | None = None) -> DataFrame:
+    def anchor_votes(self, stripes: DataFrame) -> DataFrame:
         """The votes of each person's anchor for the entries of ``stripes``, with repeats."""
-        anchors, rows = self.anchors
-        anchors = anchors if where is None else anchors.where(where)
         return (
             stripes.select("person", "entries")
-            .join(sized(anchors, rows), "person")
+            .join(sized(*self.anchors), "person")
             .withColumn("candidate", F.explode("entries"))
             .drop("entries")
             .join(sized(self.entries, self.entry_rows), ["hub", "candidate"])
@@ -109,24 +107,21 @@ class Evidence:
     persons_are_ids: bool = True
 
     @classmethod
-    def of_rows(
-        cls, adjacency: DataFrame, max_entries: int | None = None, hub_size: int | None = None
-    ) -> Self:
+    def of_rows(cls, adjacency: DataFrame, max_entries: int | None = None) -> Self:
         """Every row of an adjacency table is a list, and excludes its entries for its owner.
 
-        Repeated rows and entries vote again. Rows longer than ``max_entries`` do not vote. With a
-        ``hub_size``, every longer row is a hub whatever the session's limits say.
+        Repeated rows and entries vote again. Rows longer than ``max_entries`` do not vote.
         """
         size = F.size("entries")
         votes = F.lit(True) if max_entries is None else size <= max_entries
-        is_hub = votes & (size > (hub_size or HUB_SIZE.of(adjacency)))
+        is_hub = votes & (size > HUB_SIZE.of(adjacency))
         compact = F.array_compact("friends").alias("entries")
         lists, seen = measured(
             spread(with_friends(adjacency)).select("person", compact),
             hub_pairs=or_zero(F.sum(F.when(is_hub, F.pow(size, 2)))),
         )
         hubs = None
-        if seen["hub_pairs"] > (0 if hub_size else HUB_PAIRS.of(adjacency)):
+        if seen["hub_pairs"] > HUB_PAIRS.of(adjacency):
             hubs, votes = _row_hubs(lists.where(is_hub)), votes & ~is_hub
         stripes = lists.where(votes).select(
             F.explode("entries").alias("person"), "entries", F.lit(1).cast("bigint").alias("weight")
@@ -196,15 +191,11 @@ class Evidence:
 
     def stripes_for_top(self, k: int) -> DataFrame:
         """All votes for every candidate that can be among its person's best ``k``."""
-        return self._with_anchor_heads(k, looks_up=F.lit(True))
-
-    def skimmed(self, k: int) -> Self:
-        """Like :meth:`stripes_for_top`, but an anchor that is read once is never looked into.
-
-        A candidate beyond the anchor's head then lacks that one list's vote.
-        """
-        stripes = self._with_anchor_heads(k, looks_up=F.col("weight") > 1)
-        return replace(self, stripes=stripes, hubs=None)
+        if self.hubs is None:
+            return self.stripes
+        rest = self._without_anchors()
+        votes = self.hubs.anchor_votes(rest).unionByName(self.hubs.anchor_heads(self.excluded, k))
+        return rest.unionByName(materialize(_as_stripes(votes.distinct(), "weight")))
 
     def stripes_and_remainder(self) -> tuple[DataFrame, DataFrame | None]:
         """Every vote, with the candidates known through an anchor alone counted, not listed.
@@ -229,14 +220,6 @@ class Evidence:
         )
         return rest.unionByName(_as_stripes(votes, "weight")), remainder
 
-    def _with_anchor_heads(self, k: int, looks_up: Column) -> DataFrame:
-        if self.hubs is None:
-            return self.stripes
-        rest = self._without_anchors()
-        heads = self.hubs.anchor_heads(self.excluded, k)
-        votes = self.hubs.anchor_votes(rest, looks_up).unionByName(heads).distinct()
-        return rest.unionByName(materialize(_as_stripes(votes, "weight")))
-
     def _without_anchors(self) -> DataFrame:
         anchors = sized(*self.hubs.anchors)
         others, rows = counted(self.hubs.readers.join(anchors, ["person", "hub"], "left_anti"))

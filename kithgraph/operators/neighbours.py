@@ -3,6 +3,7 @@
 Neighbours are usually friends, but may be anything with an id, such as the lists a person is in.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 from typing import Self
 
@@ -10,34 +11,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.values import or_zero
-from kithgraph.operators.adjacency import ENDS, PAIR, friendships, links, with_friends
+from kithgraph.operators.adjacency import ENDS, friendships, links
 from kithgraph.operators.lineage import counted, materialize, measured
-from kithgraph.operators.skew import lookup, sized, spread
+from kithgraph.operators.skew import IDS_PER_ROW, sized, spread
 from kithgraph.settings import CHUNK_SIZE, GROUP_ROWS
 
-# This many ids in an array take about the memory of one narrow row in a hash table.
-IDS_PER_ROW = 8
+# Longer chains save checkpoints, but lose more than that in planning and in code generation.
+CHAINED_STEPS = 2
 
 
 class Neighbours:
-    """A materialized graph, built from two columns of distinct ``(person, neighbour)`` rows.
+    """A materialized graph, built from rows that are distinct in the two named columns.
 
-    ``edges`` holds these rows and ``degrees`` one ``(person, degree)`` row per person with any.
+    ``edges`` is ``(person, neighbour)``; ``degrees`` is ``(person, degree)`` for those with any.
     """
 
-    def __init__(self, edges: DataFrame):
+    def __init__(self, edges: DataFrame, person: str = "person", neighbour: str = "friend"):
         self._chunk_size = CHUNK_SIZE.of(edges)
         self._is_large = F.col("degree") > self._chunk_size
-        self.edges, self.edge_count = counted(edges.toDF("person", "neighbour"))
-        self.degrees, seen = measured(
-            self.edges.groupBy("person").agg(F.count("*").alias("degree")),
+        named = edges.select(person, neighbour).toDF("person", "neighbour")
+        self.edges, self.edge_count = counted(named)
+        self._summaries, seen = measured(
+            self.edges.groupBy("person").agg(
+                F.count("*").alias("degree"), F.min("neighbour").alias("smallest")
+            ),
             persons=F.count("*"),
             max_degree=or_zero(F.max("degree")),
             large_edges=or_zero(F.sum(F.when(self._is_large, F.col("degree")))),
         )
+        self.degrees = self._summaries.select("person", "degree")
         self.person_count = seen["persons"]
-        self.max_degree = seen["max_degree"]
         self._large_edges = seen["large_edges"]
+        self._is_even = seen["max_degree"] <= GROUP_ROWS.of(edges)
 
     @classmethod
     def of_friendships(cls, adjacency: DataFrame) -> Self:
@@ -49,26 +54,22 @@ class Neighbours:
         """The directed graph of who lists whom."""
         return cls(links(adjacency))
 
-    @cached_property
+    @property
     def chunks(self) -> DataFrame:
         """``(person, degree, neighbours)``; a large set is cut by hash into several rows."""
-        large = sized(self.degrees.where(self._is_large), self._large_edges / self._chunk_size)
-        pieces = F.ceil(F.col("degree") / self._chunk_size)
-        piece = F.pmod(F.xxhash64("person", "neighbour"), pieces)
-        cut = self.edges.join(large, "person", "left").withColumn("piece", piece)
-        return materialize(
-            spread(cut, "person", "piece")
-            .groupBy("person", "piece", "degree")
-            .agg(F.collect_list("neighbour").alias("neighbours"))
-            .selectExpr("person", "coalesce(degree, size(neighbours)) AS degree", "neighbours")
-        )
+        return self._chunks.drop("is_first")
+
+    @property
+    def steps_per_job(self) -> int:
+        """How many times :meth:`relay` may be chained before the result is materialized."""
+        return CHAINED_STEPS if self._is_even else 1
 
     def once(self) -> DataFrame:
         """Each edge of an undirected graph once, as ``person_a < person_b``."""
         return self.edges.where("person < neighbour").toDF(*ENDS)
 
     def per_person(self, values: DataFrame, width: float = 1) -> DataFrame:
-        """Mark a join side that has at most one row for each person of this graph."""
+        """Mark a join side that weighs at most ``width`` narrow rows per person of this graph."""
         return sized(values, self.person_count * width)
 
     def with_degree(self, rows: DataFrame, who: str = "person", name: str = "degree") -> DataFrame:
@@ -76,21 +77,51 @@ class Neighbours:
         degrees = self.per_person(self.degrees.toDF(who, name))
         return rows.join(degrees, who, "left").withColumn(name, or_zero(name))
 
-    def send(self, values: DataFrame, width: float = 1) -> DataFrame:
-        """Copy each person's one row of ``values`` to all of their neighbours.
+    def step(self, walkers: DataFrame) -> DataFrame:
+        """Copy each row of ``walkers`` to all neighbours of its ``person``.
 
         In the result, ``person`` is the receiver and ``degree`` is that of the sender.
         """
-        return self._fan_out(self.chunks.join(self.per_person(values, width), "person"))
-
-    def step(self, walkers: DataFrame) -> DataFrame:
-        """Like :meth:`send`, for any number of rows per person."""
         return self._fan_out(walkers.join(self._packed(self.chunks), "person"))
 
+    def send(self, values: DataFrame, rows: float) -> DataFrame:
+        """Like :meth:`step`, for ``values`` that weigh at most ``rows`` narrow rows."""
+        return self._fan_out(self.chunks.join(sized(values, rows), "person"))
+
+    def relay(self, values: DataFrame, rows: float) -> DataFrame:
+        """Like :meth:`send`, for values grouped by person, who also get a copy (``is_own``).
+
+        If nobody is hot, the graph is shuffled to meet the values where they lie, and a chain of
+        relays costs one shuffle per step. Otherwise a hub's chunks stay spread over many tasks.
+        """
+        if self._is_even:
+            sent = spread(self._chunks, "person").join(values.hint("shuffle_hash"), "person")
+        else:
+            sent = self._chunks.join(sized(values, rows), "person")
+        receivers = F.expr("if(is_first, concat(neighbours, array(person)), neighbours)")
+        return (
+            sent.withColumn("receiver", F.explode(receivers))
+            .withColumns({"is_own": F.expr("receiver = person"), "person": F.col("receiver")})
+            .drop("neighbours", "is_first", "receiver")
+        )
+
+    def iterate(
+        self,
+        values: DataFrame,
+        update: Callable[[DataFrame], DataFrame],
+        steps: int,
+        width: float = 1,
+    ) -> DataFrame:
+        """Replace one row per person, ``steps`` times, by ``update`` of what is relayed to them."""
+        for step in range(steps):
+            if step and step % self.steps_per_job == 0:
+                values = materialize(values)
+            values = update(self.relay(values, self.person_count * width))
+        return values
+
     def by_receiver(self, messages: DataFrame) -> DataFrame:
         """Let successive aggregations per person share one shuffle, unless somebody is hot."""
-        is_even = self.max_degree <= GROUP_ROWS.of(messages)
-        return messages.repartition("person") if is_even else messages
+        return spread(messages, "person") if self._is_even else messages
 
     def unlinked(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
         """The rows of ``pairs`` in which ``other`` is neither ``one`` nor a neighbour of it."""
@@ -106,6 +137,23 @@ class Neighbours:
         tried = self._intersect(pairs, one, other)
         return tried.groupBy(*pairs.columns).agg(F.count_if("_shared").alias("shared_count"))
 
+    @cached_property
+    def _chunks(self) -> DataFrame:
+        large = sized(self._summaries.where(self._is_large), self._large_edges / self._chunk_size)
+        piece = F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("degree") / self._chunk_size))
+        cut = self.edges.join(large, "person", "left").withColumn("piece", piece)
+        return materialize(
+            spread(cut, "person", "piece")
+            .groupBy("person", "piece", "degree", "smallest")
+            .agg(F.collect_list("neighbour").alias("neighbours"))
+            .selectExpr(
+                "person",
+                "coalesce(degree, size(neighbours)) AS degree",
+                "neighbours",
+                "smallest IS NULL OR array_contains(neighbours, smallest) AS is_first",
+            )
+        )
+
     def _intersect(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
         """At least one row per pair, with a ``neighbour`` and whether it is ``_shared``.
 
@@ -116,7 +164,6 @@ class Neighbours:
             self.degrees.where(self._is_large), allowMissingColumns=True
         )
         sets = self._packed(whole)
-        one_is_smaller = or_zero("_one_degree") <= or_zero("_other_degree")
         sides = (
             pairs.join(sets.toDF(one, "_one_degree", "_ones"), one, "left")
             .join(sets.toDF(other, "_other_degree", "_others"), other, "left")
@@ -130,6 +177,7 @@ class Neighbours:
         members = large.selectExpr(
             "person AS _larger", "explode(neighbours) AS neighbour", "true AS _found"
         )
+        one_is_smaller = or_zero("_one_degree") <= or_zero("_other_degree")
         is_shared = F.isnotnull("neighbour") & (F.col("_certain") | F.isnotnull("_found"))
         return (
             sides.select(
@@ -151,41 +199,3 @@ class Neighbours:
     @staticmethod
     def _fan_out(rows: DataFrame) -> DataFrame:
         return rows.withColumn("person", F.explode("neighbours")).drop("neighbours")
-
-
-class RowIndex:
-    """Which rows of an adjacency table hold each id, for questions about given pairs."""
-
-    def __init__(self, adjacency: DataFrame):
-        distinct = with_friends(adjacency).groupBy("person", "friends").count()
-        self._rows, self._row_count = counted(
-            distinct.selectExpr(
-                "monotonically_increasing_id() AS neighbour",
-                "person AS owner",
-                "count AS copies",
-                "array_compact(friends) AS entries",
-            )
-        )
-        once = self._rows.select(F.explode(F.array_distinct("entries")), "neighbour")
-        self._holders = Neighbours(once)
-
-    def shared_rows(self, pairs: DataFrame) -> DataFrame:
-        """A row of ``pairs`` for each distinct row that holds both ids: ``owner, copies``."""
-        about = sized(self._rows.drop("entries"), self._row_count)
-        return self._holders.shared(pairs, *PAIR).join(about, "neighbour")
-
-    def mutual_counts(self, pairs: DataFrame) -> DataFrame:
-        """The distinct rows of ``pairs`` that have a positive ``mutual_count``, with it."""
-        repeats = lookup(
-            self._rows.where(F.size(F.array_distinct("entries")) < F.size("entries"))
-            .select("neighbour", F.explode("entries").alias("entry"))
-            .groupBy("neighbour", "entry")
-            .count()
-            .where("count > 1")
-        )
-        rows, votes = self.shared_rows(pairs), F.col("copies")
-        for who in PAIR:
-            times = repeats.toDF("neighbour", who, f"{who}_times")
-            rows = rows.join(times, ["neighbour", who], "left")
-            votes *= F.coalesce(f"{who}_times", F.lit(1))
-        return rows.groupBy(*pairs.columns).agg(F.sum(votes).alias("mutual_count"))

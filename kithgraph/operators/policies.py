@@ -9,7 +9,7 @@ from kithgraph.operators.counting import best_candidates
 from kithgraph.operators.events import impressions
 from kithgraph.operators.evidence import Evidence
 from kithgraph.operators.lineage import materialize, union_all
-from kithgraph.operators.neighbours import RowIndex
+from kithgraph.operators.row_index import RowIndex
 from kithgraph.operators.ranking import best_per_person, take_heads, top_per_group
 from kithgraph.operators.recommend import DEFAULT_K, top_candidates, top_k
 from kithgraph.operators.skew import lookup, spread

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.adjacency import PAIR, as_pairs, direct_edges, links, ties
+from kithgraph.operators.adjacency import PAIR, as_pairs, direct_edges, links, ties, with_friends
 from kithgraph.operators.counting import best_by_weight, best_candidates, contenders
 from kithgraph.operators.evidence import Evidence
 from kithgraph.operators.lineage import materialize, union_all
 from kithgraph.operators.ordering import with_position
-from kithgraph.operators.ranking import best_per_person
+from kithgraph.operators.ranking import best_per_person, require_positive
 from kithgraph.operators.recommend import DEFAULT_K
-from kithgraph.operators.skew import lookup
+from kithgraph.operators.skew import lookup, spread
 
 SCORE_DECIMALS = 8
 
@@ -89,14 +89,24 @@ def by_clubs(club_members: DataFrame, adjacency: DataFrame, k: int = DEFAULT_K)
     return best_candidates(evidence, k).withColumnRenamed("mutual_count", "shared_clubs")
 
 
-def by_estimated_count(
-    adjacency: DataFrame, long_list: int = 200, k: int = DEFAULT_K
-) -> DataFrame:
-    """Nearly the plain top ``k``, with an ``estimate`` that is at most 1 below the true count.
+def by_estimated_count(adjacency: DataFrame, sample: int = 100, k: int = DEFAULT_K) -> DataFrame:
+    """Nearly the plain top ``k``, for at most ``sample`` votes per entry on any graph.
 
-    Each person reads only the first entries of their longest list above ``long_list`` entries.
+    A longer list votes only for its ``sample`` smallest ids. Those are the ones that win its ties,
+    and every list favours the same ids, so a candidate found in one long list tends to be counted
+    in the others too. ``estimate`` never exceeds the true count; exclusions are exact.
     """
-    evidence = Evidence.of_rows(adjacency, hub_size=long_list).skimmed(k)
-    return best_candidates(evidence, k).select(
+    require_positive("sample", sample)
+    lists = with_friends(adjacency).select("person", F.array_compact("friends").alias("entries"))
+    tiles = (
+        lists.where(F.size("entries") > 1)
+        .withColumn("sampled", F.slice(F.sort_array("entries"), 1, sample))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("entries"), F.lit(sample))))
+        .select(F.slice("entries", F.col("start"), sample).alias("readers"), "sampled")
+    )
+    stripes = spread(tiles).selectExpr(
+        "explode(readers) AS person", "sampled AS entries", "1L AS weight"
+    )
+    return best_candidates(Evidence(stripes, excluded=lists), k).select(
         *PAIR, F.col("mutual_count").cast("double").alias("estimate"), "rank"
     )

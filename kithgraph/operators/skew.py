@@ -13,7 +13,9 @@ from kithgraph.functions.values import or_zero
 from kithgraph.operators.lineage import counted, measured
 from kithgraph.settings import BROADCAST_ROWS, partitions
 
+# What a row of a few ids takes in a hash table, and how many ids of an array take as much.
 NARROW_ROW_BYTES = 64
+IDS_PER_ROW = 8
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

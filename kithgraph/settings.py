@@ -26,7 +26,7 @@ HUB_SIZE = Limit("spark.kithgraph.hubSize", 1_000)
 # Hubs get their own plan once they hold more pairs than this between them.
 HUB_PAIRS = Limit("spark.kithgraph.hubPairs", 40_000_000)
 # The most list entries that are gathered into one array for one person.
-GATHER_SIZE = Limit("spark.kithgraph.gatherSize", 20_000)
+GATHER_SIZE = Limit("spark.kithgraph.gatherSize", 100_000)
 # The most rows of one group that may pass through a single window partition.
 GROUP_ROWS = Limit("spark.kithgraph.groupRows", 20_000)
 # Sets of ids larger than this are cut into chunks of about this size.
