@@ -1,4 +1,4 @@
-"""Cleaning of typed-in text, and clock arithmetic that ignores the session's time zone."""
+"""Small helpers for typed-in text, numbers, and clock arithmetic that ignores time zones."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def to_decimals(name: str, decimals: int = 8) -> Column:
+    """A sort key under which sums that differ only by the order of their terms are equal."""
+    return F.floor(F.col(name) * 10**decimals + 0.5)
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact integer division towards minus infinity."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

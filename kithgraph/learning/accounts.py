@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithgraph.functions.values import DAY, HOUR, cleaned, period
-from kithgraph.learning.classifier import is_held_out, score, train
-from kithgraph.operators.adjacency import LINK, direct_edges, link_counts, ties
+from kithgraph.functions.values import DAY, HOUR, cleaned, period, to_decimals
+from kithgraph.learning.classifier import Classifier, is_held_out
+from kithgraph.operators.adjacency import direct_edges, link_counts, ties
 from kithgraph.operators.events import adds
-from kithgraph.operators.lineage import materialize, union_all
+from kithgraph.operators.lineage import counted, materialize, union_all
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.ranking import top_per_group
-from kithgraph.operators.skew import lookup, text_width
+from kithgraph.operators.skew import lookup, sized, text_width
 
 CITIES_KEPT = 3
 # An inferred city is passed on with this weight, a stated one with 1.
 HEARSAY_WEIGHT = 0.5
-# Sums of weights are compared at this many decimals, so that their order cannot decide a tie.
-WEIGHT_DECIMALS = 9
+# A vote weighs 1 / ln(this + the voter's ties): about the same for most, and little for a hub.
+USUAL_TIES = 8
 
 
 def detect_fake_accounts(
@@ -27,16 +27,12 @@ def detect_fake_accounts(
     Fakes tend to be young, to add in bursts and to go unanswered. Held-out members are scored and
     keep their label, but their verdicts are not learned from.
     """
-    added = materialize(adds(events))
-    busiest_hour = (
-        added.groupBy("person", period("occurred_at", HOUR))
-        .agg(F.count("*").alias("hourly"))
-        .select("person", "hourly")
-    )
+    added = adds(events)
+    hourly = added.groupBy("person", period("occurred_at", HOUR)).count()
     facts = [
         link_counts(direct_edges(adjacency)).toDF("person", "lists", "listed", "confirmed"),
-        link_counts(added.select(*LINK)).toDF("person", "adds", "added", "answered"),
-        busiest_hour,
+        link_counts(added).toDF("person", "adds", "added", "answered"),
+        hourly.selectExpr("person", "count AS hourly"),
     ]
     counts = ["lists", "listed", "confirmed", "adds", "added", "answered", "hourly"]
     activity = union_all(facts).groupBy("person").agg(*(F.max(name).alias(name) for name in counts))
@@ -50,52 +46,51 @@ def detect_fake_accounts(
     label = F.expr("CASE verdict WHEN 'fake' THEN 1L WHEN 'genuine' THEN 0L END")
     examples = materialize(
         members.join(activity, "person", "left")
-        .fillna(0, counts)
         .withColumns({"label": label, **features})
         .select("person", "label", *features)
     )
     is_training = F.isnotnull("label") & ~is_held_out()
-    train(examples.where(is_training), list(features), model_path)
-    scored = score(examples.where(~is_training), model_path)
+    model = Classifier(model_path, list(features))
+    model.train(examples.where(is_training))
+    scored = model.score(examples.where(~is_training))
     return scored.selectExpr("person", "label", "probability AS fake_score")
 
 
 def infer_city(adjacency: DataFrame, members: DataFrame, iterations: int = 3) -> DataFrame:
     """``(person, known_city, predicted_city)`` for held-out members and those without a city.
 
-    The other members' cities spread along links in either direction. Somebody whom none reaches
-    gets the most common city.
+    The other members' cities spread, as hashed labels, along links in either direction. Somebody
+    whom none reaches gets the most common city.
     """
     homes = members.select("person", cleaned("city").alias("known_city"))
     is_training = F.isnotnull("known_city") & ~is_held_out()
-    stated = materialize(homes.where(is_training).withColumn("label", F.xxhash64("known_city")))
-    tied = ties(direct_edges(adjacency)).select(*LINK)
-    settled = lookup(stated.selectExpr("person AS friend"))
-    graph = Neighbours(tied.join(settled, "friend", "left_anti"))
-    beliefs = stated.selectExpr("person", "label", "1D AS weight")
-    first_hand = materialize(_votes(graph, beliefs))
+    stated, rows = counted(homes.where(is_training).withColumn("label", F.xxhash64("known_city")))
+    settled = sized(stated.selectExpr("person AS friend"), rows)
+    graph = Neighbours(ties(direct_edges(adjacency)).join(settled, "friend", "left_anti"))
+    first_hand = materialize(_votes(graph, stated.selectExpr("person", "label", "1D AS weight")))
     guesses = _likeliest(first_hand)
     for step in range(1, iterations):
         hearsay = materialize(guesses, step).withColumn("weight", HEARSAY_WEIGHT * F.col("weight"))
         guesses = _likeliest(first_hand.unionByName(_votes(graph, hearsay)))
-    cities = stated.groupBy("label").agg(F.min("known_city").alias("city"), F.count("*").alias("size"))
-    most_common = cities.orderBy(F.desc("size"), "city").limit(1).select("city").scalar()
+
+    cities = stated.groupBy("label").agg(F.min("known_city").alias("city"), F.count("*").alias("n"))
+    most_common = cities.orderBy(F.desc("n"), "city").limit(1).select("city").scalar()
+    best = guesses.where("rank = 1").join(lookup(cities, text_width("city")), "label")
     return (
         homes.where(~is_training)
-        .join(guesses.where("rank = 1").join(lookup(cities, text_width("city")), "label"), "person", "left")
+        .join(best, "person", "left")
         .select("person", "known_city", F.coalesce("city", most_common).alias("predicted_city"))
     )
 
 
+def _votes(graph: Neighbours, beliefs: DataFrame) -> DataFrame:
+    weight = F.col("weight") / F.ln(F.col("degree") + USUAL_TIES)
+    return graph.step(beliefs).select("person", "label", weight.alias("weight"))
+
+
 def _likeliest(votes: DataFrame) -> DataFrame:
     """Each person's heaviest few labels, ranked, with weights that sum to 1."""
     tally = votes.groupBy("person", "label").agg(F.sum("weight").alias("weight"))
-    order = [F.round("weight", WEIGHT_DECIMALS).desc(), "label"]
-    kept = top_per_group(tally, ["person"], order, CITIES_KEPT)
+    kept = top_per_group(tally, ["person"], [to_decimals("weight").desc(), "label"], CITIES_KEPT)
     total = F.sum("weight").over(Window.partitionBy("person"))
     return kept.withColumn("weight", F.col("weight") / total)
-
-
-def _votes(graph: Neighbours, beliefs: DataFrame) -> DataFrame:
-    """Somebody who is tied to many says less about where each of them lives."""
-    return graph.step(beliefs).selectExpr("person", "label", "weight / ln(degree + 8) AS weight")

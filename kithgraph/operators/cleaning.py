@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.adjacency import friendships
-from kithgraph.operators.lineage import materialize, union_all
+from kithgraph.operators.lineage import union_all
 from kithgraph.operators.parsing import is_well_formed
-from kithgraph.operators.skew import lookup, spread
+from kithgraph.operators.skew import lookup, with_row_ids
 
 
 def _one_list_per_person(entries: DataFrame) -> DataFrame:
@@ -29,8 +29,7 @@ def erase_ids(adjacency: DataFrame, erased: DataFrame) -> DataFrame:
     Null entries go too. Everything else stays as it was: order, repeats and null lists.
     """
     erased = lookup(erased.select("person", F.lit(True).alias("is_erased")))
-    rows = spread(adjacency.join(erased, "person", "left_anti"))
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    rows = with_row_ids(adjacency.join(erased, "person", "left_anti"), "row")
     kept = F.when(F.isnull("is_erased") & F.isnotnull("friend"), F.struct("place", "friend"))
     return (
         rows.select(

@@ -14,6 +14,7 @@ Exclusions travel as stripes of weight 0, so neither route needs an anti join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.functions.values import or_zero, to_decimals
 from kithgraph.operators.adjacency import PAIR
 from kithgraph.operators.evidence import Evidence
 from kithgraph.operators.lineage import union_all
@@ -28,8 +29,10 @@ MEDIUM_RUN = 128
 # Each gathered candidate is compared with all of its person's exclusions, so one of those weighs
 # as much as this many votes.
 EXCLUSION_LOAD = 25
-# The k-th smallest candidate is sought among this many times k sorted votes.
+# The cutoff for single votes is sought among this many times k votes. If there is none, all stay.
 CUTOFF_SEARCH = 8
+# Weights this close may tie once they are cut to eight decimals.
+NEAR_TIE = 1e-7
 
 
 def pair_counts(evidence: Evidence) -> DataFrame:
@@ -53,20 +56,20 @@ def best_candidates(evidence: Evidence, k: int) -> DataFrame:
     return union_all(best_per_person(part, "mutual_count", k) for part in contenders(evidence, k))
 
 
-def best_by_weight(evidence: Evidence, k: int, decimals: int) -> DataFrame:
+def best_by_weight(evidence: Evidence, k: int) -> DataFrame:
     """``(person, candidate, shared_count, score, rank)`` for votes of fractional weight.
 
-    Scores are compared at ``decimals`` places, so the order of summation cannot break a tie.
+    Scores that agree to eight decimals tie, and the smaller id wins.
     """
-    ordinary, hot = _route(evidence.stripes_for_top(k), evidence.excluded, F.size("entries"))
-    routes = [spread(ordinary, "person").sortWithinPartitions("person")]
-    if hot is not None:
-        routes.append(hot)
-    order = [F.round("score", decimals).desc(), "candidate"]
+    require_positive("k", k)
+    ordinary, hot = _route(evidence.stripes_for_top(k), evidence.excluded, F.lit(1))
     totals = [F.count("*").alias("shared_count"), F.sum("weight").alias("score")]
-    allowed = "person <> candidate AND NOT excluded"
-    scored = (_paired(route, *totals).where(allowed).drop("excluded") for route in routes)
-    return union_all(top_per_group(scores, ["person"], order, k) for scores in scored)
+    routes = [_gathered_weights(ordinary, k).groupBy(*PAIR).agg(*totals)]
+    if hot is not None:
+        routes.append(_paired(hot, *totals).where("NOT excluded").drop("excluded"))
+    order = [to_decimals("score").desc(), "candidate"]
+    others = (scores.where("person <> candidate") for scores in routes)
+    return union_all(top_per_group(scores, ["person"], order, k) for scores in others)
 
 
 def count_profile(evidence: Evidence) -> DataFrame:
@@ -86,17 +89,18 @@ def count_profile(evidence: Evidence) -> DataFrame:
 
 
 def _route(
-    stripes: DataFrame, excluded: DataFrame, load: Column
+    stripes: DataFrame, excluded: DataFrame, votes_per_entry: Column
 ) -> tuple[DataFrame, DataFrame | None]:
+    """The stripes and exclusions of the persons to gather, and those of the rest, if any."""
     both = stripes.unionByName(excluded.withColumn("weight", F.lit(0)))
+    per_entry = F.when(F.col("weight") == 0, EXCLUSION_LOAD).otherwise(votes_per_entry)
+    load = F.size("entries") * per_entry.cast("double")
     return split_hot(both, ["person"], GATHER_SIZE.of(both), load)
 
 
 def _count(evidence: Evidence, stripes: DataFrame, k: int | None = None) -> list[DataFrame]:
-    weight = F.col("weight").cast("double")
-    load = F.size("entries") * F.when(weight == 0, EXCLUSION_LOAD).otherwise(weight)
-    ordinary, hot = _route(stripes, evidence.excluded, load)
-    routes = [_gathered(ordinary, k)]
+    ordinary, hot = _route(stripes, evidence.excluded, F.col("weight"))
+    routes = [_gathered_counts(ordinary, k)]
     if hot is not None:
         routes.append(_paired(hot, F.sum("weight").alias("mutual_count")).where("mutual_count > 0"))
     if evidence.persons_are_ids:
@@ -112,44 +116,67 @@ def _paired(stripes: DataFrame, *totals: Column) -> DataFrame:
     )
 
 
-def _gathered(stripes: DataFrame, k: int | None) -> DataFrame:
-    weight, entries, candidate = F.col("weight"), F.col("entries"), F.col("candidate")
+def _gather(stripes: DataFrame, votes: Column) -> DataFrame:
+    """Per person, the aggregate ``votes`` and the array of ids that are to be ``skipped``."""
+    skipped = F.flatten(F.collect_list(F.when(F.col("weight") == 0, F.col("entries"))))
+    by_person = spread(stripes, "person").groupBy("person")
+    return by_person.agg(votes.alias("votes"), skipped.alias("skipped"))
+
+
+def _gathered_counts(stripes: DataFrame, k: int | None) -> DataFrame:
+    """One row per run of equal votes; with ``k``, without single votes that cannot make the cut."""
+    weight, entries, candidate, at = map(F.col, ["weight", "entries", "candidate", "at"])
     repeated = F.flatten(F.array_repeat(entries, weight.cast("int")))
     voted = F.when(weight == 1, entries).when(weight > 1, repeated)
-    gathered = (
-        spread(stripes, "person")
-        .groupBy("person")
-        .agg(
-            F.sort_array(F.flatten(F.collect_list(voted))).alias("votes"),
-            F.flatten(F.collect_list(F.when(weight == 0, entries))).alias("skipped"),
-        )
-    )
+    gathered = _gather(stripes, F.sort_array(F.flatten(F.collect_list(voted))))
 
     def same_at(offset: int) -> Column:
-        return candidate.eqNullSafe(F.get("votes", F.col("at") + offset))
+        return candidate.eqNullSafe(F.get("votes", at + offset))
 
     wanted = ~same_at(1)
     if k is not None:
         # A single vote cannot beat k smaller ids; one more allows for the person's own.
-        # Where no cutoff is found, every candidate stays.
         smallest = F.array_except(F.slice("votes", 1, CUTOFF_SEARCH * k), "skipped")
         gathered = gathered.withColumn("cutoff", F.get(smallest, k))
         wanted &= F.isnull("cutoff") | (candidate <= F.col("cutoff")) | same_at(-1)
-    just_before = F.slice("votes", F.col("at") + (2 - MEDIUM_RUN), MEDIUM_RUN)
+    just_before = F.slice("votes", at + (2 - MEDIUM_RUN), MEDIUM_RUN)
     run_length = F.coalesce(
         *(F.when(~same_at(-length), length) for length in range(1, SHORT_RUN + 1)),
         F.when(
-            F.get("votes", F.col("at") - MEDIUM_RUN) != candidate,
+            F.get("votes", at - MEDIUM_RUN) != candidate,
             MEDIUM_RUN + 1 - F.array_position(just_before, candidate),
         ),
-        F.col("at") + 2 - F.array_position("votes", candidate),
+        at + 2 - F.array_position("votes", candidate),
     )
+    excluded = F.array_contains("skipped", candidate)
     return (
         gathered.select("*", F.posexplode("votes").alias("at", "candidate"))
         .where(wanted)
-        .select(
-            *PAIR,
-            run_length.alias("mutual_count"),
-            F.array_contains("skipped", candidate).alias("excluded"),
-        )
+        .select(*PAIR, run_length.alias("mutual_count"), excluded.alias("excluded"))
+    )
+
+
+def _gathered_weights(stripes: DataFrame, k: int) -> DataFrame:
+    """``(person, candidate, weight)`` per vote, without single votes that cannot make the cut."""
+    weight, candidate = F.col("weight"), F.col("candidate")
+    weights = F.array_repeat(weight, F.size("entries")).alias("weight")
+    votes = F.arrays_zip(F.col("entries").alias("candidate"), weights).alias("votes")
+    lists = F.collect_list(F.when(weight > 0, F.struct(weight, votes)))
+    gathered = _gather(stripes, F.flatten(F.sort_array(lists, asc=False)["votes"]))
+    # A single vote cannot beat k heavier ones; one more allows for the person's own.
+    heaviest = F.slice("votes", 1, CUTOFF_SEARCH * k)
+    last_needed = F.get(F.array_except(heaviest["candidate"], "skipped"), k)
+    place = F.array_position(heaviest["candidate"], last_needed).cast("int")
+    cutoff = F.get("votes", place - 1)["weight"]
+
+    def same_at(offset: int) -> Column:
+        return candidate.eqNullSafe(F.get("votes", F.col("at") + offset)["candidate"])
+
+    return (
+        gathered.withColumns({"cutoff": or_zero(cutoff), "votes": F.sort_array("votes")})
+        .select("*", F.posexplode("votes").alias("at", "vote"))
+        .select("*", "vote.*")
+        .where((weight >= F.col("cutoff") - NEAR_TIE) | same_at(-1) | same_at(1))
+        .where(~F.array_contains("skipped", candidate))
+        .select(*PAIR, "weight")
     )

@@ -8,7 +8,7 @@ from kithgraph.operators.adjacency import PAIR
 from kithgraph.operators.events import adds, impressions
 from kithgraph.operators.lineage import materialize, union_all
 from kithgraph.operators.ordering import with_earlier
-from kithgraph.operators.skew import lookup
+from kithgraph.operators.skew import lookup, matching
 
 # 2^14 registers: a standard error of 0.8%, and next to none while a sketch is still sparse.
 AUDIENCE_SKETCH_BITS = 14
@@ -41,7 +41,7 @@ def attribute_adds(events: DataFrame, log: DataFrame, window: int = 7 * DAY) ->
     pair's impressions, and ``match_count`` is the difference of the running counts there.
     """
     added = materialize(adds(events).withColumnRenamed("friend", "candidate"))
-    shown = impressions(log.join(added, PAIR, "left_semi"), "surface", "shown_at").select(
+    shown = impressions(matching(log, added.select(*PAIR)), "surface", "shown_at").select(
         *PAIR,
         F.unix_micros("shown_at").alias("at"),
         F.lit(0).alias("edge"),

@@ -26,7 +26,7 @@ from kithgraph.functions.values import or_zero
 from kithgraph.operators.adjacency import with_friends
 from kithgraph.operators.lineage import counted, materialize, measured
 from kithgraph.operators.ranking import first_per_group, take_heads
-from kithgraph.operators.skew import lookup, sized, spread
+from kithgraph.operators.skew import lookup, sized, spread, with_row_ids
 from kithgraph.settings import CHUNK_SIZE, HUB_PAIRS, HUB_SIZE
 
 
@@ -231,9 +231,9 @@ def _row_hubs(rows: DataFrame) -> Hubs:
     distinct = rows.groupBy(F.sort_array("entries").alias("entries")).agg(
         F.count("*").alias("copies")
     )
-    numbered = materialize(distinct.withColumn("hub", F.monotonically_increasing_id()))
     entries, entry_rows = counted(
-        numbered.withColumn("size", F.size("entries"))
+        with_row_ids(distinct, "hub")
+        .withColumn("size", F.size("entries"))
         .select("hub", "size", "copies", F.explode("entries").alias("candidate"))
         .groupBy("hub", "size", "copies", "candidate")
         .agg(F.count("*").alias("times"))

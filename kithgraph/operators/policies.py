@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.values import DAY, cleaned, or_zero
-from kithgraph.operators.adjacency import PAIR, as_pairs, direct_edges, link_counts, turned
+from kithgraph.operators.adjacency import PAIR, as_pairs, direct_edges, link_counts, links, turned
 from kithgraph.operators.counting import best_candidates
 from kithgraph.operators.events import impressions
 from kithgraph.operators.evidence import Evidence
@@ -12,7 +12,7 @@ from kithgraph.operators.lineage import materialize, union_all
 from kithgraph.operators.row_index import RowIndex
 from kithgraph.operators.ranking import best_per_person, take_heads, top_per_group
 from kithgraph.operators.recommend import DEFAULT_K, top_candidates, top_k
-from kithgraph.operators.skew import lookup, spread
+from kithgraph.operators.skew import lookup, with_row_ids
 
 BACKFILL_SOURCES = ["mutual", "city", "popular"]
 EVERYWHERE = ""
@@ -61,8 +61,7 @@ def eligible(
         "person AS candidate", "coalesce(discoverable, true) AS discoverable"
     )
     entries = materialize(
-        spread(adjacency)
-        .withColumn("group", F.monotonically_increasing_id())
+        with_row_ids(adjacency, "group")
         .select("group", F.explode("friends").alias("candidate"))
         .join(lookup(active), "candidate")
     )
@@ -82,11 +81,10 @@ def with_backfill(adjacency: DataFrame, members: DataFrame, k: int = DEFAULT_K)
     to the most listed members anywhere. Only members with open places read those rankings, and only
     as deep as their own lists could make it necessary.
     """
-    edges = direct_edges(adjacency)
     mutual = materialize(best_candidates(Evidence.of_rows(adjacency).for_persons(members), k))
     pools = materialize(
         members.select("person", "city")
-        .join(link_counts(edges), "person", "left")
+        .join(link_counts(direct_edges(adjacency)), "person", "left")
         .select(
             "person",
             or_zero("listed_by_count").alias("popularity"),
@@ -105,7 +103,7 @@ def with_backfill(adjacency: DataFrame, members: DataFrame, k: int = DEFAULT_K)
     offers = union_all(
         [
             mutual.select(*PAIR, F.lit(0).alias("tier"), "rank"),
-            fallback.join(as_pairs(edges), PAIR, "left_anti").select(
+            fallback.join(as_pairs(links(adjacency)), PAIR, "left_anti").select(
                 *PAIR, tier.alias("tier"), "rank"
             ),
         ]
@@ -134,7 +132,7 @@ def with_fatigue(adjacency: DataFrame, log: DataFrame, k: int = DEFAULT_K) -> Da
     unseen = best_candidates(Evidence.of_rows(adjacency).excluding(shown), k)
     unanswered = shown.where("answers = 0 AND person <> candidate").drop("answers")
     ignored = RowIndex(adjacency).mutual_counts(
-        unanswered.join(as_pairs(direct_edges(adjacency)), PAIR, "left_anti")
+        unanswered.join(as_pairs(links(adjacency)), PAIR, "left_anti")
     )
     scores = (
         union_all([unseen, ignored])

@@ -57,7 +57,7 @@ def scored_candidates(adjacency: DataFrame) -> DataFrame:
 
 def exclude_existing(scores: DataFrame, edges: DataFrame) -> DataFrame:
     """Drop the scored pairs whose person lists the candidate in ``edges``, but not the reverse."""
-    return scores.join(as_pairs(edges), PAIR, "left_anti")
+    return scores.join(as_pairs(edges).distinct(), PAIR, "left_anti")
 
 
 def rank_candidates(scores: DataFrame) -> DataFrame:

@@ -12,8 +12,6 @@ from kithgraph.operators.ranking import best_per_person, require_positive
 from kithgraph.operators.recommend import DEFAULT_K
 from kithgraph.operators.skew import lookup, spread
 
-SCORE_DECIMALS = 8
-
 
 def _outgoing_ties(adjacency: DataFrame) -> DataFrame:
     """Every link, with ``listed`` telling whether it is returned."""
@@ -36,7 +34,7 @@ def by_adamic_adar(adjacency: DataFrame, k: int = DEFAULT_K) -> DataFrame:
         excluded=as_pairs(outgoing),
         weigh=lambda degree: 1 / F.ln(F.greatest(degree, F.lit(2))),
     )
-    return best_by_weight(evidence, k, SCORE_DECIMALS)
+    return best_by_weight(evidence, k)
 
 
 def by_jaccard(adjacency: DataFrame, k: int = DEFAULT_K) -> DataFrame:

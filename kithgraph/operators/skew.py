@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.values import or_zero
-from kithgraph.operators.lineage import counted, measured
+from kithgraph.operators.lineage import counted, materialize, measured
 from kithgraph.settings import BROADCAST_ROWS, partitions
 
 # What a row of a few ids takes in a hash table, and how many ids of an array take as much.
@@ -38,6 +38,16 @@ def lookup(frame: DataFrame, width: Column | float = 1) -> DataFrame:
     return sized(kept, seen["rows"] or 0)
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with some row of ``keys`` in all its columns. Either may be skewed."""
+    return rows.join(lookup(keys.distinct()), keys.columns, "left_semi")
+
+
+def with_row_ids(frame: DataFrame, name: str) -> DataFrame:
+    """Spread the rows and give each a unique id, fixed before a retried task could change it."""
+    return materialize(spread(frame).withColumn(name, F.monotonically_increasing_id()))
+
+
 def text_width(column: str) -> Column:
     """The weight, in narrow rows, of a row that holds this text."""
     return 1 + or_zero(F.octet_length(column)) / NARROW_ROW_BYTES

@@ -6,7 +6,9 @@ is computed, never the result.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+SPARK_DEFAULT_PARTITIONS = 200
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,19 @@ BROADCAST_ROWS = Limit("spark.kithgraph.broadcastRows", 500_000)
 
 
 def partitions(frame: DataFrame) -> int:
-    """Tasks for a stage that is heavy for its bytes: the shuffle setting, else one per core."""
+    """Tasks for a stage that is heavy for its bytes, and that Spark therefore must not coalesce.
+
+    This is the session's number of shuffle partitions. Where that is still Spark's default, which
+    knows nothing of the hardware, one machine gets a task per core and a cluster at least as many.
+    """
     spark = frame.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if configured != SPARK_DEFAULT_PARTITIONS:
+        return configured
     cores = spark.sparkContext.defaultParallelism
-    return int(spark.conf.get("spark.sql.shuffle.partitions", str(cores)))
+    return cores if is_single_machine(spark) else max(cores, configured)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from kithgraph.settings import is_single_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -29,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="kithgraph-")
     if in_use is None:

@@ -11,6 +11,7 @@ from kithgraph.operators.follow_ups import follow_up_suggestions
 from kithgraph.operators.lineage import materialize, union_all
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.ranking import top_per_group
+from kithgraph.operators.skew import lookup, matching
 from kithgraph.sources.stored import DELETED, AppendTable, KeyedTable
 from kithgraph.streaming.job import StreamJob, TimeSpan, with_span
 
@@ -63,7 +64,7 @@ class ReturnedAdds(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         added, span = with_span(adds(rows), "occurred_at")
-        either_way = added.unionByName(turned(added)).select(*LINK)
+        either_way = lookup(added.unionByName(turned(added)).select(*LINK).distinct())
         nearby = self.output.before(batch).find(either_way, span.holds("occurred_at", self.window))
         known = materialize(
             union_all([added, nearby.withColumn("is_stored", F.lit(True))])
@@ -71,7 +72,7 @@ class ReturnedAdds(StreamJob):
             .agg(F.max("returned_at").alias("earlier"), F.max("is_stored").alias("is_stored"))
         )
         # A stored add may not see all of its answers here, so it only ever takes a better one.
-        changed = "is_stored IS NULL OR returned_at < earlier OR (earlier IS NULL AND returned_at IS NOT NULL)"
+        changed = "is_stored IS NULL OR least(returned_at, earlier) IS DISTINCT FROM earlier"
         self.output.write(with_returns(known, self.window).where(changed), batch)
 
     def result(self) -> DataFrame:
@@ -98,7 +99,7 @@ class AddBursts(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         fresh, _ = self.history.record(rows, batch)
-        adders = fresh.select("person").distinct()
+        adders = lookup(fresh.select("person").distinct())
         theirs = materialize(self.history.table.read().join(adders, "person", "left_semi"))
         current = bursts(theirs, self.gap, self.min_friends)
         raised = self.alerts.before(batch).find(adders).select(*self.alerts.key)
@@ -130,16 +131,15 @@ class TrendingPersons(StreamJob):
         fresh, span = self.history.record(rows, batch)
         entry = ["window_start", "friend"]
         window = window_starts("occurred_at", self.length, self.slide).alias("window_start")
+        nearby = self.history.table.read().where(span.holds("occurred_at", self.length))
         recounted = materialize(
-            self.history.table.read()
-            .where(span.holds("occurred_at", self.length))
-            .select(window, *LINK)
-            .join(fresh.select(window, "friend").distinct(), entry, "left_semi")
+            matching(nearby.select(window, *LINK), fresh.select(window, "friend"))
             .groupBy(*entry)
             .agg(F.count_distinct("person").alias("adder_count"))
         )
         leaders = self.ranking.before(batch).find(recounted.select("window_start").distinct())
-        counts = union_all([recounted, leaders]).groupBy(*entry).agg(F.max("adder_count").alias("adder_count"))
+        contenders = union_all([recounted, leaders]).groupBy(*entry)
+        counts = contenders.agg(F.max("adder_count").alias("adder_count"))
         order = [F.desc("adder_count"), "friend"]
         self.ranking.write(top_per_group(counts, ["window_start"], order, self.top), batch)
 
