@@ -21,8 +21,8 @@ def triangles(graph: Neighbours) -> DataFrame:
     """
     degrees = graph.with_degree(graph.with_degree(graph.edges), "neighbour", "other")
     upward = degrees.where("degree < other OR (degree = other AND person < neighbour)")
-    above = spread(upward, "person").groupBy("person").agg(F.collect_list("neighbour").alias("above"))
-    above = materialize(above)
+    by_person = spread(upward, "person").groupBy("person")
+    above = materialize(by_person.agg(F.collect_list("neighbour").alias("above")))
     theirs = sized(above, graph.person_count + graph.edge_count / 2 / IDS_PER_ROW)
     return (
         above.where(F.size("above") > 1)
@@ -91,13 +91,12 @@ def estimated_transitivity(graph: Neighbours, samples: int = 200_000) -> DataFra
     wedges = graph.degrees.select(or_zero(F.sum(F.expr("degree * (degree - 1) DIV 2")))).scalar()
     edges = graph.with_degree(graph.with_degree(graph.once(), "person_a"), "person_b", "other")
     odds = F.try_divide(samples * (F.least("degree", "other") - 1), wedges)
-    examined = (
-        edges.select(*ENDS, F.least(or_zero(odds), F.lit(1.0)).alias("odds"))
-        .where(chance(*ENDS) < F.col("odds"))
-    )
+    edges = edges.select(*ENDS, F.least(or_zero(odds), F.lit(1.0)).alias("odds"))
+    examined = spread(edges.where(chance(*ENDS) < F.col("odds")))
+    share = F.try_divide(F.least("closed", "wedge_count"), "wedge_count")
     return (
         graph.shared(examined, *ENDS)
         .agg(or_zero(F.sum(1 / F.col("odds"))).alias("closed"))
         .withColumn("wedge_count", wedges)
-        .selectExpr("wedge_count", "try_divide(least(closed, wedge_count), wedge_count) AS transitivity")
+        .select("wedge_count", share.alias("transitivity"))
     )

@@ -41,7 +41,11 @@ def bursts(added: DataFrame, gap: int, min_friends: int) -> DataFrame:
     pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_time))
     runs = (
         slotted.groupBy("person", "slot")
-        .agg(F.min("occurred_at").alias("first"), F.max("occurred_at").alias("last"), F.count("*").alias("adds"))
+        .agg(
+            F.min("occurred_at").alias("first"),
+            F.max("occurred_at").alias("last"),
+            F.count("*").alias("adds"),
+        )
         .withColumn("breaks", pause > gap)
         .withColumn("run", F.count_if("breaks").over(by_time))
         .withColumn("adds", F.sum("adds").over(Window.partitionBy("person", "run")))
@@ -94,7 +98,7 @@ def suppressions(shown: DataFrame, max_shown: int) -> DataFrame:
     """
     dismissed_at = F.min(F.when(F.col("dismissed"), F.col("shown_at")))
     worn_out_at = F.min(F.when(F.col("rank") == max_shown, F.col("shown_at")))
-    reason = F.when(dismissed_at.isNotNull(), "dismissed").when(worn_out_at.isNotNull(), "overshown")
+    reason = F.when(F.max("dismissed"), "dismissed").when(F.count("*") == max_shown, "overshown")
     return (
         top_per_group(shown, PAIR, ["shown_at", "impression_id"], max_shown)
         .groupBy(*PAIR)

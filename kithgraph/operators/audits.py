@@ -14,6 +14,7 @@ from kithgraph.operators.adjacency import (
     ties,
 )
 from kithgraph.operators.lineage import union_all
+from kithgraph.operators.ranking import top_overall
 from kithgraph.operators.reports import totals_as_rows
 from kithgraph.operators.skew import lookup, text_width
 
@@ -77,23 +78,14 @@ def one_way_links(adjacency: DataFrame) -> DataFrame:
 
 def hub_workload(adjacency: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` owners by the pairs in their lists (``pair_work``), with their share of all."""
-    work = (
-        adjacency.select("person", entry_count().alias("entries"))
-        .groupBy("person")
-        .agg(
-            F.count("*").alias("list_rows"),
-            F.sum("entries").alias("entry_count"),
-            F.sum(F.col("entries") * (F.col("entries") - 1)).alias("pair_work"),
-        )
-    )
-    order = [F.desc("pair_work"), "person"]
-    total = work.select(F.sum("pair_work")).scalar()
-    return (
-        work.orderBy(*order)
-        .limit(top)
-        .withColumn("work_share", F.try_divide("pair_work", total))
-        .withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    lengths = adjacency.select("person", entry_count().alias("entries"))
+    pair_work = F.sum(F.col("entries") * (F.col("entries") - 1)).alias("pair_work")
+    work = lengths.groupBy("person").agg(
+        F.count("*").alias("list_rows"), F.sum("entries").alias("entry_count"), pair_work
     )
+    total = lengths.select(pair_work).scalar()
+    shares = work.withColumn("work_share", F.try_divide("pair_work", total))
+    return top_overall(shares, [F.desc("pair_work"), "person"], top)
 
 
 def degree_distribution(adjacency: DataFrame) -> DataFrame:
@@ -117,15 +109,16 @@ def degree_distribution(adjacency: DataFrame) -> DataFrame:
 def city_connectedness(adjacency: DataFrame, members: DataFrame) -> DataFrame:
     """Friendships between each two cities, and their share of the friendships there could be."""
     homes = members.select("person", cleaned("city").alias("city")).where(F.isnotnull("city"))
-    sizes = lookup(homes.groupBy("city").agg(F.count("*").cast("double").alias("size")), text_width("city"))
-    homes = lookup(homes, text_width("city"))
+    sizes = homes.groupBy("city").agg(F.count("*").cast("double").alias("size"))
+    homes, sizes = lookup(homes, text_width("city")), lookup(sizes, text_width("city"))
     possible = F.expr("if(city_a = city_b, size_a * (size_a - 1) / 2, size_a * size_b)")
     return (
         friendships(adjacency)
         .where("person < friend")
         .join(homes.toDF("person", "one"), "person")
         .join(homes.toDF("friend", "other"), "friend")
-        .groupBy(F.least("one", "other").alias("city_a"), F.greatest("one", "other").alias("city_b"))
+        .selectExpr("least(one, other) AS city_a", "greatest(one, other) AS city_b")
+        .groupBy("city_a", "city_b")
         .agg(F.count("*").alias("friendships"))
         .join(sizes.toDF("city_a", "size_a"), "city_a")
         .join(sizes.toDF("city_b", "size_b"), "city_b")

@@ -29,6 +29,8 @@ MEDIUM_RUN = 128
 # Each gathered candidate is compared with all of its person's exclusions, so one of those weighs
 # as much as this many votes.
 EXCLUSION_LOAD = 25
+# Likewise, each weighted vote is compared with all of its person's repeated candidates.
+WEIGHTED_LOAD = 5
 # The cutoff for single votes is sought among this many times k votes. If there is none, all stay.
 CUTOFF_SEARCH = 8
 # Weights this close may tie once they are cut to eight decimals.
@@ -62,7 +64,7 @@ def best_by_weight(evidence: Evidence, k: int) -> DataFrame:
     Scores that agree to eight decimals tie, and the smaller id wins.
     """
     require_positive("k", k)
-    ordinary, hot = _route(evidence.stripes_for_top(k), evidence.excluded, F.lit(1))
+    ordinary, hot = _route(evidence.stripes_for_top(k), evidence.excluded, F.lit(WEIGHTED_LOAD))
     totals = [F.count("*").alias("shared_count"), F.sum("weight").alias("score")]
     routes = [_gathered_weights(ordinary, k).groupBy(*PAIR).agg(*totals)]
     if hot is not None:
@@ -159,24 +161,19 @@ def _gathered_counts(stripes: DataFrame, k: int | None) -> DataFrame:
 def _gathered_weights(stripes: DataFrame, k: int) -> DataFrame:
     """``(person, candidate, weight)`` per vote, without single votes that cannot make the cut."""
     weight, candidate = F.col("weight"), F.col("candidate")
-    weights = F.array_repeat(weight, F.size("entries")).alias("weight")
-    votes = F.arrays_zip(F.col("entries").alias("candidate"), weights).alias("votes")
-    lists = F.collect_list(F.when(weight > 0, F.struct(weight, votes)))
-    gathered = _gather(stripes, F.flatten(F.sort_array(lists, asc=False)["votes"]))
+    lists = F.collect_list(F.when(weight > 0, F.struct("weight", "entries")))
     # A single vote cannot beat k heavier ones; one more allows for the person's own.
-    heaviest = F.slice("votes", 1, CUTOFF_SEARCH * k)
-    last_needed = F.get(F.array_except(heaviest["candidate"], "skipped"), k)
-    place = F.array_position(heaviest["candidate"], last_needed).cast("int")
-    cutoff = F.get("votes", place - 1)["weight"]
-
-    def same_at(offset: int) -> Column:
-        return candidate.eqNullSafe(F.get("votes", F.col("at") + offset)["candidate"])
-
+    heaviest = F.array_except(F.slice("ids", 1, CUTOFF_SEARCH * k), "skipped")
+    needed = F.filter("votes", lambda vote: F.array_contains(vote["entries"], F.col("last_needed")))
+    repeats = F.filter("in_order", lambda entry, at: entry == F.get("in_order", at + 1))
     return (
-        gathered.withColumns({"cutoff": or_zero(cutoff), "votes": F.sort_array("votes")})
-        .select("*", F.posexplode("votes").alias("at", "vote"))
-        .select("*", "vote.*")
-        .where((weight >= F.col("cutoff") - NEAR_TIE) | same_at(-1) | same_at(1))
+        _gather(stripes, F.sort_array(lists, asc=False))
+        .withColumn("ids", F.flatten("votes.entries"))
+        .withColumns({"in_order": F.sort_array("ids"), "last_needed": F.get(heaviest, k)})
+        .withColumns({"cutoff": F.get(needed, 0)["weight"], "repeated": F.array_distinct(repeats)})
+        .select("person", "skipped", "cutoff", "repeated", F.inline("votes"))
+        .withColumn("candidate", F.explode("entries"))
+        .where((weight >= or_zero("cutoff") - NEAR_TIE) | F.array_contains("repeated", candidate))
         .where(~F.array_contains("skipped", candidate))
         .select(*PAIR, "weight")
     )

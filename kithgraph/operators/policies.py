@@ -1,6 +1,6 @@
 """Serving rules around the mutual-friend ranking: who may be shown, how often, and why."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.functions.values import DAY, cleaned, or_zero
@@ -9,9 +9,9 @@ from kithgraph.operators.counting import best_candidates
 from kithgraph.operators.events import impressions
 from kithgraph.operators.evidence import Evidence
 from kithgraph.operators.lineage import materialize, union_all
-from kithgraph.operators.row_index import RowIndex
 from kithgraph.operators.ranking import best_per_person, take_heads, top_per_group
 from kithgraph.operators.recommend import DEFAULT_K, top_candidates, top_k
+from kithgraph.operators.row_index import RowIndex
 from kithgraph.operators.skew import lookup, with_row_ids
 
 BACKFILL_SOURCES = ["mutual", "city", "popular"]
@@ -153,6 +153,25 @@ def exposure_limited(adjacency: DataFrame, max_audience: int = 30, k: int = DEFA
     return top_k(offers, k)
 
 
+def diversified(
+    shortlist: DataFrame, communities: DataFrame, per_turn: int = 3, k: int = DEFAULT_K
+) -> DataFrame:
+    """The top ``k`` of a ranked shortlist, in which the candidates' communities take turns.
+
+    No community places more than ``per_turn`` before every other has had its turn. A candidate
+    that ``communities``, ``(person, community)``, does not know is a community of its own.
+    """
+    homes = lookup(communities.selectExpr("person AS candidate", "community"))
+    place = F.row_number().over(Window.partitionBy("person", "community").orderBy("rank"))
+    in_turns = (
+        shortlist.join(homes, "candidate", "left")
+        .withColumn("community", F.coalesce("community", "candidate"))
+        .withColumn("turn", F.ceil(place / per_turn))
+    )
+    best = top_per_group(in_turns, ["person"], ["turn", "rank"], k)
+    return best.select(*PAIR, "mutual_count", "community", "rank")
+
+
 def recent_visitors(log: DataFrame, span: int = DAY) -> DataFrame:
     """The persons shown anything less than ``span`` microseconds before the log's last moment."""
     shown = F.unix_micros("shown_at")

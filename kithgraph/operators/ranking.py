@@ -37,6 +37,13 @@ def top_per_group(rows: DataFrame, within: Sequence[str], order: Order, k: int)
     return kept.withColumn("rank", F.col("rank").cast("bigint"))
 
 
+def top_overall(rows: DataFrame, order: Order, k: int) -> DataFrame:
+    """The first ``k`` rows of the table, with their ``rank``. The window sees only those."""
+    require_positive("k", k)
+    rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return rows.orderBy(*order).limit(k).withColumn("rank", rank)
+
+
 def first_per_group(rows: DataFrame, within: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group."""
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))

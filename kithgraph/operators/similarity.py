@@ -29,10 +29,10 @@ def _rank_by_commonness(items: DataFrame) -> DataFrame:
 def similar_lists(
     adjacency: DataFrame, min_similarity: float = 0.6, min_links: int = 10
 ) -> DataFrame:
-    """Pairs of persons with ``min_links`` each whose links have at least this Jaccard similarity."""
+    """Pairs of persons with ``min_links`` each whose links reach this Jaccard similarity."""
     graph = Neighbours.of_links(adjacency)
-    items = graph.with_degree(graph.edges.toDF("person", "item")).where(F.col("degree") >= min_links)
     rank, degree = F.col("rank") + TOLERANCE, F.col("degree")
+    items = graph.with_degree(graph.edges.toDF("person", "item")).where(degree >= min_links)
     as_longer = materialize(_rank_by_commonness(items).where(rank >= min_similarity * degree))
     # A similar pair shares this part of the sum of its sizes.
     part = min_similarity / (1 + min_similarity)

@@ -39,7 +39,7 @@ def lookup(frame: DataFrame, width: Column | float = 1) -> DataFrame:
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``rows`` that agree with some row of ``keys`` in all its columns. Either may be skewed."""
+    """The ``rows`` that agree with a row of ``keys`` in all its columns. Both may be skewed."""
     return rows.join(lookup(keys.distinct()), keys.columns, "left_semi")
 
 

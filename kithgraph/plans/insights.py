@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.operators import audits, engagement, evaluation, history, similarity
+from kithgraph.operators import audits, engagement, evaluation, history, scoring, similarity
+from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.recommend import top_candidates
 from kithgraph.sources.tables import read_table, read_tables
 
@@ -73,6 +74,30 @@ def closure_rate_by_mutual_count(spark: SparkSession, data_dir: str) -> DataFram
     return evaluation.closure_rates(*read_tables(spark, data_dir, "friend_lists", "link_events"))
 
 
+def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four ways of scoring side by side, by reach and by the new links that they foresee."""
+    graph, events = read_tables(spark, data_dir, "friend_lists", "link_events")
+    rankings = {
+        "mutual_count": top_candidates(graph),
+        "adamic_adar": scoring.by_adamic_adar(graph),
+        "jaccard": scoring.by_jaccard(graph),
+        "shared_clubs": scoring.by_clubs(read_table(spark, data_dir, "club_members"), graph),
+    }
+    return evaluation.compare_rankings(rankings, graph, events)
+
+
+def breakup_rate_by_common_friends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether friendships with more common friends are less often given up."""
+    graph, events = read_tables(spark, data_dir, "friend_lists", "link_events")
+    return history.breakup_rates(Neighbours.of_friendships(graph), events)
+
+
+def stale_suggestion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggestions that were shown although the viewer already listed the candidate."""
+    tables = read_tables(spark, data_dir, "suggestion_log", "friend_lists", "link_events")
+    return history.shown_though_linked(*tables)
+
+
 def blocked_suggestion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggestions that were shown although one of the two had blocked the other."""
     log, blocks = read_tables(spark, data_dir, "suggestion_log", "blocked_pairs")

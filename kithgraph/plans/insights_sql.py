@@ -2,14 +2,21 @@
 
 from functools import partial
 
+from kithgraph.plans.network_sql import COMMON_FRIENDS_OF_FRIENDSHIPS
 from kithgraph.plans.shared_sql import (
     CANDIDATES,
+    CURRENT_LINKS,
     EVENTS,
     HOMES,
     IMPRESSIONS,
     STORED_GRAPH,
     statement,
 )
+from kithgraph.plans.variants_sql import (
+    RECOMMEND_ADAMIC_ADAR,
+    RECOMMEND_BY_CLUBS,
+    RECOMMEND_JACCARD,
+)
 
 _over_graph = partial(statement, STORED_GRAPH, CANDIDATES)
 
@@ -71,7 +78,8 @@ DEGREE_DISTRIBUTION = _over_graph(
         FROM ids i LEFT JOIN links l ON l.person = i.person GROUP BY i.person
         UNION ALL SELECT 'in', count(l.person)
         FROM ids i LEFT JOIN links l ON l.friend = i.person GROUP BY i.person
-        UNION ALL SELECT 'mutual', coalesce(degree, 0) FROM ids LEFT JOIN degrees USING (person))""",
+        UNION ALL SELECT 'mutual', coalesce(degree, 0)
+        FROM ids LEFT JOIN degrees USING (person))""",
     """
     SELECT direction, degree, count(*) AS id_count,
         sum(count(*)) OVER (PARTITION BY direction ORDER BY degree DESC)
@@ -197,6 +205,46 @@ CLOSURE_RATE_BY_MUTUAL_COUNT = _over_graph(
     GROUP BY mutual_count""",
 )
 
+COMPARE_RECOMMENDERS = _over_graph(
+    EVENTS,
+    f"""
+    truth AS (SELECT person, friend AS candidate FROM adds EXCEPT FROM links),
+    suggested AS (
+        SELECT 'mutual_count' AS method, * FROM top_ten
+        UNION ALL BY NAME SELECT 'adamic_adar' AS method, * FROM ({RECOMMEND_ADAMIC_ADAR})
+        UNION ALL BY NAME SELECT 'jaccard' AS method, * FROM ({RECOMMEND_JACCARD})
+        UNION ALL BY NAME SELECT 'shared_clubs' AS method, * FROM ({RECOMMEND_BY_CLUBS}))""",
+    """
+    SELECT method, count(DISTINCT person) AS persons_served,
+        count(DISTINCT candidate) AS accounts_suggested, count(*) AS suggestions,
+        count(truth.person) AS hits, hits / nullif((SELECT count(*) FROM truth), 0) AS recall
+    FROM suggested LEFT JOIN truth USING (person, candidate) GROUP BY method""",
+)
+
+BREAKUP_RATE_BY_COMMON_FRIENDS = _over_graph(
+    EVENTS,
+    CURRENT_LINKS,
+    f"""
+    SELECT shared_count, count(*) AS friendships,
+        count(*) FILTER (a.person IS NULL OR b.person IS NULL) AS ended,
+        ended / count(*) AS breakup_rate
+    FROM ({COMMON_FRIENDS_OF_FRIENDSHIPS})
+    LEFT JOIN current_links a ON a.person = person_a AND a.friend = person_b
+    LEFT JOIN current_links b ON b.person = person_b AND b.friend = person_a
+    GROUP BY shared_count""",
+)
+
+STALE_SUGGESTION_AUDIT = _over_graph(
+    EVENTS,
+    IMPRESSIONS,
+    _STATES,
+    """
+    SELECT impression_id, i.person, candidate, shown_at,
+        CASE WHEN isfinite(occurred_at) THEN occurred_at END AS added_at
+    FROM impressions i JOIN states s ON s.person = i.person AND s.friend = i.candidate
+    WHERE occurred_at < shown_at AND shown_at <= replaced_at""",
+)
+
 BLOCKED_SUGGESTION_AUDIT = statement(
     IMPRESSIONS,
     """
@@ -254,7 +302,8 @@ EXPERIMENT_READOUT = statement(
             requesters / persons AS request_rate
         FROM viewers GROUP BY only_arm),
     compared AS (
-        SELECT a.*, a.request_rate - c.request_rate AS lift, 1 / a.persons + 1 / c.persons AS spread,
+        SELECT a.*, a.request_rate - c.request_rate AS lift,
+            1 / a.persons + 1 / c.persons AS spread,
             (a.requesters + c.requesters) / (a.persons + c.persons) AS q
         FROM arms a LEFT JOIN arms c ON c.arm = 'control' AND a.arm <> c.arm)""",
     """

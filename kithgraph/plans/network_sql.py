@@ -61,7 +61,8 @@ CONNECTED_COMPONENTS = _over_graph(
         SELECT person, person FROM owners
         ANTI JOIN (FROM friendships WHERE friend < person) USING (person)
         UNION
-        SELECT friend, origin FROM reached JOIN friendships USING (person) WHERE friend > origin)""",
+        SELECT friend, origin FROM reached JOIN friendships USING (person)
+        WHERE friend > origin)""",
     """
     SELECT person, min(origin) AS component,
         count(*) OVER (PARTITION BY min(origin)) AS component_size

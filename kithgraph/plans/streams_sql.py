@@ -16,7 +16,8 @@ STREAM_LINE_UPDATES = statement(
     f"""
     SELECT person, update_id, exported_at, {joined("u.friends")} AS friends
     FROM updates u WHERE well_formed
-    QUALIFY row_number() OVER (PARTITION BY person ORDER BY exported_at DESC, update_id DESC) = 1""",
+    QUALIFY row_number() OVER (
+        PARTITION BY person ORDER BY exported_at DESC, update_id DESC) = 1""",
 )
 
 STREAM_RECOMMENDATIONS = statement(
@@ -68,7 +69,8 @@ STREAM_ADD_BURSTS = statement(
             > lag(occurred_at) OVER (PARTITION BY person ORDER BY occurred_at) AS starts_run
         FROM adds),
     runs AS (
-        SELECT *, count(*) FILTER (starts_run) OVER (PARTITION BY person ORDER BY occurred_at) AS run
+        SELECT *,
+            count(*) FILTER (starts_run) OVER (PARTITION BY person ORDER BY occurred_at) AS run
         FROM paused)""",
     """
     SELECT person, min(occurred_at) AS started_at, max(occurred_at) AS ended_at,

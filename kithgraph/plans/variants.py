@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.functions.layouts import joined
+from kithgraph.graph.communities import label_communities
 from kithgraph.graph.matching import greedy_matching
 from kithgraph.graph.walks import by_random_walk
 from kithgraph.jobs.serving import LiveRecommendations, refresh_recent_visitors
 from kithgraph.operators import policies, scoring
+from kithgraph.operators.adjacency import owners
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.recommend import reciprocal_pairs, top_candidates
 from kithgraph.sources.folders import scratch_folder
@@ -39,7 +41,7 @@ def recommend_by_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the exact top ten, reading only the start of each person's longest list."""
+    """Nearly the exact top ten, with each long list voting for only a hundred of its ids."""
     return scoring.by_estimated_count(read_table(spark, data_dir, "friend_lists"))
 
 
@@ -76,6 +78,13 @@ def recommend_exposure_limited(spark: SparkSession, data_dir: str) -> DataFrame:
     return policies.exposure_limited(read_table(spark, data_dir, "friend_lists"))
 
 
+def recommend_diversified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten of each person's thirty best candidates, spread over the candidates' communities."""
+    graph = read_table(spark, data_dir, "friend_lists")
+    communities = label_communities(Neighbours.of_friendships(graph), owners(graph))
+    return policies.diversified(top_candidates(graph, 30), communities)
+
+
 def recommend_for_recent_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten of the last day's visitors, as stored in the serving table."""
     graph, log = read_tables(spark, data_dir, "friend_lists", "suggestion_log")

@@ -2,6 +2,7 @@
 
 from functools import partial
 
+from kithgraph.plans.network_sql import LABEL_COMMUNITIES
 from kithgraph.plans.shared_sql import (
     CANDIDATES,
     CURRENT_LINKS,
@@ -145,6 +146,21 @@ RECOMMEND_EXPOSURE_LIMITED = _over_graph(
     first_ten("audiences", "mutual_count DESC"),
 )
 
+RECOMMEND_DIVERSIFIED = _over_graph(
+    f"communities AS ({LABEL_COMMUNITIES})",
+    """
+    shortlist AS (
+        SELECT s.*, coalesce(c.community, candidate) AS community
+        FROM candidates s LEFT JOIN communities c ON c.person = s.candidate
+        QUALIFY row_number() OVER (
+            PARTITION BY s.person ORDER BY mutual_count DESC, candidate) <= 30),
+    turns AS (
+        SELECT *, (row_number() OVER (
+            PARTITION BY person, community ORDER BY mutual_count DESC, candidate) - 1) // 3 AS turn
+        FROM shortlist)""",
+    f"SELECT * EXCLUDE (turn) FROM ({first_ten('turns', 'turn, mutual_count DESC')})",
+)
+
 RECOMMEND_FOR_RECENT_VISITORS = _over_graph("""
     SELECT * FROM top_ten WHERE person IN (
         SELECT person FROM suggestion_log

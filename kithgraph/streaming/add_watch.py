@@ -40,7 +40,8 @@ class FollowUps(StreamJob):
             "event_id bigint, candidate bigint, person bigint, shared_count bigint, rank bigint, "
             "occurred_at timestamp"
         )
-        self.output = AppendTable(adjacency.sparkSession, f"{folder}/follow_ups", schema, ["event_id"])
+        spark = adjacency.sparkSession
+        self.output = AppendTable(spark, f"{folder}/follow_ups", schema, ["event_id"])
         self.graph = Neighbours.of_links(adjacency)
         self.k = k
 
@@ -82,7 +83,7 @@ class ReturnedAdds(StreamJob):
 class AddBursts(StreamJob):
     """Alerts for runs of adds, at most ``gap`` apart, that reach ``min_friends`` people.
 
-    A late add can lengthen a run or join two, so alerts are revised and withdrawn as well as raised.
+    A late add can lengthen a run or join two, so alerts are also revised and withdrawn.
     """
 
     def __init__(
@@ -117,7 +118,12 @@ class TrendingPersons(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, top: int = 5, length: int = DAY, slide: int = 6 * HOUR
+        self,
+        spark: SparkSession,
+        folder: str,
+        top: int = 5,
+        length: int = DAY,
+        slide: int = 6 * HOUR,
     ):
         super().__init__(folder)
         if length % slide:

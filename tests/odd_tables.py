@@ -43,7 +43,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         "suggestion_log": _with_copies(dice, _suggestion_log(dice)),
         "members": _members(dice),
         "blocked_pairs": [(*_pair(dice), dice.choice([None, _time(dice)])) for _ in range(60)],
-        "club_members": [(dice.choice([1, 1, *range(9)]), dice.choice(IDS), None) for _ in range(90)],
+        "club_members": [(max(0, dice.randint(-3, 8)), dice.choice(IDS), None) for _ in range(90)],
         "featured_accounts": [(POPULAR, "Popular"), (9, "Plain"), (777, "Unknown")],
     }
     return _write(folder, tables)

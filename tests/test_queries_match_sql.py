@@ -20,7 +20,8 @@ def results(request, pool):
         session, data_dir = map(request.getfixturevalue, SETTINGS[setting])
         return pool.submit(lambda: named_queries()[name](session, data_dir).toArrow())
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     return {(case["name"], case["setting"]): start(**case) for case in cases}
 
 

@@ -97,7 +97,7 @@ def test_introductions_are_those_of_a_sequential_pass(run):
 def test_modularity_is_near_that_of_sequential_louvain(run):
     found = dict(run.tuples("modularity_communities"))
     assert found.keys() == run.graph.keys()
-    assert all(community <= person and found[community] == community for person, community in found.items())
+    assert all(found[name] == name <= person for person, name in found.items())
     sequential = brute_force.modularity(run.graph, brute_force.louvain(run.graph))
     assert brute_force.modularity(run.graph, found) >= 0.85 * sequential
 

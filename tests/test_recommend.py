@@ -77,9 +77,10 @@ def test_a_list_of_billions_of_pairs_is_ranked_and_counted_exactly(spark):
     graph = frame(spark, [(-1, list(range(size))), (-2, [40_000, 45_000]), (40_000, [0, 2])])
     ranked = recommend.top_candidates(graph, 3)
     assert ranked.count() == 3 * size
-    assert tuples(ranked.where("person = 40000").drop("person")) == [(1, 1, 2), (3, 1, 3), (45_000, 2, 1)]
-    counts = dict(tuples(reports.stage_counts(graph)))
-    assert (counts["wedges"], counts["candidates"]) == (size * (size - 1) + 4, size * (size - 1) - 2)
+    of_one_person = tuples(ranked.where("person = 40000").drop("person"))
+    assert of_one_person == [(1, 1, 2), (3, 1, 3), (45_000, 2, 1)]
+    counts, pairs = dict(tuples(reports.stage_counts(graph))), size * (size - 1)
+    assert (counts["wedges"], counts["candidates"]) == (pairs + 4, pairs - 2)
 
 
 def test_the_estimate_only_lacks_votes_of_long_lists(spark):

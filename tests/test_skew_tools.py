@@ -45,7 +45,8 @@ def test_running_values_cross_range_bounds(either_spark, rows, within):
 
 def test_each_request_gets_its_own_depth(either_spark):
     table = either_spark.range(3_000).selectExpr("if(id < 5, 1L, 2L) AS key", "id")
-    requests = frame(either_spark, [(7, 1, 9), (8, 2, 2), (9, 2, 2_500)], "who long, key long, depth long")
+    wanted = [(7, 1, 9), (8, 2, 2), (9, 2, 2_500)]
+    requests = frame(either_spark, wanted, "who bigint, key bigint, depth bigint")
     heads = take_heads(requests, table, ["key"], ["id"]).groupBy("who")
     found = heads.agg(F.count("*"), F.min("id"), F.max("id"))
     assert tuples(found) == [(7, 5, 0, 4), (8, 2, 5, 6), (9, 2_500, 5, 2_504)]

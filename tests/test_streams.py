@@ -63,7 +63,9 @@ def run_with_a_crash(spark, kind, data_dir, folder):
     new_job().catch_up(stream())
     deliver(2)
     result = new_job().catch_up(stream())
-    return tuples(result.withColumn("friends", joined("friends")) if kind is NewestLists else result)
+    if kind is NewestLists:
+        result = result.withColumn("friends", joined("friends"))
+    return tuples(result)
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +84,8 @@ def test_nothing_is_lost_or_doubled(outcomes, odd_dir, kind):
 
 def test_a_late_add_joins_two_bursts_into_one(spark, tmp_path):
     def adds(*minutes):
-        return frame(spark, [(m, 1, 100 + m, "add", at(minutes=m), at()) for m in minutes], "link_events")
+        rows = [(minute, 1, 100 + minute, "add", at(minutes=minute), at()) for minute in minutes]
+        return frame(spark, rows, "link_events")
 
     job = AddBursts(spark, str(tmp_path), min_friends=2)
     job.process(adds(0, 1, 11, 12), 1)
