@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.functions.values import or_zero
-from kithgraph.operators.lineage import counted, measured, union_all
+from kithgraph.operators.lineage import Pile, counted, measured, union_all
 from kithgraph.operators.neighbours import Neighbours
 
 
@@ -52,7 +52,7 @@ def core_numbers(graph: Neighbours, persons: DataFrame) -> DataFrame:
     (Lü et al., 2016). A value that falls can drag others down only to its own level. So everybody
     at or below the lowest level just reached, the *floor*, is settled and leaves the computation.
     """
-    unsettled, settled, floor = graph.degrees.toDF("person", "core"), [], 0
+    unsettled, settled, floor = graph.degrees.toDF("person", "core"), Pile(), 0
     for job in count(1):
         update = partial(_h_indexes, graph, floor)
         state, seen = measured(
@@ -62,11 +62,10 @@ def core_numbers(graph: Neighbours, persons: DataFrame) -> DataFrame:
         )
         floor = seen["floor"]
         if floor is None:
-            cores = graph.per_person(union_all([*settled, state]))
-            return persons.join(cores, "person", "left").select(
-                "person", or_zero("core").alias("core_number")
-            )
-        settled.append(state.where(F.col("core") <= floor))
+            settled.add(state)
+            cores = persons.join(graph.per_person(settled.rows()), "person", "left")
+            return cores.select("person", or_zero("core").alias("core_number"))
+        settled.add(state.where(F.col("core") <= floor))
         unsettled = state.where(F.col("core") > floor)
 
 

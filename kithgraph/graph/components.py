@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.graph.triangles import sides, triangles
@@ -11,6 +11,8 @@ from kithgraph.operators.lineage import STEPS_PER_WRITTEN_TABLE, counted, store
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.skew import lookup, sized
 
+MOVES_PER_STEP = 4
+
 
 def connected_components(edges: DataFrame, persons: DataFrame) -> DataFrame:
     """Each person's ``component``, its smallest id, and ``component_size``.
@@ -48,43 +50,46 @@ def _components(edges: DataFrame, nodes: DataFrame, within: Sequence[str]) -> Da
 def _roots(edges: DataFrame, within: Sequence[str]) -> DataFrame:
     """A ``leader`` for every node with an edge, the same exactly for connected nodes.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the one of least hash
-    among itself and its neighbours. The graph shrinks by a constant factor per step whatever its
-    shape, so even a chain takes only logarithmically many.
+    Randomised contraction, after Bögeholz, Brand and Todor (2020): nodes with the same leader
+    merge. The graph shrinks severalfold per step, so even a chain takes only logarithmically many.
+    The leaders are then followed back from the last step to the first.
     """
     levels = []
     edges, rows = counted(edges.select(*within, *ENDS))
     while rows or not levels:
         step = len(levels) + 1
-        leaders = _leaders(edges, within, step)
-        levels.append((leaders, 2 * rows))
+        leaders, nodes = counted(_leaders(edges, within, step))
+        levels.append((leaders, nodes))
         for end in ENDS:
-            chosen = sized(leaders.toDF(*within, end, f"{end}_leader"), 2 * rows)
+            chosen = sized(leaders.toDF(*within, end, f"{end}_leader"), nodes)
             edges = edges.join(chosen, [*within, end])
         merged = edges.select(*within, *ends("person_a_leader", "person_b_leader"))
-        edges, rows = counted(merged.where("person_a <> person_b").distinct(), step)
+        # A step joins the graph with itself so often that it counts for two.
+        edges, rows = counted(merged.where("person_a <> person_b").distinct(), 2 * step)
 
-    roots, bound = levels.pop()
+    roots, known = levels.pop()
     for step, (leaders, nodes) in enumerate(reversed(levels), start=1):
         if step % STEPS_PER_WRITTEN_TABLE == 0:
             roots = store(roots)
-        later = sized(roots.toDF(*within, "leader", "root"), bound)
+        later = sized(roots.toDF(*within, "leader", "root"), known)
         followed = leaders.join(later, [*within, "leader"], "left")
-        roots = followed.select(*within, "person", F.coalesce("root", "leader").alias("leader"))
-        bound = nodes
+        roots = followed.selectExpr(*within, "person", "coalesce(root, leader) AS leader")
+        known = nodes
     return roots
 
 
 def _leaders(edges: DataFrame, within: Sequence[str], step: int) -> DataFrame:
-    def priority(node: Column) -> Column:
-        return F.xxhash64(F.lit(step), node)
-
-    person, neighbour = F.col("person"), F.col("neighbour")
-    best = F.min_by(neighbour, priority(neighbour))
-    return (
-        edges.selectExpr(
-            *within, "stack(2, person_a, person_b, person_b, person_a) AS (person, neighbour)"
-        )
+    """Where each node gets to by moving a few times to the neighbour of least hash.
+
+    Such moves soon go back and forth between two nodes, of which the smaller is the leader.
+    """
+    both_ways = "stack(2, person_a, person_b, person_b, person_a) AS (person, neighbour)"
+    moves, nodes = counted(
+        edges.selectExpr(*within, both_ways)
         .groupBy(*within, "person")
-        .agg(F.when(priority(person) < priority(best), person).otherwise(best).alias("leader"))
+        .agg(F.min_by("neighbour", F.xxhash64(F.lit(step), "neighbour")).alias("next"))
     )
+    onward, walks = sized(moves.toDF(*within, "at", "next"), nodes), moves
+    for _ in range(1, MOVES_PER_STEP):
+        walks = walks.selectExpr(*within, "person", "next AS at").join(onward, [*within, "at"])
+    return walks.selectExpr(*within, "person", "least(at, next) AS leader")

@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.values import or_zero
-from kithgraph.operators.lineage import counted, materialize, store, union_all
+from kithgraph.operators.lineage import Pile, counted, materialize, union_all
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.skew import NARROW_ROW_BYTES
 
 # HyperLogLog sketches of 2^10 one-byte registers have a standard error of 3.3%.
 SKETCH_BITS = 10
 SKETCH_WIDTH = 2**SKETCH_BITS / NARROW_ROW_BYTES
-LEVELS_PER_TABLE = 32
 
 
 def nearest_source(graph: Neighbours, sources: DataFrame, persons: DataFrame) -> DataFrame:
@@ -23,12 +22,10 @@ def nearest_source(graph: Neighbours, sources: DataFrame, persons: DataFrame) ->
     fall back on the last two levels, and the earlier ones are not read again.
     """
     level, reached = counted(sources.selectExpr("person", "0L AS hops", "person AS nearest"))
-    recent, finished = [], []
+    recent, finished = [], Pile()
     for step in count(1):
         recent = [*recent[-1:], level]
-        finished.append(level)
-        if step % LEVELS_PER_TABLE == 0:
-            finished[-LEVELS_PER_TABLE:] = [store(union_all(finished[-LEVELS_PER_TABLE:]))]
+        finished.add(level)
         offers = graph.send(level, reached).selectExpr("person", "hops + 1 AS hops", "nearest")
         level, reached = counted(
             union_all([offers, *(seen.select("person") for seen in recent)])
@@ -43,7 +40,7 @@ def nearest_source(graph: Neighbours, sources: DataFrame, persons: DataFrame) ->
             step,
         )
         if not reached:
-            return persons.join(union_all(finished), "person", "left")
+            return persons.join(finished.rows(), "person", "left")
 
 
 def two_hop_reach(graph: Neighbours, persons: DataFrame) -> DataFrame:

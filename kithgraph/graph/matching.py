@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.adjacency import ENDS
-from kithgraph.operators.lineage import counted, union_all
+from kithgraph.operators.lineage import Pile, counted, materialize
 from kithgraph.operators.ranking import first_per_group
 from kithgraph.operators.skew import sized
 
@@ -20,15 +20,15 @@ def greedy_matching(pairs: DataFrame) -> DataFrame:
     columns = [*ENDS, "mutual_count"]
     order = [F.desc("mutual_count"), *ENDS]
     each_end = F.explode(F.array(*ENDS))
-    free, _ = counted(pairs.select(*columns))
-    matched = []
+    free = materialize(pairs.select(*columns))
+    matched = Pile()
     for step in count(1):
         wishes = first_per_group(free.withColumn("person", each_end), ["person"], order)
         agreed, rows = counted(wishes.groupBy(*columns).count().where("count = 2").drop("count"))
-        matched.append(agreed)
+        matched.add(agreed)
         taken = sized(agreed.select(each_end), 2 * rows)
         for end in ENDS:
             free = free.join(taken.toDF(end), end, "left_anti")
         free, left = counted(free, step)
         if not left:
-            return union_all(matched)
+            return matched.rows()

@@ -42,20 +42,15 @@ def pair_counts(evidence: Evidence) -> DataFrame:
     return union_all(_count(evidence, evidence.all_stripes()))
 
 
-def contenders(evidence: Evidence, k: int) -> list[DataFrame]:
-    """Exact ``(person, candidate, mutual_count)`` of the candidates that can be in a top ``k``.
-
-    Each person is in one of the returned frames. Of the candidates with a single vote, at least the
-    ``k`` smallest are there.
-    """
-    require_positive("k", k)
-    routes = _count(evidence, evidence.stripes_for_top(k), k)
-    return [counts.where("NOT excluded").drop("excluded") for counts in routes]
-
-
 def best_candidates(evidence: Evidence, k: int) -> DataFrame:
     """``(person, candidate, mutual_count, rank)``: most votes first, then the smaller id."""
-    return union_all(best_per_person(part, "mutual_count", k) for part in contenders(evidence, k))
+    routes = _contenders(evidence, k, per_count=False)
+    return union_all(best_per_person(counts, "mutual_count", k) for counts in routes)
+
+
+def smallest_per_count(evidence: Evidence, k: int) -> DataFrame:
+    """``(person, candidate, mutual_count)``, with at least the ``k`` smallest ids of each count."""
+    return union_all(_contenders(evidence, k, per_count=True))
 
 
 def best_by_weight(evidence: Evidence, k: int) -> DataFrame:
@@ -100,7 +95,14 @@ def _route(
     return split_hot(both, ["person"], GATHER_SIZE.of(both), load)
 
 
+def _contenders(evidence: Evidence, k: int, per_count: bool) -> list[DataFrame]:
+    require_positive("k", k)
+    routes = _count(evidence, evidence.stripes_for_top(k, per_count), k)
+    return [counts.where("NOT excluded").drop("excluded") for counts in routes]
+
+
 def _count(evidence: Evidence, stripes: DataFrame, k: int | None = None) -> list[DataFrame]:
+    """The counts of each route. They are kept apart, as gathered ones are ranked where they lie."""
     ordinary, hot = _route(stripes, evidence.excluded, F.col("weight"))
     routes = [_gathered_counts(ordinary, k)]
     if hot is not None:

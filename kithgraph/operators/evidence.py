@@ -1,22 +1,13 @@
 """Which lists speak for which person: the input of every mutual-friend count.
 
-Everybody in a list *reads* it, and each of its entries is a vote for a candidate. Rather than one
+Everybody in a list *reads* it, and each of its entries is a *vote* for a candidate. Rather than one
 row per vote, a reader gets one *stripe* per list: ``(person, entries, weight)``. A list of ``d``
-entries then makes ``d`` rows instead of ``d * (d - 1)``.
-
-Very long lists, the *hubs*, are never copied whole. They are kept entry by entry, and a reader's
-longest hub, its *anchor*, is not expanded at all where the answer does not need it:
-
-* a candidate that the reader also meets in another list is looked up in the anchor;
-* all other entries of the anchor rank in the same order for every reader, so only the first few of
-  that order can reach a top ``k``, and the rest can be counted without being listed.
-
-This is exact, and it makes a list that holds a third of the network cost linear work.
+entries then makes ``d`` rows instead of ``d * (d - 1)``. Lists too long to be copied like that are
+kept apart as :mod:`~kithgraph.operators.hubs`.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -24,14 +15,10 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.values import or_zero
 from kithgraph.operators.adjacency import with_friends
-from kithgraph.operators.lineage import counted, materialize, measured
-from kithgraph.operators.ranking import first_per_group, take_heads
-from kithgraph.operators.skew import lookup, sized, spread, with_row_ids
-from kithgraph.settings import CHUNK_SIZE, HUB_PAIRS, HUB_SIZE
-
-
-def _votes() -> Column:
-    return (F.col("weight") * F.col("times")).alias("weight")
+from kithgraph.operators.hubs import Anchors, Hubs
+from kithgraph.operators.lineage import measured, union_all
+from kithgraph.operators.skew import lookup, sized, spread
+from kithgraph.settings import HUB_PAIRS, HUB_SIZE
 
 
 def _as_stripes(pairs: DataFrame, *more: str) -> DataFrame:
@@ -39,60 +26,6 @@ def _as_stripes(pairs: DataFrame, *more: str) -> DataFrame:
     return pairs.select("person", entries, *more)
 
 
-@dataclass(frozen=True)
-class Hubs:
-    """The long lists, entry by entry.
-
-    ``entries`` is ``(hub, size, candidate, times)`` with ``entry_rows`` rows, and ``readers`` is
-    ``(hub, size, person, weight)``.
-    """
-
-    entries: DataFrame
-    entry_rows: int
-    readers: DataFrame
-
-    @cached_property
-    def anchors(self) -> tuple[DataFrame, int]:
-        """Every reader's longest hub, and the number of readers."""
-        longest = first_per_group(self.readers, ["person"], [F.desc("size"), "hub"])
-        return counted(longest.select("person", "hub", "weight"))
-
-    def stripes(self, readers: DataFrame) -> DataFrame:
-        """The whole hubs of ``readers``, cut into blocks that different tasks hand out."""
-        blocks = F.ceil(F.col("size") / CHUNK_SIZE.of(readers))
-        block = F.pmod(F.xxhash64("candidate"), blocks).alias("block")
-        offered = self.entries.groupBy("hub", block, "times").agg(
-            F.collect_list("candidate").alias("entries")
-        )
-        wanted = spread(readers).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        return (
-            spread(wanted, "hub", "block")
-            .join(offered.hint("shuffle_hash"), ["hub", "block"])
-            .select("person", "entries", _votes())
-        )
-
-    def anchor_votes(self, stripes: DataFrame) -> DataFrame:
-        """The votes of each person's anchor for the entries of ``stripes``, with repeats."""
-        return (
-            stripes.select("person", "entries")
-            .join(sized(*self.anchors), "person")
-            .withColumn("candidate", F.explode("entries"))
-            .drop("entries")
-            .join(sized(self.entries, self.entry_rows), ["hub", "candidate"])
-            .select("person", "candidate", _votes())
-        )
-
-    def anchor_heads(self, excluded: DataFrame, k: int) -> DataFrame:
-        """The anchor's votes for its best entries: enough to leave ``k`` after any exclusions."""
-        anchors, _ = self.anchors
-        skipped = excluded.groupBy("person").agg(F.sum(F.size("entries")).alias("skipped"))
-        requests = anchors.join(skipped, "person", "left").withColumn(
-            "depth", or_zero("skipped") + (k + 1)
-        )
-        heads = take_heads(requests, self.entries, ["hub"], [F.desc("times"), "candidate"])
-        return heads.select("person", "candidate", _votes())
-
-
 @dataclass(frozen=True)
 class Evidence:
     """The ``stripes`` of the ordinary lists, the ``hubs`` if any, and whom not to suggest.
@@ -122,9 +55,9 @@ class Evidence:
         )
         hubs = None
         if seen["hub_pairs"] > HUB_PAIRS.of(adjacency):
-            hubs, votes = _row_hubs(lists.where(is_hub)), votes & ~is_hub
-        stripes = lists.where(votes).select(
-            F.explode("entries").alias("person"), "entries", F.lit(1).cast("bigint").alias("weight")
+            hubs, votes = Hubs.of_rows(lists.where(is_hub)), votes & ~is_hub
+        stripes = lists.where(votes).selectExpr(
+            "explode(entries) AS person", "entries", "1L AS weight"
         )
         return cls(stripes, lists, hubs)
 
@@ -151,7 +84,7 @@ class Evidence:
         hubs = None
         if seen["hub_pairs"] > HUB_PAIRS.of(entries):
             long = sized(long, seen["hubs"])
-            hubs = _group_hubs(long, entries, readers, weigh(F.col("size")))
+            hubs = Hubs.of_groups(long, entries, readers, weigh(F.col("size")))
             entries = entries.join(long, "group", "left_anti")
         grouped = spread(entries, "group").groupBy("group")
         lists, seen = measured(
@@ -189,13 +122,17 @@ class Evidence:
             return self.stripes
         return self.stripes.unionByName(self.hubs.stripes(self.hubs.readers))
 
-    def stripes_for_top(self, k: int) -> DataFrame:
-        """All votes for every candidate that can be among its person's best ``k``."""
+    def stripes_for_top(self, k: int, per_count: bool = False) -> DataFrame:
+        """All votes for every candidate that can be among its person's best ``k``.
+
+        With ``per_count``, for every candidate among the ``k`` smallest of equal count.
+        """
         if self.hubs is None:
             return self.stripes
-        rest = self._without_anchors()
-        votes = self.hubs.anchor_votes(rest).unionByName(self.hubs.anchor_heads(self.excluded, k))
-        return rest.unionByName(materialize(_as_stripes(votes.distinct(), "weight")))
+        anchors = Anchors(self.hubs)
+        rest = union_all([self.stripes, *anchors.other_stripes])
+        heads = _as_stripes(anchors.heads(self.excluded, k, per_count))
+        return rest.unionByName(_as_stripes(anchors.votes_for(union_all([rest, heads])), "weight"))
 
     def stripes_and_remainder(self) -> tuple[DataFrame, DataFrame | None]:
         """Every vote, with the candidates known through an anchor alone counted, not listed.
@@ -204,57 +141,8 @@ class Evidence:
         """
         if self.hubs is None:
             return self.stripes, None
-        anchors, _ = self.hubs.anchors
-        rest = self._without_anchors()
-        selves = anchors.select("person", F.array("person").alias("entries"))
-        named = rest.drop("weight").unionByName(self.excluded).unionByName(selves)
-        votes = materialize(self.hubs.anchor_votes(named).distinct())
-        classes = self.hubs.entries.groupBy("hub", "times").agg(F.count("*").alias("pairs"))
-        remainder = (
-            anchors.join(lookup(classes), "hub")
-            .select("person", _votes(), "pairs")
-            .unionByName(votes.select("person", "weight", F.lit(-1).alias("pairs")))
-            .groupBy("person", "weight")
-            .agg(F.sum("pairs").alias("pairs"))
-            .where("pairs > 0")
-        )
-        return rest.unionByName(_as_stripes(votes, "weight")), remainder
-
-    def _without_anchors(self) -> DataFrame:
-        anchors = sized(*self.hubs.anchors)
-        others, rows = counted(self.hubs.readers.join(anchors, ["person", "hub"], "left_anti"))
-        return self.stripes.unionByName(self.hubs.stripes(others)) if rows else self.stripes
-
-
-def _row_hubs(rows: DataFrame) -> Hubs:
-    """Hubs from long rows. Copies of a row become one hub of greater weight."""
-    distinct = rows.groupBy(F.sort_array("entries").alias("entries")).agg(
-        F.count("*").alias("copies")
-    )
-    entries, entry_rows = counted(
-        with_row_ids(distinct, "hub")
-        .withColumn("size", F.size("entries"))
-        .select("hub", "size", "copies", F.explode("entries").alias("candidate"))
-        .groupBy("hub", "size", "copies", "candidate")
-        .agg(F.count("*").alias("times"))
-    )
-    readers = entries.selectExpr("hub", "size", "candidate AS person", "times * copies AS weight")
-    return Hubs(entries.drop("copies"), entry_rows, readers)
-
-
-def _group_hubs(
-    long: DataFrame, entries: DataFrame, readers: DataFrame | None, weight: Column
-) -> Hubs:
-    """Hubs from the ``long`` groups, ``(group, size)``."""
-
-    def tally(rows: DataFrame, who: str) -> DataFrame:
-        in_hubs = rows.join(long, "group").withColumnRenamed("group", "hub")
-        return in_hubs.groupBy("hub", "size", who).agg(F.count("*").alias("times"))
-
-    hub_entries, entry_rows = counted(tally(entries, "candidate"))
-    if readers is None:
-        hub_readers = hub_entries.withColumnRenamed("candidate", "person")
-    else:
-        hub_readers = materialize(tally(readers, "person"))
-    weighted = hub_readers.withColumn("weight", F.col("times") * weight).drop("times")
-    return Hubs(hub_entries, entry_rows, weighted)
+        anchors = Anchors(self.hubs)
+        rest = union_all([self.stripes, *anchors.other_stripes])
+        selves = self.hubs.readers.select("person", F.array("person").alias("entries"))
+        votes = anchors.votes_for(union_all([rest, self.excluded, selves]))
+        return rest.unionByName(_as_stripes(votes, "weight")), anchors.remainder(votes)

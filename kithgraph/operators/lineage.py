@@ -11,6 +11,7 @@ from kithgraph.sources.folders import scratch_folder, shared_folder
 from kithgraph.sources.tables import replace_table
 
 STEPS_PER_WRITTEN_TABLE = 6
+FRAMES_PER_WRITTEN_TABLE = 32
 
 
 def store(frame: DataFrame) -> DataFrame:
@@ -49,3 +50,22 @@ def counted(frame: DataFrame, step: int = 1) -> tuple[DataFrame, int]:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matched by column name; a missing column is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+class Pile:
+    """The rows that a loop sets aside step by step, without one plan branch for every step."""
+
+    def __init__(self) -> None:
+        self._written: list[DataFrame] = []
+        self._loose: list[DataFrame] = []
+
+    def add(self, frame: DataFrame) -> None:
+        """Set ``frame`` aside."""
+        self._loose.append(frame)
+        if len(self._loose) == FRAMES_PER_WRITTEN_TABLE:
+            self._written.append(store(union_all(self._loose)))
+            self._loose = []
+
+    def rows(self) -> DataFrame:
+        """Everything set aside so far."""
+        return union_all(self._written + self._loose)

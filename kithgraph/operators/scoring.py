@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.adjacency import PAIR, as_pairs, direct_edges, links, ties, with_friends
-from kithgraph.operators.counting import best_by_weight, best_candidates, contenders
+from kithgraph.operators.counting import best_by_weight, best_candidates, smallest_per_count
 from kithgraph.operators.evidence import Evidence
-from kithgraph.operators.lineage import materialize, union_all
+from kithgraph.operators.lineage import materialize
 from kithgraph.operators.ordering import with_position
 from kithgraph.operators.ranking import best_per_person, require_positive
 from kithgraph.operators.recommend import DEFAULT_K
@@ -55,7 +55,7 @@ def by_jaccard(adjacency: DataFrame, k: int = DEFAULT_K) -> DataFrame:
         numbered = numbered.drop(end).withColumnRenamed("position", end)
     evidence = Evidence.of_groups(_friend_groups(numbered), excluded=as_pairs(numbered))
     scores = (
-        union_all(contenders(evidence, k))
+        smallest_per_count(evidence, k)
         .toDF("one", "other", "shared_count")
         .join(numbers.toDF("one", "person", "one_degree"), "one")
         .join(numbers.toDF("other", "candidate", "other_degree"), "other")

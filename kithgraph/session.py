@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of ids compress so well that a megabyte of shuffle is already too much for one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs run the same stages many times; let them share their generated classes.
     "spark.sql.codegen.useIdInClassName": "false",

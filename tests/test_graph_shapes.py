@@ -5,6 +5,7 @@ import itertools
 import pytest
 
 from kithgraph.graph import bridges, centrality, components, distances, triangles, walks
+from kithgraph.operators import lineage
 from kithgraph.operators.adjacency import owners
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.sources.tables import read_table
@@ -24,7 +25,7 @@ def test_a_chain_of_thousands_is_one_component(spark):
 
 
 def test_distances_along_a_chain_break_ties_by_id(spark, monkeypatch):
-    monkeypatch.setattr(distances, "LEVELS_PER_TABLE", 3)
+    monkeypatch.setattr(lineage, "FRAMES_PER_WRITTEN_TABLE", 3)
     graph, persons = graph_of(spark, [*itertools.pairwise(range(15)), (20, 21)])
     found = distances.nearest_source(graph, frame(spark, [(0,), (14,)], "person long"), persons)
     on_chain = [(p, min(p, 14 - p), 0 if p <= 7 else 14) for p in range(15)]

@@ -83,6 +83,17 @@ def test_a_list_of_billions_of_pairs_is_ranked_and_counted_exactly(spark):
     assert (counts["wedges"], counts["candidates"]) == (pairs + 4, pairs - 2)
 
 
+def test_huge_lists_that_overlap_are_not_expanded_either(spark):
+    graph = frame(spark, [(-1, list(range(60_000))), (-2, list(range(20_000, 70_000)))])
+    ranked = recommend.top_candidates(graph, 1).where("person IN (0, 20000, 59999, 69999)")
+    assert tuples(ranked.drop("rank")) == [
+        (0, 1, 1),
+        (20_000, 20_001, 2),
+        (59_999, 20_000, 2),
+        (69_999, 20_000, 1),
+    ]
+
+
 def test_the_estimate_only_lacks_votes_of_long_lists(spark):
     graph = frame(spark, [(-1, list(range(9))), (-2, [7, 8]), (-3, [7, 8]), (7, [0])])
     found = scoring.by_estimated_count(graph, sample=2).where("person = 7").drop("person")
