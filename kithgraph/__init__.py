@@ -1,3 +1,23 @@
 """Mutual-friend recommendations and social-graph analytics on Spark."""
 
+from kithgraph.jobs.recommend import run_resumable_job, run_table_job, run_text_job
+from kithgraph.operators.neighbours import Neighbours
+from kithgraph.operators.parsing import parse_adjacency
+from kithgraph.operators.recommend import mutual_counts, recommend, top_candidates
+from kithgraph.session import build_session
+from kithgraph.sources.text import scan_lines
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "Neighbours",
+    "build_session",
+    "mutual_counts",
+    "parse_adjacency",
+    "recommend",
+    "run_resumable_job",
+    "run_table_job",
+    "run_text_job",
+    "scan_lines",
+    "top_candidates",
+]

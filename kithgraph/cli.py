@@ -1,4 +1,4 @@
-"""The command line: the main job in its three forms, the text loader and every named query."""
+"""The command line: the main job, the text loader, the streaming jobs and every named query."""
 
 import argparse
 import inspect
@@ -10,12 +10,56 @@ from kithgraph.jobs.loading import ingest_adjacency
 from kithgraph.jobs.recommend import run_resumable_job, run_table_job, run_text_job
 from kithgraph.plans.catalog import named_queries
 from kithgraph.session import build_session
-from kithgraph.sources.folders import require_apart
-from kithgraph.sources.tables import SCHEMAS, replace_table, table_path
+from kithgraph.sources.folders import JOB_FOLDER_SETTING, require_apart
+from kithgraph.sources.tables import SCHEMAS, read_as, replace_table, table_path
+from kithgraph.streaming.add_watch import AddBursts, FollowUps, ReturnedAdds, TrendingPersons
+from kithgraph.streaming.graph_upkeep import CurrentRecommendations, FriendCounts, NewestLists
+from kithgraph.streaming.inputs import read_inbox
+from kithgraph.streaming.suggestion_watch import Conversions, SuppressionList
 
+STREAM_JOBS = {
+    "line-updates": NewestLists,
+    "recommendations": CurrentRecommendations,
+    "friend-counts": FriendCounts,
+    "follow-ups": FollowUps,
+    "returned-adds": ReturnedAdds,
+    "add-bursts": AddBursts,
+    "trending": TrendingPersons,
+    "conversions": Conversions,
+    "suppression": SuppressionList,
+}
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
+
+def run_stream(
+    spark: SparkSession,
+    name: str,
+    inbox: str,
+    folder: str,
+    graph: str | None = None,
+    every: str | None = None,
+) -> None:
+    """Run a streaming job on the files in INBOX/<table>, until it has caught up or for good."""
+    kind = STREAM_JOBS[name]
+    if kind.needs_graph and graph is None:
+        raise ValueError(f"{name} starts from a stored graph; pass --graph")
+    adjacency = [read_as(spark, graph, "friend_lists")] if kind.needs_graph else []
+    job = kind(spark, folder, *adjacency)
+    streams = [read_inbox(spark, f"{inbox}/{log}", log) for log in kind.logs]
+    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    job.start(*streams, **trigger).awaitTermination()
+
+
+def run_query(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output: str | None = None,
+    keep: str | None = None,
+) -> None:
     """Run a named query, and write its result as Parquet or else show the first rows."""
+    if keep is not None:
+        spark = spark.newSession()
+        spark.conf.set(JOB_FOLDER_SETTING, keep)
     query = named_queries()[name]
     if output is None:
         query(spark, data_dir).show(truncate=False)
@@ -62,9 +106,16 @@ def _parser() -> argparse.ArgumentParser:
     for reporter in (text, resumable):
         reporter.add_argument("--files", type=int, help="most files to write")
     command("ingest", ingest_adjacency, "input_path", "output_table")
+    stream = command("stream", run_stream)
+    stream.add_argument("name", choices=list(STREAM_JOBS))
+    stream.add_argument("inbox", help="folder in which Parquet files arrive")
+    stream.add_argument("folder", help="folder for the job's tables and progress")
+    stream.add_argument("--graph", help="adjacency table that the events start from")
+    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     query = command("query", run_query)
     query.add_argument("name", choices=list(named_queries()), metavar="name")
     query.add_argument("data_dir", help="folder with one <table>.parquet per table")
     query.add_argument("--output", help="Parquet folder to replace with the result")
+    query.add_argument("--keep", help="folder that keeps the tables and models it writes")
     commands.add_parser("list", help="Describe the named queries.").set_defaults(job=None)
     return parser

@@ -53,9 +53,10 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
     complaint = F.concat(
         F.lit("malformed adjacency line: "), F.to_json(F.struct("status", "person", "bad_token"))
     )
-    # As a filter, the check also runs when no column is needed, as in a count.
-    checked = F.when(is_well_formed(), True).otherwise(F.raise_error(complaint))
-    return classify_lines(lines.select("line")).where(checked).select("person", "friends")
+    row = F.array(F.struct("person", "friends"))
+    # Inside a generator, no later filter or pruned column can make Spark skip the check.
+    checked = F.inline(F.when(is_well_formed(), row).otherwise(F.raise_error(complaint)))
+    return classify_lines(lines.select("line")).select(checked)
 
 
 def readable_adjacency(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Named queries. Each takes ``(spark, data_dir)`` and returns one flat DataFrame.
 
-A query wires the tables of a data folder to an operator or a job. Jobs that write do so in a
-scratch folder, and the query returns what they wrote. Arrays of ids come back comma-joined.
+A query wires the tables of a data folder to an operator or a job. A job writes to scratch
+space, or for keeps under the folder in ``spark.kithgraph.jobFolder``, and the query returns what it
+wrote. Arrays of ids come back comma-joined.
 
 Beside each module, its ``*_sql`` twin states the same results in plain DuckDB SQL, which the tests
 compare the queries with.

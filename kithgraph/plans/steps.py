@@ -9,7 +9,7 @@ from kithgraph.operators import adjacency, reports
 from kithgraph.operators import recommend as operators
 from kithgraph.operators.parsing import parse_adjacency
 from kithgraph.sources import text
-from kithgraph.sources.folders import scratch_folder
+from kithgraph.sources.folders import job_folder
 from kithgraph.sources.tables import read_table
 
 
@@ -100,13 +100,13 @@ def format_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report written as many ordered files, and read back with each line's position."""
-    folder = scratch_folder(spark, "report")
+    folder = job_folder(spark, "split-report")
     jobs.write_recommendations(operators.recommend(_export(spark, data_dir)), folder)
     return text.read_report(spark, folder).select("position", "line")
 
 
 def export_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs behind the report dumped as tuple text, and read back."""
-    folder = scratch_folder(spark, "pairs")
+    folder = job_folder(spark, "top-pairs")
     exports.export_pairs(top_k(spark, data_dir), folder)
     return text.scan_lines(spark, folder)

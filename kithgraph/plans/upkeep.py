@@ -10,7 +10,7 @@ from kithgraph.operators import history
 from kithgraph.operators.adjacency import reverse_pages
 from kithgraph.operators.lineage import union_all
 from kithgraph.operators.parsing import classify_lines, readable_adjacency
-from kithgraph.sources.folders import scratch_folder
+from kithgraph.sources.folders import job_folder
 from kithgraph.sources.tables import read_table, read_tables, replace_table
 from kithgraph.sources.text import scan_lines, unpack_export
 
@@ -19,13 +19,13 @@ MERGE_BATCHES = 3
 
 def ingest_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text export loaded into a typed table. A malformed line fails the load."""
-    files, table = unpack_export(spark, data_dir), scratch_folder(spark, "adjacency")
+    files, table = unpack_export(spark, data_dir), job_folder(spark, "adjacency")
     return loading.ingest_adjacency(spark, files, table).withColumn("friends", joined("friends"))
 
 
 def quarantine_line_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each delivered line: loaded, or set aside and why."""
-    sorter = loading.LineSorter(spark, scratch_folder(spark, "sorted-lines"))
+    sorter = loading.LineSorter(spark, job_folder(spark, "sorted-lines"))
     sorter.sort(read_table(spark, data_dir, "line_updates"))
     return union_all([sorter.loaded.read(), sorter.quarantine.read()]).selectExpr(
         "update_id", "status", "person", "bigint(array_size(friends)) AS entry_count", "bad_token"
@@ -34,7 +34,7 @@ def quarantine_line_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which delivered files were loaded, and which refused for holding a malformed line."""
-    gate = loading.DeliveryGate(spark, scratch_folder(spark, "deliveries"))
+    gate = loading.DeliveryGate(spark, job_folder(spark, "deliveries"))
     gate.admit(read_table(spark, data_dir, "line_updates"))
     return gate.verdicts.read()
 
@@ -43,7 +43,7 @@ def merge_line_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's current entries: those of their newest update, or else of the export."""
     export, updates = read_tables(spark, data_dir, "adjacency_lines", "line_updates")
     batches = loading.by_arrival(updates, MERGE_BATCHES)
-    lists = loading.merge_line_updates(export, batches, scratch_folder(spark, "lists"))
+    lists = loading.merge_line_updates(export, batches, job_folder(spark, "merged-lists"))
     entries = joined(F.sort_array(F.array_distinct("friends")))
     return lists.select("person", F.nullif(entries, F.lit("")).alias("friends"), "update_id")
 
@@ -52,12 +52,12 @@ def apply_link_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that stand once all events are merged into the stored graph."""
     graph, events = read_tables(spark, data_dir, "friend_lists", "link_events")
     batches = loading.by_arrival(events, MERGE_BATCHES)
-    return loading.apply_link_events(graph, batches, scratch_folder(spark, "links"))
+    return loading.apply_link_events(graph, batches, job_folder(spark, "links"))
 
 
 def export_repaired_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symmetric adjacency text with only the confirmed friendships, written and parsed again."""
-    folder = scratch_folder(spark, "repaired")
+    folder = job_folder(spark, "repaired")
     exports.export_repaired_lines(read_table(spark, data_dir, "friend_lists"), folder)
     friend_count = or_zero(F.array_size("friends")).cast("bigint").alias("friend_count")
     return classify_lines(scan_lines(spark, folder)).select("person", "line", friend_count)
@@ -66,7 +66,7 @@ def export_repaired_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when to when each entry stood in each list."""
     spells = history.link_spells(*read_tables(spark, data_dir, "friend_lists", "link_events"))
-    return replace_table(spells, scratch_folder(spark, "history"))
+    return replace_table(spells, job_folder(spark, "history"))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +78,13 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_deleted_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored graph without any trace of deleted accounts."""
     graph, members = read_tables(spark, data_dir, "friend_lists", "members")
-    cleaned = exports.erase_deleted_members(graph, members, scratch_folder(spark, "cleaned"))
+    cleaned = exports.erase_deleted_members(graph, members, job_folder(spark, "cleaned"))
     return cleaned.withColumn("friends", joined("friends"))
 
 
 def reverse_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who lists each person, in pages of a thousand."""
     pages = reverse_pages(read_table(spark, data_dir, "friend_lists"))
-    return replace_table(pages, scratch_folder(spark, "reverse")).withColumns(
+    return replace_table(pages, job_folder(spark, "reverse")).withColumns(
         {"listed_by": joined("listed_by"), "owner_count": F.size("listed_by").cast("bigint")}
     )

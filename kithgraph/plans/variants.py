@@ -11,7 +11,7 @@ from kithgraph.operators import policies, scoring
 from kithgraph.operators.adjacency import owners
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.recommend import reciprocal_pairs, top_candidates
-from kithgraph.sources.folders import scratch_folder
+from kithgraph.sources.folders import job_folder
 from kithgraph.sources.tables import read_table, read_tables, replace_table
 
 
@@ -60,7 +60,7 @@ def recommend_explained(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published top ten, which respects blocks, opt-outs and closed accounts."""
     tables = read_tables(spark, data_dir, "friend_lists", "members", "blocked_pairs")
-    return replace_table(policies.eligible(*tables), scratch_folder(spark, "serving"))
+    return replace_table(policies.eligible(*tables), job_folder(spark, "eligible"))
 
 
 def recommend_with_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +88,13 @@ def recommend_diversified(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_for_recent_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten of the last day's visitors, as stored in the serving table."""
     graph, log = read_tables(spark, data_dir, "friend_lists", "suggestion_log")
-    return refresh_recent_visitors(graph, log, scratch_folder(spark, "serving"))
+    return refresh_recent_visitors(graph, log, job_folder(spark, "serving"))
 
 
 def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that the link events cause in the stored top tens."""
     graph, events = read_tables(spark, data_dir, "friend_lists", "link_events")
-    live = LiveRecommendations(spark, scratch_folder(spark, "serving"))
+    live = LiveRecommendations(spark, job_folder(spark, "refreshed"))
     live.load_graph(graph)
     return live.refresh(events)
 

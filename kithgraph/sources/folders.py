@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from kithgraph.settings import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+JOB_FOLDER_SETTING = "spark.kithgraph.jobFolder"
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -48,6 +49,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+def job_folder(spark: SparkSession, name: str) -> str:
+    """Where a named query's job writes: in the session's job folder, else in scratch space."""
+    kept = spark.conf.get(JOB_FOLDER_SETTING, None)
+    return scratch_folder(spark, name) if kept is None else f"{kept}/{name}"
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")

@@ -34,13 +34,14 @@ class AddHistory:
 class FollowUps(StreamJob):
     """For each add, ``k`` of the new friend's links in ``adjacency`` to suggest next."""
 
-    def __init__(self, adjacency: DataFrame, folder: str, k: int = 3):
+    needs_graph = True
+
+    def __init__(self, spark: SparkSession, folder: str, adjacency: DataFrame, k: int = 3):
         super().__init__(folder)
         schema = (
             "event_id bigint, candidate bigint, person bigint, shared_count bigint, rank bigint, "
             "occurred_at timestamp"
         )
-        spark = adjacency.sparkSession
         self.output = AppendTable(spark, f"{folder}/follow_ups", schema, ["event_id"])
         self.graph = Neighbours.of_links(adjacency)
         self.k = k

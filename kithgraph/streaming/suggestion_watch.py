@@ -16,10 +16,11 @@ from kithgraph.streaming.job import StreamJob, with_span
 class Conversions(StreamJob):
     """Each impression with each add of its candidate that follows within ``window``.
 
-    It reads both logs as one stream, see :meth:`combine`. A match is written by the batch that
-    brings the later of its two rows, and so exactly once.
+    A match is written by the batch that brings the later of its two rows, and so exactly once.
     """
 
+    logs = ("suggestion_log", "link_events")
+
     def __init__(self, spark: SparkSession, folder: str, window: int = DAY):
         super().__init__(folder)
         shown = "impression_id bigint, person bigint, candidate bigint, shown_at timestamp"
@@ -32,11 +33,6 @@ class Conversions(StreamJob):
         self.output = AppendTable(spark, f"{folder}/matches", match, ["impression_id", "event_id"])
         self.window = window
 
-    @staticmethod
-    def combine(suggestion_log: DataFrame, link_events: DataFrame) -> DataFrame:
-        """One stream from the two; each row has nulls in the other log's columns."""
-        return union_all([suggestion_log, link_events])
-
     def process(self, rows: DataFrame, batch: int) -> None:
         new_adds, add_span = self.added.record(rows, batch)
         viewed = impressions(rows.where(F.isnotnull("impression_id")), "shown_at")
@@ -60,6 +56,8 @@ class SuppressionList(StreamJob):
     Only a pair's first ``max_shown`` impressions can decide, so they are all that is kept.
     """
 
+    logs = ("suggestion_log",)
+
     def __init__(self, spark: SparkSession, folder: str, max_shown: int = 3):
         super().__init__(folder)
         schema = (

@@ -49,9 +49,10 @@ def test_every_kind_of_line_is_classified(spark):
 
 
 @pytest.mark.parametrize("bad", [None, "", "1\t2,,3"])
-def test_a_malformed_line_fails_even_a_count(spark, bad):
+@pytest.mark.parametrize("wanted", ["true", "friends IS NOT NULL", "person = 7"])
+def test_a_malformed_line_fails_even_a_filtered_count(spark, bad, wanted):
     with pytest.raises(PySparkException, match="malformed adjacency line"):
-        parse_adjacency(lines(spark, ["1\t2", bad])).count()
+        parse_adjacency(lines(spark, ["1\t2", bad])).where(wanted).count()
 
 
 def test_the_lenient_reader_skips_malformed_lines(spark):

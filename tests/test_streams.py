@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kithgraph.functions.layouts import joined
-from kithgraph.operators.lineage import union_all
 from kithgraph.plans import streams_sql
 from kithgraph.sources.tables import read_table
 from kithgraph.streaming.add_watch import AddBursts, FollowUps, ReturnedAdds, TrendingPersons
@@ -16,37 +15,33 @@ from kithgraph.streaming.inputs import read_inbox, replay
 from kithgraph.streaming.suggestion_watch import Conversions, SuppressionList
 from tests.support import at, frame, run_sql, tuples
 
-# Each job with the logs that it reads and the statement of its final result.
-JOBS = {
-    CurrentRecommendations: (["link_events"], streams_sql.STREAM_RECOMMENDATIONS),
-    FriendCounts: (["link_events"], streams_sql.STREAM_FRIEND_COUNTS),
-    FollowUps: (["link_events"], streams_sql.STREAM_FOLLOW_UP_SUGGESTIONS),
-    NewestLists: (["line_updates"], streams_sql.STREAM_LINE_UPDATES),
-    ReturnedAdds: (["link_events"], streams_sql.STREAM_RETURNED_ADDS),
-    AddBursts: (["link_events"], streams_sql.STREAM_ADD_BURSTS),
-    TrendingPersons: (["link_events"], streams_sql.STREAM_TRENDING_PERSONS),
-    Conversions: (["suggestion_log", "link_events"], streams_sql.STREAM_SUGGESTION_CONVERSIONS),
-    SuppressionList: (["suggestion_log"], streams_sql.STREAM_SUPPRESSION_LIST),
+FINAL_RESULTS = {
+    CurrentRecommendations: streams_sql.STREAM_RECOMMENDATIONS,
+    FriendCounts: streams_sql.STREAM_FRIEND_COUNTS,
+    FollowUps: streams_sql.STREAM_FOLLOW_UP_SUGGESTIONS,
+    NewestLists: streams_sql.STREAM_LINE_UPDATES,
+    ReturnedAdds: streams_sql.STREAM_RETURNED_ADDS,
+    AddBursts: streams_sql.STREAM_ADD_BURSTS,
+    TrendingPersons: streams_sql.STREAM_TRENDING_PERSONS,
+    Conversions: streams_sql.STREAM_SUGGESTION_CONVERSIONS,
+    SuppressionList: streams_sql.STREAM_SUPPRESSION_LIST,
 }
-START_FROM_THE_GRAPH = {CurrentRecommendations, FriendCounts, FollowUps}
 
 
 def run_with_a_crash(spark, kind, data_dir, folder):
-    logs = JOBS[kind][0]
-
     def deliver(part):
-        for name in logs:
+        for name in kind.logs:
             table = pq.read_table(f"{data_dir}/{name}.parquet")
             order = random.Random(5).sample(range(len(table)), len(table))
             (folder / name).mkdir(exist_ok=True)
             pq.write_table(table.take(order[part::3]), folder / name / f"{part}.parquet")
 
     def new_job():
-        graph = read_table(spark, data_dir, "friend_lists")
-        return kind(graph if kind in START_FROM_THE_GRAPH else spark, str(folder / "job"))
+        graph = [read_table(spark, data_dir, "friend_lists")] if kind.needs_graph else []
+        return kind(spark, str(folder / "job"), *graph)
 
-    def stream():
-        return union_all(read_inbox(spark, str(folder / name), name, 1) for name in logs)
+    def streams():
+        return [read_inbox(spark, str(folder / name), name, 1) for name in kind.logs]
 
     def crash_during_the_last_write(rows, batch):
         kind.process(crashing, rows, batch)
@@ -59,10 +54,10 @@ def run_with_a_crash(spark, kind, data_dir, folder):
     crashing = new_job()
     crashing.process = crash_during_the_last_write
     with pytest.raises(StreamingQueryException, match="InterruptedError: crash"):
-        crashing.catch_up(stream())
-    new_job().catch_up(stream())
+        crashing.catch_up(*streams())
+    new_job().catch_up(*streams())
     deliver(2)
-    result = new_job().catch_up(stream())
+    result = new_job().catch_up(*streams())
     if kind is NewestLists:
         result = result.withColumn("friends", joined("friends"))
     return tuples(result)
@@ -72,13 +67,13 @@ def run_with_a_crash(spark, kind, data_dir, folder):
 def outcomes(spark, pool, odd_dir, tmp_path_factory):
     return {
         kind: pool.submit(run_with_a_crash, spark, kind, odd_dir, tmp_path_factory.mktemp("stream"))
-        for kind in JOBS
+        for kind in FINAL_RESULTS
     }
 
 
-@pytest.mark.parametrize("kind", JOBS)
+@pytest.mark.parametrize("kind", FINAL_RESULTS)
 def test_nothing_is_lost_or_doubled(outcomes, odd_dir, kind):
-    expected = tuples(run_sql(JOBS[kind][1], odd_dir))
+    expected = tuples(run_sql(FINAL_RESULTS[kind], odd_dir))
     assert expected and outcomes[kind].result() == expected
 
 
