@@ -1,7 +1,6 @@
 """Who stands at the centre of the network: PageRank and core numbers."""
 
 from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,11 +52,10 @@ def core_numbers(graph: Neighbours, persons: DataFrame) -> DataFrame:
     at or below the lowest level just reached, the *floor*, is settled and leaves the computation.
     """
     unsettled, settled, floor = graph.degrees.toDF("person", "core"), Pile(), 0
-    for job in count(1):
+    while True:
         update = partial(_h_indexes, graph, floor)
         state, seen = measured(
             graph.iterate(unsettled, update, graph.steps_per_job),
-            job,
             floor=F.min(F.when(F.col("fell"), F.col("core"))),
         )
         floor = seen["floor"]

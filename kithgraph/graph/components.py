@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.graph.triangles import sides, triangles
 from kithgraph.operators.adjacency import ENDS, ends
-from kithgraph.operators.lineage import STEPS_PER_WRITTEN_TABLE, counted, store
+from kithgraph.operators.lineage import counted
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.skew import lookup, sized
 
@@ -57,20 +57,16 @@ def _roots(edges: DataFrame, within: Sequence[str]) -> DataFrame:
     levels = []
     edges, rows = counted(edges.select(*within, *ENDS))
     while rows or not levels:
-        step = len(levels) + 1
-        leaders, nodes = counted(_leaders(edges, within, step))
+        leaders, nodes = counted(_leaders(edges, within, seed=len(levels)))
         levels.append((leaders, nodes))
         for end in ENDS:
             chosen = sized(leaders.toDF(*within, end, f"{end}_leader"), nodes)
             edges = edges.join(chosen, [*within, end])
         merged = edges.select(*within, *ends("person_a_leader", "person_b_leader"))
-        # A step joins the graph with itself so often that it counts for two.
-        edges, rows = counted(merged.where("person_a <> person_b").distinct(), 2 * step)
+        edges, rows = counted(merged.where("person_a <> person_b").distinct())
 
     roots, known = levels.pop()
-    for step, (leaders, nodes) in enumerate(reversed(levels), start=1):
-        if step % STEPS_PER_WRITTEN_TABLE == 0:
-            roots = store(roots)
+    for leaders, nodes in reversed(levels):
         later = sized(roots.toDF(*within, "leader", "root"), known)
         followed = leaders.join(later, [*within, "leader"], "left")
         roots = followed.selectExpr(*within, "person", "coalesce(root, leader) AS leader")
@@ -78,7 +74,7 @@ def _roots(edges: DataFrame, within: Sequence[str]) -> DataFrame:
     return roots
 
 
-def _leaders(edges: DataFrame, within: Sequence[str], step: int) -> DataFrame:
+def _leaders(edges: DataFrame, within: Sequence[str], seed: int) -> DataFrame:
     """Where each node gets to by moving a few times to the neighbour of least hash.
 
     Such moves soon go back and forth between two nodes, of which the smaller is the leader.
@@ -87,7 +83,7 @@ def _leaders(edges: DataFrame, within: Sequence[str], step: int) -> DataFrame:
     moves, nodes = counted(
         edges.selectExpr(*within, both_ways)
         .groupBy(*within, "person")
-        .agg(F.min_by("neighbour", F.xxhash64(F.lit(step), "neighbour")).alias("next"))
+        .agg(F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour")).alias("next"))
     )
     onward, walks = sized(moves.toDF(*within, "at", "next"), nodes), moves
     for _ in range(1, MOVES_PER_STEP):

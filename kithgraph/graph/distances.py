@@ -1,7 +1,5 @@
 """How far apart people are, exactly from a few sources and by sketches between everybody."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ def nearest_source(graph: Neighbours, sources: DataFrame, persons: DataFrame) ->
     """
     level, reached = counted(sources.selectExpr("person", "0L AS hops", "person AS nearest"))
     recent, finished = [], Pile()
-    for step in count(1):
+    while True:
         recent = [*recent[-1:], level]
         finished.add(level)
         offers = graph.send(level, reached).selectExpr("person", "hops + 1 AS hops", "nearest")
@@ -36,8 +34,7 @@ def nearest_source(graph: Neighbours, sources: DataFrame, persons: DataFrame) ->
                 F.max(F.isnull("hops")).alias("seen"),
             )
             .where("NOT seen")
-            .drop("seen"),
-            step,
+            .drop("seen")
         )
         if not reached:
             return persons.join(finished.rows(), "person", "left")
@@ -58,7 +55,7 @@ def separation_profile(graph: Neighbours, max_hops: int = 8) -> DataFrame:
     balls = _first_balls(graph)
     sizes = [graph.degrees.selectExpr("1 AS hops", "degree AS others")]
     for hops in range(2, max_hops + 1):
-        balls = materialize(_grow(graph, balls), hops - 1)
+        balls = materialize(_grow(graph, balls))
         sizes.append(balls.select(F.lit(hops).alias("hops"), _others().alias("others")))
     totals = []
     for hops in range(1, max_hops + 1):

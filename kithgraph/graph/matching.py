@@ -1,7 +1,5 @@
 """Giving everybody at most one partner, strongest pairs first."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +20,13 @@ def greedy_matching(pairs: DataFrame) -> DataFrame:
     each_end = F.explode(F.array(*ENDS))
     free = materialize(pairs.select(*columns))
     matched = Pile()
-    for step in count(1):
+    while True:
         wishes = first_per_group(free.withColumn("person", each_end), ["person"], order)
         agreed, rows = counted(wishes.groupBy(*columns).count().where("count = 2").drop("count"))
         matched.add(agreed)
         taken = sized(agreed.select(each_end), 2 * rows)
         for end in ENDS:
             free = free.join(taken.toDF(end), end, "left_anti")
-        free, left = counted(free, step)
+        free, left = counted(free)
         if not left:
             return matched.rows()

@@ -19,7 +19,9 @@ from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.skew import lookup, sized
 
 MOVING_SHARE = 0.7
-# A move that does harm is undone and tried with fewer nodes; this many such moves end a level.
+# A move fails if it brings less than this part of the least gain sought. A harmful one is undone,
+# the next is tried with fewer nodes, and a few failures end the level.
+WORTHWHILE_PART = 0.1
 PATIENCE = 4
 # Gains closer than this are ties: the own community wins them, and chance decides among others.
 TIE = 1e-9
@@ -47,12 +49,13 @@ class _Level:
         trial, reached, failures = self.start, -1.0, 0
         for step in count(1):
             judged, seen = measured(
-                self._judge(trial), step, modularity=F.sum("quality"), prospect=F.sum("prospect")
+                self._judge(trial), modularity=F.sum("quality"), prospect=F.sum("prospect")
             )
-            if seen["modularity"] > reached + TIE:
+            gain = seen["modularity"] - reached
+            if gain > TIE:
                 best, reached, improved = judged, seen["modularity"], step > 1
                 is_settled = seen["prospect"] <= min_gain * abs(reached)
-            else:
+            if gain <= WORTHWHILE_PART * min_gain * abs(reached) + TIE:
                 failures += 1
             if is_settled or failures == PATIENCE:
                 return best.select("person", "community"), improved

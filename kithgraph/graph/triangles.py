@@ -1,7 +1,5 @@
 """Triangles of friendships, and the measures of closeness that rest on them."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,8 +66,8 @@ def tight_friendships(graph: Neighbours, min_support: int = 2) -> DataFrame:
     require_positive("min_support", min_support)
     is_weak = F.col("support") < min_support
     standing = triangles(graph)
-    for step in count(1):
-        standing = materialize(standing, step)
+    while True:
+        standing = materialize(standing)
         supports, seen = measured(
             sides(standing).groupBy(*ENDS).agg(F.count("*").alias("support")),
             weak=F.count_if(is_weak),

@@ -69,8 +69,8 @@ def infer_city(adjacency: DataFrame, members: DataFrame, iterations: int = 3) ->
     graph = Neighbours(ties(direct_edges(adjacency)).join(settled, "friend", "left_anti"))
     first_hand = materialize(_votes(graph, stated.selectExpr("person", "label", "1D AS weight")))
     guesses = _likeliest(first_hand)
-    for step in range(1, iterations):
-        hearsay = materialize(guesses, step).withColumn("weight", HEARSAY_WEIGHT * F.col("weight"))
+    for _ in range(1, iterations):
+        hearsay = materialize(guesses).withColumn("weight", HEARSAY_WEIGHT * F.col("weight"))
         guesses = _likeliest(first_hand.unionByName(_votes(graph, hearsay)))
 
     cities = stated.groupBy("label").agg(F.min("known_city").alias("city"), F.count("*").alias("n"))

@@ -75,11 +75,16 @@ class Evidence:
         ``readers``, ``(group, person)``, says otherwise. ``weigh`` gives a vote's positive weight
         from the size of its list.
         """
-        sizes = entries.groupBy("group").agg(F.count("*").alias("size"))
+        roles = entries.withColumn("person", F.col("candidate"))
+        if readers is not None:
+            roles = union_all([entries, readers])
+        sizes = roles.groupBy("group").agg(
+            F.count("candidate").alias("size"), F.count("person").alias("reader_count")
+        )
         long, seen = measured(
             sizes.where(F.col("size") > HUB_SIZE.of(entries)),
             hubs=F.count("*"),
-            hub_pairs=or_zero(F.sum(F.pow("size", 2))),
+            hub_pairs=or_zero(F.sum(F.col("size").cast("double") * F.col("reader_count"))),
         )
         hubs = None
         if seen["hub_pairs"] > HUB_PAIRS.of(entries):

@@ -1,5 +1,6 @@
 """Computing a table once, in the shared folder, where it survives the loss of any executor."""
 
+import re
 from collections.abc import Iterable
 from functools import reduce
 from typing import Any
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from kithgraph.sources.folders import scratch_folder, shared_folder
 from kithgraph.sources.tables import replace_table
 
-STEPS_PER_WRITTEN_TABLE = 6
+MAX_ESTIMATE_DIGITS = 500
 FRAMES_PER_WRITTEN_TABLE = 32
 
 
@@ -19,31 +20,29 @@ def store(frame: DataFrame) -> DataFrame:
     return replace_table(frame, scratch_folder(frame.sparkSession, "table"))
 
 
-def materialize(frame: DataFrame, step: int = 1) -> DataFrame:
+def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and cut its lineage.
 
-    Loops pass their ``step``, counted from 1. A checkpoint inherits its plan's size estimate, which
-    every self-join squares until planning takes longer than running; every few steps a written
-    table, whose size is real, takes the checkpoint's place.
+    A checkpoint inherits its plan's size estimate, which every self-join in a loop squares until
+    planning takes longer than running. Before that, a written table takes the checkpoint's place
+    and resets the estimate to a real size.
     """
-    if step % STEPS_PER_WRITTEN_TABLE == 0:
+    if _digits_of_size_estimate(frame) > MAX_ESTIMATE_DIGITS:
         return store(frame)
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def measured(
-    frame: DataFrame, step: int = 1, **aggregates: Column
-) -> tuple[DataFrame, dict[str, Any]]:
+def measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``frame`` and evaluate whole-table ``aggregates`` in the same pass."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(frame.observe(observation, *named), step), observation.get
+    return materialize(frame.observe(observation, *named)), observation.get
 
 
-def counted(frame: DataFrame, step: int = 1) -> tuple[DataFrame, int]:
+def counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``frame`` and count its rows in the same pass."""
-    kept, seen = measured(frame, step, rows=F.count("*"))
+    kept, seen = measured(frame, rows=F.count("*"))
     return kept, seen["rows"]
 
 
@@ -69,3 +68,9 @@ class Pile:
     def rows(self) -> DataFrame:
         """Everything set aside so far."""
         return union_all(self._written + self._loose)
+
+
+def _digits_of_size_estimate(frame: DataFrame) -> int:
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().simpleString()
+    exponent = re.search(r"E\+(\d+)", estimate)
+    return int(exponent[1]) if exponent else 0

@@ -30,12 +30,12 @@ def _ranges(rows: DataFrame, order: Order) -> DataFrame:
 
 def number_pieces(stamped: DataFrame, piece: Sequence[str]) -> DataFrame:
     """Turn ``_row``, consecutive within each ``piece`` of a table, into a global ``position``."""
-    # One row per partition or file split is all that the window and the broadcast see.
+    # One row per partition or file split is all that the window sees.
     pieces = stamped.groupBy(*piece).agg(F.count("*").alias("rows"), F.max(ROW).alias("last"))
     through = F.sum("rows").over(Window.orderBy(*piece))
     shifts = pieces.select(*piece, (through - F.col("last")).alias("_shift"))
     return (
-        stamped.join(F.broadcast(shifts), list(piece))
+        stamped.join(lookup(shifts), list(piece))
         .withColumn("position", F.col(ROW) + F.col("_shift"))
         .drop(*piece, ROW, "_shift")
     )

@@ -8,6 +8,7 @@ from kithgraph.functions.values import or_zero
 from kithgraph.jobs import exports, loading
 from kithgraph.operators import history
 from kithgraph.operators.adjacency import reverse_pages
+from kithgraph.operators.events import by_arrival
 from kithgraph.operators.lineage import union_all
 from kithgraph.operators.parsing import classify_lines, readable_adjacency
 from kithgraph.sources.folders import job_folder
@@ -42,7 +43,7 @@ def gate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_line_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's current entries: those of their newest update, or else of the export."""
     export, updates = read_tables(spark, data_dir, "adjacency_lines", "line_updates")
-    batches = loading.by_arrival(updates, MERGE_BATCHES)
+    batches = by_arrival(updates, MERGE_BATCHES)
     lists = loading.merge_line_updates(export, batches, job_folder(spark, "merged-lists"))
     entries = joined(F.sort_array(F.array_distinct("friends")))
     return lists.select("person", F.nullif(entries, F.lit("")).alias("friends"), "update_id")
@@ -51,7 +52,7 @@ def merge_line_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_link_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that stand once all events are merged into the stored graph."""
     graph, events = read_tables(spark, data_dir, "friend_lists", "link_events")
-    batches = loading.by_arrival(events, MERGE_BATCHES)
+    batches = by_arrival(events, MERGE_BATCHES)
     return loading.apply_link_events(graph, batches, job_folder(spark, "links"))
 
 

@@ -1,7 +1,6 @@
 """Folders on whatever file system Spark is set up for, and scratch space in the shared one."""
 
 import tempfile
-import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,11 +17,6 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def _matches(spark: SparkSession, pattern: str) -> list:
-    system, located = _locate(spark, pattern)
-    return [status.getPath() for status in system.globStatus(located) or []]
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, made ready for checkpoints.
 
@@ -61,20 +55,10 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return system.exists(marker)
 
 
-def finished_children(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the folders directly inside ``folder`` whose write ran to its end."""
-    markers = _matches(spark, f"{folder}/*/{SUCCESS_MARKER}")
-    return sorted(marker.getParent().getName() for marker in markers)
-
-
-def date_in_name_order(spark: SparkSession, folder: str) -> int:
-    """Give the part files of ``folder`` rising modification times; return how many there are."""
-    system, _ = _locate(spark, folder)
-    files = sorted(_matches(spark, f"{folder}/part-*"), key=lambda file: file.getName())
-    first_second = int(time.time()) - len(files)
-    for index, file in enumerate(files):
-        system.setTimes(file, (first_second + index) * 1000, -1)
-    return len(files)
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Names, in order, of the folders that match ``pattern`` and whose write ran to its end."""
+    system, markers = _locate(spark, f"{pattern}/{SUCCESS_MARKER}")
+    return sorted(found.getPath().getParent().getName() for found in system.globStatus(markers))
 
 
 def require_apart(spark: SparkSession, output: str, *kept: str) -> None:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithgraph.operators.adjacency import reverse_pages
+from kithgraph.operators.lineage import materialize
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.ordering import with_earlier, with_position
 from kithgraph.operators.ranking import take_heads
@@ -78,3 +79,10 @@ def test_large_sets_are_chunked_and_still_intersect_exactly(either_spark):
 def test_only_the_last_reverse_page_is_short(either_spark):
     graph = frame(either_spark, [(owner, [0, 0]) for owner in range(-2, 6)])
     assert tuples(reverse_pages(graph, 3)) == [(0, 1, [-2, -1, 1]), (0, 2, [2, 3, 4]), (0, 3, [5])]
+
+
+def test_a_long_loop_of_self_joins_stays_quick_to_plan(spark):
+    table = spark.range(0, 3, 1, 1)
+    for _ in range(40):
+        table = materialize(table.join(F.broadcast(table), "id"))
+    assert tuples(table) == [(0,), (1,), (2,)]

@@ -50,9 +50,15 @@ def test_an_unfinished_batch_is_invisible_and_redone(table, tmp_path):
     assert tuples(table.read()) == [(1, 12)]
 
 
-@pytest.mark.parametrize("kind", [KeyedTable, AppendTable])
-def test_snapshots_bound_what_a_read_opens(spark, tmp_path, kind):
-    table = kind(spark, str(tmp_path), SCHEMA, ["key"], batches_per_snapshot=3)
+def test_an_append_table_takes_each_key_once(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for rows in ([(1, 10), (2, 20)], [(2, 20), (3, 30)]):
+        table.write(table.unseen(frame(spark, rows, SCHEMA)))
+    assert tuples(table.read()) == [(1, 10), (2, 20), (3, 30)]
+    assert tuples(table.before(1).read()) == [(1, 10), (2, 20)]
+
+
+def test_snapshots_bound_what_a_read_opens(table):
     rows = [(key, key) for key in range(5)]
     for row in rows:
         write(table, [row])
