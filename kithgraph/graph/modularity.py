@@ -78,7 +78,7 @@ class _Level:
 
     def _judge(self, placement: DataFrame) -> DataFrame:
         """Add each node's best ``target``, and its part of the modularity now and to be gained."""
-        placed = _with_mass(placement, self.node_count)
+        placed = _with_mass(placement)
         theirs = placed.selectExpr("person AS neighbour", "community", "mass")
         heard = self.edges.join(sized(theirs, self.node_count), "neighbour")
         is_loop, is_own = F.col("person") == F.col("neighbour"), F.col("is_own")
@@ -126,9 +126,9 @@ def modularity_communities(
     return named.selectExpr("person", "coalesce(smallest, person) AS community")
 
 
-def _with_mass(placement: DataFrame, node_count: int) -> DataFrame:
+def _with_mass(placement: DataFrame) -> DataFrame:
     masses = placement.groupBy("community").agg(F.sum("volume").alias("mass"))
-    return placement.join(sized(masses, node_count), "community")
+    return placement.join(lookup(masses), "community")
 
 
 def _first_level(graph: Neighbours) -> _Level:
@@ -138,6 +138,6 @@ def _first_level(graph: Neighbours) -> _Level:
     labels = propagate_labels(graph, WARM_UP_STEPS, tie_break=F.xxhash64("person", "community"))
     has_overrun = F.col("mass") > MAX_WARM_UP_SHARE * graph.edge_count
     community = F.when(has_overrun, F.xxhash64("person")).otherwise(F.col("community"))
-    warmed = _with_mass(graph.with_degree(labels, name="volume"), graph.person_count)
+    warmed = _with_mass(graph.with_degree(labels, name="volume"))
     start = materialize(warmed.select("person", "volume", community.alias("community")))
     return _Level(edges, start, graph.person_count, float(graph.edge_count))

@@ -102,7 +102,7 @@ class Anchors:
         self._entries = sized(hubs.entries, hubs.entry_rows)
         distinct = self._persons.select("anchor", F.inline("parts")).distinct()
         self._totals = (
-            hubs.entries.join(sized(distinct, seen["parts"]), "hub")
+            hubs.entries.join(lookup(distinct), "hub")
             .groupBy("anchor", "candidate")
             .agg(F.sum(_votes()).alias("weight"))
         )

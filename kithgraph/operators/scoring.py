@@ -11,6 +11,7 @@ from kithgraph.operators.ordering import with_position
 from kithgraph.operators.ranking import best_per_person, require_positive
 from kithgraph.operators.recommend import DEFAULT_K
 from kithgraph.operators.skew import lookup, spread
+from kithgraph.settings import PAIR_BROADCAST_ROWS
 
 
 def _outgoing_ties(adjacency: DataFrame) -> DataFrame:
@@ -46,9 +47,8 @@ def by_jaccard(adjacency: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """
     outgoing = _outgoing_ties(adjacency)
     degrees = outgoing.where("listed").groupBy("person").agg(F.count("*").alias("degree"))
-    numbers = lookup(
-        with_position(degrees, ["degree", "person"]).select("position", "person", "degree")
-    )
+    by_degree = with_position(degrees, ["degree", "person"])
+    numbers = lookup(by_degree.select("position", "person", "degree"), limit=PAIR_BROADCAST_ROWS)
     numbered = outgoing
     for end in ("person", "friend"):
         numbered = numbered.join(numbers.selectExpr(f"person AS {end}", "position"), end)

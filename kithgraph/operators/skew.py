@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.values import or_zero
 from kithgraph.operators.lineage import counted, materialize, measured
-from kithgraph.settings import BROADCAST_ROWS, partitions
+from kithgraph.settings import BROADCAST_ROWS, Limit, partitions
 
 # What a row of a few ids takes in a hash table, and how many ids of an array take as much.
 NARROW_ROW_BYTES = 64
@@ -23,19 +23,19 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(partitions(frame), *keys)
 
 
-def sized(frame: DataFrame, rows: float) -> DataFrame:
+def sized(frame: DataFrame, rows: float, limit: Limit = BROADCAST_ROWS) -> DataFrame:
     """Mark a join side that is known to weigh no more than ``rows`` narrow rows.
 
-    It is broadcast if that is few. Otherwise the join is a sort-merge join, which spills, and whose
-    hot keys adaptive execution splits over several tasks.
+    It is broadcast if that is within ``limit``. Otherwise the join is a sort-merge join, which
+    spills, and whose hot keys adaptive execution splits over several tasks.
     """
-    return F.broadcast(frame) if rows <= BROADCAST_ROWS.of(frame) else frame.hint("merge")
+    return F.broadcast(frame) if rows <= limit.of(frame) else frame.hint("merge")
 
 
-def lookup(frame: DataFrame, width: Column | float = 1) -> DataFrame:
+def lookup(frame: DataFrame, width: Column | float = 1, limit: Limit = BROADCAST_ROWS) -> DataFrame:
     """Materialize and count a join side, then mark it. One row weighs ``width`` narrow rows."""
     kept, seen = measured(frame, rows=F.sum(F.lit(width)))
-    return sized(kept, seen["rows"] or 0)
+    return sized(kept, seen["rows"] or 0, limit)
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

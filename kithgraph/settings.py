@@ -1,7 +1,7 @@
 """Size limits that choose between the plain and the skew-proof plan of an operator.
 
 Each limit is a Spark setting (``--conf spark.kithgraph.hubSize=2000``). They change how a result
-is computed, never the result.
+is computed, never an exact result.
 """
 
 from dataclasses import dataclass
@@ -35,6 +35,8 @@ GROUP_ROWS = Limit("spark.kithgraph.groupRows", 20_000)
 CHUNK_SIZE = Limit("spark.kithgraph.chunkSize", 128)
 # The most narrow rows, as counted, that are broadcast.
 BROADCAST_ROWS = Limit("spark.kithgraph.broadcastRows", 500_000)
+# The same where a broadcast spares the shuffle of all candidate pairs, which is worth more memory.
+PAIR_BROADCAST_ROWS = Limit("spark.kithgraph.pairBroadcastRows", 5_000_000)
 
 
 def partitions(frame: DataFrame) -> int:

@@ -11,7 +11,7 @@ from kithgraph.operators.follow_ups import follow_up_suggestions
 from kithgraph.operators.lineage import materialize, union_all
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.ranking import top_per_group
-from kithgraph.operators.skew import lookup, matching
+from kithgraph.operators.skew import matching
 from kithgraph.sources.stored import DELETED, AppendTable, KeyedTable
 from kithgraph.streaming.job import StreamJob, TimeSpan, with_span
 
@@ -66,7 +66,7 @@ class ReturnedAdds(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         added, span = with_span(adds(rows), "occurred_at")
-        either_way = lookup(added.unionByName(turned(added)).select(*LINK).distinct())
+        either_way = added.unionByName(turned(added)).select(*LINK)
         nearby = self.output.before(batch).find(either_way, span.holds("occurred_at", self.window))
         known = materialize(
             union_all([added, nearby.withColumn("is_stored", F.lit(True))])
@@ -101,8 +101,8 @@ class AddBursts(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         fresh, _ = self.history.record(rows, batch)
-        adders = lookup(fresh.select("person").distinct())
-        theirs = materialize(self.history.table.read().join(adders, "person", "left_semi"))
+        adders = fresh.select("person")
+        theirs = materialize(matching(self.history.table.read(), adders))
         current = bursts(theirs, self.gap, self.min_friends)
         raised = self.alerts.before(batch).find(adders).select(*self.alerts.key)
         revised = current.join(raised, list(self.alerts.key), "full")
@@ -144,7 +144,7 @@ class TrendingPersons(StreamJob):
             .groupBy(*entry)
             .agg(F.count_distinct("person").alias("adder_count"))
         )
-        leaders = self.ranking.before(batch).find(recounted.select("window_start").distinct())
+        leaders = self.ranking.before(batch).find(recounted.select("window_start"))
         contenders = union_all([recounted, leaders]).groupBy(*entry)
         counts = contenders.agg(F.max("adder_count").alias("adder_count"))
         order = [F.desc("adder_count"), "friend"]

@@ -70,7 +70,7 @@ class SuppressionList(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         flagged = rows.withColumn("dismissed", F.col("outcome").eqNullSafe("dismissed"))
         shown = materialize(impressions(flagged, "shown_at", "dismissed"))
-        kept = self.pairs.before(batch).find(shown.select(*PAIR).distinct())
+        kept = self.pairs.before(batch).find(shown.select(*PAIR))
         known = shown.unionByName(kept.select(*PAIR, F.inline("earliest"))).distinct()
         self.pairs.write(suppressions(known, self.max_shown), batch)
 

@@ -17,6 +17,7 @@ TIGHT_LIMITS = {
     settings.GROUP_ROWS: 3,
     settings.CHUNK_SIZE: 4,
     settings.BROADCAST_ROWS: 5,
+    settings.PAIR_BROADCAST_ROWS: 5,
 }
 
 

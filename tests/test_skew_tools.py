@@ -12,6 +12,7 @@ from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.ordering import with_earlier, with_position
 from kithgraph.operators.ranking import take_heads
 from kithgraph.operators.skew import lookup, split_hot
+from kithgraph.settings import BROADCAST_ROWS
 from tests.support import frame, tuples
 
 SCHEMA = "key bigint, time bigint, value bigint"
@@ -66,6 +67,18 @@ def test_a_lookup_is_broadcast_only_below_the_limit(tight_spark, capsys, size, s
     assert strategy in capsys.readouterr().out
 
 
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, capsys):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS.key, 0)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    facts = session.range(90_000).selectExpr("if(id % 3 = 0, id, 0) AS key", "xxhash64(id) AS load")
+    joined = facts.join(lookup(facts.groupBy("key").count()), "key").groupBy("key").max("load")
+    assert len(joined.collect()) == 30_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_large_sets_are_chunked_and_still_intersect_exactly(either_spark):
     sets = {1: range(400), 2: range(300, 900, 2), 3: [5, 300, 301], 4: [5, 899], 5: []}
     edges = [(person, item) for person, items in sets.items() for item in items]
