@@ -54,7 +54,9 @@ class _Level:
             gain = seen["modularity"] - reached
             if gain > TIE:
                 best, reached, improved = judged, seen["modularity"], step > 1
-                is_settled = seen["prospect"] <= min_gain * abs(reached)
+                # A level's first move needs to promise less, as it also opens up the next level.
+                sought = min_gain if improved else min_gain / 2
+                is_settled = seen["prospect"] <= sought * abs(reached)
             if gain <= WORTHWHILE_PART * min_gain * abs(reached) + TIE:
                 failures += 1
             if is_settled or failures == PATIENCE:
@@ -110,7 +112,7 @@ def modularity_communities(
 ) -> DataFrame:
     """Each person's ``community``, named by its smallest id.
 
-    Work ends when all single moves together promise less than ``min_gain`` of the modularity.
+    A level ends when all single moves together promise less than ``min_gain`` of the modularity.
     """
     members = graph.degrees.selectExpr("person", "person AS node")
     level = first_level = _first_level(graph)

@@ -75,6 +75,7 @@ def with_earlier(
             *(F.sum(name).alias(name) for name in totals),
             *(F.max_by(name, F.when(F.isnotnull(name), F.col(ROW))).alias(name) for name in latest),
         )
+        # A group has at most one summary per range, so this window is small even without a group.
         carried = look_back(summaries, within, [RANGE]).select(
             *piece, F.struct(*totals, *latest).alias("_carried")
         )
