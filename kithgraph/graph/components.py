@@ -34,7 +34,7 @@ def friend_circles(graph: Neighbours) -> DataFrame:
 
 
 def _components(edges: DataFrame, nodes: DataFrame, within: Sequence[str]) -> DataFrame:
-    roots, rows = counted(_roots(edges, within))
+    roots, rows = counted(component_leaders(edges, within))
     named = roots.groupBy(*within, "leader").agg(
         F.min("person").alias("smallest"), F.count("*").alias("size")
     )
@@ -47,7 +47,7 @@ def _components(edges: DataFrame, nodes: DataFrame, within: Sequence[str]) -> Da
     )
 
 
-def _roots(edges: DataFrame, within: Sequence[str]) -> DataFrame:
+def component_leaders(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """A ``leader`` for every node with an edge, the same exactly for connected nodes.
 
     Randomised contraction, after Bögeholz, Brand and Todor (2020): nodes with the same leader

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.values import or_zero
 from kithgraph.operators.lineage import counted, materialize, measured
-from kithgraph.settings import BROADCAST_ROWS, Limit, partitions
+from kithgraph.settings import BROADCAST_ROWS, GROUP_ROWS, Limit, partitions
 
 # What a row of a few ids takes in a hash table, and how many ids of an array take as much.
 NARROW_ROW_BYTES = 64
 IDS_PER_ROW = 8
+# Pieces of a hot key fall on tasks at random; a few per task even that out.
+PIECES_PER_TASK = 4
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -38,6 +40,38 @@ def lookup(frame: DataFrame, width: Column | float = 1, limit: Limit = BROADCAST
     return sized(kept, seen["rows"] or 0, limit)
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Join ``rows`` with a ``table`` of any size, so that no task gets a hot key of ``rows`` whole.
+
+    The rows of the most frequent keys are dealt into pieces by a hash of the columns ``by``, or of
+    all columns, and the table's rows for these keys are copied to each piece. There are at most as
+    many such keys as partitions, which bounds their broadcast; any other key holds less than one
+    partition's share. ``how`` is an inner or a left kind of join. ``rows`` is read twice.
+    """
+    keys, tasks, most = list(keys), partitions(rows), GROUP_ROWS.of(rows)
+    loads = rows.groupBy(*keys).agg(F.count("*").alias("_load")).where(F.col("_load") > most)
+    pieces = F.least(F.ceil(F.col("_load") / most), F.lit(PIECES_PER_TASK * tasks))
+    hot, count = counted(
+        loads.orderBy(F.desc("_load")).limit(tasks).select(*keys, pieces.alias("_pieces"))
+    )
+    if count == 0:
+        return rows.join(table.hint("merge"), keys, how)
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.join(F.broadcast(hot), keys, "left").fillna({"_pieces": 1})
+        return marked.withColumn("_salt", salt).drop("_pieces")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*(by or rows.columns)), F.col("_pieces")))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` that agree with a row of ``keys`` in all its columns. Both may be skewed."""
     return rows.join(lookup(keys.distinct()), keys.columns, "left_semi")
