@@ -1,19 +1,28 @@
-"""Grouping the fixed-length windows of texts so that equal windows are sure to meet.
+"""Finding the few windows of a corpus that can be repeats, without shuffling all of them.
 
-A window's *anchor* is its substring of ``gram`` bytes with the least hash, the leftmost of equals
-(a minimizer: Schleimer, Wilkerson and Aiken, 2003). It depends on the window's bytes alone, so
-equal windows have equal anchors at equal offsets. Neighbouring windows mostly share theirs and form
-a *run*; the bytes under a run's windows are its *snippet*.
+A window is a fixed number of symbols, bytes or words. Its *anchor* is its stretch of ``gram``
+symbols with the least hash, the leftmost of equals (winnowing: Schleimer, Wilkerson and Aiken,
+2003). It depends on the window alone, so equal windows have equal anchors at equal offsets.
+Neighbouring windows mostly share theirs and form a *run*.
 """
 
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from kithgraph.llm.suffix_sort import sort_suffixes
-from kithgraph.llm.tasks import ranges, run_starts, scramble
+from kithgraph.llm.tasks import Batches, bounded_slices, run_starts, scramble, sizes_of
 
 BASE = 0x9E3779B97F4A7C15
+SYMBOLS_PER_PASS, SLICE_BYTES = 1 << 16, 2 << 20
+# A run travels as one integer: its start, then its windows and its lead in so many bits each.
+FIELD_BITS = 12
+MAX_WINDOW = (1 << FIELD_BITS) - 1
+
+Symbols = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 class Runs(NamedTuple):
@@ -24,13 +33,85 @@ class Runs(NamedTuple):
     windows: np.ndarray
     # From the run's start to its anchor.
     lead: np.ndarray
-    anchor_hash: np.ndarray
+
+    def packed(self) -> np.ndarray:
+        """Each run as one integer."""
+        return (self.start << FIELD_BITS | self.windows) << FIELD_BITS | self.lead
+
+    @classmethod
+    def unpacked(cls, lists: pa.Array) -> "Runs":
+        """The runs of texts that each have a list of such integers."""
+        rest, leads = np.divmod(lists.flatten().to_numpy(), 1 << FIELD_BITS)
+        texts = np.repeat(np.arange(len(lists)), sizes_of(lists))
+        return cls(texts, *np.divmod(rest, 1 << FIELD_BITS), leads)
+
+
+def run_bounds(run: Column) -> tuple[Column, Column]:
+    """The first window of a packed run, and the one after its last."""
+    start = F.shiftright(run, 2 * FIELD_BITS)
+    return start, start + F.shiftright(run, FIELD_BITS) % (1 << FIELD_BITS)
+
+
+def suspect_runs(
+    texts: DataFrame, keys: Sequence[str], symbols: Symbols, window: int, gram: int
+) -> DataFrame:
+    """For each ``text`` with integer ``keys``, its packed ``runs`` whose anchor occurs again.
+
+    No window of any other run is repeated anywhere.
+    """
+    if not 1 <= window <= MAX_WINDOW:
+        raise ValueError(f"a window must be from 1 to {MAX_WINDOW} long")
+
+    def hashed(batches: Batches) -> Batches:
+        for batch in batches:
+            parts = [
+                rows.select(keys)
+                .take(runs.text)
+                .append_column("run", runs.packed())
+                .append_column("hash", hashes.view(np.int64))
+                for rows, runs, hashes in runs_in(batch, symbols, window, gram)
+            ]
+            if parts:
+                yield _routed(pa.concat_batches(parts), keys)
+
+    schema = f"{texts.select(*keys).schema.toDDL()}, run long, anchor long, seen boolean"
+    return (
+        texts.select(*keys, "text")
+        .mapInArrow(hashed, schema)
+        .withColumn("met", F.count("*").over(Window.partitionBy("anchor")) > 1)
+        .where("seen OR met")
+        .groupBy(*keys)
+        .agg(F.collect_set("run").alias("runs"))
+    )
+
+
+def runs_in(
+    batch: pa.RecordBatch, symbols: Symbols, window: int, gram: int
+) -> Iterator[tuple[pa.RecordBatch, Runs, np.ndarray]]:
+    """A few rows at a time: the rows, the runs of their ``text``, and the anchors' hashes."""
+    for part in bounded_slices(sizes_of(batch["text"]), SLICE_BYTES):
+        data, offsets = symbols(batch["text"][part])
+        for few in bounded_slices(np.diff(offsets), SYMBOLS_PER_PASS):
+            own = offsets[few.start : few.stop + 1]
+            if own[-1] - own[0] >= window:
+                yield batch[part][few], *_runs(data[own[0] : own[-1]], own - own[0], window, gram)
+
+
+def _routed(rows: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
+    """Mark the runs as ``seen`` whose anchor repeats within the batch already.
+
+    One of those then stands for the anchor. The others need meet nobody and are scattered, so that
+    a common anchor sends its task one row per batch.
+    """
+    hashes = np.unique_all(rows["hash"].to_numpy())
+    routes = sum(rows[name].to_numpy().astype(np.int64) for name in keys)
+    routes[hashes.indices] = hashes.values
+    seen = hashes.counts[hashes.inverse_indices] > 1
+    return rows.drop_columns("hash").append_column("anchor", routes).append_column("seen", seen)
 
 
-def find_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Runs:
-    """Part all windows of the texts, each at least a window long, into runs."""
-    hashes = _gram_hashes(data, gram)
-    place_mask = np.uint64((1 << 24) - 1)
+def _runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> tuple[Runs, np.ndarray]:
+    hashes, place_mask = _gram_hashes(data, gram), np.uint64((1 << 32) - 1)
     least = (hashes & ~place_mask) | np.arange(len(hashes), dtype=np.uint64)
     covered, grams = 1, window - gram + 1
     while covered < grams:
@@ -39,55 +120,18 @@ def find_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) ->
 
     ends = offsets[1:] - window + 1
     opens = np.append(run_starts(least), True)
-    opens[offsets[:-1]] = opens[ends] = True
+    opens.put([offsets[:-1], ends], True, mode="clip")
     edges = np.flatnonzero(opens)
     text = np.searchsorted(offsets, edges[:-1], "right") - 1
     # The windows that reach from one text into the next are none.
     real = edges[:-1] < ends[text]
     starts, text = edges[:-1][real], text[real]
-    anchors = (least[starts] & place_mask).astype(np.int64)
-    return Runs(text, starts - offsets[text], np.diff(edges)[real], anchors - starts, hashes[anchors])
-
-
-def first_seen(
-    data: np.ndarray, offsets: np.ndarray, leads: np.ndarray, groups: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Where stretches of new windows begin and end: the snippet, and the offset in it.
-
-    Snippets come by ascending group, earliest first within one. A window is new unless an earlier
-    snippet of its group has it. Only the suffixes at the anchors are sorted, in the text and in its
-    mirror image: two windows that start ``d`` bytes before their anchors are equal exactly if the
-    mirrored suffixes share ``d`` bytes and the others ``window - d``.
-    """
-    anchors, count = offsets[:-1] + leads, len(leads)
-    ahead = sort_suffixes(data, anchors, offsets[1:] - anchors, groups)
-    behind = sort_suffixes(data[::-1].copy(), len(data) - anchors - (leads == 0), leads, groups)
-    windows = np.diff(offsets) - window + 1
-
-    # One column more on both sides, so that every stretch has two edges.
-    new = np.zeros((count, windows.max() + 2), bool)
-    for distance in range(leads.max() + 1):
-        rows = np.flatnonzero((distance <= leads) & (leads - distance < windows))
-        kinds = _classes(*ahead, window - distance) * (count + 1) + _classes(*behind, distance)
-        earliest = rows[np.unique(kinds[rows], return_index=True)[1]]
-        new[earliest, leads[earliest] - distance + 1] = True
-    return np.nonzero(new[:, 1:] != new[:, :-1])
-
-
-def cut(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The given stretches of ``data``, end to end."""
-    return data[ranges(starts, sizes)]
-
-
-def _classes(order: np.ndarray, common: np.ndarray, length: int) -> np.ndarray:
-    """A number per suffix, the same for those that share their first ``length`` bytes."""
-    classes = np.empty_like(order)
-    classes[order] = np.cumsum(common < length)
-    return classes
+    places = (least[starts] & place_mask).astype(np.int64)
+    return Runs(text, starts - offsets[text], np.diff(edges)[real], places - starts), hashes[places]
 
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
-    """A hash of the ``gram`` bytes from each place, built up by doubling the length."""
+    """A hash of the ``gram`` symbols from each place, built up by doubling the length."""
     symbols = data.astype(np.uint64)
     hashes, length = symbols, 1
     for bit in f"{gram:b}"[1:]:

@@ -1,99 +1,155 @@
-"""Removing every line or paragraph that the corpus has shown before. Built-in functions only."""
+"""Removing every line, paragraph or passage that the corpus has shown before.
 
+Units are normalised and hashed, the digests meet across the whole corpus, the earliest occurrence
+of each stays, and the others are cut out by their offsets in the original text.
+
+A passage that is pasted into the middle of a line leaves no line equal to another. Each run of
+``passage_words`` words is therefore a unit too. Those are as many as the words, so only the ones
+that ``anchors`` cannot rule out get a digest.
+"""
+
+import math
+import re
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithgraph.llm.corpus import KEY, beside, row_key, unpack
+from kithgraph.llm import spans
+from kithgraph.llm.anchors import SLICE_BYTES, Runs, suspect_runs
+from kithgraph.llm.corpus import KEY, beside, row_key, settle, unpack, valid_text
+from kithgraph.llm.tasks import Batches, bounded_slices, bytes_of, ranges, sizes_of
+from kithgraph.llm.words import run_hashes, spaced_words, word_bounds
 from kithgraph.settings import partitions
 
-# Where a new unit begins. A unit keeps its line ends, so a text is exactly its units end to end.
-UNIT_BOUNDARIES = {"line": r"(?<=\n)", "paragraph": r"(?<=\n\r?\n)(?![\r\n])"}
-WHITE_SPACE = r"[ \t-\r]+"
-MIN_CHARS = 20
-SPANS = "array<struct<start: bigint, end: bigint>>"
+# A unit takes its line end with it, and a paragraph the empty lines after it as well.
+UNIT_PATTERNS = {"line": rb"[^\n]+\n?", "paragraph": rb"(?:[^\r\n]+\r?\n?)+[\r\n]*"}
+# The two halves of a 128-bit digest.
+DIGEST = ["high", "low"]
+
+
+@dataclass(frozen=True)
+class Units:
+    """What is removed where it repeats.
+
+    These are each ``kind``, a line or a paragraph, of ``min_chars`` normalised characters or more,
+    and unless ``passage_words`` is None, each run of so many words. Shorter text, such as a heading
+    or a licence note, recurs in documents that have nothing else in common, and stays.
+    """
+
+    kind: str = "line"
+    min_chars: int = 100
+    passage_words: int | None = 50
+
+    def __post_init__(self) -> None:
+        if self.kind not in UNIT_PATTERNS or self.min_chars < 1:
+            raise ValueError(f"kind must be one of {sorted(UNIT_PATTERNS)}, and min_chars positive")
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_chars: int = MIN_CHARS, rank: Column | None = None
+    docs: DataFrame, units: Units = Units(), rank: Column | None = None
 ) -> DataFrame:
-    """Keep only the earliest occurrence of each line or paragraph in the whole corpus.
+    """Keep only the earliest occurrence of each of the ``units`` in the whole corpus.
 
-    Units are compared in lower case, with white space trimmed and collapsed. Those left with fewer
-    than ``min_chars`` characters recur by chance and always stay. Occurrences rank by the optional
-    ``rank`` of their document (least first, null last), then by document, then by position.
+    Units are compared in lower case, with white space trimmed and collapsed, and are judged on the
+    input. Occurrences rank by the optional ``rank`` of their document (least first, null last),
+    then by document, then by position.
 
     ``text`` becomes what is left, byte for byte. ``removed_spans`` has the ``start`` and ``end`` of
-    each removed unit as byte offsets into the original text, and ``n_removed`` their total length.
+    each maximal removed run as byte offsets into the original text, and ``n_removed`` their bytes.
 
-    A null or empty text stays as it is. A null id ranks last, repeated rows are one document with
-    one result, and an empty table gives no rows. Work is linear in the length of a text.
+    A null or empty text stays as it is, and a long one is read whole. A null id ranks last,
+    repeated rows are one document with one result, and an empty table gives no rows.
     """
-    spans = F.coalesce("spans", F.array().cast(SPANS))
-    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
-    edited = _edited(docs, unit, min_chars, rank)
-    return unpack(edited, text=F.col("text"), removed_spans=spans, n_removed=removed)
+    return unpack(_edited(docs, units, rank), text=F.col("text"), **spans.report(F.col("spans")))
 
 
 def without_repeated_units(
-    docs: DataFrame, unit: str = "line", min_chars: int = MIN_CHARS, rank: Column | None = None
+    docs: DataFrame, units: Units = Units(), rank: Column | None = None
 ) -> DataFrame:
     """The same texts without the added columns, less documents cut down to white space."""
-    edited = _edited(docs, unit, min_chars, rank)
-    return unpack(edited.where(F.isnull("spans") | F.col("text").rlike(r"\S")), text=F.col("text"))
-
-
-def _edited(docs: DataFrame, unit: str, min_chars: int, rank: Column | None) -> DataFrame:
-    if unit not in UNIT_BOUNDARIES:
-        raise ValueError(f"unit must be one of {sorted(UNIT_BOUNDARIES)}")
-    boundary = UNIT_BOUNDARIES[unit]
-    units = _digests(docs, boundary, min_chars, F.lit(0) if rank is None else rank)
-    text = F.col("row.text").cast("string")
-    left = F.zip_with(F.split(text, boundary), "repeats", lambda part, gone: F.when(~gone, part))
-    return beside(docs, _edits(_mark_repeats(units))).withColumn(
-        "text", F.when(F.isnull("repeats"), text).otherwise(F.array_join(left, ""))
+    left = _edited(docs, units, rank).where(F.isnull("spans") | F.col("text").rlike(r"\S"))
+    return unpack(left, text=F.col("text"))
+
+
+def _edited(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame:
+    rank = F.lit(0) if rank is None else rank
+    texts = docs.select(*row_key(), rank.alias("rank"), valid_text().alias("text"))
+    repeats = _later_occurrences(_digests(texts, units))
+    listed = repeats.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    found = beside(docs, settle(listed.withColumn("spans", spans.merged(F.col("spans")))))
+    left = spans.cut_out(valid_text("row.text").cast("binary"), F.col("spans")).cast("string")
+    return found.withColumn("text", F.when(F.isnull("spans"), F.col("row.text")).otherwise(left))
+
+
+def _digests(texts: DataFrame, units: Units) -> DataFrame:
+    """A narrow row per unit: its document, its span and its digest."""
+    schema = f"{texts.drop('text').schema.toDDL()}, start long, end long, high long, low long"
+    lines = texts.mapInArrow(partial(_line_digests, units=units), schema)
+    if (words := units.passage_words) is None:
+        return lines
+    gram = math.ceil(words / 4)
+    suspects = settle(suspect_runs(texts, KEY, _lowered_words, words, gram))
+    passages = texts.join(suspects.hint("merge"), KEY).mapInArrow(
+        partial(_passage_digests, words=words, gram=gram), schema
     )
+    return lines.union(passages)
 
 
-def _digests(docs: DataFrame, boundary: str, min_chars: int, rank: Column) -> DataFrame:
-    """A narrow row per unit. The digest is null where the unit is too short to count."""
-    parts = F.posexplode(F.split(F.col("text").cast("string"), boundary)).alias("index", "unit")
-    keyed = docs.select(*row_key(), rank.alias("rank"), "text")
-    normal = F.trim(F.regexp_replace(F.lower("unit"), WHITE_SPACE, " "))
-    digest = F.when(F.length("normal") >= min_chars, F.unhex(F.md5("normal")))
-    return (
-        keyed.select(*KEY, "rank", parts)
-        .withColumns({"size": F.octet_length("unit"), "normal": normal})
-        .groupBy(*KEY, "index", "size", digest.alias("digest"))
-        .agg(F.min("rank").alias("rank"))
-    )
-
-
-def _mark_repeats(units: DataFrame) -> DataFrame:
-    """Find each digest's first occurrence in two heats, so that no task gets a common one whole.
+def _later_occurrences(units: DataFrame) -> DataFrame:
+    """All but each digest's first occurrence, found in two heats so that a common one is split.
 
     Occurrences first compete within salted groups. Only the winners, one per salt, then meet.
     """
-    order = [F.asc_nulls_last("rank"), *KEY, "index"]
-    beaten = F.row_number().over(Window.partitionBy("digest", "heat").orderBy(*order)) > 1
-    counts = F.isnotnull("digest")
+    place = F.struct(*KEY, "start")
+    heats = Window.partitionBy(*DIGEST, "heat").orderBy(F.asc_nulls_last("rank"), *KEY, "start")
+    beaten = place != F.first(place).over(heats.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        units.withColumn("heat", F.pmod(F.xxhash64(*KEY, "index"), F.lit(partitions(units))))
-        .withColumn("repeat", counts & beaten)
-        .withColumn("heat", F.when(counts & ~F.col("repeat"), -1).otherwise(F.col("heat")))
-        .withColumn("repeat", F.col("repeat") | (counts & beaten))
+        units.withColumn("heat", F.pmod(F.xxhash64(*KEY), F.lit(partitions(units))))
+        .withColumn("lost", beaten)
+        .withColumn("heat", F.when(F.col("lost"), F.col("heat")).otherwise(-1))
+        .withColumn("lost", F.col("lost") | beaten)
+        .where("lost")
     )
 
 
-def _edits(units: DataFrame) -> DataFrame:
-    """For each document that loses something: a flag per unit, and the spans that go."""
-    through = Window.partitionBy(*KEY).orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
-    span = F.struct((F.col("end") - F.col("size")).alias("start"), "end")
-    return (
-        units.withColumn("end", F.sum("size").over(through))
-        .groupBy(*KEY)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("index", "repeat")))["repeat"].alias("repeats"),
-            F.sort_array(F.collect_list(F.when(F.col("repeat"), span))).alias("spans"),
-        )
-        .where(F.size("spans") > 0)
-    )
+def _line_digests(batches: Batches, units: Units) -> Batches:
+    pattern = re.compile(UNIT_PATTERNS[units.kind])
+    for batch in batches:
+        places, digests = [], bytearray()
+        for row, text in enumerate(batch["text"].cast(pa.large_binary())):
+            for unit in pattern.finditer(text.as_py()):
+                if len(normal := b" ".join(unit[0].split()).decode().lower()) >= units.min_chars:
+                    places.append((row, *unit.span()))
+                    digests += xxhash.xxh3_128_digest(normal.encode())
+        rows, starts, ends = np.array(places, np.int64).reshape(-1, 3).T
+        yield _rows(batch, rows, starts, ends, *np.frombuffer(digests, "<i8").reshape(-1, 2).T)
+
+
+def _passage_digests(batches: Batches, words: int, gram: int) -> Batches:
+    """A passage's digest is the hash of its anchor and that of all its words."""
+    for batch in batches:
+        for part in bounded_slices(sizes_of(batch["text"]), SLICE_BYTES):
+            texts, runs = batch["text"][part], Runs.unpacked(batch["runs"][part])
+            (hashes, offsets), (starts, ends) = _lowered_words(texts), word_bounds(texts)
+            firsts = ranges(offsets[runs.text] + runs.start, runs.windows)
+            anchors = np.repeat(offsets[runs.text] + runs.start + runs.lead, runs.windows)
+            digest = run_hashes(hashes, gram)[anchors], run_hashes(hashes, words)[firsts]
+            rows = np.repeat(runs.text, runs.windows)
+            yield _rows(batch[part], rows, starts[firsts], ends[firsts + words - 1], *digest)
+
+
+def _lowered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return spaced_words(pc.utf8_lower(texts))
+
+
+def _rows(texts: pa.RecordBatch, rows: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    found = texts.select([*KEY, "rank"]).take(rows)
+    for name, column in zip(["start", "end", *DIGEST], columns, strict=True):
+        found = found.append_column(name, column.astype(np.int64))
+    return found

@@ -1,32 +1,5 @@
 """DuckDB statements of the results that SQL can state, by brute force, for tables of unique ids."""
 
-REPEATED_LINES = r"""
-WITH parts AS (
-    SELECT doc_id, string_split(text, chr(10)) AS lines FROM documents
-), lines AS (
-    SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place, len(lines) AS last
-    FROM parts
-), units AS (
-    SELECT doc_id, place, line || CASE WHEN place < last THEN chr(10) ELSE '' END AS unit,
-           trim(regexp_replace(lower(line), '[ \t-\r]+', ' ', 'g'), ' ') AS normal
-    FROM lines
-), judged AS (
-    SELECT doc_id, place, unit,
-           (sum(strlen(unit)) OVER (PARTITION BY doc_id ORDER BY place))::BIGINT AS through,
-           length(normal) >= 20
-               AND row_number() OVER (PARTITION BY normal ORDER BY doc_id, place) > 1 AS gone
-    FROM units
-)
-SELECT doc_id,
-       string_agg(CASE WHEN gone THEN '' ELSE unit END, '' ORDER BY place) AS text,
-       coalesce(
-           list({'start': through - strlen(unit), 'end': through} ORDER BY place) FILTER (gone), []
-       ) AS removed_spans,
-       coalesce(sum(strlen(unit)) FILTER (gone), 0)::BIGINT AS n_removed
-FROM documents LEFT JOIN judged USING (doc_id)
-GROUP BY doc_id
-"""
-
 SIMILAR_EMBEDDINGS = """
 WITH RECURSIVE usable AS (
     SELECT vec_id, label, embedding::DOUBLE[] AS vector

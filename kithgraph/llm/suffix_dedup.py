@@ -4,7 +4,8 @@ A suffix array of the whole corpus would shuffle many times its size. Here it is
 by anchor (see ``anchors``), and text that cannot repeat never enters it:
 
 1. Anchors' hashes alone are shuffled. A run of windows with a unique anchor is new.
-2. The other runs, the *suspects*, fetch their snippets. Of equal snippets only the first goes on.
+2. The other runs, the *suspects*, fetch their *snippets*: the bytes under their windows. Of equal
+   snippets only the first goes on.
 3. Snippets meet by anchor, and a suffix sort tells which of their windows are new. An anchor with
    too many different snippets is replaced by longer anchors, until each group fits in a task.
 4. The suspects' windows less the new ones are the repeats, and are cut out.
@@ -18,16 +19,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm import anchors
+from kithgraph.llm import spans
+from kithgraph.llm.anchors import Runs, run_bounds, runs_in, suspect_runs
 from kithgraph.llm.corpus import KEY, beside, row_key, settle, text_bytes, unpack
+from kithgraph.llm.suffix_sort import first_seen
 from kithgraph.llm.tasks import (
+    Batches,
     bounded_slices,
     bytes_of,
     offsets_of,
-    run_starts,
+    ranges,
     sizes_of,
     texts_of,
 )
@@ -38,15 +42,10 @@ from kithgraph.settings import GROUP_ROWS, partitions
 WINDOW = 100
 # Long texts are worked on in segments of this many windows.
 SEGMENT = 1 << 15
-SLICE_BYTES = 1 << 16
-# A run is one integer: its start in the segment, then its windows and lead in so many bits each.
-FIELD_BITS = 12
+SNIPPET_BYTES_PER_PASS = 1 << 19
 PLACE = [*KEY, "start"]
-SNIPPETS = "id long, version long, start long, lead long, bytes binary"
+SNIPPETS = "id long, version long, start long, lead long, text binary"
 EDGES = "id long, version long, edge long"
-CUT = "struct<kept: binary, starts: array<bigint>, ends: array<bigint>>"
-
-Batches = Iterator[pa.RecordBatch]
 
 
 def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -60,62 +59,27 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     A null text counts as empty, and one shorter than a window is kept whole. A null id ranks last,
     repeated rows are one document with one result, and an empty table gives no rows.
     """
-    if not 1 <= window < 1 << FIELD_BITS:
-        raise ValueError(f"window must be from 1 to {(1 << FIELD_BITS) - 1}")
     segments, gram = _segments(docs, window), math.ceil(window / 3)
-    suspects = settle(_suspects(segments, window, gram))
+    suspects = settle(suspect_runs(segments, PLACE, bytes_of, window, gram))
     snippets = segments.join(suspects.hint("merge"), PLACE).mapInArrow(
-        lambda rows: _suspect_snippets(rows, window), SNIPPETS
+        partial(_suspect_snippets, window=window), SNIPPETS
     )
     edges = union_all([_suspect_edges(suspects), *_new_edges(snippets, window, gram)])
-    # New windows lie within the suspects, so the edges of the rest are those named an odd time.
-    repeats = settle(
-        edges.groupBy(*KEY, "edge")
-        .count()
-        .where(F.col("count") % 2 == 1)
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    )
-
-    def cut(texts: pa.Array, edges: pa.Array) -> pa.Array:
-        return _cut(texts, edges, window)
-
-    text = text_bytes("row.text")
-    done = beside(docs, repeats).withColumn("cut", F.arrow_udf(cut, CUT)(text, "edges"))
-    spans = F.arrays_zip(F.col("cut.starts").alias("start"), F.col("cut.ends").alias("end"))
-    removed = (F.length(text) - F.length("cut.kept")).cast("long")
-    return unpack(done, kept=F.col("cut.kept"), removed_spans=spans, n_removed=removed)
+    kept = spans.cut_out(text_bytes("row.text"), F.col("spans"))
+    found = beside(docs, settle(_repeats(edges, window)))
+    return unpack(found, kept=kept, **spans.report(F.col("spans")))
 
 
 def _segments(docs: DataFrame, window: int) -> DataFrame:
     texts = docs.select(*row_key(), text_bytes().alias("text")).where(F.length("text") >= window)
     starts = F.explode(F.sequence(F.lit(0), F.length("text") - window, F.lit(SEGMENT)))
     part = F.substring("text", F.col("start") + 1, F.lit(SEGMENT + window - 1))
-    return texts.withColumn("start", starts).select(*PLACE, part.alias("bytes"))
-
-
-def _suspects(segments: DataFrame, window: int, gram: int) -> DataFrame:
-    """For each segment, the ``runs`` whose anchor occurs more than once in the corpus."""
-    runs = segments.mapInArrow(
-        lambda rows: _hashed_runs(rows, window, gram),
-        "id long, version long, start int, run long, anchor long, seen boolean",
-    )
-    return (
-        runs.withColumn("met", F.count("*").over(Window.partitionBy("anchor")) > 1)
-        .where("seen OR met")
-        .groupBy(*PLACE)
-        .agg(F.collect_set("run").alias("runs"))
-    )
+    return texts.withColumn("start", starts).select(*PLACE, part.alias("text"))
 
 
 def _suspect_edges(suspects: DataFrame) -> DataFrame:
-    def first(run: Column) -> Column:
-        return F.col("start") + F.shiftright(run, 2 * FIELD_BITS)
-
-    def beyond(run: Column) -> Column:
-        return first(run) + F.shiftright(run, FIELD_BITS) % (1 << FIELD_BITS)
-
-    starts, ends = F.transform("runs", first), F.transform("runs", beyond)
+    starts = F.transform("runs", lambda run: F.col("start") + run_bounds(run)[0])
+    ends = F.transform("runs", lambda run: F.col("start") + run_bounds(run)[1])
     outer = F.concat(F.array_except(starts, ends), F.array_except(ends, starts))
     return suspects.select(*KEY, F.explode(outer).alias("edge"))
 
@@ -124,9 +88,9 @@ def _new_edges(snippets: DataFrame, window: int, gram: int) -> Iterator[DataFram
     """The edges of the stretches of new windows, a table for each length of anchor used."""
     most = GROUP_ROWS.of(snippets)
     while True:
-        firsts = snippets.groupBy("bytes", "lead").agg(F.min(F.struct(*PLACE)).alias("place"))
-        anchor = F.xxhash64(F.substring("bytes", F.col("lead") + 1, F.lit(gram)))
-        distinct = settle(firsts.select("place.*", "lead", "bytes", anchor.alias("anchor")))
+        firsts = snippets.groupBy("text", "lead").agg(F.min(F.struct(*PLACE)).alias("place"))
+        anchor = F.xxhash64(F.substring("text", F.col("lead") + 1, F.lit(gram)))
+        distinct = settle(firsts.select("place.*", "lead", "text", anchor.alias("anchor")))
         # An anchor as long as the window has one snippet, so the loop ends there at the latest.
         fitting, hot = split_hot(distinct, ["anchor"], most) if gram < window else (distinct, None)
         buckets = max(PIECES_PER_TASK * partitions(distinct), math.ceil(distinct.count() / most))
@@ -138,88 +102,44 @@ def _new_edges(snippets: DataFrame, window: int, gram: int) -> Iterator[DataFram
         snippets = hot.mapInArrow(partial(_finer_snippets, window=window, gram=gram), SNIPPETS)
 
 
-def _sliced_runs(batch: pa.RecordBatch, window: int, gram: int):
-    for part in bounded_slices(sizes_of(batch["bytes"]), SLICE_BYTES):
-        yield batch[part], anchors.find_runs(*bytes_of(batch["bytes"][part]), window, gram)
-
-
-def _hashed_runs(batches: Batches, window: int, gram: int) -> Batches:
-    """A row per run; ``seen`` if its anchor repeats within the batch already.
-
-    One of those runs then stands for the anchor. The others need meet nobody and are scattered, so
-    that a common anchor sends its task one row per batch.
-    """
-    for batch in batches:
-        parts = []
-        for part, runs in _sliced_runs(batch, window, gram):
-            packed = (runs.start << FIELD_BITS | runs.windows) << FIELD_BITS | runs.lead
-            rows = part.select(PLACE).take(runs.text).append_column("run", packed)
-            parts.append(rows.append_column("hash", runs.anchor_hash.view(np.int64)))
-        rows = pa.concat_batches(parts)
-        hashes = np.unique_all(rows["hash"].to_numpy())
-        routes = sum(rows[name].to_numpy() for name in PLACE)
-        routes[hashes.indices] = hashes.values
-        seen = hashes.counts[hashes.inverse_indices] > 1
-        yield rows.drop_columns("hash").append_column("anchor", routes).append_column("seen", seen)
+def _repeats(edges: DataFrame, window: int) -> DataFrame:
+    """Each document's ``spans`` of bytes under repeated windows."""
+    # New windows lie within the suspects, so the edges of the rest are those named an odd time.
+    odd = edges.groupBy(*KEY, "edge").count().where(F.col("count") % 2 == 1)
+    listed = odd.groupBy(*KEY).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    stretches = F.transform(
+        F.sequence(F.lit(0), F.size("edges") - 2, F.lit(2)),
+        lambda at: F.struct(F.get("edges", at), F.get("edges", at + 1) + window - 1),
+    )
+    return listed.select(*KEY, spans.merged(stretches).alias("spans"))
 
 
 def _suspect_snippets(batches: Batches, window: int) -> Batches:
     for batch in batches:
-        for part in bounded_slices(sizes_of(batch["runs"]) * window, 8 * SLICE_BYTES):
-            runs = batch["runs"][part]
-            rest, leads = np.divmod(runs.flatten().to_numpy(), 1 << FIELD_BITS)
-            starts, windows = np.divmod(rest, 1 << FIELD_BITS)
-            rows = np.repeat(np.arange(len(runs)), sizes_of(runs))
-            yield _snippets(batch[part], rows, starts, windows + window - 1, leads)
+        for part in bounded_slices(sizes_of(batch["runs"]) * window, SNIPPET_BYTES_PER_PASS):
+            yield _snippets(batch[part], Runs.unpacked(batch["runs"][part]), window)
 
 
 def _finer_snippets(batches: Batches, window: int, gram: int) -> Batches:
     for batch in batches:
-        for part, runs in _sliced_runs(batch, window, gram):
-            yield _snippets(part, runs.text, runs.start, runs.windows + window - 1, runs.lead)
-
-
-def _snippets(
-    texts: pa.RecordBatch,
-    rows: np.ndarray,
-    starts: np.ndarray,
-    sizes: np.ndarray,
-    leads: np.ndarray,
-) -> pa.RecordBatch:
-    data, offsets = bytes_of(texts["bytes"])
-    snippets = texts_of(anchors.cut(data, offsets[rows] + starts, sizes), offsets_of(sizes))
+        for rows, runs, _ in runs_in(batch, bytes_of, window, gram):
+            yield _snippets(rows, runs, window)
+
+
+def _snippets(rows: pa.RecordBatch, runs: Runs, window: int) -> pa.RecordBatch:
+    (data, offsets), sizes = bytes_of(rows["text"]), runs.windows + window - 1
+    snippets = texts_of(data[ranges(offsets[runs.text] + runs.start, sizes)], offsets_of(sizes))
     return (
-        texts.select(KEY)
-        .take(rows)
-        .append_column("start", texts["start"].to_numpy()[rows] + starts)
-        .append_column("lead", leads)
-        .append_column("bytes", snippets.cast(pa.binary()))
+        rows.select(KEY)
+        .take(runs.text)
+        .append_column("start", rows["start"].to_numpy()[runs.text] + runs.start)
+        .append_column("lead", runs.lead)
+        .append_column("text", snippets.cast(pa.binary()))
     )
 
 
 def _sort_bucket(bucket: pa.Table, window: int) -> pa.Table:
     bucket = bucket.sort_by([(name, "ascending") for name in ("anchor", *PLACE)])
     leads, groups, starts = (bucket[name].to_numpy() for name in ("lead", "anchor", "start"))
-    data, offsets = bytes_of(bucket["bytes"].combine_chunks())
-    rows, edges = anchors.first_seen(data, offsets, leads, groups, window)
+    rows, edges = first_seen(*bytes_of(bucket["text"].combine_chunks()), leads, groups, window)
     return bucket.select(KEY).take(rows).append_column("edge", pa.array(starts[rows] + edges))
-
-
-def _cut(texts: pa.Array, edges: pa.Array, window: int) -> pa.Array:
-    """Turn stretches of repeated windows into maximal spans of bytes, and leave those out."""
-    data, offsets = bytes_of(texts)
-    rows = np.repeat(np.arange(len(texts)), sizes_of(edges) // 2)
-    starts, ends = edges.flatten().to_numpy().reshape(-1, 2).T + [[0], [window - 1]]
-    opens = run_starts(rows) | (starts > np.roll(ends, 1))
-    rows, starts, ends = rows[opens], starts[opens], ends[np.roll(opens, -1)]
-    spans = np.searchsorted(rows, np.arange(len(texts) + 1))
-
-    bounds = np.column_stack([starts, ends]) + offsets[rows, None]
-    stretches = np.diff(bounds.ravel(), prepend=0, append=len(data))
-    kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
-    columns = {
-        "kept": texts_of(kept, offsets - offsets_of(ends - starts)[spans]).cast(pa.binary()),
-        "starts": pa.ListArray.from_arrays(spans, starts),
-        "ends": pa.ListArray.from_arrays(spans, ends),
-    }
-    return pa.StructArray.from_arrays(columns.values(), list(columns))

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from kithgraph.llm.tasks import offsets_of, ranges, sizes_of
+from kithgraph.llm.tasks import bytes_of, offsets_of, ranges, sizes_of
 
 # An odd number with well-spread bits: 2**64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -14,8 +14,18 @@ NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
 def spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of what stands between ASCII white space, A-Z lowered, and each text's offsets."""
-    tokens = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    return _hashes(tokens)
+    return _hashes(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
+
+
+def word_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The byte offsets within its text at which each of the ``spaced_words`` starts and ends."""
+    data, offsets = bytes_of(texts)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    # A gap before each text, and one after the last, keep the texts' words apart.
+    origins = offsets + np.arange(len(offsets))
+    bounds = np.flatnonzero(np.diff(np.insert(in_word, offsets, False))).reshape(-1, 2)
+    per_text = np.diff(np.searchsorted(bounds[:, 0], origins))
+    return tuple(bounds.T - np.repeat(origins[:-1], per_text))
 
 
 def bare_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

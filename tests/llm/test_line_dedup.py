@@ -1,36 +1,55 @@
-"""Removing repeated lines and paragraphs."""
+"""Removing repeated lines, paragraphs and passages, by hand and against brute force."""
+
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from kithgraph.llm import queries, queries_sql
-from kithgraph.llm.line_dedup import remove_repeated_units, without_repeated_units
-from tests.llm.support import (
-    LONG_TEXT,
-    ODD_ROWS,
-    assert_equals_sql,
-    checked_rows,
-    documents,
-    plan_of,
-    prose,
-)
+from kithgraph.llm import queries
+from kithgraph.llm.corpus import read_corpus_table
+from kithgraph.llm.line_dedup import Units, remove_repeated_units, without_repeated_units
+from tests.llm.support import ODD_ROWS, checked_rows, documents, in_rank_order, prose
+
+A, B, C = "first line, é, long enough", "second line, also long enough", "a third one of some length"
+
+
+def brute_force(rows):
+    seen, results = set(), {}
+    for doc_id, text in in_rank_order(rows):
+        data = (text or "").encode()
+        words = [word.span() for word in re.finditer(rb"\S+", data)]
+        lines = [("line", *line.span()) for line in re.finditer(rb".+\n?", data)]
+        passages = [("passage", first[0], last[1]) for first, last in zip(words, words[49:])]
+        covered = bytearray(len(data))
+        for kind, start, end in lines + passages:
+            normal = b" ".join(data[start:end].split()).decode().lower()
+            if (kind, normal) in seen and (kind == "passage" or len(normal) >= 100):
+                covered[start:end] = b"x" * (end - start)
+            seen.add((kind, normal))
+        left = bytes(byte for byte, gone in zip(data, covered) if not gone)
+        spans = [run.span() for run in re.finditer(b"x+", covered)]
+        results[doc_id, text] = doc_id, text and left.decode(), spans, len(data) - len(left)
+    return sorted((results[row] for row in rows), key=str)
 
-A, B, C = "first line, é, long enough", "second line that is long enough", "a third one of some length"
+
+def outcomes(found):
+    rows = ((r.doc_id, r.text, list(map(tuple, r.removed_spans)), r.n_removed) for r in found)
+    return sorted(rows, key=str)
 
 
 def texts(frame):
     return dict(frame.select("doc_id", "text").collect())
 
 
-def test_the_query_equals_its_sql_and_runs_no_python(spark, medium_dir):
-    result = queries.repeated_lines(spark, medium_dir)
-    assert "Python" not in plan_of(result)
-    assert_equals_sql(result, queries_sql.REPEATED_LINES, medium_dir, "documents")
+def test_the_query_equals_brute_force(spark, medium_dir):
+    rows = read_corpus_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
+    assert outcomes(queries.repeated_lines(spark, medium_dir).collect()) == brute_force(rows)
 
 
 def test_later_occurrences_go_and_their_byte_offsets_are_reported(spark):
     rows = [(2, f"ok\n  {A.upper()}\r\n{C}\n{C}"), (1, f"{A}\nok\n{B}")]
-    first, second = remove_repeated_units(documents(spark, rows)).orderBy("doc_id").collect()
+    result = remove_repeated_units(documents(spark, rows), Units(min_chars=20))
+    first, second = result.orderBy("doc_id").collect()
     assert (first.text, first.removed_spans, first.n_removed) == (rows[1][1], [], 0)
     assert second.text == f"ok\n{C}\n"
     assert (second.removed_spans, second.n_removed) == ([(3, 34), (61, 87)], 57)
@@ -38,31 +57,38 @@ def test_later_occurrences_go_and_their_byte_offsets_are_reported(spark):
 
 def test_paragraphs_match_across_line_breaks_and_rank_decides(spark):
     rows = [(1, f"{A}\n{B}\n\n\n{C}"), (2, f"{A}\n\n{A} {B}"), (3, f"{C}\n\n")]
-    docs = documents(spark, rows)
-    result = without_repeated_units(docs, "paragraph", rank=F.when(F.col("doc_id") == 2, 0))
+    docs, units = documents(spark, rows), Units("paragraph", 20, passage_words=None)
+    result = without_repeated_units(docs, units, rank=F.when(F.col("doc_id") == 2, 0))
     assert texts(result) == {1: C, 2: rows[1][1]}
     assert result.columns == docs.columns
 
 
 def test_a_line_in_every_document_stays_once(spark):
-    rows = [(n, f"{A}\n{prose(n, 8)}") for n in range(300)]
+    rows = [(n, f"{prose(-1, 20)}\n{prose(n, 8)}") for n in range(300)]
     found = texts(remove_repeated_units(documents(spark, rows)))
     assert found == {n: prose(n, 8) if n else text for n, text in rows}
 
 
-def test_odd_rows(spark):
-    result = remove_repeated_units(documents(spark, ODD_ROWS))
-    found = checked_rows(result, ODD_ROWS, "removed_spans", "n_removed")
-    changed = {
-        (7, prose(5)): "",
-        (None, prose(5)): "",
-        ODD_ROWS[-1]: "".join(LONG_TEXT.splitlines(keepends=True)[:700]),
-    }
-    expected = [(row[0], changed.get(row, row[1])) for row in ODD_ROWS]
-    assert sorted(((row.doc_id, row.text) for row in found), key=str) == sorted(expected, key=str)
-    assert remove_repeated_units(documents(spark, [])).collect() == []
+def test_odd_rows_and_passages_inside_lines(spark):
+    words = prose(10, 80).split()
+    rows = [
+        *ODD_ROWS,
+        (10, " ".join(words)),
+        (11, " ".join(["é", *words[:49], "end"])),
+        (12, " ".join(["é", *words[20:45]]) + "\n" + "  ".join([*words[45:70], "end"]).upper()),
+        (13, "again " * 300),
+    ]
+    result = remove_repeated_units(documents(spark, rows))
+    found = checked_rows(result, rows, "removed_spans", "n_removed")
+    assert outcomes(found) == brute_force(rows)
+    assert {(11, rows[-3][1]), (12, "é   END")} <= {row[:2] for row in found}
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=len)
+def test_tables_without_text(spark, rows):
+    assert texts(remove_repeated_units(documents(spark, rows))) == dict(rows)
 
 
-def test_an_unknown_unit_is_refused(spark):
-    with pytest.raises(ValueError, match="unit"):
-        remove_repeated_units(documents(spark, []), "page")
+def test_an_unknown_kind_is_refused():
+    with pytest.raises(ValueError, match="kind"):
+        Units("page")
