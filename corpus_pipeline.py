@@ -36,9 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each line that came earlier, drop documents that this empties, and recount n_chars.
+    """Remove the long lines and the passages of 50 words that came earlier, and recount n_chars.
 
-    Texts that were null or empty before stay as they are.
+    Documents that this empties are dropped. Texts that were null or empty before stay as they are.
     """
     cleaned = without_repeated_units(docs)
     if "n_chars" not in docs.columns:
