@@ -145,28 +145,31 @@ def _search(shard: pa.Table, queries: pa.Table, threshold: float, recall: float)
 def audited_beam(
     graph: Hnsw, queries: np.ndarray, hints: np.ndarray | None, threshold: float, recall: float
 ) -> int:
-    """The first beam, doubling, with which the graph finds ``recall`` of what a scan finds.
+    """The first beam, doubling, with which the graph passes its recall audits against a scan.
 
     One audit asks a sample of the real queries. These may have no match at all and so prove
-    nothing. Where searches have no hint to start from, a second audit therefore asks probes that
-    are placed right at the threshold from random nodes.
+    nothing. Where searches have no hint to start from, a second audit therefore asks probes placed
+    right at the threshold from random nodes: so many that missing none shows ``recall`` with 95%
+    confidence. Only a scan can promise a recall of 1.
     """
-    random, least = np.random.default_rng(0), threshold - ROUNDING
+    scan, random, least = len(graph.vectors), np.random.default_rng(0), threshold - ROUNDING
+    if recall == 1:
+        return scan
     sample = random.permutation(len(queries))[:AUDIT_QUERIES]
-    audits = [(queries[sample], None if hints is None else hints[sample])]
+    audits = [(queries[sample], None if hints is None else hints[sample], recall)]
     if hints is None and queries.shape[1] > 1:
-        targets = random.choice(graph.vectors, 4 * AUDIT_QUERIES).astype(float)
+        targets = random.choice(graph.vectors, round(3 / (1 - recall))).astype(float)
         aside = random.normal(size=targets.shape)
         aside = _unit(aside - targets * np.vecdot(aside, targets)[:, None])
-        audits.append((threshold * targets + np.sqrt(1 - threshold**2) * aside, None))
+        audits.append((threshold * targets + np.sqrt(1 - threshold**2) * aside, None, 1))
 
     def matches(asked: np.ndarray, starts: np.ndarray | None, beam: int) -> int:
         return sum(len(rows) for rows, _ in graph.within(asked, least, beam, starts))
 
     beam = FIRST_BEAM
-    for audit in audits:
-        wanted = recall * matches(*audit, len(graph.vectors))
-        while matches(*audit, beam) < wanted:
+    for asked, starts, share in audits:
+        wanted = share * matches(asked, starts, scan)
+        while matches(asked, starts, beam) < wanted:
             beam *= 2
     return beam
 
