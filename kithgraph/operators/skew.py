@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.values import or_zero
 from kithgraph.operators.lineage import counted, materialize, measured
-from kithgraph.settings import BROADCAST_ROWS, GROUP_ROWS, Limit, partitions
+from kithgraph.settings import BROADCAST_ROWS, CHUNK_SIZE, Limit, partitions
 
 # What a row of a few ids takes in a hash table, and how many ids of an array take as much.
 NARROW_ROW_BYTES = 64
@@ -49,17 +49,17 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` of any size, so that no task gets a hot key of ``rows`` whole.
 
-    The rows of the most frequent keys are dealt into pieces by a hash of the columns ``by``, or of
-    all columns, and the table's rows for these keys are copied to each piece. There are at most as
-    many such keys as partitions, which bounds their broadcast; any other key holds less than one
-    partition's share. ``how`` is an inner or a left kind of join. ``rows`` is read twice.
+    A key is hot if it holds more than half a task's share of the rows. Its rows are dealt into
+    pieces by a hash of the columns ``by``, or of all columns, and the table's rows for it are
+    copied to each piece. Fewer than two keys per partition can be hot, which bounds their
+    broadcast. ``how`` is an inner or a left kind of join. ``rows`` is read twice.
     """
-    keys, tasks, most = list(keys), partitions(rows), GROUP_ROWS.of(rows)
-    loads = rows.groupBy(*keys).agg(F.count("*").alias("_load")).where(F.col("_load") > most)
-    pieces = F.least(F.ceil(F.col("_load") / most), F.lit(PIECES_PER_TASK * tasks))
-    hot, count = counted(
-        loads.orderBy(F.desc("_load")).limit(tasks).select(*keys, pieces.alias("_pieces"))
-    )
+    keys, load = list(keys), F.col("_load")
+    loads = rows.groupBy(*keys).agg(F.count("*").alias("_load"))
+    share = loads.select(F.sum(load) / partitions(rows)).scalar()
+    pieces = F.ceil(PIECES_PER_TASK * load / share).alias("_pieces")
+    is_hot = load > F.greatest(share / 2, F.lit(CHUNK_SIZE.of(rows)))
+    hot, count = counted(loads.where(is_hot).select(*keys, pieces))
     if count == 0:
         return rows.join(table.hint("merge"), keys, how)
 
