@@ -63,12 +63,6 @@ class PieceModel:
         """The id of the piece that stands for anything outside the vocabulary."""
         return self.kinds.index(UNKNOWN)
 
-    def words_are_independent(self) -> bool:
-        """Whether a text's ids are those of its words, each encoded as a text by itself."""
-        spans_words = any(MARKER in piece.lstrip(MARKER) for piece in self.pieces)
-        may_make_spaces = self.charsmap and not self.squeezes_spaces
-        return self.dummy_prefix and MARKER in self.pieces and not (spans_words or may_make_spaces)
-
     def surfaces(self) -> list[bytes]:
         """What each id decodes to."""
         decoders = {

@@ -1,5 +1,6 @@
 """SentencePiece encoding and decoding of whole corpora, on the tokenizers library."""
 
+import os
 from functools import cached_property
 from pathlib import Path
 
@@ -12,12 +13,12 @@ from sentencepiece import SentencePieceProcessor
 
 from kithgraph.llm.corpus import pack, unpack, valid_text
 from kithgraph.llm.piece_model import CONTROL, MARKER, PieceModel
-from kithgraph.llm.tasks import bytes_of, map_values, offsets_of, ranges, share, sizes_of, texts_of
+from kithgraph.llm.tasks import bytes_of, map_values, offsets_of, share, sizes_of, texts_of
 
-IDS = pa.list_(pa.int32())
-SLICE_BYTES = 4 << 20
-MAX_KNOWN_BYTES = 32 << 20
-AUDIT_EVERY = 100
+ENCODED = "struct<ids: array<int>, round_trip: boolean>"
+# The library holds about a hundred bytes for each token of a batch.
+SLICE_BYTES = 1 << 19
+AUDIT_EVERY, THREADS = 100, 2
 # Texts on which rebuilt tokenizers tend to part from the original.
 PARITY_PROBES = [
     "",
@@ -36,25 +37,30 @@ class ParityError(RuntimeError):
     """The rebuilt tokenizer and the sentencepiece library disagree."""
 
 
-def encode_pieces(docs: DataFrame, model_path: str, audit_every: int = AUDIT_EVERY) -> DataFrame:
-    """Add ``token_ids``, without begin or end token, and their number ``n_tokens``.
+def encode_pieces(
+    docs: DataFrame, model_path: str, audit_every: int = AUDIT_EVERY, threads: int = THREADS
+) -> DataFrame:
+    """Add ``token_ids``, ``n_tokens``, and ``round_trip``: whether the ids decode to the text.
 
-    The model file is read only where the job is submitted. Parity with the sentencepiece library
-    is verified on awkward probes first, then in the tasks on every ``audit_every``-th text; a
-    difference fails the job.
+    No begin or end token is added. The model file is read only where the job is submitted, and
+    each task encodes on ``threads`` threads. Parity with the sentencepiece library is verified on
+    awkward probes first, then in the tasks on every ``audit_every``-th text; a difference fails
+    the job.
 
     Texts are encoded whole; null counts as empty, with no ids. Each row is encoded by itself, so
     null ids and repeated rows stay as they are, and an empty table gives no rows. There is no
     shuffle.
     """
     content = Path(model_path).read_bytes()
-    PieceEncoder(content, audit_every=1).encode(pa.array(PARITY_PROBES))
-    encoder = share(docs.sparkSession, PieceEncoder(content, audit_every))
-    ids = map_values(
-        valid_text(), lambda texts: encoder.value.encode(texts), "array<int>", SLICE_BYTES
+    PieceEncoder(content, 1, threads).encode(pa.array(PARITY_PROBES))
+    encoder = share(docs.sparkSession, PieceEncoder(content, audit_every, threads))
+    found = map_values(valid_text(), lambda texts: encoder.value.encode(texts), ENCODED, SLICE_BYTES)
+    return unpack(
+        pack(docs, found.alias("found")),
+        token_ids=F.col("found.ids"),
+        n_tokens=F.size("found.ids").cast("long"),
+        round_trip=F.col("found.round_trip"),
     )
-    packed = pack(docs, ids.alias("ids"))
-    return unpack(packed, token_ids=F.col("ids"), n_tokens=F.size("ids").cast("long"))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -70,41 +76,31 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
 
 class PieceEncoder:
-    """Encodes batches of texts. Words met before are looked up; the library gets only new ones."""
+    """Encodes batches of texts, audits a share of them, and decodes them all again."""
 
-    def __init__(self, content: bytes, audit_every: int) -> None:
-        if audit_every < 1:
-            raise ValueError("audit_every must be positive")
+    def __init__(self, content: bytes, audit_every: int = AUDIT_EVERY, threads: int = THREADS):
+        if min(audit_every, threads) < 1:
+            raise ValueError("audit_every and threads must be positive")
         model = PieceModel.parse(content)
-        self._content, self._audit_every = content, audit_every
-        self._tokenizer, self._by_word = model.tokenizer(), model.words_are_independent()
-        self._forget_words()
+        self._tokenizer, self._decoder = model.tokenizer(), PieceDecoder(model)
+        self._content, self._audit_every, self._threads = content, audit_every, threads
+        self._next_audit = 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text."""
-        words, firsts = _words(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
-        coded = pc.dictionary_encode(words.cast(pa.string()))
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
-        encoded = pa.ListArray.from_arrays(offsets_of(sizes_of(ids))[firsts], ids.flatten())
-        for row in range(0, len(texts), self._audit_every):
-            if encoded[row].as_py() != self._original.encode(text := texts[row].as_py()):
-                raise ParityError(f"the ids differ for the text that starts {text[:80]!r}")
-        return encoded
-
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > MAX_KNOWN_BYTES:
-            self._forget_words()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        # The library spreads a batch over the threads that RAYON_NUM_THREADS allows.
-        batch = self._tokenizer.encode_batch_fast(words.take(new).to_pylist(), add_special_tokens=False)
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids = pa.concat_arrays([self._ids, pa.array([one.ids for one in batch], IDS)])
-        return self._ids.take(places)
-
-    def _forget_words(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], IDS)
+        """The ``ids`` of each text, and whether they ``round_trip``."""
+        # The library reads this when it first works in parallel. Left alone, it would start a
+        # thread for each core of the machine in every worker.
+        os.environ.setdefault("RAYON_NUM_THREADS", str(self._threads))
+        plain = texts.to_pylist()
+        lists = [one.ids for one in self._tokenizer.encode_batch_fast(plain)]
+        for row in range(self._next_audit, len(plain), self._audit_every):
+            if lists[row] != self._original.encode(plain[row]):
+                raise ParityError(f"the ids differ for the text that starts {plain[row][:80]!r}")
+        self._next_audit = (self._next_audit - len(plain)) % self._audit_every
+
+        ids = pa.array(lists, pa.list_(pa.int32()))
+        round_trip = pc.equal(self._decoder.decode(ids), texts)
+        return pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
 
     @cached_property
     def _original(self) -> SentencePieceProcessor:
@@ -115,44 +111,27 @@ class PieceDecoder:
     """Decodes batches of id lists through a table of each piece's bytes."""
 
     def __init__(self, model: PieceModel) -> None:
-        self._bytes, self._offsets = map(np.copy, bytes_of(pa.array(model.surfaces())))
-        self._kinds = np.array(model.kinds, np.uint8)
-        self._unknown = model.unknown_id
-        strips = model.dummy_prefix or model.squeezes_spaces
-        self._marked = np.array([strips and piece.startswith(MARKER) for piece in model.pieces])
+        surfaces, strips = model.surfaces(), model.dummy_prefix or model.squeezes_spaces
+        # The table's second half has the pieces as they read at the start of a text.
+        opening = [
+            surface[1:] if strips and piece.startswith(MARKER) else surface
+            for surface, piece in zip(surfaces, model.pieces)
+        ]
+        self._surfaces, self._unknown = pa.array(surfaces + opening), model.unknown_id
         # The pieces that leave a text still at its start, where the next marker is dropped.
         bare = np.array([model.squeezes_spaces and piece == MARKER for piece in model.pieces])
-        self._silent = bare | (self._kinds == CONTROL)
+        self._silent = bare | (np.array(model.kinds) == CONTROL)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
         ids, firsts = lists.flatten().fill_null(-1).to_numpy(), offsets_of(sizes_of(lists))
-        ids = np.where((ids < 0) | (ids >= len(self._kinds)), self._unknown, ids).astype(np.intp)
+        ids = np.where((ids < 0) | (ids >= len(self._silent)), self._unknown, ids).astype(np.intp)
         spoken = offsets_of(~self._silent[ids])
         at_start = spoken[:-1] == np.repeat(spoken[firsts[:-1]], np.diff(firsts))
-        starts = self._offsets[ids] + (at_start & self._marked[ids])
-        sizes = self._offsets[ids + 1] - starts
-        data, ends = self._bytes[ranges(starts, sizes)], offsets_of(sizes)
+        data, ends = bytes_of(self._surfaces.take(ids + at_start * len(self._silent)))
         texts = texts_of(data, ends[firsts])
         try:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
             return pa.array([text.translate(STRAY_BYTES) for text in escaped], pa.string())
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words, and the place of each text's first.
-
-    A text is parted at the first space of each run. That space is left out, and the dummy prefix
-    of the next word brings it back. A space after a marker, or at either end, stays in its word.
-    """
-    data, offsets = bytes_of(texts)
-    before = np.roll(data, 1)
-    is_gap = (data == ord(" ")) & (before != ord(" ")) & (before != MARKER.encode()[-1])
-    filled = np.flatnonzero(np.diff(offsets))
-    is_gap[offsets[filled]] = is_gap[offsets[filled + 1] - 1] = False
-    gaps = np.flatnonzero(is_gap)
-    gaps_before = np.searchsorted(gaps, offsets)
-    starts = np.insert(gaps - np.arange(len(gaps)), gaps_before, offsets - gaps_before)
-    return texts_of(data[~is_gap], starts), gaps_before + np.arange(len(offsets))

@@ -10,7 +10,7 @@ from kithgraph.llm.language_id import fit_language_models, identify_language
 from kithgraph.llm.line_dedup import remove_repeated_units
 from kithgraph.llm.minhash import MinHash
 from kithgraph.llm.minhash_dedup import near_duplicate_groups
-from kithgraph.llm.pieces import decode_pieces, encode_pieces
+from kithgraph.llm.pieces import encode_pieces
 from kithgraph.llm.quality import fit_quality_model, score_quality
 from kithgraph.llm.suffix_dedup import remove_repeated_strings
 from kithgraph.llm.token_counts import count_tokens
@@ -66,10 +66,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to the same text."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    model_path = tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)
-    decoded = decode_pieces(encode_pieces(docs, model_path), model_path)
-    round_trip = F.col("decoded") == valid_text()
-    return decoded.select("doc_id", "token_ids", "n_tokens", round_trip.alias("round_trip"))
+    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def path():
 
 def assert_parity(content):
     original, texts = SentencePieceProcessor(model_proto=content), PARITY_PROBES + random_texts(3000)
-    ids = PieceEncoder(content, audit_every=10**9).encode(pa.array(texts))
+    ids = PieceEncoder(content, audit_every=10**9).encode(pa.array(texts)).field("ids")
     assert list(zip(texts, ids.to_pylist())) == list(zip(texts, original.encode(texts)))
     decoded = PieceDecoder(PieceModel.parse(content)).decode(ids)
     assert decoded.to_pylist() == [original.decode(own) or "" for own in ids.to_pylist()]
@@ -80,8 +80,9 @@ def test_the_query_has_the_librarys_ids_and_round_trips(spark, small_dir, path):
 
 def test_odd_rows_round_trip(spark, path):
     result = decode_pieces(encode_pieces(documents(spark, ODD_ROWS), path, audit_every=1), path)
-    found = checked_rows(result, ODD_ROWS, "token_ids", "n_tokens", "decoded")
-    assert all(row.decoded == (row.text or "") for row in found)
+    found = checked_rows(result, ODD_ROWS, "token_ids", "n_tokens", "round_trip", "decoded")
+    assert all(row.round_trip and row.decoded == (row.text or "") for row in found)
+    assert not encode_pieces(documents(spark, [(1, "a▁marker")]), path).first().round_trip
     assert decode_pieces(encode_pieces(documents(spark, []), path), path).collect() == []
 
 

@@ -41,7 +41,7 @@ def data_dir(tmp_path_factory):
 def test_planted_cases_go_and_clean_documents_stay(spark, data_dir):
     original = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL_FILE))
     texts = CLEAN | {302: PLANTED[302], 303: prose(303), 306: f"{prose(306)}  {prose(307)}"}
-    expected = [(n, t, len(t), ids := original.encode(t), len(ids)) for n, t in texts.items()]
+    expected = [(n, t, len(t), ids := original.encode(t), len(ids), True) for n, t in texts.items()]
     assert sorted(corpus_pipeline.run(spark, data_dir).collect()) == expected
 
 
