@@ -52,7 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add SentencePiece ``token_ids`` and ``n_tokens``. Null and empty texts have no tokens."""
+    """Add SentencePiece ``token_ids``, ``n_tokens`` and ``round_trip``. Null counts as empty."""
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL_FILE))
 
 
