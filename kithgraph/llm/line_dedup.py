@@ -4,12 +4,13 @@ Units are normalised and hashed, the digests meet across the whole corpus, the e
 of each stays, and the others are cut out by their offsets in the original text.
 
 A passage that is pasted into the middle of a line leaves no line equal to another. Each run of
-``passage_words`` words is therefore a unit too. Those are as many as the words, so only the ones
-that ``anchors`` cannot rule out get a digest.
+``passage_words`` words is therefore a unit too. Those are as many as the words, so few get a digest
+of their own: ``anchors`` rules most out, and the rest are first compared a whole run at a time.
 """
 
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 from kithgraph.llm import spans
 from kithgraph.llm.anchors import SLICE_BYTES, Runs, suspect_runs
 from kithgraph.llm.corpus import KEY, beside, row_key, settle, unpack, valid_text
-from kithgraph.llm.tasks import Batches, bounded_slices, bytes_of, ranges, sizes_of
+from kithgraph.llm.tasks import Batches, bounded_slices, offsets_of, ranges, scramble, sizes_of
 from kithgraph.llm.words import run_hashes, spaced_words, word_bounds
+from kithgraph.operators.lineage import union_all
+from kithgraph.operators.skew import salted_join
 from kithgraph.settings import partitions
 
 # A unit takes its line end with it, and a paragraph the empty lines after it as well.
@@ -80,29 +83,39 @@ def without_repeated_units(
 def _edited(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame:
     rank = F.lit(0) if rank is None else rank
     texts = docs.select(*row_key(), rank.alias("rank"), valid_text().alias("text"))
-    repeats = _later_occurrences(_digests(texts, units))
+    repeats = union_all(judged.where("lost") for judged in _judged_units(texts, units))
     listed = repeats.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     found = beside(docs, settle(listed.withColumn("spans", spans.merged(F.col("spans")))))
     left = spans.cut_out(valid_text("row.text").cast("binary"), F.col("spans")).cast("string")
     return found.withColumn("text", F.when(F.isnull("spans"), F.col("row.text")).otherwise(left))
 
 
-def _digests(texts: DataFrame, units: Units) -> DataFrame:
-    """A narrow row per unit: its document, its span and its digest."""
+def _judged_units(texts: DataFrame, units: Units) -> Iterator[DataFrame]:
+    """Tables with a narrow row per unit: its document, its span, and whether it ``lost``."""
     schema = f"{texts.drop('text').schema.toDDL()}, start long, end long, high long, low long"
-    lines = texts.mapInArrow(partial(_line_digests, units=units), schema)
-    if (words := units.passage_words) is None:
-        return lines
-    gram = math.ceil(words / 4)
-    suspects = settle(suspect_runs(texts, KEY, _lowered_words, words, gram))
-    passages = texts.join(suspects.hint("merge"), KEY).mapInArrow(
-        partial(_passage_digests, words=words, gram=gram), schema
-    )
-    return lines.union(passages)
-
-
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """All but each digest's first occurrence, found in two heats so that a common one is split.
+    single = texts.mapInArrow(partial(_line_digests, units=units), schema)
+    if (words := units.passage_words) is not None:
+        gram = math.ceil(words / 2)
+        digests = partial(_passage_digests, words=words, gram=gram)
+        suspects = settle(suspect_runs(texts, KEY, _lowered_words, words, gram))
+        suspects = settle(texts.join(suspects.hint("merge"), KEY))
+        whole = suspects.mapInArrow(partial(digests, by_run=True), f"{schema}, run long")
+        yield (runs := settle(_judge(whole)))
+        disputed = suspects.drop("runs").join(_disputed(runs).hint("merge"), KEY)
+        single = single.union(disputed.mapInArrow(partial(digests, by_run=False), schema))
+    yield _judge(single)
+
+
+def _disputed(runs: DataFrame) -> DataFrame:
+    """Each text's ``runs`` that are new as a whole, but share their anchor with another such."""
+    new = runs.where("NOT lost").select(*KEY, "run", "high")
+    shared = new.groupBy("high").count().where("count > 1")
+    rivals = salted_join(new, shared, ["high"], "left_semi")
+    return rivals.groupBy(*KEY).agg(F.collect_set("run").alias("runs"))
+
+
+def _judge(units: DataFrame) -> DataFrame:
+    """Mark all but each digest's first occurrence as ``lost``, in two heats that split a hot one.
 
     Occurrences first compete within salted groups. Only the winners, one per salt, then meet.
     """
@@ -114,7 +127,6 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
         .withColumn("lost", beaten)
         .withColumn("heat", F.when(F.col("lost"), F.col("heat")).otherwise(-1))
         .withColumn("lost", F.col("lost") | beaten)
-        .where("lost")
     )
 
 
@@ -131,17 +143,23 @@ def _line_digests(batches: Batches, units: Units) -> Batches:
         yield _rows(batch, rows, starts, ends, *np.frombuffer(digests, "<i8").reshape(-1, 2).T)
 
 
-def _passage_digests(batches: Batches, words: int, gram: int) -> Batches:
-    """A passage's digest is the hash of its anchor and that of all its words."""
+def _passage_digests(batches: Batches, words: int, gram: int, by_run: bool) -> Batches:
+    """A row per passage, or per run of them. The digest is the anchor's hash and the words'."""
     for batch in batches:
         for part in bounded_slices(sizes_of(batch["text"]), SLICE_BYTES):
             texts, runs = batch["text"][part], Runs.unpacked(batch["runs"][part])
             (hashes, offsets), (starts, ends) = _lowered_words(texts), word_bounds(texts)
-            firsts = ranges(offsets[runs.text] + runs.start, runs.windows)
-            anchors = np.repeat(offsets[runs.text] + runs.start + runs.lead, runs.windows)
-            digest = run_hashes(hashes, gram)[anchors], run_hashes(hashes, words)[firsts]
-            rows = np.repeat(runs.text, runs.windows)
-            yield _rows(batch[part], rows, starts[firsts], ends[firsts + words - 1], *digest)
+            first = offsets[runs.text] + runs.start
+            high, places = run_hashes(hashes, gram)[first + runs.lead], ranges(first, runs.windows)
+            low = scramble(run_hashes(hashes, words)[places])
+            if by_run:
+                span = starts[first], ends[first + runs.windows + words - 2]
+                low = np.add.reduceat(low, offsets_of(runs.windows)[:-1])
+                rows = _rows(batch[part], runs.text, *span, high, low)
+                yield rows.append_column("run", runs.packed())
+            else:
+                rows, high = np.repeat(runs.text, runs.windows), np.repeat(high, runs.windows)
+                yield _rows(batch[part], rows, starts[places], ends[places + words - 1], high, low)
 
 
 def _lowered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

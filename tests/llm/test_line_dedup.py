@@ -10,7 +10,7 @@ from kithgraph.llm.corpus import read_corpus_table
 from kithgraph.llm.line_dedup import Units, remove_repeated_units, without_repeated_units
 from tests.llm.support import ODD_ROWS, checked_rows, documents, in_rank_order, prose
 
-A, B, C = "first line, é, long enough", "second line, also long enough", "a third one of some length"
+A, B, C = "first line, é, long enough", "second line, long enough", "a third one of some length"
 
 
 def brute_force(rows):
