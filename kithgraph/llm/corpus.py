@@ -60,9 +60,14 @@ def pack(rows: DataFrame, *columns: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *columns)
 
 
-def beside(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Every document, packed, with the columns of its row in ``findings`` or else nulls."""
-    return pack(docs, *row_key()).join(findings.hint("merge"), KEY, "left")
+def beside(rows: DataFrame, findings: DataFrame, key: list[Column] | None = None) -> DataFrame:
+    """Every row, packed, with the columns of its row in ``findings`` or else nulls."""
+    # Packed only after the join, columns that the caller goes on to drop are never shuffled.
+    stand_ins = [f"_{place}" for place in range(len(rows.columns))]
+    keyed = rows.select("*", *(key or row_key())).toDF(*stand_ins, *KEY)
+    row = F.struct(*(F.col(own).alias(name) for own, name in zip(stand_ins, rows.columns)))
+    joined = keyed.join(findings.hint("merge"), KEY, "left")
+    return joined.select(row.alias("row"), *findings.columns)
 
 
 def unpack(packed: DataFrame, **added: Column) -> DataFrame:

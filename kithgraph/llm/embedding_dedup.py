@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.llm import hnsw
-from kithgraph.llm.corpus import KEY, pack, row_key, settle, unpack
+from kithgraph.llm.corpus import KEY, beside, row_key, settle, unpack
 from kithgraph.llm.groups import (
     collapse_copies,
     name_groups,
@@ -62,7 +62,7 @@ def embedding_groups(
     named = with_root(counted, roots_of(found))
     groups = name_groups(rows.select(*KEY, "vec_id", "digest"), named, "vec_id")
     columns = {name: F.col(name) for name in ("n_links", "component_id", "kept")}
-    return unpack(pack(vectors, *key).join(groups.hint("merge"), KEY), **columns)
+    return unpack(beside(vectors, groups, key), **columns)
 
 
 def _distinct_rows(rows: DataFrame) -> DataFrame:
@@ -101,7 +101,8 @@ def _searches(graphs: DataFrame, threshold: float, recall: float) -> DataFrame:
     def search(shard: pa.Table, queries: pa.Table) -> pa.Table:
         return _search(shard.sort_by("place"), queries.sort_by("place"), threshold, recall)
 
-    shards, queries = side(F.col("shard"), every, "copies", "neighbours"), side(every, F.col("shard"))
+    shards = side(F.col("shard"), every, "copies", "neighbours")
+    queries = side(every, F.col("shard"))
     return shards.cogroup(queries).applyInArrow(search, "node long, links long, other long")
 
 
@@ -118,7 +119,8 @@ def _build(shard: pa.Table) -> pa.Table:
 
 def _load(shard: pa.Table, units: np.ndarray) -> Hnsw:
     neighbours, width = shard["neighbours"].combine_chunks(), 2 * hnsw.DEGREE
-    lists, heights = neighbours.flatten().to_numpy().reshape(-1, width), sizes_of(neighbours) // width
+    lists = neighbours.flatten().to_numpy().reshape(-1, width)
+    heights = sizes_of(neighbours) // width
     firsts = offsets_of(heights)[:-1]
     return Hnsw(units, [lists[firsts[heights > layer] + layer] for layer in range(heights.max())])
 

@@ -51,7 +51,7 @@ def near_duplicate_groups(
 def without_near_duplicates(
     docs: DataFrame, method: MinHash = MinHash(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
-    """One unchanged row of each group of ``near_duplicate_groups``, even if that row is repeated."""
+    """One unchanged row of each group of ``near_duplicate_groups``, even of a repeated row."""
     kept = _groups(docs, method, tile_bytes).where("kept")
     one_row = F.min_by("row", F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
     documents = pack(docs, *row_key()).groupBy(*KEY).agg(one_row.alias("row"))
@@ -73,25 +73,37 @@ def _groups(docs: DataFrame, method: MinHash, tile_bytes: int) -> DataFrame:
     sketched = sketched.withColumn("digest", digest)
     nodes = collapse_copies(sketched, [*KEY, "weight", "sketch"])
     members = settle(_with_blocks(settle(_meetings(nodes)), ["meeting"], tile_bytes))
-
-    links = _links(_dealt_tiles(members), nodes, texts, method)
-    roots, crowds = roots_of(links), members.where("blocks > 1")
-    if not crowds.isEmpty():
-        roots = settle(roots)
-        tiles = _remaining_tiles(settle(with_root(crowds.drop("blocks"), roots)), tile_bytes)
-        if not (more := _links(tiles, nodes, texts, method)).isEmpty():
-            roots = roots_of(more.union(roots))
+    roots = _roots(members, nodes, texts, method, tile_bytes)
     named = with_root(nodes.select("digest", "node", "sketch.n_shingles"), roots)
     groups = name_groups(sketched.select(*KEY, "doc_id", "digest").distinct(), named, "doc_id")
     return groups.select(*KEY, "n_shingles", "component_id", "kept")
 
 
+def _roots(
+    members: DataFrame, nodes: DataFrame, texts: DataFrame, method: MinHash, tile_bytes: int
+) -> DataFrame:
+    """Connect the members of all meetings. The corpus is read once for the texts that it takes."""
+    likely, crowds = _screened(_dealt_tiles(members), nodes, method), members.where("blocks > 1")
+    needed = likely.select("node").union(crowds.select("node"))
+    keys = nodes.join(needed.hint("merge"), "node", "left_semi").select(*KEY)
+    once = texts.groupBy(*KEY).agg(F.first("text").alias("text"))
+    fetched = settle(once.join(keys.hint("merge"), KEY))
+
+    roots = settle(roots_of(_confirmed(likely, fetched, method)))
+    if crowds.isEmpty():
+        return roots
+    tiles = _remaining_tiles(settle(with_root(crowds.drop("blocks"), roots)), tile_bytes)
+    more = settle(_confirmed(_screened(tiles, nodes, method), fetched, method))
+    return roots if more.isEmpty() else roots_of(more.union(roots))
+
+
 def _meetings(nodes: DataFrame) -> DataFrame:
     """A row for each node in each of its meetings."""
     entries = nodes.where("sketch.n_shingles > 0").select(
         "node", "weight", F.explode("sketch.bands").alias("band")
     )
-    buckets = entries.groupBy("band").agg(F.min("node").alias("meeting"), F.count("*").alias("size"))
+    least = F.min("node").alias("meeting")
+    buckets = entries.groupBy("band").agg(least, F.count("*").alias("size"))
     met = salted_join(entries, buckets.where("size > 1"), ["band"])
     return met.select("meeting", "node", "weight").distinct()
 
@@ -146,21 +158,18 @@ def _remaining_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
     )
 
 
-def _links(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
-    """Screen the tiles by signature, fetch the texts that remain, and confirm on those."""
+def _screened(tiles: DataFrame, nodes: DataFrame, method: MinHash) -> DataFrame:
+    """The members of each tile that, by their sketches, may have a link in it."""
     sketches = nodes.select("node", *KEY, "sketch.bands", "sketch.signature")
     seated = tiles.join(sketches.hint("merge"), "node")
-    likely = settle(
-        seated.groupBy(*TILE).applyInArrow(lambda tile: _screen(tile, method), seated.schema)
-    )
-    if likely.isEmpty():
-        return likely.select("node", F.col("root").alias("other"))
-    once = texts.groupBy(*KEY).agg(F.first("text").alias("text"))
-    return settle(
-        once.join(likely.hint("merge"), KEY)
-        .groupBy(*TILE)
-        .applyInArrow(lambda tile: _confirm(tile, method), "node long, other long")
-    )
+    by_tile = seated.groupBy(*TILE)
+    return settle(by_tile.applyInArrow(lambda tile: _screen(tile, method), seated.schema))
+
+
+def _confirmed(tiles: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+    """Links, checked on the full sets, that connect all that can be connected within each tile."""
+    by_tile = tiles.join(texts.hint("merge"), KEY).groupBy(*TILE)
+    return by_tile.applyInArrow(lambda tile: _confirm(tile, method), "node long, other long")
 
 
 def _sketches(texts: pa.Array, method: MinHash) -> pa.Array:
