@@ -49,7 +49,8 @@ def violations(value: Column, schema: Schema, path: str = "$") -> Column:
     for name, inner in schema.get("properties", {}).items():
         found.append(violations(_members(value)[name], inner, f"{path}.{name}"))
     if "items" in schema:
-        each = F.transform(_items(value), lambda item: violations(item, schema["items"], f"{path}[]"))
+        rules = schema["items"]
+        each = F.transform(_items(value), lambda item: violations(item, rules, f"{path}[]"))
         found.append(F.coalesce(F.array_distinct(F.flatten(each)), F.array()))
     return F.concat(*found)
 

@@ -65,7 +65,7 @@ class MinHash:
     def sketch(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """A row of band keys and a row of signature words for each set.
 
-        A signature keeps the low ``bits`` bits of every minimum, packed one bit plane after the other.
+        A signature keeps the low ``bits`` bits of every minimum, packed plane by plane.
         """
         random = np.random.default_rng(self.seed)
         factors = random.integers(1 << 32, size=(self.minima, 1), dtype=np.uint32) | np.uint32(1)
@@ -77,7 +77,7 @@ class MinHash:
                 np.minimum(least, permuted.min(axis=1), out=least)
         # The low bits of a product are poor, and equal minima of different functions are no match.
         mixed = scramble(minima + (np.arange(self.minima, dtype=np.uint64) << 32))
-        banded = mixed[:, : self.bands * ROWS_PER_BAND].reshape(len(sets), self.bands, ROWS_PER_BAND)
+        banded = mixed[:, : self.bands * ROWS_PER_BAND].reshape(-1, self.bands, ROWS_PER_BAND)
         planes = [np.packbits(mixed >> bit & 1 == 1, axis=1) for bit in range(self.bits)]
         return banded.sum(axis=2).view(np.int64), np.hstack(planes).view(np.int64)
 

@@ -1,4 +1,4 @@
-"""Reading a SentencePiece model file, and rebuilding it as a tokenizer of the tokenizers library."""
+"""Reading a SentencePiece model file, and rebuilding it for the tokenizers library."""
 
 import struct
 from collections import defaultdict
@@ -87,7 +87,7 @@ class PieceModel:
         return tokenizer
 
     def _bpe(self) -> models.BPE:
-        """The file lists no merges: any two pieces merge, the sooner the higher the result scores."""
+        """The file lists no merges: any two pieces merge, the sooner the higher their score."""
         ids = {piece: id_ for id_, piece in enumerate(self.pieces)}
         normal = {piece for piece, kind in zip(self.pieces, self.kinds) if kind == NORMAL}
         # Equal scores merge from the left, so the left part that has grown longest goes first.
@@ -124,7 +124,8 @@ def _fields(message: bytes) -> dict[int, list]:
         if wire_type == VARINT:
             value, at = _varint(message, at)
         elif wire_type == DELIMITED or wire_type in FIXED_SIZES:
-            size, at = _varint(message, at) if wire_type == DELIMITED else (FIXED_SIZES[wire_type], at)
+            fixed = FIXED_SIZES.get(wire_type)
+            size, at = (fixed, at) if fixed else _varint(message, at)
             value, at = message[at : at + size], at + size
         else:
             break

@@ -26,7 +26,7 @@ PARITY_PROBES = [
     "\ta\n\nb\r\n",
     f"a{MARKER} b {MARKER}",
     "<s> <unk> <0x41> </s>",
-    "café café ﬁ 日本 \U0001f9a9 12345",
+    "café cafe\u0301 ﬁ 日本 \U0001f9a9 12345",
     *(" " * spaces + "the end" for spaces in range(40)),
 ]
 # A stray byte decodes to a lone surrogate under "surrogateescape"; each becomes one U+FFFD.
@@ -54,7 +54,7 @@ def encode_pieces(
     content = Path(model_path).read_bytes()
     PieceEncoder(content, 1, threads).encode(pa.array(PARITY_PROBES))
     encoder = share(docs.sparkSession, PieceEncoder(content, audit_every, threads))
-    found = map_values(valid_text(), lambda texts: encoder.value.encode(texts), ENCODED, SLICE_BYTES)
+    found = map_values(valid_text(), lambda part: encoder.value.encode(part), ENCODED, SLICE_BYTES)
     return unpack(
         pack(docs, found.alias("found")),
         token_ids=F.col("found.ids"),

@@ -92,6 +92,7 @@ def _spaced_chunks(texts: pa.Array, most: int) -> pa.Array:
     starts, ends, counts = convnet.chunk_starts(offsets)
     taken = np.minimum(counts, most)
     text = np.repeat(np.arange(len(counts)), taken)
-    picks = offsets_of(counts)[text] + (2 * ranges(0, taken) + 1) * counts[text] // (2 * taken[text])
+    middles = (2 * ranges(0, taken) + 1) * counts[text] // (2 * taken[text])
+    picks = offsets_of(counts)[text] + middles
     symbols = convnet.read_chunks(data, starts[picks], ends[picks]).ravel()
     return pa.ListArray.from_arrays(offsets_of(taken * convnet.CHUNK), symbols)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.llm.corpus import held_out, read_corpus_table, tokenizer_file, valid_text
+from kithgraph.llm.corpus import held_out, read_corpus_table, tokenizer_file
 from kithgraph.llm.decontamination import find_contamination
 from kithgraph.llm.embedding_dedup import embedding_groups
 from kithgraph.llm.language_id import fit_language_models, identify_language

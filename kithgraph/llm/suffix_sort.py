@@ -37,7 +37,8 @@ class PrefixHashes:
             trial, agree = np.minimum(known + (1 << bit), most), True
             for sums, before_a, before_b, power_a, power_b in tables:
                 # Each hash carries the power of its own start; multiplying across evens that out.
-                gap = (sums[a + trial] - before_a) * power_b - (sums[b + trial] - before_b) * power_a
+                hash_a, hash_b = sums[a + trial] - before_a, sums[b + trial] - before_b
+                gap = hash_a * power_b - hash_b * power_a
                 agree &= self._reduced(gap) == 0
             known = np.where(agree, trial, known)
         return known

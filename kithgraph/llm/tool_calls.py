@@ -41,7 +41,7 @@ def format_chats(
 
     - ``unknown_tool``, ``malformed_arguments`` (kept as a JSON string), or a schema violation;
     - ``missing_result``, or ``orphan_result`` for a result without a call, which is put last;
-    - ``conflicting_calls``, ``conflicting_results``: rows differ under one id, and the least stands;
+    - ``conflicting_calls``, ``conflicting_results``: rows of one id differ, and the least stands;
     - ``unknown_dependency``, ``later_dependency``, or ``dependency_cycle`` for a call in or behind
       a cycle; ``missing_id`` for a call or result with a null id, which is linked with nothing.
 

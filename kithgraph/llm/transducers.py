@@ -26,7 +26,13 @@ MAX_TRANSITIONS = 600_000
 
 
 def _opened_by(kind: int) -> int:
-    others = {SPACE: AFTER_SPACE, BLANK: AFTER_BLANK, QUOTE: AFTER_QUOTE, SIGN: SIGNS, DIGIT: NUMBER}
+    others = {
+        SPACE: AFTER_SPACE,
+        BLANK: AFTER_BLANK,
+        QUOTE: AFTER_QUOTE,
+        SIGN: SIGNS,
+        DIGIT: NUMBER,
+    }
     return WORD if kind in LETTER_KINDS else others.get(kind, BETWEEN)
 
 

@@ -21,7 +21,8 @@ def prose(seed: int, words: int = 60) -> str:
 
 def reworded(text: str, *places: int, mark: object = "x") -> str:
     """The text with the words at ``places`` replaced by new ones."""
-    return " ".join(f"new{mark}n{at}" if at in places else w for at, w in enumerate(text.split(" ")))
+    words = enumerate(text.split(" "))
+    return " ".join(f"new{mark}n{at}" if at in places else word for at, word in words)
 
 
 LONG_TEXT = "\n".join(prose(1000 + line % 700, 50) for line in range(800))

@@ -21,7 +21,8 @@ def edit_table(pattern, text):
     for symbol in text:
         earlier, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(earlier[row] + (wanted != symbol), earlier[row + 1] + 1, column[-1] + 1))
+            replaced = earlier[row] + (wanted != symbol)
+            column.append(min(replaced, earlier[row + 1] + 1, column[-1] + 1))
         yield column[-1]
 
 
@@ -74,7 +75,7 @@ def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, medium_
 
 
 def test_odd_rows(spark):
-    items = [(1, None), (2, ""), (3, "ß"), (None, prose(5)), (4, prose(1699, 50)), (4, prose(1699, 50))]
+    items = [(1, None), (2, ""), (3, "ß"), (None, prose(5)), *[(4, prose(1699, 50))] * 2]
     benchmark = spark.createDataFrame(items, ITEMS)
     result = find_contamination(documents(spark, ODD_ROWS), benchmark)
     expected = {prose(5): [(None, 0, 60)], ODD_ROWS[-1][1]: [(4, 0, 35_000)]}

@@ -82,7 +82,8 @@ def test_odd_rows(spark):
         (None, None, None): (0, None, True),
     }
     table = spark.createDataFrame([*rows, *rows], SCHEMA)
-    found = embedding_groups(table.selectExpr("*", "0 AS node", "0 AS vector", "0 AS kept")).collect()
+    table = table.selectExpr("*", "0 AS node", "0 AS vector", "0 AS kept")
+    found = embedding_groups(table).collect()
     assert len(found) == 2 * len(rows)
     for row in found:
         given = row.vec_id, row.embedding and tuple(row.embedding), row.label

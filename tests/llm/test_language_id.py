@@ -42,7 +42,8 @@ def textbook_bits(examples, text, order):
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    return spark.createDataFrame([*EXAMPLES, (None, "no language"), ("cc", None), ("cc", "")], SCHEMA)
+    odd = [(None, "no language"), ("cc", None), ("cc", "")]
+    return spark.createDataFrame(EXAMPLES + odd, SCHEMA)
 
 
 @pytest.mark.parametrize("order", [0, 3, 6])

@@ -41,7 +41,7 @@ def tiny_unigram(byte_fallback, dummy_prefix, squeezes, extra=()):
     entries += [(f"<0x{byte:02X}>", piece_model.BYTE) for byte in range(256 * byte_fallback)]
     names = [*"▁abthe<>sunk0x41é", "ab", "▁a", "▁ab", "ba", "th", "he", "▁the", "the"]
     pieces = [
-        message(1, name.encode()) + b"\x15" + struct.pack("<f", -draw.uniform(2, 6)) + bytes([24, kind])
+        message(1, name.encode()) + struct.pack("<BfBB", 21, -draw.uniform(2, 6), 24, kind)
         for name, kind in entries + [(name, piece_model.NORMAL) for name in names]
     ]
     trainer = bytes([24, piece_model.UNIGRAM, 0x98, 2, byte_fallback])
@@ -55,7 +55,8 @@ def path():
 
 
 def assert_parity(content):
-    original, texts = SentencePieceProcessor(model_proto=content), PARITY_PROBES + random_texts(3000)
+    original = SentencePieceProcessor(model_proto=content)
+    texts = PARITY_PROBES + random_texts(3000)
     ids = PieceEncoder(content, audit_every=10**9).encode(pa.array(texts)).field("ids")
     assert list(zip(texts, ids.to_pylist())) == list(zip(texts, original.encode(texts)))
     decoded = PieceDecoder(PieceModel.parse(content)).decode(ids)
@@ -66,7 +67,7 @@ def test_a_bpe_model_is_rebuilt(path):
     assert_parity(Path(path).read_bytes())
 
 
-@pytest.mark.parametrize("options", [(1, 1, 0), (1, 1, 1), (0, 1, 1), (1, 0, 0), (0, 0, 1)], ids=str)
+@pytest.mark.parametrize("options", [(1, 1, 0), (1, 1, 1), (0, 1, 1), (1, 0, 0), (0, 0, 1)])
 def test_a_unigram_model_is_rebuilt(options):
     assert_parity(tiny_unigram(*options))
 

@@ -42,7 +42,7 @@ def test_suffixes_are_sorted_even_where_hashes_collide(prime):
     starts, groups = draw.permutation(400), np.sort(draw.integers(0, 4, 400))
     sizes = np.minimum(draw.integers(0, 30, 400), 400 - starts)
     order, common = suffix_sort.sort_suffixes(data, starts, sizes, groups, prime)
-    suffixes = [(group, data[at : at + size].tobytes()) for group, at, size in zip(groups, starts, sizes)]
+    suffixes = list(zip(groups, (data[at : at + n].tobytes() for at, n in zip(starts, sizes))))
     assert [suffixes[place] for place in order] == (ordered := sorted(suffixes))
     for shared, (group, own), (earlier_group, earlier) in zip(common[1:], ordered[1:], ordered):
         longest = max(n for n in range(len(earlier) + 1) if own[:n] == earlier[:n])

@@ -14,7 +14,7 @@ from kithgraph.llm.corpus import read_corpus_table, tokenizer_file
 from kithgraph.llm.token_counts import CompiledTokenizer, count_tokens
 from tests.llm.support import ODD_ROWS, checked_rows, documents, prose
 
-FRAGMENTS = [*"' \n\tsrelx1!é  \x1c\x85", "'ll", "'ve", " the", "<|endoftext|>", "<|end"]
+FRAGMENTS = [*"' \n\tsrelx1!é\xa0\u2003\x1c\x85", "'ll", "'ve", " the", "<|endoftext|>", "<|end"]
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +58,7 @@ def test_long_pieces_and_a_table_that_keeps_filling_up(compiled, library, monkey
 
 
 def test_the_query_equals_the_library(spark, small_dir, library):
-    ids, texts = zip(*(row[:2] for row in read_corpus_table(spark, small_dir, "documents").collect()))
+    ids, texts, *_ = zip(*read_corpus_table(spark, small_dir, "documents").collect())
     expected = [(n, len(t.encode()), c, c > 1024) for n, t, c in zip(ids, texts, library(texts))]
     assert sorted(queries.token_counts(spark, small_dir).collect()) == sorted(expected)
 

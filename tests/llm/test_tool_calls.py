@@ -52,10 +52,10 @@ def chats(spark):
         (None, 0, None, None),
     ]
     calls = [
-        (1, 1, "w", "weather", '{ "days": 2, "city": "Z\\u00fcrich", "at": [{"y":1,"x":2}] }', None),
-        *((2, 1, name, "any", "{}", list(needs)) for name, *needs in ["abc", "bd", "cdd", "d", "ez"]),
+        (1, 1, "w", "weather", '{ "days": 2, "city": "Z\\u00fcrich", "at":[{"y":1,"x":2}]}', None),
+        *((2, 1, name, "any", "{}", needs) for name, *needs in ["abc", "bd", "cdd", "d", "ez"]),
         (2, 0, "z", "any", "{}", []),
-        *((3, 1, name, "any", "{}", list(needs)) for name, *needs in ["ab", "ba", "ca", "dd", "eq"]),
+        *((3, 1, name, "any", "{}", needs) for name, *needs in ["ab", "ba", "ca", "dd", "eq"]),
         (3, 0, "f", "any", "{}", ["e"]),
         (4, 1, "a", None, None, [None]),
         (4, 1, "b", "weather", "{broken", None),
@@ -136,7 +136,7 @@ def test_schema_rules(spark):
         '{"city": "o"}': ["$.city:minLength", "$.city:pattern"],
         '{"city": "Oslo", "days": 7.5}': ["$.days:type", "$.days:maximum"],
         '{"days": 0, "x": 1}': ["$.city:required", "$:additionalProperties", "$.days:minimum"],
-        '{"city": "Oslo", "at": [1, {}, {}]}': ["$.at:maxItems", "$.at[]:type", "$.at[].x:required"],
+        '{"city": "Oslo", "at": [1,{},{}]}': ["$.at:maxItems", "$.at[]:type", "$.at[].x:required"],
         '["Oslo"]': ["$:type"],
     }
     table = spark.createDataFrame([(text,) for text in cases], "text string")
