@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from kithgraph.session import apply_required_settings
 from kithgraph.sources.folders import scratch_folder, shared_folder
 from kithgraph.sources.tables import replace_table
 
@@ -17,6 +18,7 @@ FRAMES_PER_WRITTEN_TABLE = 32
 
 def store(frame: DataFrame) -> DataFrame:
     """Write ``frame`` as a scratch table. Best for large results that are read column by column."""
+    apply_required_settings(frame.sparkSession)
     return replace_table(frame, scratch_folder(frame.sparkSession, "table"))
 
 
@@ -29,6 +31,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     if _digits_of_size_estimate(frame) > MAX_ESTIMATE_DIGITS:
         return store(frame)
+    apply_required_settings(frame.sparkSession)
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
@@ -48,7 +51,9 @@ def counted(frame: DataFrame) -> tuple[DataFrame, int]:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matched by column name; a missing column is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    apply_required_settings(rows.sparkSession)
+    return rows
 
 
 class Pile:
@@ -72,5 +77,7 @@ class Pile:
 
 def _digits_of_size_estimate(frame: DataFrame) -> int:
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().simpleString()
-    exponent = re.search(r"E\+(\d+)", estimate)
-    return int(exponent[1]) if exponent else 0
+    size = re.match(r"sizeInBytes=[\d.,]+(?:E\+(\d+))? ", estimate)
+    if size is None:
+        raise RuntimeError(f"this Spark version reports sizes in an unknown form: {estimate}")
+    return int(size[1] or 0)

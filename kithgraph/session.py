@@ -4,7 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Spark 4.1 may skip the shuffle above a union whose inputs were partitioned alike when planned. A
+# window there has been seen to meet a key's rows in two tasks, and so to return a stale row.
+REQUIRED_SETTINGS = {"spark.sql.unionOutputPartitioning": "false"}
+
 RECOMMENDED_SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows of ids compress so well that a megabyte of shuffle is already too much for one task.
@@ -24,3 +29,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partitions are left to ``spark-submit``."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("kithgraph").config(map=chosen).getOrCreate()
+
+
+def apply_required_settings(spark: SparkSession) -> None:
+    """Make a session that somebody else built safe for these jobs."""
+    for key, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)
