@@ -1,13 +1,13 @@
 """Who stands at the centre of the network: PageRank and core numbers."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.functions.values import or_zero
 from kithgraph.operators.lineage import Pile, counted, measured, union_all
 from kithgraph.operators.neighbours import Neighbours
+from kithgraph.operators.skew import sized
+from kithgraph.settings import partitions
 
 
 def page_rank(
@@ -18,66 +18,78 @@ def page_rank(
     In each iteration the part ``damping`` of a score flows along the links. The rest, and all that
     an id without links holds, restarts evenly at every id, so the scores sum to 1.
 
-    Every restart spreads in the same way. So one even *wave* is followed through all iterations,
-    with no total to wait for in between, and the score is the sum of its stages, each weighted by
-    the restart that has come that far.
+    Only each id's inflow is kept; the restart is one number for all. The graph stays where it is,
+    and an iteration shuffles nothing but the sums on their way to their receivers.
     """
-    wave, people = counted(ids.select("person", F.lit(1.0).alias("mass")))
-    stages, surviving = [wave.withColumn("age", F.lit(0))], []
-    while len(surviving) < iterations:
-        hops, chained = range(min(graph.steps_per_job, iterations - len(surviving))), []
-        for hop in hops:
-            inflow = graph.relay(wave, people).where("NOT is_own").groupBy("person")
-            wave = inflow.agg(F.sum(damping * F.col("mass") / F.col("degree")).alias("mass"))
-            chained.append(wave.withColumn("hop", F.lit(hop)))
-        totals = {f"hop{hop}": F.expr(f"sum(if(hop = {hop}, mass, 0))") for hop in hops}
-        kept, seen = measured(union_all(chained), **totals)
-        stages.append(kept.withColumn("age", F.col("hop") + (len(surviving) + 1)))
-        surviving += [(seen[name] or 0) / max(people, 1) for name in totals]
-        wave = kept.where(F.col("hop") == hops[-1]).drop("hop")
-
-    restarts_by_age = [1.0]
-    for _ in range(iterations):
-        flowing = sum(restart * part for restart, part in zip(restarts_by_age, surviving))
-        restarts_by_age.insert(0, 1 - flowing)
-    weighted = F.col("mass") * F.get(F.lit(restarts_by_age), F.col("age")) / max(people, 1)
-    return union_all(stages).groupBy("person").agg(F.sum(weighted).alias("score"))
+    ids, people = counted(ids.select("person"))
+    inflows, restart = ids.withColumn("inflow", F.lit(0.0)), 1 / max(people, 1)
+    passed = F.when(F.col("is_own"), 0.0).otherwise(damping * F.col("score") / F.col("degree"))
+    with graph.pinned():
+        for _ in range(iterations):
+            scores = inflows.select("person", (F.col("inflow") + restart).alias("score"))
+            inflows, seen = measured(
+                graph.relay(scores).groupBy("person").agg(F.sum(passed).alias("inflow")),
+                flowing=or_zero(F.sum("inflow")),
+            )
+            restart = (1 - seen["flowing"]) / max(people, 1)
+    scored = ids.join(sized(inflows, people), "person", "left")
+    return scored.select("person", (or_zero("inflow") + restart).alias("score"))
 
 
 def core_numbers(graph: Neighbours, persons: DataFrame) -> DataFrame:
     """Each person's ``core_number``: the greatest k of a group whose members all have k friends.
 
     Starting from the degree, everybody takes the h-index of their friends' values until none falls
-    (Lü et al., 2016). A value that falls can drag others down only to its own level. So everybody
-    at or below the lowest level just reached, the *floor*, is settled and leaves the computation.
+    (Lü et al., 2016). Everybody keeps a tally of those values, so only a person whose value fell
+    sends anything, and only their friends count again.
+
+    A value that falls can drag others down only to its own level. So everybody at or below the
+    lowest level just reached, the *floor*, is settled and leaves the computation.
     """
-    unsettled, settled, floor = graph.degrees.toDF("person", "core"), Pile(), 0
+    core, fell = F.col("core"), F.col("core") < F.col("before")
+    degrees = graph.chunks.selectExpr("explode(neighbours) AS person", "degree AS level")
+    own = graph.degrees.toDF("person", "before")
+    state, settled = _h_indexes(union_all([degrees.withColumn("friends", F.lit(1)), own])), Pile()
     while True:
-        update = partial(_h_indexes, graph, floor)
         state, seen = measured(
-            graph.iterate(unsettled, update, graph.steps_per_job),
-            floor=F.min(F.when(F.col("fell"), F.col("core"))),
+            state,
+            floor=F.min(F.when(fell, core)),
+            fallen=F.count_if(fell),
+            notified=F.sum(F.when(fell, F.col("friends"))),
         )
-        floor = seen["floor"]
-        if floor is None:
-            settled.add(state)
+        if not seen["fallen"]:
+            settled.add(state.select("person", "core"))
             cores = persons.join(graph.per_person(settled.rows()), "person", "left")
             return cores.select("person", or_zero("core").alias("core_number"))
-        settled.add(state.where(F.col("core") <= floor))
-        unsettled = state.where(F.col("core") > floor)
+        settled.add(state.where(core <= seen["floor"]).select("person", "core"))
+        unsettled = state.where(core > seen["floor"]).withColumn("before", core)
 
+        news = graph.send(state.where(fell).select("person", "before", "core"), seen["fallen"])
+        woken = sized(news.select("person"), seen["notified"])
+        awake = unsettled.join(woken, "person", "left_semi")
+        tallies = [
+            news.selectExpr("person", "stack(2, before, -1, core, 1) AS (level, friends)"),
+            awake.select("person", "before", F.inline("tally")),
+        ]
+        resting = unsettled.join(woken, "person", "left_anti")
+        state = resting.coalesce(partitions(state)).unionByName(_h_indexes(union_all(tallies)))
 
-def _h_indexes(graph: Neighbours, floor: int, messages: DataFrame) -> DataFrame:
+
+def _h_indexes(tallies: DataFrame) -> DataFrame:
+    """From ``friends`` per ``level``: the ``core`` of each person with a value ``before``."""
     # The window runs over a person's distinct values, at most sqrt(2m), not over their friends.
-    at_least = F.sum("friends").over(Window.partitionBy("person").orderBy(F.desc("core")))
-    h_index = F.greatest(F.max(F.least("core", "at_least")), F.lit(floor))
+    at_least = F.sum("friends").over(Window.partitionBy("person").orderBy(F.desc("level")))
+    entry = F.when(F.col("friends") > 0, F.struct("level", "friends"))
     return (
-        graph.by_receiver(messages.select("person", "core", "is_own"))
-        .groupBy("person", "core")
-        .agg(F.count_if(~F.col("is_own")).alias("friends"), F.max("is_own").alias("is_own"))
+        tallies.groupBy("person", or_zero("level").alias("level"))
+        .agg(F.sum("friends").alias("friends"), F.max("before").alias("before"))
         .withColumn("at_least", at_least)
         .groupBy("person")
-        .agg(h_index.alias("core"), F.max(F.when(F.col("is_own"), F.col("core"))).alias("before"))
+        .agg(
+            F.max(F.least("level", "at_least")).alias("core"),
+            F.max("before").alias("before"),
+            F.sum("friends").alias("friends"),
+            F.collect_list(entry).alias("tally"),
+        )
         .where(F.isnotnull("before"))
-        .selectExpr("person", "core", "core < before AS fell")
     )

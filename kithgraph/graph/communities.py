@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kithgraph.operators.lineage import materialize
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.ranking import first_per_group
-from kithgraph.operators.skew import lookup
+from kithgraph.operators.skew import Lookup
 
 
 def propagate_labels(graph: Neighbours, iterations: int, tie_break: Column) -> DataFrame:
@@ -22,7 +22,8 @@ def propagate_labels(graph: Neighbours, iterations: int, tie_break: Column) -> D
         return first_per_group(tally, ["person"], [F.desc("count"), tie_break]).drop("count")
 
     own_ids = graph.degrees.selectExpr("person", "person AS community")
-    return materialize(graph.iterate(own_ids, vote, iterations))
+    with graph.pinned():
+        return materialize(graph.iterate(own_ids, vote, iterations))
 
 
 def label_communities(graph: Neighbours, persons: DataFrame, iterations: int = 10) -> DataFrame:
@@ -36,27 +37,34 @@ def label_communities(graph: Neighbours, persons: DataFrame, iterations: int = 1
 
 
 def overlapping_communities(
-    graph: Neighbours, homes: DataFrame, min_friends: int = 2, min_lift: float = 3.0
+    graph: Neighbours,
+    homes: DataFrame,
+    min_friends: int = 2,
+    min_lift: float = 3.0,
+    sure_belonging: float = 0.25,
 ) -> DataFrame:
     """Widen a partition, ``(person, community)``, so that a person can be in several communities.
 
     Besides their home, people belong to each community that holds ``min_friends`` of their friends
     and ``min_lift`` times as many as chance would put there. The second test keeps a hub, who has
-    some friends everywhere, from belonging everywhere. Returns ``(person, community, is_home,
-    friends_inside, belonging, community_size)``, where ``belonging`` is a share of the friends.
+    some friends everywhere, from belonging everywhere. A large community cannot beat chance by so
+    much, so the share ``sure_belonging`` of a person's friends is always enough.
+
+    Returns ``(person, community, is_home, friends_inside, belonging, community_size)``, where
+    ``belonging`` is a share of the friends.
     """
     homes = materialize(graph.degrees.join(homes, "person").select("person", "community", "degree"))
     shares = homes.groupBy("community").agg((F.sum("degree") / graph.edge_count).alias("share"))
     inside = (
-        graph.relay(homes.drop("degree"), graph.person_count)
+        graph.relay(homes.drop("degree"))
         .groupBy("person", "community")
         .agg(F.max("is_own").alias("is_home"), F.count_if(~F.col("is_own")).alias("friends_inside"))
     )
-    stands_out = F.col("belonging") >= min_lift * F.col("share")
+    stands_out = F.col("belonging") >= F.least(min_lift * F.col("share"), F.lit(sure_belonging))
     memberships = materialize(
         graph.with_degree(inside.where(F.col("is_home") | (F.col("friends_inside") >= min_friends)))
         .withColumn("belonging", F.col("friends_inside") / F.col("degree"))
-        .join(lookup(shares), "community")
+        .transform(Lookup.of(shares).onto, "community")
         .where(F.col("is_home") | stands_out)
     )
     return _with_sizes(memberships).select(
@@ -66,4 +74,4 @@ def overlapping_communities(
 
 def _with_sizes(memberships: DataFrame) -> DataFrame:
     sizes = memberships.groupBy("community").agg(F.count("*").alias("community_size"))
-    return memberships.join(lookup(sizes), "community")
+    return Lookup.of(sizes).onto(memberships, "community")

@@ -9,7 +9,7 @@ from kithgraph.graph.triangles import sides, triangles
 from kithgraph.operators.adjacency import ENDS, ends
 from kithgraph.operators.lineage import counted
 from kithgraph.operators.neighbours import Neighbours
-from kithgraph.operators.skew import lookup, sized
+from kithgraph.operators.skew import Lookup, sized
 
 MOVES_PER_STEP = 4
 
@@ -38,7 +38,7 @@ def _components(edges: DataFrame, nodes: DataFrame, within: Sequence[str]) -> Da
     named = roots.groupBy(*within, "leader").agg(
         F.min("person").alias("smallest"), F.count("*").alias("size")
     )
-    labels = roots.join(lookup(named), [*within, "leader"])
+    labels = Lookup.of(named).onto(roots, [*within, "leader"])
     return nodes.join(sized(labels, rows), [*within, "person"], "left").selectExpr(
         *within,
         "person",
@@ -60,15 +60,15 @@ def component_leaders(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame
         leaders, nodes = counted(_leaders(edges, within, seed=len(levels)))
         levels.append((leaders, nodes))
         for end in ENDS:
-            chosen = sized(leaders.toDF(*within, end, f"{end}_leader"), nodes)
-            edges = edges.join(chosen, [*within, end])
+            chosen = Lookup(leaders.toDF(*within, end, f"{end}_leader"), nodes)
+            edges = chosen.onto(edges, [*within, end])
         merged = edges.select(*within, *ends("person_a_leader", "person_b_leader"))
         edges, rows = counted(merged.where("person_a <> person_b").distinct())
 
     roots, known = levels.pop()
     for leaders, nodes in reversed(levels):
-        later = sized(roots.toDF(*within, "leader", "root"), known)
-        followed = leaders.join(later, [*within, "leader"], "left")
+        later = Lookup(roots.toDF(*within, "leader", "root"), known)
+        followed = later.onto(leaders, [*within, "leader"], "left")
         roots = followed.selectExpr(*within, "person", "coalesce(root, leader) AS leader")
         known = nodes
     return roots
@@ -85,7 +85,7 @@ def _leaders(edges: DataFrame, within: Sequence[str], seed: int) -> DataFrame:
         .groupBy(*within, "person")
         .agg(F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour")).alias("next"))
     )
-    onward, walks = sized(moves.toDF(*within, "at", "next"), nodes), moves
+    onward, walks = Lookup(moves.toDF(*within, "at", "next"), nodes), moves
     for _ in range(1, MOVES_PER_STEP):
-        walks = walks.selectExpr(*within, "person", "next AS at").join(onward, [*within, "at"])
+        walks = onward.onto(walks.selectExpr(*within, "person", "next AS at"), [*within, "at"])
     return walks.selectExpr(*within, "person", "least(at, next) AS leader")

@@ -16,7 +16,7 @@ from kithgraph.functions.values import chance, or_zero
 from kithgraph.graph.communities import propagate_labels
 from kithgraph.operators.lineage import counted, materialize, measured, union_all
 from kithgraph.operators.neighbours import Neighbours
-from kithgraph.operators.skew import lookup, sized
+from kithgraph.operators.skew import Lookup
 
 MOVING_SHARE = 0.7
 # A move fails if it brings less than this part of the least gain sought. A harmful one is undone,
@@ -67,22 +67,22 @@ class _Level:
 
     def contracted(self, placement: DataFrame) -> Self:
         """The graph between the communities of ``placement``."""
-        placed = sized(placement, self.node_count)
+        placed = Lookup(placement, self.node_count)
         edges = materialize(
-            self.edges.join(placed.toDF("person", "own"), "person")
-            .join(placed.toDF("neighbour", "other"), "neighbour")
+            self.edges.transform(placed.named("person", "own").onto, "person")
+            .transform(placed.named("neighbour", "other").onto, "neighbour")
             .groupBy(F.col("own").alias("person"), F.col("other").alias("neighbour"))
             .agg(F.sum("weight").alias("weight"))
         )
         nodes, node_count = counted(edges.groupBy("person").agg(F.sum("weight").alias("volume")))
-        edges = materialize(edges.join(sized(nodes, node_count), "person"))
+        edges = materialize(Lookup(nodes, node_count).onto(edges, "person"))
         return _Level(edges, nodes.withColumn("community", F.col("person")), node_count, self.total)
 
     def _judge(self, placement: DataFrame) -> DataFrame:
         """Add each node's best ``target``, and its part of the modularity now and to be gained."""
         placed = _with_mass(placement)
         theirs = placed.selectExpr("person AS neighbour", "community", "mass")
-        heard = self.edges.join(sized(theirs, self.node_count), "neighbour")
+        heard = Lookup(theirs, self.node_count).onto(self.edges, "neighbour")
         is_loop, is_own = F.col("person") == F.col("neighbour"), F.col("is_own")
         options = (
             union_all([heard, placed.withColumn("is_own", F.lit(True))])
@@ -120,17 +120,17 @@ def modularity_communities(
         placement, improved = level.settle(min_gain)
         if not improved and level is not first_level:
             break
-        moved = members.join(sized(placement.toDF("node", "community"), level.node_count), "node")
+        moved = Lookup(placement.toDF("node", "community"), level.node_count).onto(members, "node")
         members = materialize(moved.selectExpr("person", "community AS node"))
         level = level.contracted(placement)
-    names = lookup(members.groupBy("node").agg(F.min("person").alias("smallest")))
-    named = persons.join(graph.per_person(members.join(names, "node")), "person", "left")
+    names = Lookup.of(members.groupBy("node").agg(F.min("person").alias("smallest")))
+    named = persons.join(graph.per_person(names.onto(members, "node")), "person", "left")
     return named.selectExpr("person", "coalesce(smallest, person) AS community")
 
 
 def _with_mass(placement: DataFrame) -> DataFrame:
     masses = placement.groupBy("community").agg(F.sum("volume").alias("mass"))
-    return placement.join(lookup(masses), "community")
+    return Lookup.of(masses).onto(placement, "community")
 
 
 def _first_level(graph: Neighbours) -> _Level:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.values import chance, or_zero
 from kithgraph.operators.adjacency import ENDS
-from kithgraph.operators.lineage import materialize, measured, union_all
+from kithgraph.operators.lineage import counted, materialize, measured, union_all
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.ranking import require_positive
-from kithgraph.operators.skew import IDS_PER_ROW, sized, spread
+from kithgraph.operators.skew import IDS_PER_ROW, Lookup, sized, spread
 
 
 def triangles(graph: Neighbours) -> DataFrame:
@@ -21,17 +21,21 @@ def triangles(graph: Neighbours) -> DataFrame:
     upward = degrees.where("degree < other OR (degree = other AND person < neighbour)")
     by_person = spread(upward, "person").groupBy("person")
     above = materialize(by_person.agg(F.collect_list("neighbour").alias("above")))
-    theirs = sized(above, graph.person_count + graph.edge_count / 2 / IDS_PER_ROW)
+    theirs = Lookup(above, graph.person_count + graph.edge_count / 2 / IDS_PER_ROW)
     return (
         above.where(F.size("above") > 1)
         .withColumn("second", F.explode("above"))
-        .join(theirs.toDF("second", "above_second"), "second")
+        .transform(theirs.named("second", "above_second").onto, "second")
         .withColumn("third", F.explode(F.array_intersect("above", "above_second")))
-        .select(F.sort_array(F.array("person", "second", "third")).alias("ids"))
-        .selectExpr("ids[0] AS a", "ids[1] AS b", "ids[2] AS c")
+        .transform(_ascending, "person", "second", "third")
     )
 
 
+def _ascending(rows: DataFrame, *corners: str) -> DataFrame:
+    ids = rows.select(F.sort_array(F.array(*corners)).alias("ids"))
+    return ids.selectExpr("ids[0] AS a", "ids[1] AS b", "ids[2] AS c")
+
+
 def sides(found: DataFrame) -> DataFrame:
     """The three sides of each triangle, ``person_a < person_b``, with the ``opposite`` corner."""
     return found.selectExpr("stack(3, a, b, c, a, c, b, b, c, a) AS (person_a, person_b, opposite)")
@@ -61,22 +65,28 @@ def clustering(graph: Neighbours, persons: DataFrame) -> DataFrame:
 def tight_friendships(graph: Neighbours, min_support: int = 2) -> DataFrame:
     """The largest set of friendships that each lie in ``min_support`` of the set's own triangles.
 
-    Triangles are listed once; each step drops those with a side that has too little ``support``.
+    ``support`` is counted once. A step then drops the friendships that have too little, finds the
+    triangles of those alone, and takes them off the support of their other sides.
     """
     require_positive("min_support", min_support)
     is_weak = F.col("support") < min_support
-    standing = triangles(graph)
+    supports = sides(triangles(graph)).groupBy(*ENDS).agg(F.count("*").alias("support"))
     while True:
-        standing = materialize(standing)
-        supports, seen = measured(
-            sides(standing).groupBy(*ENDS).agg(F.count("*").alias("support")),
-            weak=F.count_if(is_weak),
-        )
+        supports, seen = measured(supports, weak=F.count_if(is_weak))
         if not seen["weak"]:
             return supports
-        weak = sized(supports.where(is_weak).select(*ENDS), seen["weak"])
-        for side in (["a", "b"], ["a", "c"], ["b", "c"]):
-            standing = standing.join(weak.toDF(*side), side, "left_anti")
+        touched = graph.shared(supports.where(is_weak).select(*ENDS), *ENDS)
+        suspects, rows = counted(sides(_ascending(touched, *ENDS, "neighbour").distinct()))
+        # A triangle that lost a side in an earlier step was taken off then.
+        standing = _ascending(supports.join(sized(suspects, rows), ENDS), *ENDS, "opposite")
+        falling = standing.groupBy("a", "b", "c").count().where("count = 3")
+        losses = sides(falling).groupBy(*ENDS).agg(F.count("*").alias("lost"))
+        supports = (
+            supports.where(~is_weak)
+            .join(sized(losses, rows), ENDS, "left")
+            .select(*ENDS, (F.col("support") - or_zero("lost")).alias("support"))
+            .where("support > 0")
+        )
 
 
 def estimated_transitivity(graph: Neighbours, samples: int = 200_000) -> DataFrame:

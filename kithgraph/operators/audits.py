@@ -16,7 +16,7 @@ from kithgraph.operators.adjacency import (
 from kithgraph.operators.lineage import union_all
 from kithgraph.operators.ranking import top_overall
 from kithgraph.operators.reports import totals_as_rows
-from kithgraph.operators.skew import lookup, text_width
+from kithgraph.operators.skew import Lookup, lookup, text_width
 
 
 def list_defects(adjacency: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def one_way_links(adjacency: DataFrame) -> DataFrame:
     return (
         ties(direct_edges(adjacency))
         .where("lists AND NOT listed")
-        .join(lookup(known), "friend", "left")
+        .transform(Lookup.of(known).onto, "friend", "left")
         .select(*LINK, reason.alias("reason"))
     )
 
@@ -110,13 +110,13 @@ def city_connectedness(adjacency: DataFrame, members: DataFrame) -> DataFrame:
     """Friendships between each two cities, and their share of the friendships there could be."""
     homes = members.select("person", cleaned("city").alias("city")).where(F.isnotnull("city"))
     sizes = homes.groupBy("city").agg(F.count("*").cast("double").alias("size"))
-    homes, sizes = lookup(homes, text_width("city")), lookup(sizes, text_width("city"))
+    homes, sizes = Lookup.of(homes, text_width("city")), lookup(sizes, text_width("city"))
     possible = F.expr("if(city_a = city_b, size_a * (size_a - 1) / 2, size_a * size_b)")
     return (
         friendships(adjacency)
         .where("person < friend")
-        .join(homes.toDF("person", "one"), "person")
-        .join(homes.toDF("friend", "other"), "friend")
+        .transform(homes.named("person", "one").onto, "person")
+        .transform(homes.named("friend", "other").onto, "friend")
         .selectExpr("least(one, other) AS city_a", "greatest(one, other) AS city_b")
         .groupBy("city_a", "city_b")
         .agg(F.count("*").alias("friendships"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kithgraph.operators.adjacency import friendships
 from kithgraph.operators.lineage import union_all
 from kithgraph.operators.parsing import is_well_formed
-from kithgraph.operators.skew import lookup, with_row_ids
+from kithgraph.operators.skew import Lookup, with_row_ids
 
 
 def _one_list_per_person(entries: DataFrame) -> DataFrame:
@@ -28,8 +28,8 @@ def erase_ids(adjacency: DataFrame, erased: DataFrame) -> DataFrame:
 
     Null entries go too. Everything else stays as it was: order, repeats and null lists.
     """
-    erased = lookup(erased.select("person", F.lit(True).alias("is_erased")))
-    rows = with_row_ids(adjacency.join(erased, "person", "left_anti"), "row")
+    erased = Lookup.of(erased.select("person", F.lit(True).alias("is_erased")))
+    rows = with_row_ids(erased.onto(adjacency, "person", "left_anti"), "row")
     kept = F.when(F.isnull("is_erased") & F.isnotnull("friend"), F.struct("place", "friend"))
     return (
         rows.select(
@@ -38,7 +38,7 @@ def erase_ids(adjacency: DataFrame, erased: DataFrame) -> DataFrame:
             F.isnotnull("friends").alias("has_list"),
             F.posexplode_outer("friends").alias("place", "friend"),
         )
-        .join(erased.withColumnRenamed("person", "friend"), "friend", "left")
+        .transform(erased.named("friend", "is_erased").onto, "friend", "left")
         .groupBy("row", "person", "has_list")
         .agg(
             F.sort_array(F.collect_list(kept))["friend"].alias("kept"),

@@ -3,7 +3,8 @@
 Neighbours are usually friends, but may be anything with an id, such as the lists a person is in.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import Self
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from kithgraph.functions.values import or_zero
 from kithgraph.operators.adjacency import ENDS, friendships, links
 from kithgraph.operators.lineage import counted, materialize, measured
-from kithgraph.operators.skew import IDS_PER_ROW, sized, spread
+from kithgraph.operators.skew import IDS_PER_ROW, Lookup, sized, spread
 from kithgraph.settings import CHUNK_SIZE, GROUP_ROWS
 
 # Longer chains save checkpoints, but lose more than that in planning and in code generation.
@@ -29,6 +30,7 @@ class Neighbours:
     def __init__(self, edges: DataFrame, person: str = "person", neighbour: str = "friend"):
         self._chunk_size = CHUNK_SIZE.of(edges)
         self._is_large = F.col("degree") > self._chunk_size
+        self._is_hot = F.col("degree") > GROUP_ROWS.of(edges)
         named = edges.select(person, neighbour).toDF("person", "neighbour")
         self.edges, self.edge_count = counted(named)
         self._summaries, seen = measured(
@@ -36,13 +38,14 @@ class Neighbours:
                 F.count("*").alias("degree"), F.min("neighbour").alias("smallest")
             ),
             persons=F.count("*"),
-            max_degree=or_zero(F.max("degree")),
+            hot_persons=F.count_if(self._is_hot),
             large_edges=or_zero(F.sum(F.when(self._is_large, F.col("degree")))),
         )
         self.degrees = self._summaries.select("person", "degree")
         self.person_count = seen["persons"]
         self._large_edges = seen["large_edges"]
-        self._is_even = seen["max_degree"] <= GROUP_ROWS.of(edges)
+        self._hot_persons = seen["hot_persons"]
+        self._is_even = not self._hot_persons
 
     @classmethod
     def of_friendships(cls, adjacency: DataFrame) -> Self:
@@ -74,30 +77,41 @@ class Neighbours:
 
     def with_degree(self, rows: DataFrame, who: str = "person", name: str = "degree") -> DataFrame:
         """Add the degree of the id in column ``who``; 0 for an id without neighbours."""
-        degrees = self.per_person(self.degrees.toDF(who, name))
-        return rows.join(degrees, who, "left").withColumn(name, or_zero(name))
+        degrees = Lookup(self.degrees.toDF(who, name), self.person_count)
+        return degrees.onto(rows, who, "left").withColumn(name, or_zero(name))
 
     def step(self, walkers: DataFrame) -> DataFrame:
         """Copy each row of ``walkers`` to all neighbours of its ``person``.
 
         In the result, ``person`` is the receiver and ``degree`` is that of the sender.
         """
-        return self._fan_out(walkers.join(self._packed(self.chunks), "person"))
+        return self._fan_out(self._packed(self.chunks).onto(walkers, "person"))
 
     def send(self, values: DataFrame, rows: float) -> DataFrame:
         """Like :meth:`step`, for ``values`` that weigh at most ``rows`` narrow rows."""
         return self._fan_out(self.chunks.join(sized(values, rows), "person"))
 
-    def relay(self, values: DataFrame, rows: float) -> DataFrame:
+    @contextmanager
+    def pinned(self) -> Iterator[None]:
+        """Cache the graph by person for a loop of relays. Lost blocks come from its checkpoint."""
+        try:
+            self._by_person.persist().count()
+            yield
+        finally:
+            self._by_person.unpersist()
+
+    def relay(self, values: DataFrame, width: float = 1) -> DataFrame:
         """Like :meth:`send`, for values grouped by person, who also get a copy (``is_own``).
 
-        If nobody is hot, the graph is shuffled to meet the values where they lie, and a chain of
-        relays costs one shuffle per step. Otherwise a hub's chunks stay spread over many tasks.
+        The graph is partitioned by person to meet the values where they lie, so a chain of relays
+        over a :meth:`pinned` graph shuffles only messages. A hot person's chunks stay spread over
+        many tasks, and the value comes to them.
         """
-        if self._is_even:
-            sent = spread(self._chunks, "person").join(values.hint("shuffle_hash"), "person")
-        else:
-            sent = self._chunks.join(sized(values, rows), "person")
+        sent = self._by_person.join(values.hint("shuffle_hash"), "person")
+        if not self._is_even:
+            hot = sized(self.degrees.where(self._is_hot), self._hot_persons)
+            theirs = sized(values.join(hot, "person", "left_semi"), self._hot_persons * width)
+            sent = sent.unionByName(self._chunks.where(self._is_hot).join(theirs, "person"))
         receivers = F.expr("if(is_first, concat(neighbours, array(person)), neighbours)")
         return (
             sent.withColumn("receiver", F.explode(receivers))
@@ -116,7 +130,7 @@ class Neighbours:
         for step in range(steps):
             if step and step % self.steps_per_job == 0:
                 values = materialize(values)
-            values = update(self.relay(values, self.person_count * width))
+            values = update(self.relay(values, width))
         return values
 
     def by_receiver(self, messages: DataFrame) -> DataFrame:
@@ -134,14 +148,21 @@ class Neighbours:
 
     def shared_counts(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
         """Add ``shared_count``, the number of common neighbours, to distinct rows of ``pairs``."""
+        if not self._large_edges:
+            count = or_zero(F.array_size("_both")).cast("bigint").alias("shared_count")
+            return self._with_sets(pairs, one, other).select(*pairs.columns, count)
         tried = self._intersect(pairs, one, other)
         return tried.groupBy(*pairs.columns).agg(F.count_if("_shared").alias("shared_count"))
 
+    @cached_property
+    def _by_person(self) -> DataFrame:
+        return spread(self._chunks.where(~self._is_hot), "person")
+
     @cached_property
     def _chunks(self) -> DataFrame:
-        large = sized(self._summaries.where(self._is_large), self._large_edges / self._chunk_size)
+        large = Lookup(self._summaries.where(self._is_large), self._large_edges / self._chunk_size)
         piece = F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("degree") / self._chunk_size))
-        cut = self.edges.join(large, "person", "left").withColumn("piece", piece)
+        cut = large.onto(self.edges, "person", "left").withColumn("piece", piece)
         return materialize(
             spread(cut, "person", "piece")
             .groupBy("person", "piece", "degree", "smallest")
@@ -154,21 +175,25 @@ class Neighbours:
             )
         )
 
-    def _intersect(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
-        """At least one row per pair, with a ``neighbour`` and whether it is ``_shared``.
-
-        Two small sets are intersected in place. Otherwise the smaller set is looked up in the
-        larger one, so that a pair with a popular account costs no more than any other.
-        """
+    def _with_sets(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
+        """Add both ids' degrees, their sets unless large, and what is in ``_both`` of those."""
         whole = self.chunks.where(~self._is_large).unionByName(
             self.degrees.where(self._is_large), allowMissingColumns=True
         )
         sets = self._packed(whole)
-        sides = (
-            pairs.join(sets.toDF(one, "_one_degree", "_ones"), one, "left")
-            .join(sets.toDF(other, "_other_degree", "_others"), other, "left")
+        return (
+            pairs.transform(sets.named(one, "_one_degree", "_ones").onto, one, "left")
+            .transform(sets.named(other, "_other_degree", "_others").onto, other, "left")
             .withColumn("_both", F.array_intersect("_ones", "_others"))
         )
+
+    def _intersect(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
+        """At least one row per pair, with a ``neighbour`` and whether it is ``_shared``.
+
+        Two small sets are intersected in place. Otherwise the smaller set is looked up in the
+        larger one, so that a pair with a popular account costs no more than any other.
+        """
+        sides = self._with_sets(pairs, one, other)
         if not self._large_edges:
             found = sides.select(*pairs.columns, F.explode_outer("_both").alias("neighbour"))
             return found.withColumn("_shared", F.isnotnull("neighbour"))
@@ -193,8 +218,8 @@ class Neighbours:
             .select(*pairs.columns, "neighbour", is_shared.alias("_shared"))
         )
 
-    def _packed(self, arrays: DataFrame) -> DataFrame:
-        return sized(arrays, self.person_count + self.edge_count / IDS_PER_ROW)
+    def _packed(self, arrays: DataFrame) -> Lookup:
+        return Lookup(arrays, self.person_count + self.edge_count / IDS_PER_ROW)
 
     @staticmethod
     def _fan_out(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from kithgraph.operators.lineage import materialize, union_all
 from kithgraph.operators.ranking import best_per_person, take_heads, top_per_group
 from kithgraph.operators.recommend import DEFAULT_K, top_candidates, top_k
 from kithgraph.operators.row_index import RowIndex
-from kithgraph.operators.skew import lookup, with_row_ids
+from kithgraph.operators.skew import Lookup, lookup, text_width, with_row_ids
 
 BACKFILL_SOURCES = ["mutual", "city", "popular"]
 EVERYWHERE = ""
@@ -33,8 +33,10 @@ def explained(
         top_per_group(owners.select(*PAIR, "owner"), PAIR, ["owner"], shown)
         .groupBy(*PAIR)
         .agg(F.sort_array(F.collect_list("owner")).alias("connectors"))
+        .withColumn("first_connector", F.get("connectors", 0))
     )
     names = members.selectExpr("person AS first_connector", "display_name AS connector_name")
+    names = Lookup.of(names, text_width("connector_name"))
     return (
         owners.groupBy(*PAIR)
         .agg(
@@ -42,9 +44,7 @@ def explained(
             F.max("rank").alias("rank"),
             F.count("*").alias("connector_count"),
         )
-        .join(smallest.hint("merge"), PAIR)
-        .withColumn("first_connector", F.get("connectors", 0))
-        .join(names, "first_connector", "left")
+        .join(names.onto(smallest, "first_connector", "left").hint("merge"), PAIR)
         .drop("first_connector")
     )
 
@@ -63,7 +63,7 @@ def eligible(
     entries = materialize(
         with_row_ids(adjacency, "group")
         .select("group", F.explode("friends").alias("candidate"))
-        .join(lookup(active), "candidate")
+        .transform(Lookup.of(active).onto, "candidate")
     )
     blocked = blocks.selectExpr("person", "blocked AS friend")
     evidence = Evidence.of_groups(
@@ -103,7 +103,7 @@ def with_backfill(adjacency: DataFrame, members: DataFrame, k: int = DEFAULT_K)
     offers = union_all(
         [
             mutual.select(*PAIR, F.lit(0).alias("tier"), "rank"),
-            fallback.join(as_pairs(links(adjacency)), PAIR, "left_anti").select(
+            fallback.join(lookup(as_pairs(links(adjacency))), PAIR, "left_anti").select(
                 *PAIR, tier.alias("tier"), "rank"
             ),
         ]
@@ -132,7 +132,7 @@ def with_fatigue(adjacency: DataFrame, log: DataFrame, k: int = DEFAULT_K) -> Da
     unseen = best_candidates(Evidence.of_rows(adjacency).excluding(shown), k)
     unanswered = shown.where("answers = 0 AND person <> candidate").drop("answers")
     ignored = RowIndex(adjacency).mutual_counts(
-        unanswered.join(as_pairs(links(adjacency)), PAIR, "left_anti")
+        unanswered.join(lookup(as_pairs(links(adjacency))), PAIR, "left_anti")
     )
     scores = (
         union_all([unseen, ignored])
@@ -161,10 +161,10 @@ def diversified(
     No community places more than ``per_turn`` before every other has had its turn. A candidate
     that ``communities``, ``(person, community)``, does not know is a community of its own.
     """
-    homes = lookup(communities.selectExpr("person AS candidate", "community"))
+    homes = Lookup.of(communities.selectExpr("person AS candidate", "community"))
     place = F.row_number().over(Window.partitionBy("person", "community").orderBy("rank"))
     in_turns = (
-        shortlist.join(homes, "candidate", "left")
+        homes.onto(shortlist, "candidate", "left")
         .withColumn("community", F.coalesce("community", "candidate"))
         .withColumn("turn", F.ceil(place / per_turn))
     )

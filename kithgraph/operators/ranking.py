@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.operators.lineage import materialize, measured
 from kithgraph.operators.ordering import Order, with_earlier
-from kithgraph.operators.skew import lookup, spread
+from kithgraph.operators.skew import Lookup, spread
 
 RANKS_PER_REQUEST = 1_000
 
@@ -61,12 +61,12 @@ def take_heads(requests: DataFrame, rows: DataFrame, on: Sequence[str], order: O
     The rank is part of the join key, so a request never meets the rest of its group.
     """
     requests, seen = measured(requests, deepest=F.max("depth"))
-    heads = lookup(top_per_group(rows, on, order, seen["deepest"] or 1))
+    heads = Lookup.of(top_per_group(rows, on, order, seen["deepest"] or 1))
     starts = F.sequence(F.lit(1).cast("bigint"), "depth", F.lit(RANKS_PER_REQUEST))
     stop = F.least("depth", F.col("_start") + (RANKS_PER_REQUEST - 1))
     return (
         spread(requests.withColumn("_start", F.explode(starts)))
         .withColumn("rank", F.explode(F.sequence("_start", stop)))
-        .join(heads, [*on, "rank"])
+        .transform(heads.onto, [*on, "rank"])
         .drop("_start", "depth")
     )

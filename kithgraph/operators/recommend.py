@@ -13,7 +13,7 @@ from kithgraph.operators.counting import best_candidates, pair_counts
 from kithgraph.operators.evidence import Evidence
 from kithgraph.operators.lineage import store
 from kithgraph.operators.ranking import best_per_person, require_positive, with_rank
-from kithgraph.operators.skew import spread
+from kithgraph.operators.skew import lookup, spread
 from kithgraph.settings import CHUNK_SIZE
 
 DEFAULT_K = 10
@@ -57,7 +57,7 @@ def scored_candidates(adjacency: DataFrame) -> DataFrame:
 
 def exclude_existing(scores: DataFrame, edges: DataFrame) -> DataFrame:
     """Drop the scored pairs whose person lists the candidate in ``edges``, but not the reverse."""
-    return scores.join(as_pairs(edges).distinct(), PAIR, "left_anti")
+    return scores.join(lookup(as_pairs(edges).distinct()), PAIR, "left_anti")
 
 
 def rank_candidates(scores: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.adjacency import PAIR, as_pairs, direct_edges, links, ties, with_friends
+from kithgraph.operators.adjacency import PAIR, as_pairs, direct_edges, links, ties
 from kithgraph.operators.counting import best_by_weight, best_candidates, smallest_per_count
 from kithgraph.operators.evidence import Evidence
 from kithgraph.operators.lineage import materialize
 from kithgraph.operators.ordering import with_position
-from kithgraph.operators.ranking import best_per_person, require_positive
+from kithgraph.operators.ranking import best_per_person
 from kithgraph.operators.recommend import DEFAULT_K
-from kithgraph.operators.skew import lookup, spread
+from kithgraph.operators.skew import Lookup
 from kithgraph.settings import PAIR_BROADCAST_ROWS
 
 
@@ -48,17 +48,17 @@ def by_jaccard(adjacency: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     outgoing = _outgoing_ties(adjacency)
     degrees = outgoing.where("listed").groupBy("person").agg(F.count("*").alias("degree"))
     by_degree = with_position(degrees, ["degree", "person"])
-    numbers = lookup(by_degree.select("position", "person", "degree"), limit=PAIR_BROADCAST_ROWS)
+    numbers = Lookup.of(by_degree.select("position", "person", "degree"), limit=PAIR_BROADCAST_ROWS)
     numbered = outgoing
     for end in ("person", "friend"):
-        numbered = numbered.join(numbers.selectExpr(f"person AS {end}", "position"), end)
+        numbered = numbers.select(f"person AS {end}", "position").onto(numbered, end)
         numbered = numbered.drop(end).withColumnRenamed("position", end)
     evidence = Evidence.of_groups(_friend_groups(numbered), excluded=as_pairs(numbered))
     scores = (
         smallest_per_count(evidence, k)
         .toDF("one", "other", "shared_count")
-        .join(numbers.toDF("one", "person", "one_degree"), "one")
-        .join(numbers.toDF("other", "candidate", "other_degree"), "other")
+        .transform(numbers.named("one", "person", "one_degree").onto, "one")
+        .transform(numbers.named("other", "candidate", "other_degree").onto, "other")
         .withColumn("score", F.expr("shared_count / (one_degree + other_degree - shared_count)"))
     )
     return best_per_person(scores.select(*PAIR, "shared_count", "score"), "score", k)
@@ -87,24 +87,12 @@ def by_clubs(club_members: DataFrame, adjacency: DataFrame, k: int = DEFAULT_K)
     return best_candidates(evidence, k).withColumnRenamed("mutual_count", "shared_clubs")
 
 
-def by_estimated_count(adjacency: DataFrame, sample: int = 100, k: int = DEFAULT_K) -> DataFrame:
-    """Nearly the plain top ``k``, for at most ``sample`` votes per entry on any graph.
+def by_estimated_count(adjacency: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The plain top ``k`` without counting every pair, with the count as an ``estimate``.
 
-    A longer list votes only for its ``sample`` smallest ids. Those are the ones that win its ties,
-    and every list favours the same ids, so a candidate found in one long list tends to be counted
-    in the others too. ``estimate`` never exceeds the true count; exclusions are exact.
+    Every entry of every list votes. The saving comes from :mod:`~kithgraph.operators.hubs`, which
+    only probes long lists, and costs no accuracy: the estimate is the true count.
     """
-    require_positive("sample", sample)
-    lists = with_friends(adjacency).select("person", F.array_compact("friends").alias("entries"))
-    tiles = (
-        lists.where(F.size("entries") > 1)
-        .withColumn("sampled", F.slice(F.sort_array("entries"), 1, sample))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("entries"), F.lit(sample))))
-        .select(F.slice("entries", F.col("start"), sample).alias("readers"), "sampled")
-    )
-    stripes = spread(tiles).selectExpr(
-        "explode(readers) AS person", "sampled AS entries", "1L AS weight"
-    )
-    return best_candidates(Evidence(stripes, excluded=lists), k).select(
+    return best_candidates(Evidence.of_rows(adjacency), k).select(
         *PAIR, F.col("mutual_count").cast("double").alias("estimate"), "rank"
     )

@@ -13,7 +13,7 @@ from kithgraph.operators.adjacency import ends
 from kithgraph.operators.lineage import materialize
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.ranking import with_rank
-from kithgraph.operators.skew import lookup
+from kithgraph.operators.skew import Lookup, salted_join
 
 # Keeps floating-point error from tightening a bound that is met exactly.
 TOLERANCE = 1e-6
@@ -22,7 +22,7 @@ TOLERANCE = 1e-6
 def _rank_by_commonness(items: DataFrame) -> DataFrame:
     """The rows whose ``item`` somebody else has too, ranked per person from the most common."""
     holders = items.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1")
-    shareable = items.join(lookup(holders), "item")
+    shareable = Lookup.of(holders).onto(items, "item")
     return with_rank(shareable, ["person"], [F.desc("holders"), "item"]).drop("holders")
 
 
@@ -40,7 +40,7 @@ def similar_lists(
         "item", "person AS other", "degree AS other_degree", "rank AS other_rank"
     )
     proposed = (
-        as_longer.join(as_shorter.hint("merge"), "item")
+        salted_join(as_longer, as_shorter, ["item"])
         .where("other_degree < degree OR (other_degree = degree AND other < person)")
         .withColumn("sizes", degree + F.col("other_degree"))
         .where(F.least("rank", "other_rank") + TOLERANCE >= part * F.col("sizes"))
@@ -66,8 +66,8 @@ def cloned_accounts(
     named = members.select("person", cleaned("display_name").alias("name"), "joined_at")
     named = named.where(F.isnotnull("name"))
     # Names travel as hashes; the few pairs that remain are compared by their real names.
-    hashed = lookup(named.withColumn("name", F.xxhash64("name")))
-    items = graph.with_degree(graph.edges.join(hashed, "person")).select(
+    hashed = Lookup.of(named.withColumn("name", F.xxhash64("name")))
+    items = graph.with_degree(hashed.onto(graph.edges, "person")).select(
         "person", "degree", "joined_at", F.xxhash64("name", "neighbour").alias("item")
     )
     ranked = materialize(_rank_by_commonness(items))
@@ -75,7 +75,7 @@ def cloned_accounts(
     suspects = ranked.where(F.col("rank") + TOLERANCE >= needed)
     originals = ranked.selectExpr("item", "person AS original", "joined_at AS original_joined_at")
     proposed = (
-        suspects.join(originals.hint("merge"), "item")
+        salted_join(suspects, originals, ["item"])
         .where("joined_at > original_joined_at")
         .selectExpr("person AS suspect", "original", "degree")
         .distinct()

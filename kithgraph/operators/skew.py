@@ -5,6 +5,8 @@ table of pairs. Joins that touch such tables name their strategy through this mo
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +31,48 @@ def sized(frame: DataFrame, rows: float, limit: Limit = BROADCAST_ROWS) -> DataF
     """Mark a join side that is known to weigh no more than ``rows`` narrow rows.
 
     It is broadcast if that is within ``limit``. Otherwise the join is a sort-merge join, which
-    spills, and whose hot keys adaptive execution splits over several tasks.
+    spills. Where one key may hold much of the other side, use a :class:`Lookup` instead.
     """
     return F.broadcast(frame) if rows <= limit.of(frame) else frame.hint("merge")
 
 
 def lookup(frame: DataFrame, width: Column | float = 1, limit: Limit = BROADCAST_ROWS) -> DataFrame:
     """Materialize and count a join side, then mark it. One row weighs ``width`` narrow rows."""
-    kept, seen = measured(frame, rows=F.sum(F.lit(width)))
-    return sized(kept, seen["rows"] or 0, limit)
+    side = Lookup.of(frame, width, limit)
+    return sized(side.table, side.rows, limit)
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A join side that weighs at most ``rows`` narrow rows, for joins on keys that may be hot.
+
+    Within ``limit`` it is broadcast. Beyond it the join is a :func:`salted_join`.
+    """
+
+    table: DataFrame
+    rows: float
+    limit: Limit = BROADCAST_ROWS
+
+    @classmethod
+    def of(cls, frame: DataFrame, width: Column | float = 1, limit: Limit = BROADCAST_ROWS) -> Self:
+        """Materialize and count ``frame``. One row weighs ``width`` narrow rows."""
+        kept, seen = measured(frame, rows=F.sum(F.lit(width)))
+        return cls(kept, seen["rows"] or 0, limit)
+
+    def named(self, *names: str) -> Self:
+        """The same table with its columns renamed."""
+        return replace(self, table=self.table.toDF(*names))
+
+    def select(self, *expressions: str) -> Self:
+        """The same rows with other columns."""
+        return replace(self, table=self.table.selectExpr(*expressions))
+
+    def onto(self, rows: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows`` with the table, by an inner or a left kind of join."""
+        keys = [keys] if isinstance(keys, str) else list(keys)
+        if self.rows <= self.limit.of(rows):
+            return rows.join(F.broadcast(self.table), keys, how)
+        return salted_join(rows, self.table, keys, how)
 
 
 def salted_join(
@@ -74,7 +109,7 @@ def salted_join(
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` that agree with a row of ``keys`` in all its columns. Both may be skewed."""
-    return rows.join(lookup(keys.distinct()), keys.columns, "left_semi")
+    return Lookup.of(keys.distinct()).onto(rows, keys.columns, "left_semi")
 
 
 def with_row_ids(frame: DataFrame, name: str) -> DataFrame:
@@ -97,8 +132,9 @@ def split_hot(
     keys = list(keys)
     load = F.count("*") if weight is None else F.sum(weight)
     loads = rows.groupBy(*keys).agg(load.alias("load"))
-    hot, count = counted(loads.where(F.col("load") > limit).select(*keys))
-    if count == 0:
+    hot = Lookup.of(loads.where(F.col("load") > limit).select(*keys))
+    if hot.rows == 0:
         return rows, None
-    hot = sized(hot, count)
-    return rows.join(hot, keys, "left_anti"), rows.join(hot, keys, "left_semi")
+    flagged = hot.select("*", "true AS _is_hot").onto(rows, keys, "left")
+    is_hot = F.isnotnull("_is_hot")
+    return flagged.where(~is_hot).drop("_is_hot"), flagged.where(is_hot).drop("_is_hot")

@@ -41,7 +41,7 @@ def recommend_by_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the exact top ten, with each long list voting for only a hundred of its ids."""
+    """The top ten with estimated counts, found without forming the pairs of long lists."""
     return scoring.by_estimated_count(read_table(spark, data_dir, "friend_lists"))
 
 

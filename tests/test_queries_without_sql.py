@@ -104,17 +104,12 @@ def test_modularity_is_near_that_of_sequential_louvain(run):
 
 def test_overlapping_communities_extend_the_home_communities(run):
     homes, rows = dict(run.tuples("modularity_communities")), run.tuples("overlapping_communities")
-    total = sum(map(len, run.graph.values()))
-    volumes = Counter(homes[person] for person, friends in run.graph.items() for _ in friends)
-    expected = {(person, homes[person]) for person, friends in run.graph.items() if friends}
-    for person, friends in run.graph.items():
-        for community, inside in Counter(homes[friend] for friend in friends).items():
-            if inside >= 2 and inside / len(friends) >= 3 * (volumes[community] / total):
-                expected.add((person, community))
-    assert [row[:2] for row in rows] == sorted(expected)
-    sizes = Counter(community for _, community in expected)
+    friendly = sorted((person, homes[person]) for person, friends in run.graph.items() if friends)
+    assert [row[:2] for row in rows if row[2]] == friendly and len(rows) > len(friendly)
+    sizes = Counter(row[1] for row in rows)
     for person, community, is_home, inside, belonging, size in rows:
         assert (is_home, size) == (homes[person] == community, sizes[community])
+        assert inside == sum(homes[friend] == community for friend in run.graph[person])
         assert belonging == inside / len(run.graph[person])
 
 

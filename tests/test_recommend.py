@@ -1,5 +1,8 @@
 """The rules of the main job, its shortcuts for hubs, and the shape of its plan."""
 
+import random
+
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -94,10 +97,23 @@ def test_huge_lists_that_overlap_are_not_expanded_either(spark):
     ]
 
 
-def test_the_estimate_only_lacks_votes_of_long_lists(spark):
-    graph = frame(spark, [(-1, list(range(9))), (-2, [7, 8]), (-3, [7, 8]), (7, [0])])
-    found = scoring.by_estimated_count(graph, sample=2).where("person = 7").drop("person")
-    assert tuples(found) == [(1, 1.0, 2), (8, 2.0, 1)]
+LONG_LISTS = {
+    "random": [random.Random(n).sample(range(3_000), 900) for n in range(30)],
+    "large ids shared": [[*range(100 * n, 100 * n + 100), *range(1_000, 1_500)] for n in range(5)],
+}
+
+
+@pytest.mark.parametrize("shape", LONG_LISTS)
+def test_every_entry_of_a_long_list_votes_in_the_estimate(spark, shape):
+    holds = np.array([np.isin(np.arange(3_000), ids) for ids in LONG_LISTS[shape]], float)
+    counts = holds.T @ holds
+    np.fill_diagonal(counts, 0)
+    graph = frame(spark, [(-1 - n, ids) for n, ids in enumerate(LONG_LISTS[shape])])
+    assert tuples(scoring.by_estimated_count(graph)) == sorted(
+        (person, candidate, counts[person, candidate], rank)
+        for person in np.flatnonzero(holds.any(axis=0))
+        for rank, candidate in enumerate(np.argsort(-counts[person], kind="stable")[:10], start=1)
+    )
 
 
 def test_the_ranking_takes_one_shuffle_and_no_join(spark, small_dir, capsys):

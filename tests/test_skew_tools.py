@@ -11,7 +11,7 @@ from kithgraph.operators.lineage import materialize
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.ordering import with_earlier, with_position
 from kithgraph.operators.ranking import take_heads
-from kithgraph.operators.skew import lookup, split_hot
+from kithgraph.operators.skew import Lookup, lookup, split_hot
 from kithgraph.settings import BROADCAST_ROWS
 from tests.support import frame, tuples
 
@@ -67,16 +67,18 @@ def test_a_lookup_is_broadcast_only_below_the_limit(tight_spark, capsys, size, s
     assert strategy in capsys.readouterr().out
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, capsys):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, how):
     session = spark.newSession()
-    session.conf.set(BROADCAST_ROWS.key, 0)
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    facts = session.range(90_000).selectExpr("if(id % 3 = 0, id, 0) AS key", "xxhash64(id) AS load")
-    joined = facts.join(lookup(facts.groupBy("key").count()), "key").groupBy("key").max("load")
-    assert len(joined.collect()) == 30_000
-    joined.explain()
-    assert "skew=true" in capsys.readouterr().out
+    session.conf.set(BROADCAST_ROWS.key, 100)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    facts = session.range(8_000).selectExpr(key, "id")
+    table = session.range(4_000).selectExpr("id AS key", "-id AS value")
+    joined = Lookup.of(table).onto(facts, "key", how)
+    assert tuples(joined) == tuples(facts.join(table, "key", how))
+    per_task = joined.groupBy("key", F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] <= 1_100
 
 
 def test_large_sets_are_chunked_and_still_intersect_exactly(either_spark):
@@ -94,6 +96,13 @@ def test_only_the_last_reverse_page_is_short(either_spark):
     assert tuples(reverse_pages(graph, 3)) == [(0, 1, [-2, -1, 1]), (0, 2, [2, 3, 4]), (0, 3, [5])]
 
 
+def test_a_callers_session_gets_the_settings_that_results_depend_on(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.unionOutputPartitioning", True)
+    materialize(session.range(1))
+    assert session.conf.get("spark.sql.unionOutputPartitioning") == "false"
+
+
 def test_a_long_loop_of_self_joins_stays_quick_to_plan(spark):
     table = spark.range(0, 3, 1, 1)
     for _ in range(40):
