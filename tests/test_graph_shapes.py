@@ -1,10 +1,21 @@
 """The graph algorithms on shapes that a social network seldom has: chains, stars and cliques."""
 
 import itertools
+import random
+import re
 
+import numpy as np
 import pytest
 
-from kithgraph.graph import bridges, centrality, components, distances, triangles, walks
+from kithgraph.graph import (
+    bridges,
+    centrality,
+    communities,
+    components,
+    distances,
+    triangles,
+    walks,
+)
 from kithgraph.operators import lineage
 from kithgraph.operators.adjacency import owners
 from kithgraph.operators.neighbours import Neighbours
@@ -43,21 +54,90 @@ def test_the_triangles_of_a_huge_star_are_found_without_its_pairs(spark):
     assert tuples(triangles.triangles(graph)) == [(0, 5, 59_999)]
 
 
-def test_betweenness_is_exact_once_every_pair_is_drawn(spark):
+def test_betweenness_is_exact_once_every_source_is_drawn(spark):
     grid = [(n, n + 1) for n in range(12) if n % 4 < 3] + [(n, n + 4) for n in range(8)]
-    adjacency = undirected(spark, [*grid, (20, 21)])
-    found = bridges.top_bridges(Neighbours.of_friendships(adjacency), first_pairs=20)
+    adjacency = undirected(spark, [*grid, (20, 21), (21, 22)])
+    found = bridges.top_bridges(Neighbours.of_friendships(adjacency), 20, 0, first_sources=4)
     friends = brute_force.friends_of(tuples(adjacency))
     exact, _ = brute_force.shortest_paths(friends)
     assert tuples(found.drop("rank")) == [(p, pytest.approx(exact[p])) for p in sorted(friends)]
 
 
-def test_walks_get_through_a_hub_and_past_everybody_listed(spark):
-    star = undirected(spark, [*((0, leaf) for leaf in range(1, 40)), (39, 40)])
-    adjacency = star.union(frame(spark, [(1, list(range(40)))]))
+def loosely_joined_parts():
+    draw = random.Random(2)
+    inner = [(n, n - n % 150 + draw.randrange(150)) for n in range(600) for _ in range(5)]
+    return [(a, b) for a, b in inner if a != b] + [(0, 150), (1, 300), (2, 450), (151, 301)]
+
+
+@pytest.mark.parametrize(
+    "pairs",
+    [[(n, n + 1) for n in range(6_000) if n % 3 < 2], loosely_joined_parts()],
+    ids=["2,000 chains", "loose parts"],
+)
+def test_bridges_are_found_whatever_the_partitions(spark, pool, pairs):
+    def bridges_with(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        return tuples(bridges.top_bridges(graph_of(session, pairs)[0]))
+
+    found, again = pool.map(bridges_with, [2, 7])
+    exact, _ = brute_force.shortest_paths(brute_force.friends_of(tuples(undirected(spark, pairs))))
+    best = [value for _, value in exact.most_common(20)]
+    assert found == [pytest.approx(row) for row in again] and len(found) == 20
+    assert sum(exact[person] for person, _, _ in found) >= 0.9 * sum(best)
+    assert max(abs(exact[person] - estimate) for person, estimate, _ in found) <= 0.15 * best[0]
+
+
+def walk_scores(adjacency, k=10):
     graph, listed = Neighbours.of_friendships(adjacency), Neighbours.of_links(adjacency)
-    found = walks.by_random_walk(graph, listed, k=2, resolution=0.1).where("person <= 2")
-    assert tuples(found.select("person", "candidate")) == [(0, 40), (1, 40), (2, 1), (2, 3)]
+    return tuples(walks.by_random_walk(graph, listed, k))
+
+
+def test_walks_get_through_a_hub_and_past_everybody_listed(spark):
+    star = undirected(spark, [*((0, leaf) for leaf in range(1, 400)), (399, 400), (400, 401)])
+    found = walk_scores(star.union(frame(spark, [(1, list(range(401)))])), k=2)
+    assert [row[:2] for row in found if row[0] < 2 and row[3] == 1] == [(0, 400), (1, 401)]
+    assert {row[0] for row in found} == set(range(402))
+
+
+def test_walks_find_hubs_three_steps_away_and_ignore_other_components(spark, pool):
+    pairs = [(p, hub) for p in range(40, 640) for hub in random.Random(p).sample(range(40), 8)]
+    strangers = [(n, n + 1) for n in range(1_000, 11_000, 2)]
+    graphs = [undirected(spark, pairs), undirected(spark, pairs + strangers)]
+    alone, found = pool.map(walk_scores, graphs)
+    truth = brute_force.stopping_chances(brute_force.friends_of(tuples(graphs[0])), stop=0.25)
+    truth = truth.sort_index().sort_index(axis=1).to_numpy() * (1 - np.eye(640))
+    for a, b in pairs:
+        truth[a, b] = truth[b, a] = 0
+    assert found == [pytest.approx(row) for row in alone]
+    assert sum(truth[row[:2]] for row in found) >= 0.85 * np.sort(truth)[:, -10:].sum()
+    assert np.mean([abs(truth[row[:2]] - row[2]) <= 0.005 for row in found]) >= 0.9
+
+
+def test_somebody_shared_by_two_cliques_is_in_both(spark):
+    cliques = [*itertools.combinations(range(10), 2), *itertools.combinations(range(9, 19), 2)]
+    graph, persons = graph_of(spark, [*cliques, (0, 17), (0, 18)])
+    homes = persons.selectExpr("person", "if(person < 10, 0L, 10L) AS community")
+    found = communities.overlapping_communities(graph, homes)
+    assert tuples(found.where("NOT is_home")) == [(9, 10, False, 9, 0.5, 10)]
+
+
+def test_weak_friendships_take_their_neighbours_along(spark):
+    strip = [(n, n + step) for n in range(2, 12) for step in (1, 2)]
+    graph, _ = graph_of(spark, [*itertools.combinations(range(4), 2), *strip])
+    expected = [(*pair, 2) for pair in itertools.combinations(range(4), 2)]
+    assert tuples(triangles.tight_friendships(graph)) == expected
+
+
+def test_a_page_rank_iteration_does_not_shuffle_the_graph(spark, monkeypatch, capsys):
+    def explained(rows, **totals):
+        rows.explain()
+        return lineage.measured(rows, **totals)
+
+    monkeypatch.setattr(centrality, "measured", explained)
+    centrality.page_rank(*graph_of(spark, [(1, 2), (2, 3)]), iterations=1)
+    from_join_to_graph = re.search(r"(?s)HashJoin(.*?)InMemoryTableScan", capsys.readouterr().out)
+    assert "Exchange" not in from_join_to_graph[1]
 
 
 def test_sampled_transitivity_stays_within_its_error_bound(spark, medium_dir):
