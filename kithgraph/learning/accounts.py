@@ -1,6 +1,6 @@
 """What the graph tells about an account: whether it is fake, and where its owner lives."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.values import DAY, HOUR, cleaned, period, to_decimals
@@ -9,10 +9,8 @@ from kithgraph.operators.adjacency import direct_edges, link_counts, ties
 from kithgraph.operators.events import adds
 from kithgraph.operators.lineage import counted, materialize, union_all
 from kithgraph.operators.neighbours import Neighbours
-from kithgraph.operators.ranking import top_per_group
-from kithgraph.operators.skew import lookup, sized, text_width
+from kithgraph.operators.skew import Lookup, text_width
 
-CITIES_KEPT = 3
 # An inferred city is passed on with this weight, a stated one with 1.
 HEARSAY_WEIGHT = 0.5
 # A vote weighs 1 / ln(this + the voter's ties): about the same for most, and little for a hub.
@@ -59,14 +57,16 @@ def detect_fake_accounts(
 def infer_city(adjacency: DataFrame, members: DataFrame, iterations: int = 3) -> DataFrame:
     """``(person, known_city, predicted_city)`` for held-out members and those without a city.
 
-    The other members' cities spread, as hashed labels, along links in either direction. Somebody
-    whom none reaches gets the most common city.
+    The other members' cities spread, as hashed labels, along links in either direction, by
+    iterated voting. Everybody lives in one city at a time, the winner among all the votes that
+    they got, and votes for it as firmly as it won. Somebody whom no vote reaches gets the most
+    common city.
     """
     homes = members.select("person", cleaned("city").alias("known_city"))
     is_training = F.isnotnull("known_city") & ~is_held_out()
     stated, rows = counted(homes.where(is_training).withColumn("label", F.xxhash64("known_city")))
-    settled = sized(stated.selectExpr("person AS friend"), rows)
-    graph = Neighbours(ties(direct_edges(adjacency)).join(settled, "friend", "left_anti"))
+    settled = Lookup(stated.selectExpr("person AS friend"), rows)
+    graph = Neighbours(settled.onto(ties(direct_edges(adjacency)), "friend", "left_anti"))
     first_hand = materialize(_votes(graph, stated.selectExpr("person", "label", "1D AS weight")))
     guesses = _likeliest(first_hand)
     for _ in range(1, iterations):
@@ -75,7 +75,7 @@ def infer_city(adjacency: DataFrame, members: DataFrame, iterations: int = 3) ->
 
     cities = stated.groupBy("label").agg(F.min("known_city").alias("city"), F.count("*").alias("n"))
     most_common = cities.orderBy(F.desc("n"), "city").limit(1).select("city").scalar()
-    best = guesses.where("rank = 1").join(lookup(cities, text_width("city")), "label")
+    best = Lookup.of(cities, text_width("city")).onto(guesses, "label")
     return (
         homes.where(~is_training)
         .join(best, "person", "left")
@@ -89,8 +89,9 @@ def _votes(graph: Neighbours, beliefs: DataFrame) -> DataFrame:
 
 
 def _likeliest(votes: DataFrame) -> DataFrame:
-    """Each person's heaviest few labels, ranked, with weights that sum to 1."""
+    """Each person's winning ``label``, and as ``weight`` its share of their whole tally."""
     tally = votes.groupBy("person", "label").agg(F.sum("weight").alias("weight"))
-    kept = top_per_group(tally, ["person"], [to_decimals("weight").desc(), "label"], CITIES_KEPT)
-    total = F.sum("weight").over(Window.partitionBy("person"))
-    return kept.withColumn("weight", F.col("weight") / total)
+    return tally.groupBy("person").agg(
+        F.max_by("label", F.struct(to_decimals("weight"), "label")).alias("label"),
+        (F.max("weight") / F.sum("weight")).alias("weight"),
+    )
