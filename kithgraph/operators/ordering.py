@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.values import or_zero
 from kithgraph.operators.lineage import materialize, store
-from kithgraph.operators.skew import lookup, split_hot
+from kithgraph.operators.skew import Lookup, split_hot
 from kithgraph.settings import GROUP_ROWS, partitions
 
 Order = Sequence[Column | str]
@@ -20,24 +20,37 @@ ROW = "_row"
 RANGE = "_range"
 
 
+def in_ranges(rows: DataFrame, order: Order, count: int) -> DataFrame:
+    """Sort into ``count`` consecutive partitions.
+
+    Spark samples the rows for the bounds before it shuffles them. They are saved first, so that
+    whatever makes them runs once.
+    """
+    return materialize(rows).repartitionByRange(count, *order).sortWithinPartitions(*order)
+
+
 def _ranges(rows: DataFrame, order: Order) -> DataFrame:
     """Sort into ranges and stamp the rows. The bounds are sampled, so compute this only once."""
-    ordered = rows.repartitionByRange(partitions(rows), *order).sortWithinPartitions(*order)
-    return ordered.withColumns(
+    return in_ranges(rows, order, partitions(rows)).withColumns(
         {RANGE: F.spark_partition_id(), ROW: F.monotonically_increasing_id()}
     )
 
 
 def number_pieces(stamped: DataFrame, piece: Sequence[str]) -> DataFrame:
-    """Turn ``_row``, consecutive within each ``piece`` of a table, into a global ``position``."""
+    """Turn ``_row``, consecutive within each ``piece`` of a table, into a global ``position``.
+
+    ``stamped`` is read twice. Should it be cut differently the second time, the job fails.
+    """
     # One row per partition or file split is all that the window sees.
-    pieces = stamped.groupBy(*piece).agg(F.count("*").alias("rows"), F.max(ROW).alias("last"))
-    through = F.sum("rows").over(Window.orderBy(*piece))
-    shifts = pieces.select(*piece, (through - F.col("last")).alias("_shift"))
+    pieces = stamped.groupBy(*piece).agg(F.min(ROW).alias("_first"), F.max(ROW).alias("_last"))
+    row, first, last = F.col(ROW), F.col("_first"), F.col("_last")
+    through = F.sum(last - first + 1).over(Window.orderBy(*piece))
+    position = F.when(row.between(first, last), F.col("_through") + (row - last))
     return (
-        stamped.join(lookup(shifts), list(piece))
-        .withColumn("position", F.col(ROW) + F.col("_shift"))
-        .drop(*piece, ROW, "_shift")
+        Lookup.of(pieces.withColumn("_through", through))
+        .onto(stamped, piece, "left")
+        .withColumn("position", position.otherwise(F.raise_error("the rows moved since counted")))
+        .drop(*piece, ROW, "_first", "_last", "_through")
     )
 
 
@@ -81,7 +94,7 @@ def with_earlier(
         )
         return (
             look_back(ranges, piece, [ROW])
-            .join(lookup(carried), piece)
+            .transform(Lookup.of(carried).onto, piece)
             .withColumns(
                 {name: F.col(name) + F.col("_carried")[name] for name in totals}
                 | {name: F.coalesce(name, F.col("_carried")[name]) for name in latest}

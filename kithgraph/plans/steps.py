@@ -106,7 +106,7 @@ def write_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs behind the report dumped as tuple text, and read back."""
-    folder = job_folder(spark, "top-pairs")
-    exports.export_pairs(top_k(spark, data_dir), folder)
-    return text.scan_lines(spark, folder)
+    """All scored pairs dumped as ordered tuple text, and read back with each line's position."""
+    folder = job_folder(spark, "export-pairs")
+    exports.export_pairs(_scores(spark, data_dir), folder)
+    return text.read_report(spark, folder).select("position", "line")

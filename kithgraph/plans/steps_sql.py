@@ -48,6 +48,7 @@ FORMAT_PAIRS = _over_export("""
 
 WRITE_RECOMMENDATIONS = _over_export("SELECT position, line FROM report")
 
-EXPORT_PAIRS = _over_export(
-    "SELECT printf('((%d,%d),%d)', person, mutual_count, candidate) AS line FROM top_ten"
-)
+EXPORT_PAIRS = _over_export("""
+    SELECT row_number() OVER (ORDER BY person DESC, mutual_count, candidate) AS position,
+        printf('((%d,%d),%d)', person, mutual_count, candidate) AS line
+    FROM candidates""")

@@ -37,6 +37,8 @@ CHUNK_SIZE = Limit("spark.kithgraph.chunkSize", 128)
 BROADCAST_ROWS = Limit("spark.kithgraph.broadcastRows", 500_000)
 # The same where a broadcast spares the shuffle of all candidate pairs, which is worth more memory.
 PAIR_BROADCAST_ROWS = Limit("spark.kithgraph.pairBroadcastRows", 5_000_000)
+# The size of the shards into which large stored tables are partitioned.
+SHARD_BYTES = Limit("spark.kithgraph.shardBytes", 8 << 20)
 
 
 def partitions(frame: DataFrame) -> int:

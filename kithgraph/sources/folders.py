@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
+from contextlib import ExitStack, closing
 
 from pyspark.sql import SparkSession
 
@@ -55,10 +57,43 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return system.exists(marker)
 
 
-def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """Names, in order, of the folders that match ``pattern`` and whose write ran to its end."""
-    system, markers = _locate(spark, f"{pattern}/{SUCCESS_MARKER}")
-    return sorted(found.getPath().getParent().getName() for found in system.globStatus(markers))
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies in ``folder``, in order, from one listing; none if it is absent."""
+    system, located = _locate(spark, folder)
+    if not system.exists(located):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(located))
+    # One text, "{path,path}", spares a call into the JVM for every name.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    parent = paths[0].getParent().toString() if len(paths) else folder
+    return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
+
+
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``."""
+    system, located = _locate(spark, folder)
+    return system.getContentSummary(located).getLength()
+
+
+def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
+    """The first bytes of a file, after any decompression that its name calls for."""
+    system, located = _locate(spark, spark._jvm.java.net.URI(uri))
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    with ExitStack() as opened:
+        stream = opened.enter_context(closing(system.open(located)))
+        if codec := codecs.getCodec(located):
+            stream = opened.enter_context(closing(codec.createInputStream(stream)))
+        return bytes(stream.readNBytes(count))
+
+
+def join_files(spark: SparkSession, sources: Sequence[str], target: str) -> None:
+    """Stream the bytes of ``sources``, end to end, into the file ``target``."""
+    system, located = _locate(spark, target)
+    with closing(system.create(located)) as joined:
+        for source in sources:
+            own_system, own = _locate(spark, source)
+            with closing(own_system.open(own)) as part:
+                part.transferTo(joined)
 
 
 def require_apart(spark: SparkSession, output: str, *kept: str) -> None:

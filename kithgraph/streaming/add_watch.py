@@ -3,26 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.functions.values import DAY, HOUR, MINUTE
+from kithgraph.functions.values import DAY, HOUR, MINUTE, or_zero
 from kithgraph.operators.activity import bursts, window_starts, with_returns
 from kithgraph.operators.adjacency import LINK, turned
 from kithgraph.operators.events import adds
 from kithgraph.operators.follow_ups import follow_up_suggestions
-from kithgraph.operators.lineage import materialize, union_all
+from kithgraph.operators.lineage import materialize, measured, union_all
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.ranking import top_per_group
-from kithgraph.operators.skew import matching
+from kithgraph.operators.skew import Lookup, matching
 from kithgraph.sources.stored import DELETED, AppendTable, KeyedTable
 from kithgraph.streaming.job import StreamJob, TimeSpan, with_span
 
 ADD_SCHEMA = "event_id bigint, person bigint, friend bigint, occurred_at timestamp"
 
 
+def _by_time(spark: SparkSession, path: str, schema: str) -> AppendTable:
+    return AppendTable(spark, path, schema, ["event_id"], ordered_by="occurred_at")
+
+
 class AddHistory:
     """Every add so far, once."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = AppendTable(spark, f"{folder}/adds", ADD_SCHEMA, ["event_id"])
+        self.table = _by_time(spark, f"{folder}/adds", ADD_SCHEMA)
 
     def record(self, events: DataFrame, batch: int) -> tuple[DataFrame, TimeSpan]:
         """Store the adds that are new; return them, and the span in which they lie."""
@@ -42,7 +46,7 @@ class FollowUps(StreamJob):
             "event_id bigint, candidate bigint, person bigint, shared_count bigint, rank bigint, "
             "occurred_at timestamp"
         )
-        self.output = AppendTable(spark, f"{folder}/follow_ups", schema, ["event_id"])
+        self.output = _by_time(spark, f"{folder}/follow_ups", schema)
         self.graph = Neighbours.of_links(adjacency)
         self.k = k
 
@@ -84,7 +88,8 @@ class ReturnedAdds(StreamJob):
 class AddBursts(StreamJob):
     """Alerts for runs of adds, at most ``gap`` apart, that reach ``min_friends`` people.
 
-    A late add can lengthen a run or join two, so alerts are also revised and withdrawn.
+    A late add can lengthen a run or join two, so alerts are also revised and withdrawn. The bounds
+    of all runs are stored, and a batch reopens only those within ``gap`` of a person's new adds.
     """
 
     def __init__(
@@ -95,21 +100,44 @@ class AddBursts(StreamJob):
             "person bigint, started_at timestamp, ended_at timestamp, add_count bigint, "
             "friend_count bigint"
         )
-        self.history = AddHistory(spark, folder)
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", schema, ["person", "started_at"])
+        self.history = AppendTable(spark, f"{folder}/adds", ADD_SCHEMA, ["person", "event_id"])
+        self.runs = KeyedTable(spark, f"{folder}/runs", schema, ["person", "started_at"])
         self.gap, self.min_friends = gap, min_friends
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        fresh, _ = self.history.record(rows, batch)
-        adders = fresh.select("person")
-        theirs = materialize(matching(self.history.table.read(), adders))
-        current = bursts(theirs, self.gap, self.min_friends)
-        raised = self.alerts.before(batch).find(adders).select(*self.alerts.key)
-        revised = current.join(raised, list(self.alerts.key), "full")
-        self.alerts.write(revised.withColumn(DELETED, F.isnull("ended_at")), batch)
+        added, span = with_span(adds(rows), "occurred_at")
+        fresh = self.history.write(self.history.unseen(added, span.holds("occurred_at")), batch)
+        fresh = fresh.selectExpr("person", "occurred_at AS started_at", "occurred_at AS ended_at")
+        spans, _ = _spans_per_person(fresh)
+        stored = spans.onto(self.runs.before(batch).find(fresh.select("person")), "person")
+        starts_in_time = F.unix_micros("started_at") - self.gap <= F.col("last")
+        lasts_until = F.unix_micros("ended_at") + self.gap >= F.col("first")
+        reopened = materialize(stored.where(starts_in_time & lasts_until).select(*fresh.columns))
+
+        spans, span = _spans_per_person(fresh.union(reopened))
+        nearby = self.history.find(fresh.select("person"), span.holds("occurred_at"))
+        is_within = F.unix_micros("occurred_at").between(F.col("first"), F.col("last"))
+        theirs = spans.onto(nearby, "person").where(is_within)
+        current = bursts(materialize(theirs.select(*added.columns)), self.gap, min_friends=1)
+        revised = current.join(reopened.select(*self.runs.key), list(self.runs.key), "full")
+        self.runs.write(revised.withColumn(DELETED, F.isnull("ended_at")), batch)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.runs.read().where(F.col("friend_count") >= self.min_friends)
+
+
+def _spans_per_person(runs: DataFrame) -> tuple[Lookup, TimeSpan]:
+    """The ``first`` and ``last`` instant of each person's runs, and those of all together."""
+    spans, seen = measured(
+        runs.groupBy("person").agg(
+            F.min(F.unix_micros("started_at")).alias("first"),
+            F.max(F.unix_micros("ended_at")).alias("last"),
+        ),
+        persons=F.count("*"),
+        first=or_zero(F.min("first")),
+        last=or_zero(F.max("last")),
+    )
+    return Lookup(spans, seen["persons"]), TimeSpan(seen["first"], seen["last"])
 
 
 class TrendingPersons(StreamJob):

@@ -29,7 +29,9 @@ class Conversions(StreamJob):
             "delay_seconds bigint"
         )
         self.added = AddHistory(spark, folder)
-        self.shown = AppendTable(spark, f"{folder}/impressions", shown, ["impression_id"])
+        self.shown = AppendTable(
+            spark, f"{folder}/impressions", shown, ["impression_id"], ordered_by="shown_at"
+        )
         self.output = AppendTable(spark, f"{folder}/matches", match, ["impression_id", "event_id"])
         self.window = window
 

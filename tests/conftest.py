@@ -18,6 +18,7 @@ TIGHT_LIMITS = {
     settings.CHUNK_SIZE: 4,
     settings.BROADCAST_ROWS: 5,
     settings.PAIR_BROADCAST_ROWS: 5,
+    settings.SHARD_BYTES: 2_000,
 }
 
 
@@ -52,13 +53,20 @@ def either_spark(request):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -39,6 +39,14 @@ def test_a_query_writes_its_result_and_keeps_its_tables(spark, odd_dir, tmp_path
     assert tuples(DeliveryGate(spark, str(tmp_path / "deliveries")).verdicts.read()) == expected
 
 
+def test_a_replayed_stream_keeps_its_tables_and_resumes(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        run("query", "stream_add_bursts", odd_dir, "--output", tmp_path / "out", "--keep", tmp_path)
+    kept = AddBursts(spark, str(tmp_path / "AddBursts"))
+    assert tuples(kept.result()) == tuples(run_sql(streams_sql.STREAM_ADD_BURSTS, odd_dir))
+    assert kept.runs.next_batch() <= 4
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, odd_dir, tmp_path):
     (tmp_path / "link_events").mkdir()
     shutil.copy(f"{odd_dir}/link_events.parquet", tmp_path / "link_events")

@@ -1,5 +1,6 @@
 """Tables that change batch by batch, and the folders that they live in."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +14,7 @@ SCHEMA = "key bigint, value bigint"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], batches_per_snapshot=3)
+    return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_layers=3)
 
 
 def write(table, rows, batch=None):
@@ -58,13 +59,33 @@ def test_an_append_table_takes_each_key_once(spark, tmp_path):
     assert tuples(table.before(1).read()) == [(1, 10), (2, 20)]
 
 
-def test_snapshots_bound_what_a_read_opens(table):
-    rows = [(key, key) for key in range(5)]
+def folders_of(rows):
+    return {re.search(r"(batch|merged)-[\d-]+", file)[0] for file in rows.inputFiles()}
+
+
+@pytest.mark.parametrize("kind", [AppendTable, KeyedTable])
+def test_compaction_bounds_what_a_read_opens(spark, tmp_path, kind):
+    table, rows = kind(spark, str(tmp_path), SCHEMA, ["key"], max_layers=3), [*enumerate(range(5))]
     for row in rows:
         write(table, [row])
     assert tuples(table.read()) == rows
     assert tuples(table.before(3).read()) == rows[:3]
-    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 2
+    assert len(folders_of(table.read())) == 2
+
+
+def test_a_batch_reads_and_rewrites_little_of_a_large_table(tight_spark, tmp_path):
+    table = KeyedTable(tight_spark, str(tmp_path), SCHEMA, ["key"], max_layers=3)
+    table.write(tight_spark.range(10_000).selectExpr("id AS key", "id AS value"))
+    (bulk,) = folders_of(table.read())
+    found = table.find(frame(tight_spark, [(7,)], "key int"))
+    assert tuples(found) == [(7, 7)]
+    assert 16 * len(found.inputFiles()) <= len(table.read().inputFiles())
+
+    for row in [(7, None, True), (8, 0), (10_000, 1), (8, 1)]:
+        write(table, [row])
+    assert bulk in folders_of(table.read()) and len(folders_of(table.read())) <= 3
+    assert tuples(table.find(tight_spark.range(6, 9).toDF("key"))) == [(6, 6), (8, 1)]
+    assert table.read().count() == 10_000
 
 
 def test_only_newer_versions_win(table):

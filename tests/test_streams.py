@@ -89,11 +89,24 @@ def test_a_late_add_joins_two_bursts_into_one(spark, tmp_path):
     assert tuples(job.result()) == [(1, at(), at(minutes=12), 5, 5)]
 
 
+def test_an_add_reopens_only_the_runs_next_to_it(spark, tmp_path):
+    def adds(*minutes):
+        rows = [(minute, 1, 100 + minute, "add", at(minutes=minute), at()) for minute in minutes]
+        return frame(spark, rows, "link_events")
+
+    job = AddBursts(spark, str(tmp_path), min_friends=2)
+    job.process(adds(0, 1, 20, 24, 35, 36), 1)
+    job.process(adds(29), 2)
+    rewritten = pq.read_table(max(tmp_path.glob("runs/batch-*")), columns=["add_count", "deleted"])
+    assert tuples(rewritten) == [(3, False)]
+    assert [row[3] for row in tuples(job.result())] == [2, 3, 2]
+
+
 def test_a_replay_brings_every_row_in_arrival_order(spark, small_dir, tmp_path):
     batches = []
     job = SuppressionList(spark, str(tmp_path))
     job.process = lambda rows, _: batches.append(tuples(rows.select("received_at")))
-    job.catch_up(replay(spark, small_dir, "suggestion_log", batches=4))
+    job.catch_up(replay(spark, small_dir, "suggestion_log", str(tmp_path / "inbox"), batches=4))
     assert len(batches) == 4
     log = read_table(spark, small_dir, "suggestion_log")
     assert [row for batch in batches for row in batch] == tuples(log.select("received_at"))
