@@ -6,6 +6,8 @@ table of pairs. Joins that touch such tables name their strategy through this mo
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -102,7 +104,9 @@ def salted_join(
         marked = frame.join(F.broadcast(hot), keys, "left").fillna({"_pieces": 1})
         return marked.withColumn("_salt", salt).drop("_pieces")
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*(by or rows.columns)), F.col("_pieces")))
+    # A row with a null key matches nothing, so it may go anywhere.
+    has_key, draw = reduce(and_, map(F.isnotnull, keys)), F.xxhash64(*(by or rows.columns))
+    dealt = salted(rows, F.when(has_key, F.pmod(draw, F.col("_pieces"))).otherwise(draw))
     copied = salted(table, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
