@@ -172,7 +172,8 @@ def audited_beam(
     for asked, starts, share in audits:
         wanted = share * matches(asked, starts, scan)
         while matches(asked, starts, beam) < wanted:
-            beam *= 2
+            # A search compares about as many nodes as its beam has neighbours.
+            beam = 2 * beam if beam * hnsw.DEGREE < scan else scan
     return beam
 
 

@@ -4,9 +4,12 @@ Insertions and searches go in batches that step through the graph together, whic
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
+from kithgraph.llm.tasks import ranges
+
 DEGREE = 12
 BUILD_BEAM = 32
 BATCH = 128
@@ -99,6 +102,7 @@ class Hnsw:
         near, width = 2 * max(least, 0) ** 2 - 1, len(self.vectors) + 1
         visited = np.zeros(len(queries) * width, bool)
         visited[::width] = True
+        offsets, neighbours = self._both_ways
         # A cell is a query and a node in one number. Each query's first cell stands for no node.
         pending, matches = [np.arange(len(queries))[:, None] * width + entries + 1], []
         while pending:
@@ -109,10 +113,23 @@ class Hnsw:
                 rows, nodes = np.divmod(cells[first : first + PAIRS_PER_PASS] - 1, width)
                 scores = np.einsum("ij,ij->i", queries[rows], self.vectors[nodes])
                 matches.append(np.stack([rows, nodes])[:, scores >= least])
-                onward = scores >= near
-                pending.append(rows[onward, None] * width + self.layers[0][nodes[onward]] + 1)
+                degrees = (offsets[nodes + 1] - offsets[nodes]) * (scores >= near)
+                onward = neighbours[ranges(offsets[nodes], degrees)]
+                pending.append(np.repeat(rows * width + 1, degrees) + onward)
         return tuple(np.hstack(matches))
 
+    @cached_property
+    def _both_ways(self) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest layer's links in both directions, as offsets into one array of neighbours.
+
+        In a cloud of near copies all link to the few at its centre, whose lists cannot hold them
+        all. Only against the links does a flood reach the whole cloud.
+        """
+        layer, size = self.layers[0], len(self.vectors)
+        sources, targets = np.nonzero(layer != NONE)[0], layer[layer != NONE].astype(np.int64)
+        links = np.unique([sources * size + targets, targets * size + sources])
+        return np.searchsorted(links, np.arange(size + 1) * size), links % size
+
     def _insert(self, new: np.ndarray) -> None:
         entries = np.full((len(new), 1), 0 if new[0] else NONE, np.int32)
         for layer in reversed(self.layers):

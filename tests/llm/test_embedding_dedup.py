@@ -63,6 +63,14 @@ def test_the_audit_finds_a_narrow_beam_that_holds_for_new_queries():
     assert sum((rows == nodes).sum() for rows, nodes in graph.within(asked, 0.98, beam)) >= 2985
 
 
+def test_the_narrowest_beam_finds_a_whole_cloud_around_its_original():
+    draw = np.random.default_rng(3)
+    lone = units(draw.normal(size=(1500, 64)))
+    vectors = units(draw.permutation(np.vstack([lone, lone[0] + draw.normal(0, 0.012, (400, 64))])))
+    found = Hnsw.build(vectors).within(vectors, 0.98, FIRST_BEAM, np.arange(len(vectors)))
+    assert sum(len(rows) for rows, _ in found) == (vectors @ vectors.T >= 0.98).sum() > 400**2
+
+
 def test_the_audit_of_a_broken_graph_ends_in_a_scan():
     vectors = units(np.random.default_rng(2).normal(size=(300, 8)))
     assert audited_beam(Hnsw(vectors, [np.full((300, 4), NONE)]), vectors, None, 0.98, 0.9) >= 300
