@@ -19,6 +19,7 @@ KEY = ["id", "version"]
 LAST_ID = 2**63 - 1
 FOLDS, HELD_OUT_FOLD = 4, 2
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,9 +56,21 @@ def row_key(id_column: str = "doc_id", *content: Column) -> list[Column]:
     ]
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session hand rows to Python ``BATCH_BYTES`` at a time, unless it names its own size.
+
+    A task holds a batch and its result in both the JVM and the worker. At Spark's default of 64 MB,
+    that is far more than any operator needs for its work. A larger row still travels whole.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(BATCH_BYTES_SETTING, None) is None:
+        conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows
+
+
 def pack(rows: DataFrame, *columns: Column) -> DataFrame:
     """Move all columns into the struct ``row``, where no working column can clash with them."""
-    return rows.select(F.struct("*").alias("row"), *columns)
+    return in_small_batches(rows).select(F.struct("*").alias("row"), *columns)
 
 
 def beside(rows: DataFrame, findings: DataFrame, key: list[Column] | None = None) -> DataFrame:
@@ -83,6 +96,6 @@ def settle(frame: DataFrame) -> DataFrame:
     before = conf.get(SHUFFLE_CLEANUP_SETTING)
     conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return store(frame)
+        return store(in_small_batches(frame))
     finally:
         conf.set(SHUFFLE_CLEANUP_SETTING, before)
