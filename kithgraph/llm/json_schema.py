@@ -2,7 +2,9 @@
 
 import json
 from collections.abc import Iterator, Mapping
-from typing import Any
+from operator import le, lt
+from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,75 +20,139 @@ TYPE_PATTERNS = {
     "null": "n",
 }
 CHECKED = {
-    "type",
-    "enum",
-    "minimum",
-    "maximum",
-    "minLength",
-    "maxLength",
-    "pattern",
-    "items",
-    "minItems",
-    "maxItems",
-    "properties",
-    "required",
-    "additionalProperties",
+    *("type", "enum", "const"),
+    *("minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum"),
+    *("minLength", "maxLength", "pattern"),
+    *("items", "minItems", "maxItems", "uniqueItems"),
+    *("properties", "required", "additionalProperties", "minProperties", "maxProperties"),
+    *("allOf", "anyOf", "oneOf", "not", "$ref"),
+}
+ANNOTATIONS = {
+    *("$schema", "$comment", "$defs", "definitions"),
+    *("title", "description", "default", "examples", "format", "deprecated"),
 }
-ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 
 Schema = Mapping[str, Any]
 
 
-def violations(value: Column, schema: Schema, path: str = "$") -> Column:
+def violations(value: Column, schema: Schema) -> Column:
     """The rules that a variant breaks, as an array of ``path:keyword``; none for SQL null.
 
-    A schema with a keyword that is neither checked nor an annotation is refused.
+    A ``$ref`` may point at any part of ``schema``, such as ``#/$defs/place``. A schema is refused
+    if it has a keyword that is neither checked nor an annotation, an empty list of alternatives, or
+    a reference that leads outside it or round in a circle.
     """
+    return F.array_distinct(_violations(value, schema, "$", _Scope(schema)))
+
+
+class _Scope(NamedTuple):
+    """The whole schema, and the references that were followed to reach a part of it."""
+
+    root: Schema
+    followed: tuple[str, ...] = ()
+
+    def follow(self, reference: str) -> tuple[Schema, "_Scope"]:
+        if reference in ("#", *self.followed):
+            raise ValueError(f"the schema reference {reference} is recursive")
+        if not reference.startswith("#/"):
+            raise ValueError(f"the schema reference {reference} leads outside the schema")
+        target = self.root
+        for step in unquote(reference).split("/")[1:]:
+            name = step.replace("~1", "/").replace("~0", "~")
+            try:
+                target = target[int(name) if isinstance(target, list) else name]
+            except (LookupError, TypeError, ValueError):
+                raise ValueError(f"the schema reference {reference} leads nowhere") from None
+        return target, _Scope(self.root, (*self.followed, reference))
+
+
+def _violations(value: Column, schema: Schema, path: str, scope: _Scope) -> Column:
     if unknown := schema.keys() - CHECKED - ANNOTATIONS:
         raise ValueError(f"unsupported schema keywords at {path}: {sorted(unknown)}")
-    own = [F.when(broken, f"{path}{rule}") for rule, broken in _rules(value, schema)]
-    found = [F.array_compact(F.array(*own).cast("array<string>"))]
+    if empty := [name for name in ("allOf", "anyOf", "oneOf") if not schema.get(name, True)]:
+        raise ValueError(f"{empty[0]} at {path} lists no schema")
+
+    def of_each(values: Column, rules: Schema, step: str) -> Column:
+        each = F.transform(values, lambda one: _violations(one, rules, path + step, scope))
+        return F.coalesce(F.flatten(each), F.array())
+
+    rules = [*_rules(value, schema), *_alternatives(value, schema, path, scope)]
+    own = F.array(*(F.when(broken, f"{path}{rule}") for rule, broken in rules))
+    found = [F.array_compact(own.cast("array<string>"))]
+    found += [_violations(value, part, path, scope) for part in schema.get("allOf", [])]
+    if "$ref" in schema:
+        target, inner_scope = scope.follow(schema["$ref"])
+        found.append(_violations(value, target, path, inner_scope))
     for name, inner in schema.get("properties", {}).items():
-        found.append(violations(_members(value)[name], inner, f"{path}.{name}"))
+        found.append(_violations(_members(value)[name], inner, f"{path}.{name}", scope))
+    if isinstance(for_others := schema.get("additionalProperties"), Mapping):
+        declared = _declared(schema)
+        others = F.map_filter(_members(value), lambda name, _: ~F.array_contains(declared, name))
+        found.append(of_each(F.map_values(others), for_others, ".*"))
     if "items" in schema:
-        rules = schema["items"]
-        each = F.transform(_items(value), lambda item: violations(item, rules, f"{path}[]"))
-        found.append(F.coalesce(F.array_distinct(F.flatten(each)), F.array()))
+        found.append(of_each(_items(value), schema["items"], "[]"))
     return F.concat(*found)
 
 
+def _alternatives(
+    value: Column, schema: Schema, path: str, scope: _Scope
+) -> Iterator[tuple[str, Column]]:
+    """The rules on how many of some schemas the value has to meet."""
+
+    def met(options: list[Schema]) -> Column:
+        sound = (F.size(_violations(value, option, path, scope)) == 0 for option in options)
+        return F.when(F.isnotnull(value), sum(one.cast("int") for one in sound))
+
+    if "anyOf" in schema:
+        yield ":anyOf", met(schema["anyOf"]) == 0
+    if "oneOf" in schema:
+        yield ":oneOf", met(schema["oneOf"]) != 1
+    if "not" in schema:
+        yield ":not", met([schema["not"]]) == 1
+
+
 def _rules(value: Column, schema: Schema) -> Iterator[tuple[str, Column]]:
     """Each rule on the value itself, with a condition that is true where it is broken."""
     if types := schema.get("type"):
         yield ":type", ~_is_a(value, *([types] if isinstance(types, str) else types))
     if "enum" in schema:
-        allowed = [F.to_json(F.parse_json(F.lit(json.dumps(one)))) for one in schema["enum"]]
-        yield ":enum", ~F.to_json(value).isin(allowed)
+        yield ":enum", ~F.to_json(value).isin([_canonical(one) for one in schema["enum"]])
+    if "const" in schema:
+        yield ":const", F.to_json(value) != _canonical(schema["const"])
 
     text = F.when(_is_a(value, "string"), value.try_cast("string"))
     number = F.when(_is_a(value, "number"), value.try_cast("double"))
+    items, names = _items(value), F.map_keys(_members(value))
     bounded = {
-        ("minimum", "maximum"): number,
-        ("minLength", "maxLength"): F.length(text),
-        ("minItems", "maxItems"): F.array_size(_items(value)),
+        ("minimum", "maximum"): (number, lt),
+        ("exclusiveMinimum", "exclusiveMaximum"): (number, le),
+        ("minLength", "maxLength"): (F.length(text), lt),
+        ("minItems", "maxItems"): (F.array_size(items), lt),
+        ("minProperties", "maxProperties"): (F.array_size(names), lt),
     }
-    for (least, most), measure in bounded.items():
+    for (least, most), (measure, falls_short) in bounded.items():
         if least in schema:
-            yield f":{least}", measure < schema[least]
+            yield f":{least}", falls_short(measure, schema[least])
         if most in schema:
-            yield f":{most}", measure > schema[most]
+            yield f":{most}", falls_short(schema[most], measure)
     if "pattern" in schema:
         yield ":pattern", ~text.rlike(schema["pattern"])
+    if schema.get("uniqueItems"):
+        different = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
+        yield ":uniqueItems", F.array_size(different) < F.array_size(items)
 
-    names = F.map_keys(_members(value))
     for name in schema.get("required", []):
         yield f".{name}:required", ~F.array_contains(names, name)
-    others_allowed = schema.get("additionalProperties", True)
-    if not isinstance(others_allowed, bool):
-        raise ValueError("additionalProperties must be true or false")
-    if not others_allowed:
-        declared = F.lit(list(schema.get("properties", {}))).cast("array<string>")
-        yield ":additionalProperties", F.array_size(F.array_except(names, declared)) > 0
+    if schema.get("additionalProperties") is False:
+        yield ":additionalProperties", F.array_size(F.array_except(names, _declared(schema))) > 0
+
+
+def _canonical(constant: Any) -> Column:
+    return F.to_json(F.parse_json(F.lit(json.dumps(constant))))
+
+
+def _declared(schema: Schema) -> Column:
+    return F.lit(list(schema.get("properties", {}))).cast("array<string>")
 
 
 def _is_a(value: Column, *types: str) -> Column:
