@@ -63,7 +63,7 @@ def component_leaders(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame
             chosen = Lookup(leaders.toDF(*within, end, f"{end}_leader"), nodes)
             edges = chosen.onto(edges, [*within, end])
         merged = edges.select(*within, *ends("person_a_leader", "person_b_leader"))
-        edges, rows = counted(merged.where("person_a <> person_b").distinct())
+        edges, rows = counted(merged.where("person_a <> person_b").distinct(), step=len(levels))
 
     roots, known = levels.pop()
     for leaders, nodes in reversed(levels):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.values import chance, or_zero
 from kithgraph.graph.communities import propagate_labels
-from kithgraph.operators.lineage import counted, materialize, measured, union_all
+from kithgraph.operators.lineage import counted, materialize, measured, store, union_all
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.skew import Lookup
 
@@ -49,7 +49,7 @@ class _Level:
         trial, reached, failures = self.start, -1.0, 0
         for step in count(1):
             judged, seen = measured(
-                self._judge(trial), modularity=F.sum("quality"), prospect=F.sum("prospect")
+                self._judge(trial), step, modularity=F.sum("quality"), prospect=F.sum("prospect")
             )
             gain = seen["modularity"] - reached
             if gain > TIE:
@@ -68,7 +68,7 @@ class _Level:
     def contracted(self, placement: DataFrame) -> Self:
         """The graph between the communities of ``placement``."""
         placed = Lookup(placement, self.node_count)
-        edges = materialize(
+        edges = store(
             self.edges.transform(placed.named("person", "own").onto, "person")
             .transform(placed.named("neighbour", "other").onto, "neighbour")
             .groupBy(F.col("own").alias("person"), F.col("other").alias("neighbour"))

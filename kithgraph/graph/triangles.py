@@ -1,5 +1,7 @@
 """Triangles of friendships, and the measures of closeness that rest on them."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,8 +73,8 @@ def tight_friendships(graph: Neighbours, min_support: int = 2) -> DataFrame:
     require_positive("min_support", min_support)
     is_weak = F.col("support") < min_support
     supports = sides(triangles(graph)).groupBy(*ENDS).agg(F.count("*").alias("support"))
-    while True:
-        supports, seen = measured(supports, weak=F.count_if(is_weak))
+    for step in count(1):
+        supports, seen = measured(supports, step, weak=F.count_if(is_weak))
         if not seen["weak"]:
             return supports
         touched = graph.shared(supports.where(is_weak).select(*ENDS), *ENDS)

@@ -1,6 +1,5 @@
 """Computing a table once, in the shared folder, where it survives the loss of any executor."""
 
-import re
 from collections.abc import Iterable
 from functools import reduce
 from typing import Any
@@ -12,7 +11,7 @@ from kithgraph.session import apply_required_settings
 from kithgraph.sources.folders import scratch_folder, shared_folder
 from kithgraph.sources.tables import replace_table
 
-MAX_ESTIMATE_DIGITS = 500
+STEPS_PER_WRITTEN_TABLE = 2
 FRAMES_PER_WRITTEN_TABLE = 32
 
 
@@ -22,30 +21,33 @@ def store(frame: DataFrame) -> DataFrame:
     return replace_table(frame, scratch_folder(frame.sparkSession, "table"))
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, step: int | None = None) -> DataFrame:
     """Compute ``frame`` now and cut its lineage.
 
     A checkpoint inherits its plan's size estimate, which every self-join in a loop squares until
-    planning takes longer than running. Before that, a written table takes the checkpoint's place
-    and resets the estimate to a real size.
+    planning takes longer than running. A loop that joins its state with itself therefore gives its
+    ``step``, counted from 1. At the first step and at regular ones after it, a written table takes
+    the checkpoint's place and resets the estimate to a real size.
     """
-    if _digits_of_size_estimate(frame) > MAX_ESTIMATE_DIGITS:
+    if step is not None and (step - 1) % STEPS_PER_WRITTEN_TABLE == 0:
         return store(frame)
     apply_required_settings(frame.sparkSession)
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def measured(
+    frame: DataFrame, step: int | None = None, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``frame`` and evaluate whole-table ``aggregates`` in the same pass."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(frame.observe(observation, *named)), observation.get
+    return materialize(frame.observe(observation, *named), step), observation.get
 
 
-def counted(frame: DataFrame) -> tuple[DataFrame, int]:
+def counted(frame: DataFrame, step: int | None = None) -> tuple[DataFrame, int]:
     """Materialize ``frame`` and count its rows in the same pass."""
-    kept, seen = measured(frame, rows=F.count("*"))
+    kept, seen = measured(frame, step, rows=F.count("*"))
     return kept, seen["rows"]
 
 
@@ -73,11 +75,3 @@ class Pile:
     def rows(self) -> DataFrame:
         """Everything set aside so far."""
         return union_all(self._written + self._loose)
-
-
-def _digits_of_size_estimate(frame: DataFrame) -> int:
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().simpleString()
-    size = re.match(r"sizeInBytes=[\d.,]+(?:E\+(\d+))? ", estimate)
-    if size is None:
-        raise RuntimeError(f"this Spark version reports sizes in an unknown form: {estimate}")
-    return int(size[1] or 0)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithgraph.operators.adjacency import reverse_pages
-from kithgraph.operators.lineage import materialize
+from kithgraph.operators.lineage import counted, materialize
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.operators.ordering import with_earlier, with_position
 from kithgraph.operators.ranking import take_heads
@@ -105,6 +105,13 @@ def test_a_callers_session_gets_the_settings_that_results_depend_on(spark):
 
 def test_a_long_loop_of_self_joins_stays_quick_to_plan(spark):
     table = spark.range(0, 3, 1, 1)
-    for _ in range(40):
-        table = materialize(table.join(F.broadcast(table), "id"))
+    for step in range(1, 41):
+        table = materialize(table.join(F.broadcast(table), "id"), step)
     assert tuples(table) == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("size", [0, 3])
+def test_a_step_is_counted_whether_it_is_written_or_checkpointed(spark, size):
+    steps = [counted(spark.range(size), step) for step in (None, 1, 2, 3)]
+    assert [bool(table.inputFiles()) for table, _ in steps] == [False, True, False, True]
+    assert [(table.count(), rows) for table, rows in steps] == [(size, size)] * 4
