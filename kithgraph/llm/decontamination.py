@@ -3,12 +3,17 @@
 An item may differ from a passage by ``k`` inserted, deleted or replaced words. Cut into ``k + 1``
 pieces, it then has one piece that stands in the passage unchanged. Documents are searched for the
 pieces, and only the surroundings of a hit are compared with the item. No match can be missed.
+
+Items that are written from one template share pieces, so a common phrase may hit thousands of them
+wherever it stands. Hits are therefore taken a bounded block at a time, and surroundings with too
+few of the item's words are ruled out before any distance is computed.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.llm.corpus import pack, settle, unpack, valid_text
-from kithgraph.llm.tasks import map_values, ranges, share
+from kithgraph.llm.tasks import bounded_slices, map_values, offsets_of, ranges, run_starts, share
 from kithgraph.llm.words import bare_words, run_hashes
 
 MATCHES = "array<struct<item_id: bigint, distance: bigint, end_word: bigint>>"
@@ -24,6 +29,7 @@ MATCH_FIELDS = [("item_id", pa.int64()), ("distance", pa.int64()), ("end_word",
 ERROR_RATE, MIN_WORDS, SHARD_BYTES = 0.2, 8, 16 << 20
 SLICE_BYTES = 4 << 20
 FILTER_BITS = 22
+HITS_PER_BLOCK, WORDS_PER_BLOCK = 1 << 16, 1 << 18
 
 
 def find_contamination(
@@ -109,44 +115,60 @@ class PieceIndex:
         self._hashes, self._items, self._starts = hashes[order], item[order], starts[order]
         self._filter = np.zeros(1 << FILTER_BITS, bool)
         self._filter[hashes >> (64 - FILTER_BITS)] = True
+        self._vocabulary = np.unique(_tagged(self._words, np.arange(len(pieces)), self._sizes))
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The matches of each text."""
         words, offsets = bare_words(texts)
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        for places, pieces in self._hits(words):
+            regions = self._regions(places, pieces, offsets)
+            for text, item, start, stop in regions[self._could_match(regions, words)].tolist():
+                pattern = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
+                ends = count(start + 1 - int(offsets[text]))
+                closest = min(zip(distances(pattern, words[start:stop].tolist()), ends))
+                if closest[0] <= self._budgets[item]:
+                    best[text, item] = min(closest, best.get((text, item), closest))
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for (text, item), regions in self._regions(words, offsets).items():
-            pattern = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
-            distance, end = min(
-                (distance, start + length - offsets[text])
-                for start, stop in regions
-                for length, distance in enumerate(distances(pattern, words[start:stop].tolist()), 1)
-            )
-            if distance <= self._budgets[item]:
-                found[text].append((self._ids[item], distance, end))
+        for (text, item), closest in sorted(best.items()):
+            found[text].append((self._ids[item], *closest))
         return pa.array(found, pa.list_(pa.struct(MATCH_FIELDS)))
 
-    def _regions(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple, list[list[int]]]:
-        """For each text and item, the disjoint stretches of words where a match could lie."""
-        hits = []
+    def _hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks of places, and the pieces that start there."""
         for length in self._lengths:
             hashes = run_hashes(words, length)
             places = np.flatnonzero(self._filter[hashes >> (64 - FILTER_BITS)])
             first = np.searchsorted(self._hashes, hashes[places])
             equal = np.searchsorted(self._hashes, hashes[places], "right") - first
-            places, pieces = np.repeat(places, equal), ranges(first, equal)
-            text, item = np.searchsorted(offsets, places, "right") - 1, self._items[pieces]
-            aligned, slack = places - self._starts[pieces], self._budgets[item]
-            starts = np.maximum(aligned - slack, offsets[text])
-            stops = np.minimum(aligned + self._sizes[item] + slack, offsets[text + 1])
-            hits += zip(text.tolist(), item.tolist(), starts.tolist(), stops.tolist())
-        regions = defaultdict(list)
-        for text, item, start, stop in sorted(hits):
-            own = regions[text, item]
-            if own and start <= own[-1][1]:
-                own[-1][1] = max(own[-1][1], stop)
-            else:
-                own.append([start, stop])
-        return regions
+            for block in bounded_slices(equal, HITS_PER_BLOCK):
+                yield np.repeat(places[block], equal[block]), ranges(first[block], equal[block])
+
+    def _regions(self, places: np.ndarray, pieces: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Rows of text, item, start and stop: the stretches where these hits' matches could lie."""
+        text, item = np.searchsorted(offsets, places, "right") - 1, self._items[pieces]
+        aligned = places - self._starts[pieces]
+        order = np.lexsort((aligned, item, text))
+        text, item, aligned = text[order], item[order], aligned[order]
+        starts = np.maximum(aligned - self._budgets[item], offsets[text])
+        stops = np.minimum(aligned + self._sizes[item] + self._budgets[item], offsets[text + 1])
+        opens = run_starts(text) | run_starts(item) | (starts > np.roll(stops, 1))
+        return np.column_stack([text[opens], item[opens], starts[opens], stops[np.roll(opens, -1)]])
+
+    def _could_match(self, regions: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Whether each region has as many of its item's words as a match leaves unchanged."""
+        _, item, starts, stops = regions.T
+        sizes, shared = stops - starts, np.zeros(len(regions), np.int64)
+        for block in bounded_slices(sizes, WORDS_PER_BLOCK):
+            asked = _tagged(words[ranges(starts[block], sizes[block])], item[block], sizes[block])
+            nearest = self._vocabulary.take(np.searchsorted(self._vocabulary, asked), mode="clip")
+            shared[block] = np.diff(offsets_of(nearest == asked)[offsets_of(sizes[block])])
+        return shared >= self._sizes[item] - self._budgets[item]
+
+
+def _tagged(words: np.ndarray, items: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Runs of word hashes, each tied to its item. A clash costs only a needless comparison."""
+    return words + np.repeat(items.astype(np.uint64), sizes)
 
 
 def distances(pattern: Sequence[int], text: Sequence[int]) -> Iterator[int]:

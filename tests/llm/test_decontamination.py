@@ -3,11 +3,12 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kithgraph.llm import queries
+from kithgraph.llm import decontamination, queries
 from kithgraph.llm.corpus import read_corpus_table
 from kithgraph.llm.decontamination import distances, find_contamination, without_contaminated
 from tests.llm.support import ODD_ROWS, checked_rows, documents, plan_of, prose, reworded
@@ -47,6 +48,45 @@ def test_no_match_is_missed_in_a_tiny_vocabulary(spark, shard_bytes):
         assert row.matches == [match for match in best if match[1] <= len(items[match[0]]) // 5]
 
 
+def searched(items, texts):
+    table = pa.table({"item_id": range(len(items)), "text": items})
+    found = decontamination.PieceIndex(table, 0.2, 8).search(pa.array(texts))
+    return [[tuple(match.values()) for match in matches] for matches in found.to_pylist()]
+
+
+@pytest.mark.parametrize("block", [1, 7, 1 << 16])
+def test_matches_do_not_depend_on_how_hits_are_cut_into_blocks(monkeypatch, block):
+    monkeypatch.setattr(decontamination, "HITS_PER_BLOCK", block)
+    monkeypatch.setattr(decontamination, "WORDS_PER_BLOCK", 10 * block)
+    draw = random.Random(1)
+    items = [draw.choices("abcd", k=draw.randint(8, 25)) for _ in range(15)]
+    texts = [
+        [new for word in 2 * item for new in draw.choice([*[word] * 12, "", "z", f"{word}z"])]
+        for item in items * 3
+    ]
+    found = searched(*([" ".join(words) for words in side] for side in (items, texts)))
+    assert 20 < sum(map(bool, found)) < len(texts)
+    for text, matches in zip(texts, found):
+        tables = [list(edit_table(item, text)) for item in items]
+        best = [(n, min(table), table.index(min(table)) + 1) for n, table in enumerate(tables)]
+        assert matches == [match for match in best if match[1] <= len(items[match[0]]) // 5]
+
+
+def test_a_phrase_that_all_items_share_costs_no_comparisons(monkeypatch):
+    compared = []
+
+    def recorded(pattern, text):
+        compared.append(pattern)
+        return distances(pattern, text)
+
+    monkeypatch.setattr(decontamination, "distances", recorded)
+    # Questions made up for the test, all from one template.
+    items = [f"Which of the following is true? {prose(n, 24)}" for n in range(500)]
+    texts = [f"{prose(n)} which of the following is true {prose(n + 1)}" for n in range(500, 700)]
+    assert searched(items, [*texts, items[3]]) == [*[[]] * 200, [(3, 0, 30)]]
+    assert len(compared) <= 3
+
+
 def test_the_budget_case_and_punctuation(spark):
     item = prose(40, 19) + " straße"
     rows = [
