@@ -74,17 +74,25 @@ class PieceModel:
         return [decoders[kind](piece) for piece, kind in zip(self.pieces, self.kinds)]
 
     def tokenizer(self) -> Tokenizer:
-        """A tokenizer that gives the model's ids."""
+        """A tokenizer that gives the model's ids; for a model with a ``charsmap``, of normal text.
+
+        The library would apply those character rules a grapheme at a time, not by longest match,
+        and so lose combining marks. Such a model's texts have to be normalised beforehand.
+        """
         tokenizer = Tokenizer(self._bpe() if self.algorithm == BPE else self._unigram())
-        steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
+        if not self.charsmap:
+            tokenizer.normalizer = self._normalizer()
+        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, "never", split=False)
+        return tokenizer
+
+    def _normalizer(self) -> normalizers.Normalizer:
+        steps = []
         if self.squeezes_spaces:
             steps.append(normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), ""))
         if self.dummy_prefix:
             # Metaspace would leave the prefix out where a text starts with a space of its own.
             steps.append(normalizers.Prepend(" "))
-        tokenizer.normalizer = normalizers.Sequence(steps)
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, "never", split=False)
-        return tokenizer
+        return normalizers.Sequence(steps)
 
     def _bpe(self) -> models.BPE:
         """The file lists no merges: any two pieces merge, the sooner the higher their score."""

@@ -27,6 +27,7 @@ PARITY_PROBES = [
     f"a{MARKER} b {MARKER}",
     "<s> <unk> <0x41> </s>",
     "café cafe\u0301 ﬁ 日本 \U0001f9a9 12345",
+    "ＡＢ① ｶﾞ \u1112\u1161\u11ab ﬁ\u0301 e\u0323\u0302",
     *(" " * spaces + "the end" for spaces in range(40)),
 ]
 # A stray byte decodes to a lone surrogate under "surrogateescape"; each becomes one U+FFFD.
@@ -84,7 +85,7 @@ class PieceEncoder:
         model = PieceModel.parse(content)
         self._tokenizer, self._decoder = model.tokenizer(), PieceDecoder(model)
         self._content, self._audit_every, self._threads = content, audit_every, threads
-        self._next_audit = 0
+        self._has_rules, self._next_audit = bool(model.charsmap), 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ``ids`` of each text, and whether they ``round_trip``."""
@@ -92,7 +93,8 @@ class PieceEncoder:
         # thread for each core of the machine in every worker.
         os.environ.setdefault("RAYON_NUM_THREADS", str(self._threads))
         plain = texts.to_pylist()
-        lists = [one.ids for one in self._tokenizer.encode_batch_fast(plain)]
+        normal = list(map(self._original.normalize, plain)) if self._has_rules else plain
+        lists = [one.ids for one in self._tokenizer.encode_batch_fast(normal)]
         for row in range(self._next_audit, len(plain), self._audit_every):
             if lists[row] != self._original.encode(plain[row]):
                 raise ParityError(f"the ids differ for the text that starts {plain[row][:80]!r}")

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from kithgraph.llm import piece_model, queries
 from kithgraph.llm.corpus import read_corpus_table, tokenizer_file
@@ -72,6 +72,16 @@ def test_a_unigram_model_is_rebuilt(options):
     assert_parity(tiny_unigram(*options))
 
 
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+@pytest.mark.parametrize("options", [(1, 1, 1), (1, 1, 0), (0, 0, 1)])
+def test_a_model_with_character_rules_is_rebuilt(rules, options):
+    # Protocol Buffers messages that are put end to end read as one.
+    compiled = SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    content = compiled + tiny_unigram(*options)
+    assert PieceModel.parse(content).charsmap
+    assert_parity(content)
+
+
 def test_the_query_has_the_librarys_ids_and_round_trips(spark, small_dir, path):
     texts = dict(row[:2] for row in read_corpus_table(spark, small_dir, "documents").collect())
     expected = zip(texts, SentencePieceProcessor(model_file=path).encode(list(texts.values())))
