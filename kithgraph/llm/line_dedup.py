@@ -84,7 +84,8 @@ def _edited(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame:
     rank = F.lit(0) if rank is None else rank
     texts = docs.select(*row_key(), rank.alias("rank"), valid_text().alias("text"))
     repeats = union_all(judged.where("lost") for judged in _judged_units(texts, units))
-    listed = repeats.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # A set stays within one text's size, however often that row is repeated.
+    listed = repeats.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     found = beside(docs, settle(listed.withColumn("spans", spans.merged(F.col("spans")))))
     left = spans.cut_out(valid_text("row.text").cast("binary"), F.col("spans")).cast("string")
     return found.withColumn("text", F.when(F.isnull("spans"), F.col("row.text")).otherwise(left))

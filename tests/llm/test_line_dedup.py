@@ -69,6 +69,13 @@ def test_a_line_in_every_document_stays_once(spark):
     assert found == {n: prose(n, 8) if n else text for n, text in rows}
 
 
+def test_a_much_repeated_row_loses_the_same_span_everywhere(spark):
+    line = f"{prose(-1, 20)}\n"
+    rows = [(1, line), *[(2, f"{line}own words")] * 500]
+    found = remove_repeated_units(documents(spark, rows)).where("doc_id = 2")
+    assert found.select("text", "n_removed").collect() == [("own words", len(line.encode()))] * 500
+
+
 def test_odd_rows_and_passages_inside_lines(spark):
     words = prose(10, 80).split()
     rows = [
