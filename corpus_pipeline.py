@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the long lines and the passages of 50 words that came earlier, and recount n_chars.
+    """Remove the lines and the passages of 50 words that came earlier, and recount n_chars.
 
     Documents that this empties are dropped. Texts that were null or empty before stay as they are.
     """

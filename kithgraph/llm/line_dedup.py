@@ -41,12 +41,12 @@ class Units:
     """What is removed where it repeats.
 
     These are each ``kind``, a line or a paragraph, of ``min_chars`` normalised characters or more,
-    and unless ``passage_words`` is None, each run of so many words. Shorter text, such as a heading
-    or a licence note, recurs in documents that have nothing else in common, and stays.
+    and unless ``passage_words`` is None, each run of so many words. By default that is every line
+    that is not blank, as the most repeated ones, such as footers and licence notes, are short.
     """
 
     kind: str = "line"
-    min_chars: int = 100
+    min_chars: int = 1
     passage_words: int | None = 50
 
     def __post_init__(self) -> None:

@@ -27,7 +27,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the long lines and 50-word passages that came earlier, and their spans."""
+    """Every text without the lines and 50-word passages that came earlier, and their spans."""
     cleaned = remove_repeated_units(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "removed_spans", "n_removed")
 

@@ -23,7 +23,7 @@ def brute_force(rows):
         covered = bytearray(len(data))
         for kind, start, end in lines + passages:
             normal = b" ".join(data[start:end].split()).decode().lower()
-            if (kind, normal) in seen and (kind == "passage" or len(normal) >= 100):
+            if (kind, normal) in seen and normal:
                 covered[start:end] = b"x" * (end - start)
             seen.add((kind, normal))
         left = bytes(byte for byte, gone in zip(data, covered) if not gone)
@@ -69,6 +69,13 @@ def test_a_line_in_every_document_stays_once(spark):
     assert found == {n: prose(n, 8) if n else text for n, text in rows}
 
 
+def test_repeated_lines_go_however_short_and_blank_ones_stay(spark):
+    # Footers made up for the test.
+    first = f"{A}\n\nAll rights reserved.\né"
+    rows = [(1, first), (2, f"É\n{B}\n \n\nall rights  reserved.\n \n"), (3, "ALL RIGHTS RESERVED.")]
+    assert texts(without_repeated_units(documents(spark, rows))) == {1: first, 2: f"{B}\n \n\n \n"}
+
+
 def test_a_much_repeated_row_loses_the_same_span_everywhere(spark):
     line = f"{prose(-1, 20)}\n"
     rows = [(1, line), *[(2, f"{line}own words")] * 500]
