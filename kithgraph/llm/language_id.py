@@ -2,47 +2,77 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.llm import ppm
-from kithgraph.llm.corpus import pack, settle, text_bytes, unpack
-from kithgraph.llm.tasks import bounded_slices, bytes_of, map_values, share, sizes_of
+from kithgraph.llm.corpus import KEY, beside, pack, row_key, settle, text_bytes, unpack
+from kithgraph.llm.tasks import bounded_slices, bytes_of, lists_of, map_values, share, sizes_of
+from kithgraph.operators.lineage import Pile
+from kithgraph.operators.ordering import with_position
 
 UNDETERMINED = "und"
 SLICE_BYTES = 2 << 20
+BEST = "struct<lang: string, score: double, bits: double>"
+# Code lengths tie if they differ by no more than this share, as a sum does when it is regrouped.
+ROUNDING = 1e-13
+
+# A language and a path in its tree, as in ``ppm.path_of``.
+Place = tuple[str, int]
 
 
 @dataclass
-class LanguageModels:
-    """A context tree per language, in the order of the languages' names."""
+class ModelShard:
+    """The parts of the context trees that code all grams from ``start`` to before ``stop``."""
 
     order: int
     trees: dict[str, ppm.ContextTree]
+    start: Place
+    stop: Place
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The exact bits of each text (rows) in each language (columns)."""
+        """The exact bits of this shard's grams in each text (rows) and language (columns)."""
         data, offsets = bytes_of(texts)
         grams = pc.dictionary_encode(ppm.grams_of(data, offsets, self.order))
         distinct, places = grams.dictionary.to_numpy(), grams.indices.to_numpy().astype(np.intp)
-        filled = np.flatnonzero(np.diff(offsets))
+        paths, filled = ppm.path_of(distinct, self.order), np.flatnonzero(np.diff(offsets))
         bits = np.zeros((len(texts), len(self.trees)))
-        for column, tree in enumerate(self.trees.values()):
-            per_byte = tree.code_lengths(distinct).take(places)
-            bits[filled, column] = np.add.reduceat(per_byte, offsets[filled])
+        for column, (lang, tree) in enumerate(self.trees.items()):
+            own = (lang > self.start[0]) | (paths >= self.start[1])
+            own &= (lang < self.stop[0]) | (paths < self.stop[1])
+            per_gram = np.zeros(len(distinct))
+            per_gram[own] = tree.code_lengths(distinct[own])
+            bits[filled, column] = np.add.reduceat(per_gram.take(places), offsets[filled])
         return bits
 
-    def identify(self, texts: pa.Array) -> pa.Array:
-        """Each text's best language, that language's posterior, and the bits it needs."""
-        bits = self.code_lengths(texts)
-        least = bits.min(axis=1)
-        posterior = 1 / np.exp2(least[:, None] - bits).sum(axis=1)
-        names = pa.array(list(self.trees)).take(bits.argmin(axis=1))
-        return pa.StructArray.from_arrays([names, posterior, least], ["lang", "score", "bits"])
+
+@dataclass
+class LanguageModels:
+    """All ``counts`` of the languages ``names``, and the ``bounds`` that cut them into shards."""
+
+    order: int
+    names: list[str]
+    counts: DataFrame
+    bounds: list[Place]
+
+    def shards(self) -> Iterator[ModelShard]:
+        """Load one shard after the other, with its trees in the order of their names."""
+        place = F.struct("lang", "path")
+        for start, stop in pairwise(self.bounds):
+            inside = (place >= _literal(start)) & (place < _literal(stop))
+            # An escape leaves a range of paths only for a context on the way to its first.
+            way = F.array(*map(F.lit, ppm.paths_towards(start[1], self.order)))
+            above = (F.col("lang") == start[0]) & (F.col("path") == way[F.col("order")])
+            rows, trees = self.counts.where(inside | above).toArrow().sort_by("gram"), {}
+            for lang in sorted(rows["lang"].unique().to_pylist()):
+                own = rows.filter(pc.equal(rows["lang"], lang)).select(["order", "gram", "count"])
+                trees[lang] = ppm.ContextTree(*(column.to_numpy() for column in own.columns))
+            yield ModelShard(self.order, trees, start, stop)
 
 
 def fit_language_models(
@@ -53,9 +83,11 @@ def fit_language_models(
     Tasks count before they shuffle, and the shuffle key is language and gram, so a dominant
     language is spread like any other. Repeated rows count again; null and empty texts add nothing.
 
-    The trees are broadcast, so together they hold at most ``max_grams`` grams. Beyond that the
-    rarest are pruned, after counting, and their bytes are predicted from shorter contexts.
+    Every count is kept, in a written table. It is broadcast in shards of ``max_grams`` grams, each
+    with at most 256 more per context length for its escapes. A large language spans several.
     """
+    if max_grams < 1:
+        raise ValueError("max_grams must be positive")
     if not 0 <= order <= ppm.MAX_ORDER:
         raise ValueError(f"order must be from 0 to {ppm.MAX_ORDER}")
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), text_bytes().alias("text"))
@@ -66,13 +98,16 @@ def fit_language_models(
         .select("lang", "count", F.posexplode(suffixes).alias("order", "gram"))
         .groupBy("lang", "order", "gram")
         .agg(F.sum("count").alias("count"))
+        .withColumn("path", _path(order))
     )
-    kept = counts.where(F.col("count") > _pruned_up_to(counts, max_grams)).toArrow().sort_by("gram")
-    trees = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang)).select(["order", "gram", "count"])
-        trees[lang] = ppm.ContextTree(*(column.to_numpy() for column in own.columns))
-    return LanguageModels(order, trees)
+    sizes = dict(counts.groupBy("lang").count().collect())
+    names = sorted(sizes)
+    bounds = {(names[0], 0), (names[-1], ppm.ALPHABET**order)} if names else set()
+    if sum(sizes.values()) > max_grams:
+        places = with_position(counts.select("lang", "path"), ["lang", "path"])
+        firsts = places.where((F.col("position") - 1) % max_grams == 0).select("lang", "path")
+        bounds.update(map(tuple, firsts.collect()))
+    return LanguageModels(order, names, counts, sorted(bounds))
 
 
 def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -81,24 +116,75 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     Only the text is read, and all of it. Ties go to the first language by name. A text that is
     null or has no letter is ``und`` with score 0 and null bits, as is every text if no language was
     learned. Each row is scored by itself, so null ids and repeated rows stay as they are, and an
-    empty table gives no rows. There is no shuffle.
+    empty table gives no rows.
+
+    Models of one shard need no shuffle. Larger ones take a pass over the texts for each shard, and
+    the code lengths are then added up and joined to the rows.
     """
-    result_type = "struct<lang: string, score: double, bits: double>"
-    best = F.lit(None).cast(result_type)
-    if models.trees:
-        shared = share(docs.sparkSession, models)
-        best = map_values(
-            text_bytes(), lambda texts: shared.value.identify(texts), result_type, SLICE_BYTES
-        )
+    if not models.names:
+        scored = pack(docs, F.lit(None).cast(BEST).alias("best"))
+    elif len(models.bounds) == 2:
+        scored = _scored_at_once(docs, models)
+    else:
+        scored = _scored_by_shard(docs, models)
     found = F.when(F.col("row.text").cast("string").rlike(r"\p{L}"), F.col("best"))
     return unpack(
-        pack(docs, best.alias("best")),
+        scored,
         lang_pred=F.coalesce(found["lang"], F.lit(UNDETERMINED)),
         score=F.coalesce(found["score"], F.lit(0.0)),
         code_bits=found["bits"],
     )
 
 
+def _scored_at_once(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    names, shared = models.names, share(docs.sparkSession, next(models.shards()))
+
+    def identify(texts: pa.Array) -> pa.Array:
+        return _best(names, shared.value.code_lengths(texts))
+
+    return pack(docs, map_values(text_bytes(), identify, BEST, SLICE_BYTES).alias("best"))
+
+
+def _scored_by_shard(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    names, parts = models.names, Pile()
+    for shard in models.shards():
+        parts.add(_partial_lengths(docs, shard, names.index(shard.start[0])))
+
+    def identify(lists: pa.Array) -> pa.Array:
+        columns, lengths = (field.to_numpy() for field in lists.flatten().flatten())
+        bits = np.zeros((len(lists), len(names)))
+        np.add.at(bits, (np.repeat(np.arange(len(lists)), sizes_of(lists)), columns), lengths)
+        return _best(names, bits)
+
+    # Sorted, the parts add up to the same float in whatever order they arrive.
+    listed = F.sort_array(F.collect_list(F.struct("column", "bits")))
+    summed = parts.rows().groupBy(*KEY).agg(listed.alias("best"))
+    return beside(docs, settle(summed.withColumn("best", map_values(summed.best, identify, BEST))))
+
+
+def _partial_lengths(docs: DataFrame, shard: ModelShard, first_column: int) -> DataFrame:
+    """The ``bits`` that one shard gives each different document, by its languages' ``column``."""
+    shared = share(docs.sparkSession, shard)
+
+    def code(texts: pa.Array) -> pa.Array:
+        return lists_of(shared.value.code_lengths(texts))
+
+    lengths = map_values(text_bytes(), code, "array<double>", SLICE_BYTES)
+    written = settle(docs.select(*row_key(), lengths.alias("lengths")).dropDuplicates(KEY))
+    # With its lengths written, the shard can make room for the next.
+    shared.destroy()
+    parts = written.select(*KEY, F.posexplode("lengths").alias("column", "bits"))
+    return parts.withColumn("column", F.col("column") + first_column)
+
+
+def _best(names: list[str], bits: np.ndarray) -> pa.Array:
+    """Each text's best language, that language's posterior, and the bits it needs."""
+    least = bits.min(axis=1)
+    posterior = 1 / np.exp2(least[:, None] - bits).sum(axis=1)
+    best = pa.array(names).take((bits <= least[:, None] * (1 + ROUNDING)).argmax(axis=1))
+    return pa.StructArray.from_arrays([best, posterior, least], ["lang", "score", "bits"])
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique():
@@ -111,10 +197,13 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 )
 
 
-def _pruned_up_to(counts: DataFrame, max_grams: int) -> int:
-    """The least count such that at most ``max_grams`` grams are more frequent."""
-    # Different counts are few: n of them take about n * n / 2 bytes of text.
-    as_frequent = F.sum("grams").over(Window.orderBy(F.desc("count")))
-    histogram = counts.groupBy("count").agg(F.count("*").alias("grams"))
-    beyond = histogram.withColumn("kept", as_frequent).where(F.col("kept") > max_grams)
-    return beyond.agg(F.max("count")).first()[0] or 0
+def _path(order: int) -> Column:
+    """``ppm.path_of`` for the column ``gram``."""
+    path = F.lit(0).cast("long")
+    for back in range(1, order + 1):
+        path = F.shiftleft(path, 8) + F.shiftright("gram", 8 * back).bitwiseAND(0xFF)
+    return path
+
+
+def _literal(place: Place) -> Column:
+    return F.struct(F.lit(place[0]).alias("lang"), F.lit(place[1]).cast("long").alias("path"))

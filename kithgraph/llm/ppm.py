@@ -33,6 +33,19 @@ def gram_mask(order: int) -> int:
     return (1 << 8 * (order + 1)) - 1
 
 
+def path_of(grams: np.ndarray, order: int) -> np.ndarray:
+    """Each gram's context, newest byte highest. So ordered, a tree's branches are unbroken runs."""
+    paths = np.zeros_like(grams)
+    for back in range(1, order + 1):
+        paths = paths << 8 | grams >> 8 * back & 0xFF
+    return paths
+
+
+def paths_towards(path: int, order: int) -> list[int]:
+    """The paths of a context when it is cut to each length from 0 to ``order`` bytes."""
+    return [path >> 8 * cut << 8 * cut for cut in range(order, -1, -1)]
+
+
 @dataclass
 class _Level:
     """The contexts of one length, sorted, and the grams under them."""

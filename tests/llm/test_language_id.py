@@ -48,7 +48,7 @@ def examples(spark):
 
 @pytest.mark.parametrize("order", [0, 3, 6])
 def test_code_lengths_are_those_of_a_textbook_coder(examples, order):
-    models = fit_language_models(examples, order)
+    (models,) = fit_language_models(examples, order).shards()
     texts = ["", prose(3), "abrakadabra", "", "日本", "a", ""]
     assert list(models.trees) == ["aa", "bb", "zz"]
     for lang, bits in zip(models.trees, models.code_lengths(pa.array(texts)).T):
@@ -56,11 +56,32 @@ def test_code_lengths_are_those_of_a_textbook_coder(examples, order):
         assert bits.tolist() == pytest.approx([textbook_bits(own, text, order) for text in texts])
 
 
-def test_a_pruned_model_is_bounded_and_still_a_code(examples):
-    trees = fit_language_models(examples, max_grams=200).trees
-    assert 100 < sum(len(level.grams) for tree in trees.values() for level in tree._levels) <= 200
+def test_shards_are_bounded_and_together_are_the_whole_code(examples):
     grams = int.from_bytes(b"ren") << 8 | np.arange(256)
-    assert 0.5 < np.exp2(-trees["aa"].code_lengths(grams)).sum() <= 1 + 1e-9
+    (whole,) = fit_language_models(examples).shards()
+    assert 0.5 < np.exp2(-whole.trees["aa"].code_lengths(grams)).sum() <= 1 + 1e-9
+    texts, bits = pa.array([prose(3, 500), "abrakadabra", "", "日本\0a\0\0k"]), Counter()
+    for shard in fit_language_models(examples, max_grams=200).shards():
+        levels = [level for tree in shard.trees.values() for level in tree._levels]
+        for_escapes = sum(level.symbols.max() for level in whole.trees[shard.start[0]]._levels)
+        assert sum(len(level.grams) for level in levels) <= 200 + for_escapes
+        bits.update(dict(zip(shard.trees, shard.code_lengths(texts).T)))
+    assert np.column_stack([*bits.values()]) == pytest.approx(whole.code_lengths(texts), rel=1e-12)
+
+
+def test_models_beyond_one_shard_stay_exact_and_keep_a_rare_language(spark):
+    known = [*EXAMPLES, ("rare", "日本")]
+    models = fit_language_models(spark.createDataFrame(known, SCHEMA), max_grams=500)
+    rows = [*ODD_ROWS, (10, "日本"), (11, "abracadabra")]
+    result = identify_language(documents(spark, rows), models)
+    for row in checked_rows(result, rows, "lang_pred", "score", "code_bits"):
+        if not any(map(str.isalpha, row.text or "")):
+            assert (row.lang_pred, row.score, row.code_bits) == ("und", 0, None)
+        elif len(row.text) > 1:
+            lang, score = {10: ("rare", 1), 11: ("bb", 1)}.get(row.doc_id, ("aa", 0.5))
+            own = [text for name, text in known if name == lang]
+            assert (row.lang_pred, row.score) == (lang, pytest.approx(score))
+            assert row.code_bits == pytest.approx(textbook_bits(own, row.text, 3), rel=1e-9)
 
 
 def test_held_out_documents_are_identified(spark, medium_dir):
