@@ -149,24 +149,27 @@ def audited_beam(
 ) -> int:
     """The first beam, doubling, with which the graph passes its recall audits against a scan.
 
-    One audit asks a sample of the real queries. These may have no match at all and so prove
-    nothing. Where searches have no hint to start from, a second audit therefore asks probes placed
-    right at the threshold from random nodes: so many that missing none shows ``recall`` with 95%
-    confidence. Only a scan can promise a recall of 1.
+    One audit asks a sample of the real queries, and gives no credit for finding the node that a
+    hint names. These may have no other match and so prove nothing. A second audit therefore asks,
+    without hints, probes placed right at the threshold from random nodes: so many that missing none
+    shows ``recall`` with 95% confidence. Only a scan can promise a recall of 1.
     """
     scan, random, least = len(graph.vectors), np.random.default_rng(0), threshold - ROUNDING
     if recall == 1:
         return scan
     sample = random.permutation(len(queries))[:AUDIT_QUERIES]
     audits = [(queries[sample], None if hints is None else hints[sample], recall)]
-    if hints is None and queries.shape[1] > 1:
+    if queries.shape[1] > 1:
         targets = random.choice(graph.vectors, round(3 / (1 - recall))).astype(float)
         aside = random.normal(size=targets.shape)
         aside = _unit(aside - targets * np.vecdot(aside, targets)[:, None])
         audits.append((threshold * targets + np.sqrt(1 - threshold**2) * aside, None, 1))
 
     def matches(asked: np.ndarray, starts: np.ndarray | None, beam: int) -> int:
-        return sum(len(rows) for rows, _ in graph.within(asked, least, beam, starts))
+        return sum(
+            len(rows) if starts is None else np.count_nonzero(nodes != starts[rows])
+            for rows, nodes in graph.within(asked, least, beam, starts)
+        )
 
     beam = FIRST_BEAM
     for asked, starts, share in audits:

@@ -76,6 +76,15 @@ def test_the_audit_of_a_broken_graph_ends_in_a_scan():
     assert audited_beam(Hnsw(vectors, [np.full((300, 4), NONE)]), vectors, None, 0.98, 0.9) >= 300
 
 
+@pytest.mark.parametrize("place", [1000, 2000, 3998])
+def test_finding_only_itself_does_not_pass_the_audit_of_a_shard_with_one_rare_link(place):
+    vectors = units(np.random.default_rng(4).normal(size=(4000, 32)))
+    vectors[[place + 1]] = units(vectors[[place]] + 0.01)
+    graph, hints = Hnsw(vectors, [np.full((4000, 4), NONE)]), np.arange(4000)
+    found = graph.within(vectors, 0.98, audited_beam(graph, vectors, hints, 0.98, 0.999), hints)
+    assert sum((rows != nodes).sum() for rows, nodes in found) == 2
+
+
 def test_odd_rows(spark):
     rows = {
         (1, (1e300, 1e300), 0): (3, 1, True),
