@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from kithgraph.llm.corpus import pack, settle, unpack, valid_text
 from kithgraph.llm.tasks import bounded_slices, map_values, offsets_of, ranges, run_starts, share
-from kithgraph.llm.words import bare_words, run_hashes
+from kithgraph.llm.words import bare_sizes, bare_words, run_hashes
 
 MATCHES = "array<struct<item_id: bigint, distance: bigint, end_word: bigint>>"
 MATCH_FIELDS = [("item_id", pa.int64()), ("distance", pa.int64()), ("end_word", pa.int64())]
-ERROR_RATE, MIN_WORDS, SHARD_BYTES = 0.2, 8, 16 << 20
+ERROR_RATE, MIN_WORDS, MIN_CHARS, SHARD_BYTES = 0.2, 8, 20, 16 << 20
 SLICE_BYTES = 4 << 20
 FILTER_BITS = 22
 HITS_PER_BLOCK, WORDS_PER_BLOCK = 1 << 16, 1 << 18
@@ -38,6 +38,7 @@ def find_contamination(
     error_rate: float = ERROR_RATE,
     min_words: int = MIN_WORDS,
     shard_bytes: int = SHARD_BYTES,
+    min_chars: int = MIN_CHARS,
 ) -> DataFrame:
     """Add ``matches``, the items of ``benchmark(item_id, text)`` in a text, and ``contaminated``.
 
@@ -45,15 +46,19 @@ def find_contamination(
     edits, rounded down. A match has the ``item_id``, the least ``distance``, and ``end_word``: the
     number of the document's words up to the end of the first passage that is so close.
 
-    Items of fewer than ``min_words`` words occur in clean text by chance and match nothing; nor do
-    null and empty ones. Repeated items count once. Null and empty documents are clean, as are all
-    if the benchmark is empty. Each row is searched by itself and in full, so null ids and repeated
-    rows stay as they are.
+    In scripts without spaces, each character is a word. An item of fewer than ``min_words`` words
+    matches only without edits. One that has neither ``min_words`` separate runs of letters and
+    digits nor ``min_chars`` characters in them occurs in clean text by chance and matches nothing;
+    nor do null and empty ones.
+
+    Repeated items count once. Null and empty documents are clean, as are all if the benchmark is
+    empty. Each row is searched by itself and in full, so null ids and repeated rows stay as they
+    are.
 
     Documents are never shuffled. The benchmark is measured, and broadcast in shards of about
     ``shard_bytes``, with one pass over the documents for each.
     """
-    searched = _searched(docs, benchmark, error_rate, min_words, shard_bytes)
+    searched = _searched(docs, benchmark, error_rate, min_words, shard_bytes, min_chars)
     return unpack(searched, matches=F.sort_array("matches"), contaminated=F.size("matches") > 0)
 
 
@@ -63,24 +68,31 @@ def without_contaminated(
     error_rate: float = ERROR_RATE,
     min_words: int = MIN_WORDS,
     shard_bytes: int = SHARD_BYTES,
+    min_chars: int = MIN_CHARS,
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` finds nothing."""
-    searched = _searched(docs, benchmark, error_rate, min_words, shard_bytes)
+    searched = _searched(docs, benchmark, error_rate, min_words, shard_bytes, min_chars)
     return unpack(searched.where(F.size("matches") == 0))
 
 
 def _searched(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float, min_words: int, shard_bytes: int
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float,
+    min_words: int,
+    shard_bytes: int,
+    min_chars: int,
 ) -> DataFrame:
-    if not 0 <= error_rate < 1 or min_words < 1:
-        raise ValueError("error_rate must be from 0 to below 1, and min_words positive")
+    if not 0 <= error_rate < 1 or min_words < 1 or min_chars < 1:
+        raise ValueError("error_rate must be from 0 to below 1, min_words and min_chars positive")
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     shards = math.ceil(size / shard_bytes)
 
     def matches_in(shard: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        index = share(docs.sparkSession, PieceIndex(own.toArrow(), error_rate, min_words))
+        pieces = PieceIndex(own.toArrow(), error_rate, min_words, min_chars)
+        index = share(docs.sparkSession, pieces)
         text = valid_text("row.text")
         return map_values(text, lambda texts: index.value.search(texts), MATCHES, SLICE_BYTES)
 
@@ -95,14 +107,18 @@ def _searched(
 class PieceIndex:
     """The pieces of a bounded set of items, sorted by hash."""
 
-    def __init__(self, items: pa.Table, error_rate: float, min_words: int) -> None:
+    def __init__(
+        self, items: pa.Table, error_rate: float, min_words: int, min_chars: int = MIN_CHARS
+    ) -> None:
         self._ids = items["item_id"].to_pylist()
         self._words, self._offsets = bare_words(items["text"].combine_chunks())
         self._sizes = np.diff(self._offsets)
         rate = Fraction(error_rate).limit_denominator(10_000)
         self._budgets = self._sizes * rate.numerator // rate.denominator
+        self._budgets[self._sizes < min_words] = 0
 
-        pieces = np.where(self._sizes >= min_words, self._budgets + 1, 0)
+        runs, chars = bare_sizes(items["text"].combine_chunks())
+        pieces = np.where((runs >= min_words) | (chars >= min_chars), self._budgets + 1, 0)
         item, number = np.repeat(np.arange(len(pieces)), pieces), ranges(0, pieces)
         starts = number * self._sizes[item] // pieces[item]
         lengths = (number + 1) * self._sizes[item] // pieces[item] - starts

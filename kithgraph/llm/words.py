@@ -10,6 +10,8 @@ from kithgraph.llm.tasks import bytes_of, offsets_of, ranges, sizes_of
 # An odd number with well-spread bits: 2**64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
+# A character, with its marks, of a script that puts no spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*"
 
 
 def spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -29,18 +31,30 @@ def word_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bare_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the runs of letters and digits, in NFKC lower case, and each text's offsets."""
+    """Hashes of the runs of letters and digits, in NFKC lower case, and each text's offsets.
+
+    In a script without spaces such a run is a whole clause, so there each character is a word.
+    """
     tokens = pc.ascii_split_whitespace(texts)
     # The Unicode work is slow, so it is done once for each different token.
     coded = pc.dictionary_encode(tokens.flatten())
     folded = pc.utf8_lower(pc.utf8_upper(pc.utf8_normalize(coded.dictionary, "NFKC")))
     folded = pc.replace_substring(folded, "ß", "ss")
+    folded = pc.replace_substring_regex(folded, UNSPACED, r" \0 ")
     hashes, offsets = _hashes(pc.split_pattern_regex(folded, NOT_A_WORD))
     codes = coded.indices.to_numpy()
     sizes = np.diff(offsets)[codes]
     return hashes[ranges(offsets[codes], sizes)], offsets_of(sizes)[offsets_of(sizes_of(tokens))]
 
 
+def bare_sizes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many runs of letters and digits each text has in NFKC, and how many characters in all."""
+    spaced = pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKC"), NOT_A_WORD, " ")
+    spaced = pc.ascii_trim_whitespace(spaced)
+    gaps, length = pc.count_substring(spaced, " ").to_numpy(), pc.utf8_length(spaced).to_numpy()
+    return gaps + (length > 0), length - gaps
+
+
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` words from each place that has so many after it."""
     places = max(len(words) - length + 1, 0)

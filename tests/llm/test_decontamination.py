@@ -87,6 +87,20 @@ def test_a_phrase_that_all_items_share_costs_no_comparisons(monkeypatch):
     assert len(compared) <= 3
 
 
+def test_an_item_of_few_words_is_found_verbatim_unless_it_could_be_chance():
+    # Questions made up for the test.
+    items = ["Which river flows through northern Kalomi?", "Why not?"]
+    texts = ["Quiz: WHICH river flows through northern Kalomi", reworded(items[0], 2), "Why not?"]
+    assert searched(items, texts) == [[(0, 0, 7)], [], []]
+
+
+def test_an_item_without_spaces_is_found_inside_a_clause_and_with_edits():
+    # A question made up for the test.
+    item = "小明有三个苹果又买了五个，他现在一共有多少个苹果"
+    texts = [f"请问{item}呢", item.replace("三", "四"), item[:12], "ありがとうございます"]
+    assert searched([item, texts[-1]], texts) == [[(0, 0, 25)], [(0, 1, 23)], [], []]
+
+
 def test_the_budget_case_and_punctuation(spark):
     item = prose(40, 19) + " straße"
     rows = [
