@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from kithgraph.llm import queries, suffix_sort
+from kithgraph.llm import queries, suffix_dedup, suffix_sort
 from kithgraph.llm.corpus import read_corpus_table
 from kithgraph.llm.suffix_dedup import remove_repeated_strings
 from tests.llm.support import ODD_ROWS, checked_rows, documents, in_rank_order, prose
@@ -84,3 +84,12 @@ def test_anchors_in_many_contexts_are_split(tight_spark, window):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, prose(1))]], ids=len)
 def test_tables_without_repeats(spark, rows):
     assert_equals_brute_force(spark, rows, 100)
+
+
+def test_plain_copies_are_removed_before_the_sort(spark, monkeypatch):
+    def refuse(bucket, window):
+        raise AssertionError("a snippet without a rival was sorted")
+
+    monkeypatch.setattr(suffix_dedup, "_sort_bucket", refuse)
+    rows = [(n, random.Random(n % 5).randbytes(400).hex()) for n in range(12)]
+    assert_equals_brute_force(spark, rows, 100)
