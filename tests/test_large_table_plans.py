@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kithgraph.operators.follow_ups import follow_up_suggestions
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.settings import BROADCAST_ROWS
 from tests.support import frame, tuples
@@ -26,3 +27,16 @@ def test_pairs_are_computed_once_for_their_common_neighbours(session):
     counts = Neighbours.of_links(frame(session, LISTS)).shared_counts(pairs, "b", "a")
     assert tuples(counts) == [(1, 2, 1), (1, 3, 1), (1, 4, 2), (1, 5, 0)]
     assert seen.value == 4
+
+
+def test_offers_between_short_lists_are_scored_at_the_friend(session, monkeypatch):
+    graph, joined = Neighbours.of_links(frame(session, LISTS)), []
+
+    def noting(pairs, *ends):
+        joined.extend(tuples(pairs))
+        return Neighbours.shared_counts(graph, pairs, *ends)
+
+    monkeypatch.setattr(graph, "shared_counts", noting)
+    added = frame(session, [(7, 1, 2), (8, 6, 5)], "event_id bigint, person bigint, friend bigint")
+    found = follow_up_suggestions(added, graph).select("event_id", "candidate", "shared_count")
+    assert (tuples(found), joined) == ([(7, 4, 2), (7, 5, 0), (8, 9, 0)], [])
