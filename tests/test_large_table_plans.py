@@ -1,11 +1,14 @@
 """What operators do once their tables are too large to broadcast."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from kithgraph.operators import recommend
 from kithgraph.operators.follow_ups import follow_up_suggestions
 from kithgraph.operators.neighbours import Neighbours
-from kithgraph.settings import BROADCAST_ROWS
+from kithgraph.settings import BROADCAST_ROWS, TASK_ROWS
 from tests.support import frame, tuples
 
 LISTS = [(1, [2, 3]), (2, [1, 3, 4, 5]), (3, [2]), (4, [2, 3]), (5, [9])]
@@ -20,6 +23,15 @@ def session(spark):
     return own
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explained(rows):
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explained
+
+
 def test_pairs_are_computed_once_for_their_common_neighbours(session):
     seen = session.sparkContext.accumulator(0)
     noted = F.udf(lambda value: seen.add(1) or value, "bigint")
@@ -40,3 +52,11 @@ def test_offers_between_short_lists_are_scored_at_the_friend(session, monkeypatc
     added = frame(session, [(7, 1, 2), (8, 6, 5)], "event_id bigint, person bigint, friend bigint")
     found = follow_up_suggestions(added, graph).select("event_id", "candidate", "shared_count")
     assert (tuples(found), joined) == ([(7, 4, 2), (7, 5, 0), (8, 9, 0)], [])
+
+
+def test_more_votes_are_gathered_in_more_tasks(session, plan_of):
+    expected = tuples(recommend.top_candidates(frame(session, LISTS)))
+    session.conf.set(TASK_ROWS.key, 10)
+    ranked = recommend.top_candidates(frame(session, LISTS))
+    assert re.search(r"hashpartitioning\(person#\w+, 7\)", plan_of(ranked))
+    assert tuples(ranked) == expected
