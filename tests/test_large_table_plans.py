@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithgraph.operators import recommend
+from kithgraph.operators.counting import best_candidates
+from kithgraph.operators.evidence import Evidence
 from kithgraph.operators.follow_ups import follow_up_suggestions
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.settings import BROADCAST_ROWS, TASK_ROWS
@@ -60,3 +62,11 @@ def test_more_votes_are_gathered_in_more_tasks(session, plan_of):
     ranked = recommend.top_candidates(frame(session, LISTS))
     assert re.search(r"hashpartitioning\(person#\w+, 7\)", plan_of(ranked))
     assert tuples(ranked) == expected
+
+
+def test_lists_are_shuffled_once_for_many_chosen_persons(session, plan_of):
+    graph, chosen = frame(session, LISTS), frame(session, [(1,), (5,), (5,)], "person bigint")
+    ranked = best_candidates(Evidence.of_rows(graph).for_persons(chosen), 10)
+    # One shuffle is that of the chosen persons themselves.
+    assert plan_of(ranked).count("Exchange") <= 2
+    assert tuples(ranked) == tuples(recommend.top_candidates(graph).where("person IN (1, 5)"))
