@@ -70,3 +70,11 @@ def test_lists_are_shuffled_once_for_many_chosen_persons(session, plan_of):
     # One shuffle is that of the chosen persons themselves.
     assert plan_of(ranked).count("Exchange") <= 2
     assert tuples(ranked) == tuples(recommend.top_candidates(graph).where("person IN (1, 5)"))
+
+
+def test_listed_pairs_are_dropped_without_a_sort(session, plan_of):
+    scores = frame(session, [(1, 2), (2, 1), (2, 1), (None, 2)], "person bigint, candidate bigint")
+    edges = frame(session, [(1, 2), (None, 2)], "person bigint, friend bigint")
+    left = recommend.exclude_existing(scores, edges)
+    assert "Sort" not in plan_of(left)
+    assert tuples(left) == [(None, 2), (2, 1), (2, 1)]
