@@ -78,3 +78,11 @@ def test_listed_pairs_are_dropped_without_a_sort(session, plan_of):
     left = recommend.exclude_existing(scores, edges)
     assert "Sort" not in plan_of(left)
     assert tuples(left) == [(None, 2), (2, 1), (2, 1)]
+
+
+def test_more_pairs_are_ranked_in_more_tasks(session, plan_of):
+    session.conf.set(TASK_ROWS.key, 10)
+    scores = session.range(50).selectExpr("id % 5 AS person", "id AS candidate", "1 mutual_count")
+    ranked = recommend.rank_candidates(scores)
+    assert re.search(r"hashpartitioning\(person#\w+, 5\)", plan_of(ranked))
+    assert tuples(ranked.select("candidate", "rank")) == [(n, n // 5 + 1) for n in range(50)]
