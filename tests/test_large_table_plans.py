@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from kithgraph.operators import recommend
 from kithgraph.operators.counting import best_candidates
+from kithgraph.operators.engagement import funnel
 from kithgraph.operators.evidence import Evidence
 from kithgraph.operators.follow_ups import follow_up_suggestions
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.settings import BROADCAST_ROWS, TASK_ROWS
-from tests.support import frame, tuples
+from tests.support import at, frame, tuples
 
 LISTS = [(1, [2, 3]), (2, [1, 3, 4, 5]), (3, [2]), (4, [2, 3]), (5, [9])]
 
@@ -86,3 +87,11 @@ def test_more_pairs_are_ranked_in_more_tasks(session, plan_of):
     ranked = recommend.rank_candidates(scores)
     assert re.search(r"hashpartitioning\(person#\w+, 5\)", plan_of(ranked))
     assert tuples(ranked.select("candidate", "rank")) == [(n, n // 5 + 1) for n in range(50)]
+
+
+def test_a_longer_log_is_counted_in_more_tasks(session, plan_of):
+    session.conf.set(TASK_ROWS.key, 16)
+    shown = [(n, n % 3 or None, 9, 1, "feed", None, "requested", at(), at()) for n in range(10)]
+    report = funnel(frame(session, shown * 2, "suggestion_log"))
+    assert re.search(r"hashpartitioning\(person#\w+, 5\)", plan_of(report))
+    assert [row[2:] for row in tuples(report)] == [(10, 2, 10, 0, 1.0)] * 4
