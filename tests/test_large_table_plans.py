@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from kithgraph.operators import recommend
+from kithgraph.operators import recommend, skew
 from kithgraph.operators.counting import best_candidates
 from kithgraph.operators.engagement import funnel
 from kithgraph.operators.evidence import Evidence
 from kithgraph.operators.follow_ups import follow_up_suggestions
 from kithgraph.operators.neighbours import Neighbours
 from kithgraph.settings import BROADCAST_ROWS, TASK_ROWS
+from kithgraph.sources.stored import KeyedTable
 from tests.support import at, frame, tuples
 
 LISTS = [(1, [2, 3]), (2, [1, 3, 4, 5]), (3, [2]), (4, [2, 3]), (5, [9])]
@@ -95,3 +96,10 @@ def test_a_longer_log_is_counted_in_more_tasks(session, plan_of):
     report = funnel(frame(session, shown * 2, "suggestion_log"))
     assert re.search(r"hashpartitioning\(person#\w+, 5\)", plan_of(report))
     assert [row[2:] for row in tuples(report)] == [(10, 2, 10, 0, 1.0)] * 4
+
+
+def test_a_lookup_by_whole_keys_does_not_count_the_stored_ones(session, tmp_path, monkeypatch):
+    table = KeyedTable(session, str(tmp_path), "id bigint", ["id"])
+    table.write(session.range(9))
+    monkeypatch.setattr(skew, "salted_join", None)
+    assert tuples(table.find(session.range(7, 12))) == [(7,), (8,)]
